@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.ml.classification import ClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.sources.folders import shared_folder
@@ -23,23 +23,26 @@ def nominal(column: Column, name: str, values: int) -> Column:
     return column.cast("double").alias(name, metadata={"ml_attr": attribute})
 
 
+def task_count(spark: SparkSession, row_count: int, fewest_per_task: int, learners: int = 1) -> int:
+    """Among how many tasks to divide the rows of each of the `learners` that run side by side.
+
+    Every task adds its own statistics to every pass, so there are no more tasks than cores unless
+    memory asks for it, and none with under `fewest_per_task` rows.
+    """
+    cores = math.ceil(spark.sparkContext.defaultParallelism / learners)
+    worthwhile = min(cores, row_count // fewest_per_task)
+    return max(1, worthwhile, math.ceil(row_count / _MOST_ROWS_PER_TASK))
+
+
 @contextmanager
-def training_rows(
-    rows: DataFrame, key: Sequence[str], fewest_per_task: int, row_count: int | None = None
-) -> Iterator[DataFrame]:
+def training_rows(rows: DataFrame, key: Sequence[str], tasks: int) -> Iterator[DataFrame]:
     """Cache rows for the many passes of a learner, spread evenly and in a repeatable order.
 
     Tree learners draw their samples by position, so the seed alone does not fix the model. Placing
-    rows by key does, also for a partition that is rebuilt after its executor was lost. Every task
-    adds its own statistics to every pass, so there are no more tasks than cores unless memory
-    asks for it, and none with under `fewest_per_task` rows.
+    rows by key does, also for a partition that is rebuilt after its executor was lost.
     """
-    spark = rows.sparkSession
     # The learners cut their own lineage, provided that a checkpoint folder is set.
-    shared_folder(spark)
-    row_count = rows.count() if row_count is None else row_count
-    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // fewest_per_task)
-    tasks = max(1, busy_cores, math.ceil(row_count / _MOST_ROWS_PER_TASK))
+    shared_folder(rows.sparkSession)
     placed = rows.repartition(tasks, *key).sortWithinPartitions(*key).persist()
     try:
         yield placed
@@ -47,8 +50,13 @@ def training_rows(
         placed.unpersist()
 
 
-def with_best_class(rows: DataFrame, models: Sequence[ClassificationModel], name: str) -> DataFrame:
-    """Add the position of the one-against-the-rest model with the highest margin.
+def position_of_best(scores: Column) -> Column:
+    """Where an array has its highest score, from 0. Of equal scores the first counts."""
+    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+
+
+def with_best_class(rows: DataFrame, models: Sequence[ClassificationModel]) -> DataFrame:
+    """Add `prediction`, the position of the one-against-the-rest model with the highest margin.
 
     `OneVsRestModel.transform` gives the same answer through row-at-a-time Python functions.
     """
@@ -59,5 +67,8 @@ def with_best_class(rows: DataFrame, models: Sequence[ClassificationModel], name
             outputs[model.getParam("probabilityCol")] = ""
         rows = model.transform(rows, outputs)
     scores = F.array(*[vector_to_array(F.col(margin))[1] for margin in margins])
-    best = F.array_position("_scores", F.array_max("_scores")) - 1
-    return rows.withColumn("_scores", scores).withColumn(name, best).drop("_scores", *margins)
+    return (
+        rows.withColumn("_scores", scores)
+        .withColumn("prediction", position_of_best(F.col("_scores")))
+        .drop("_scores", *margins)
+    )

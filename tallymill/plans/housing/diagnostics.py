@@ -1,9 +1,9 @@
 """A look inside the trained housing models."""
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.training import training_rows
 from tallymill.plans.housing.examples import Examples, labelled_vectors
 from tallymill.plans.housing.features import (
     BAND,
@@ -11,7 +11,7 @@ from tallymill.plans.housing.features import (
     NUMERIC_FEATURES,
     read_features,
 )
-from tallymill.plans.housing.models import BOOSTING_ROWS_PER_TASK, train_boosted, train_forest
+from tallymill.plans.housing.models import train_boosted, train_forest
 from tallymill.session import side_by_side
 from tallymill.sources.tables import figures
 
@@ -26,8 +26,7 @@ def housing_feature_importance(spark: SparkSession, tables: str, **settings: obj
     names = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
     shares = [0.0] * len(names)
     if examples.encoder.row_count:
-        forest = train_forest(examples.train, examples.encoder, **settings)
-        shares = forest.featureImportances.toArray().tolist()
+        shares = train_forest(examples.train, examples.encoder, **settings).importances()
     ranked = sorted(zip(names, shares), key=lambda feature: -feature[1])
     return figures(
         spark,
@@ -52,26 +51,26 @@ def housing_boosting_curve(spark: SparkSession, tables: str, **settings: object)
 
 
 def _loss_curves(examples: Examples, settings: dict[str, object]) -> list[tuple]:
-    spark, encoder = examples.train.sparkSession, examples.encoder
+    encoder = examples.encoder
     models = train_boosted(examples.train, encoder, **settings).models
-
-    def losses(features: DataFrame) -> list[list[float | None]]:
-        vectors = labelled_vectors(features, encoder)
-        with training_rows(vectors, ["block_id"], BOOSTING_ROWS_PER_TASK) as rows:
-            if rows.isEmpty():
-                return [[None] * model.getNumTrees for model in models]
-
-            def curve(label: int) -> list[float]:
-                binary = rows.withColumn("label", (F.col("label") == label).cast("double"))
-                model = models[label].copy({models[label].labelCol: "label"})
-                # Spark ML reports the deviance, which is twice the log loss.
-                return [deviance / 2 for deviance in model.evaluateEachIteration(binary)]
-
-            return side_by_side(spark, curve, range(len(models)))
-
-    on_train, on_test = losses(examples.train), losses(examples.test)
+    on_train = _losses(models, labelled_vectors(examples.train, encoder))
+    on_test = _losses(models, labelled_vectors(examples.test, encoder))
     return [
         (band, iteration, *both)
         for band, label in encoder.listing(BAND).collect()
         for iteration, both in enumerate(zip(on_train[label], on_test[label]), start=1)
     ]
+
+
+def _losses(models: list[GBTClassificationModel], vectors: DataFrame) -> list[list[float | None]]:
+    """Per label the log loss of its model after each iteration; null without rows."""
+    if vectors.isEmpty():
+        return [[None] * model.getNumTrees for model in models]
+
+    def curve(label: int) -> list[float]:
+        model = models[label]
+        binary = vectors.withColumn(model.getLabelCol(), (F.col("label") == label).cast("double"))
+        # Spark ML reports the deviance, which is twice the log loss.
+        return [deviance / 2 for deviance in model.evaluateEachIteration(binary)]
+
+    return side_by_side(vectors.sparkSession, curve, range(len(models)))

@@ -18,7 +18,7 @@ from tallymill.sources.schemas import ORDER_FILES, TABLES
 from tallymill.sources.tables import read_table
 from tallymill.sources.text_files import read_pipe_delimited
 
-_JOINED_TABLES = ("order_lines", "order_headers", "supplier_accounts", "customer_accounts")
+JOINED_TABLES = ("order_lines", "order_headers", "supplier_accounts", "customer_accounts")
 
 
 @dataclass(frozen=True)
@@ -36,12 +36,12 @@ class OrderTables:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "OrderTables":
         """Read the tables from their Parquet files in a folder."""
-        return cls(*[read_table(spark, folder, name) for name in _JOINED_TABLES])
+        return cls(*[read_table(spark, folder, name) for name in JOINED_TABLES])
 
     @classmethod
     def from_tbl(cls, spark: SparkSession, folder: str) -> "OrderTables":
         """Read the tables from `lineitem.tbl`, `orders.tbl`, `supplier.tbl` and `customer.tbl`."""
-        return cls(*[read_order_file(spark, folder, name) for name in _JOINED_TABLES])
+        return cls(*[read_order_file(spark, folder, name) for name in JOINED_TABLES])
 
     def supplied_lines(self, how: str = "inner") -> DataFrame:
         """The lines with their supplier, and their dates parsed as `committed` and `received`."""

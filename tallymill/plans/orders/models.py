@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import as_finite, is_finite
 from tallymill.operators.split import SEED, TEST, TRAIN, side, split_by_key
-from tallymill.operators.training import nominal, training_rows
+from tallymill.operators.training import nominal, task_count, training_rows
 from tallymill.plans.orders.features import MODEL_INPUTS, read_features
 from tallymill.sources.folders import materialize, output_folder
 from tallymill.sources.sinks import write_csv
@@ -139,7 +139,7 @@ def _fit(classifier: Classifier, rows: DataFrame, key: list[str], per_task: int)
     if row_count == 0:
         return _undecided_model(rows.sparkSession)
     labelled = rows.select("*", nominal(F.col("is_late"), "label", 2)).drop("is_late")
-    with training_rows(labelled, key, per_task, row_count) as placed:
+    with training_rows(labelled, key, task_count(rows.sparkSession, row_count, per_task)) as placed:
         return Pipeline(stages=[assembler(), classifier]).fit(placed)
 
 

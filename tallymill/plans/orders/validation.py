@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.metrics import binary_metrics
 from tallymill.operators.projection import stacked
 from tallymill.operators.split import TEST, TRAIN, fold_of, side
-from tallymill.operators.training import training_rows
+from tallymill.operators.training import task_count, training_rows
 from tallymill.plans.orders.features import MODEL_INPUTS, read_features
 from tallymill.plans.orders.models import (
     LINEAR_ROWS_PER_TASK,
@@ -137,9 +137,10 @@ def order_logistic_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     coefficients = [None] * len(terms)
     if 0 < late < total:
         regression = GeneralizedLinearRegression(family="binomial", weightCol="orders", tol=1e-9)
-        key = [*MODEL_INPUTS, "is_late"]
-        with training_rows(weighted_cases(orders), key, LINEAR_ROWS_PER_TASK) as cases:
-            model = regression.setLabelCol("is_late").fit(assembler().transform(cases))
+        cases = weighted_cases(orders)
+        tasks = task_count(spark, cases.count(), LINEAR_ROWS_PER_TASK)
+        with training_rows(cases, [*MODEL_INPUTS, "is_late"], tasks) as placed:
+            model = regression.setLabelCol("is_late").fit(assembler().transform(placed))
         coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
     return figures(spark, zip(terms, coefficients), "term string, coefficient double").withColumns(
         {"odds_ratio": F.exp("coefficient"), "order_count": F.lit(total).cast("long")}

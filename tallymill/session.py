@@ -1,4 +1,4 @@
-"""The few session settings the jobs depend on, and a way to overlap independent actions."""
+"""The session settings that the jobs depend on, and a way to overlap independent actions."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +21,19 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind each expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def job_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for running jobs from the command line. `settings` win over the usual ones."""
+    chosen = _JOB_SETTINGS | dict(settings or {})
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
 
 def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply each setting unless the owner of the session has already chosen a value for it."""
@@ -30,10 +43,9 @@ def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
 
 
 def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 16
 ) -> list[Result]:
-    """Run `action` for a handful of items at once, so that their Spark jobs share the cluster."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    """Run `action` for several items at once, so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]

@@ -7,13 +7,16 @@ written once outlives the executors that computed it.
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+# Writes rows to a scratch table and returns that table.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a one-machine session may go without naming one."""
@@ -47,18 +50,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     decides whether to broadcast it.
     """
     spark = rows.sparkSession
-    folder = _write_scratch(rows)
+    folder = new_folder(spark, "scratch")
+    table = _written(spark, rows, folder)
     file_system, path = _hadoop(spark, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return table
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for loops and streams: the scratch table goes when the block ends."""
-    folder = _write_scratch(rows)
+def scratch_space(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` for loops and streams: its tables are removed when the block ends."""
+    folder = new_folder(spark, "scratch")
     try:
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield lambda rows: _written(spark, rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
         file_system, path = _hadoop(spark, folder)
         file_system.delete(path, True)
@@ -70,10 +74,9 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [mark.getPath().getParent().getName() for mark in file_system.globStatus(pattern) or ()]
 
 
-def _write_scratch(rows: DataFrame) -> str:
-    folder = new_folder(rows.sparkSession, "scratch")
+def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("errorifexists").parquet(folder)
-    return folder
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _hadoop(spark: SparkSession, location: str):

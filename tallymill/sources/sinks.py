@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallymill.sources.folders import finished_folders
 from tallymill.sources.text_files import CSV_DIALECT
 
 
@@ -39,3 +40,16 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     )
     writer.parquet(folder, partitionBy=list(partition_by) or None)
+
+
+def append_batch(rows: DataFrame, folder: str, number: int) -> None:
+    """Add a numbered batch to a table of Parquet folders, unless the table has it already."""
+    name = f"{number:010d}"
+    if name not in finished_folders(rows.sparkSession, folder):
+        write_parquet(rows, f"{folder}/{name}")
+
+
+def read_batches(spark: SparkSession, folder: str, columns: str) -> DataFrame:
+    """The rows of all batches that `append_batch` finished, with the given DDL `columns`."""
+    batches = [f"{folder}/{name}" for name in finished_folders(spark, folder)]
+    return spark.read.schema(columns).parquet(*batches)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.sources.folders import finished_folders, staged
+from tallymill.sources.folders import finished_folders, scratch_space
 from tallymill.sources.sinks import write_parquet
 from tallymill.sources.tables import figures
 
@@ -66,7 +66,8 @@ class VersionedTable:
         """Upsert what `combine` makes, per key, of a batch and the stored rows of its keys."""
         if not self._is_new(version):
             return
-        with staged(self.spark, self._conform(batch)) as incoming:
+        with scratch_space(self.spark) as store:
+            incoming = store(self._conform(batch))
             self.upsert(version, combine(self.read(keys=incoming).unionByName(incoming)))
 
     def superseded_folders(self) -> list[str]:

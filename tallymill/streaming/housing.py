@@ -1,17 +1,19 @@
 """Predict the value band of block groups as they arrive, with a forest trained beforehand."""
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.encoding import CategoryEncoder
+from tallymill.operators.forest import Forest
 from tallymill.plans.housing.examples import fit_encoder
 from tallymill.plans.housing.features import BAND, complete_blocks, scorable_blocks
 from tallymill.plans.housing.models import predict_bands, train_forest
-from tallymill.sources.folders import finished_folders
-from tallymill.sources.sinks import write_parquet
-from tallymill.streaming.plumbing import append_to
+from tallymill.sources.folders import finished_folders, scratch_space
+from tallymill.sources.sinks import append_batch, read_batches, write_parquet
+from tallymill.streaming.plumbing import for_each_batch
+
+_PREDICTION_COLUMNS = "block_id bigint, known_band string, predicted_band string"
 
 
 def save_band_forest(blocks: DataFrame, folder: str, **settings: object) -> None:
@@ -26,7 +28,7 @@ def save_band_forest(blocks: DataFrame, folder: str, **settings: object) -> None
     encoder = fit_encoder(features)
     if encoder.row_count == 0:
         raise ValueError("there is no complete block group to learn value bands from")
-    train_forest(features, encoder, **settings).write().overwrite().save(f"{folder}/forest")
+    train_forest(features, encoder, **settings).save(f"{folder}/forest")
     write_parquet(encoder.indexes, f"{folder}/indexes")
 
 
@@ -34,15 +36,20 @@ def start_band_scoring(
     blocks: DataFrame, model_folder: str, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Score arriving block groups with a saved forest, appending to `<output>/predictions`."""
-    encoder = CategoryEncoder.of(blocks.sparkSession.read.parquet(f"{model_folder}/indexes"))
-    forest = RandomForestClassificationModel.load(f"{model_folder}/forest")
-    predictions = predict_bands(forest, encoder, scorable_blocks(blocks)).select(
-        "block_id", F.col(BAND).alias("known_band"), "predicted_band"
-    )
-    return append_to(predictions, output, "predictions", interval)
+    spark = blocks.sparkSession
+    encoder = CategoryEncoder.of(spark.read.parquet(f"{model_folder}/indexes"))
+    forest = Forest.load(spark, f"{model_folder}/forest")
+
+    def apply(batch: DataFrame, number: int) -> None:
+        with scratch_space(spark) as store:
+            predictions = predict_bands(forest, encoder, batch, store).select(
+                "block_id", F.col(BAND).alias("known_band"), "predicted_band"
+            )
+            append_batch(predictions, f"{output}/predictions", number)
+
+    return for_each_batch(scorable_blocks(blocks), output, apply, interval)
 
 
 def read_band_predictions(spark: SparkSession, output: str) -> DataFrame:
     """The predictions that `start_band_scoring` has stored so far."""
-    columns = "block_id bigint, known_band string, predicted_band string"
-    return spark.read.schema(columns).parquet(f"{output}/predictions")
+    return read_batches(spark, f"{output}/predictions", _PREDICTION_COLUMNS)

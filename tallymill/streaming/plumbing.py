@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.session import STATE_ON_DISK, prefer
-from tallymill.sources.folders import staged
+from tallymill.sources.folders import scratch_space
 from tallymill.sources.schemas import TABLES
 
 FILES_PER_BATCH = 1000
@@ -43,8 +43,8 @@ def for_each_batch(
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with staged(spark, batch) as rows:
-            apply(rows, batch_id + 1)
+        with scratch_space(spark) as store:
+            apply(store(batch), batch_id + 1)
 
     return _writer(stream, output, interval).foreachBatch(on_batch).start()
 

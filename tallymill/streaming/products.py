@@ -17,7 +17,7 @@ from tallymill.plans.products.summary import (
     has_outsized_amount,
     with_means,
 )
-from tallymill.sources.folders import staged
+from tallymill.sources.folders import scratch_space
 from tallymill.sources.tables import figures
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming.plumbing import append_to, for_each_batch, without_redeliveries
@@ -50,7 +50,8 @@ def start_category_summary(
 
     def apply(batch: DataFrame, version: int) -> None:
         # Both tables are read as they were before this version, in case one of them has it already.
-        with staged(spark, catalog.read(before=version, keys=batch)) as old:
+        with scratch_space(spark) as store:
+            old = store(catalog.read(before=version, keys=batch))
             candidates = old.unionByName(clean_changes(batch))
             catalog.upsert(version, latest_changes(candidates))
             if old.where(has_outsized_amount()).isEmpty():
