@@ -77,7 +77,7 @@ def _add_paths(command: argparse.ArgumentParser) -> None:
 
 def _add_export_job(command: argparse.ArgumentParser) -> None:
     _add_paths(command)
-    command.add_argument("--files", type=int, help="files in the main export; default: one per task")
+    command.add_argument("--files", type=int, help="files in the export; default: one per task")
 
 
 def _add_csv_job(command: argparse.ArgumentParser) -> None:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 # A CSV field is wholly enclosed in quotes, with inner quotes doubled, or has no quote at all.
 # Possessive quantifiers stop Java's matcher from recursing, so a line may be of any length.
-_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_ENCLOSED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_CSV_FIELD = rf'(?:"{_ENCLOSED_TEXT}"|[^",]*+)'
 _CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
+_TEXT_BEFORE_COMMA = rf'"?+((?<="){_ENCLOSED_TEXT}|[^",]*+)"?+,'
 
 
 def pipe_fields(line: Column) -> Column:
@@ -22,20 +24,19 @@ def is_closed_after(fields: Column, width: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of a CSV line, still in their quotes, or null if the quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
+    """The fields of a CSV line with inner quotes still doubled, or null if quoting is broken."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_TEXT_BEFORE_COMMA))
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_CSV_LINE), quoted)
 
 
-def unquote(field: Column) -> Column:
+def unescape(field: Column) -> Column:
     """The text of one element of `csv_fields`."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def header_names(line: Column) -> Column:
     """The column names in a CSV header line, or null if its quoting is broken."""
-    return F.transform(csv_fields(line), unquote)
+    return F.transform(csv_fields(line), unescape)
 
 
 def header_positions(names: Column, wanted: Sequence[str]) -> Column:

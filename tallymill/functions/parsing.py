@@ -44,6 +44,13 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     raise ValueError(f"no text reader for columns of type {data_type.simpleString()}")
 
 
+def fits(text: Column, data_type: DataType) -> Column:
+    """Whether `parse_as` would find a value. For a double its spelling alone decides."""
+    if isinstance(data_type, DoubleType):
+        return text.rlike(_DOUBLE)
+    return parse_as(text, data_type).isNotNull()
+
+
 def empty_as_null(text: Column) -> Column:
     """Null for empty text. Text of only spaces is not empty."""
     return F.when(text != "", text)

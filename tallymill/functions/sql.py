@@ -10,7 +10,8 @@ PARSE_DOUBLE_SQL = """
          THEN try_cast(trim({text}, ' ') AS double) END"""
 
 PARSE_DATE_SQL = """
-    try_cast(regexp_extract({text}, '^ *([0-9]{{4}}-[0-9][0-9]?-[0-9][0-9]?)([ T]|$)', 1) AS date)"""
+    try_cast(regexp_extract({text}, '^ *([0-9]{{4}}-[0-9][0-9]?-[0-9][0-9]?)([ T]|$)', 1)
+             AS date)"""
 
 GREAT_CIRCLE_KM_SQL = """
     CASE WHEN {lat_a} + {lon_a} + {lat_b} + {lon_b} IS NULL THEN NULL

@@ -4,7 +4,7 @@ Spark ML's evaluators score the test rows again for every metric and every model
 number of models at once, told apart by the columns `by`, and count the rows before shuffling.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +94,24 @@ def outcome_counts(predicted_positive: Column) -> dict[str, Column]:
     }
 
 
+def threshold_sweep(
+    counts: DataFrame,
+    groups: DataFrame,
+    thresholds: Sequence[int],
+    predicts_positive: Callable[[Column], Column],
+) -> DataFrame:
+    """From `label_counts`, the outcomes and scores of a rule at each `threshold`.
+
+    `groups` lists what the result is given for, even where nothing was counted.
+    """
+    return with_binary_scores(
+        counts.unionByName(groups, allowMissingColumns=True)
+        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        .groupBy(*groups.columns, "threshold")
+        .agg(*named(outcome_counts(predicts_positive(F.col("threshold")))))
+    )
+
+
 def label_counts(scored: DataFrame, label: str, by: Sequence[Column | str]) -> DataFrame:
     """The numbers of `positives` and `negatives` of a 0/1 label per group."""
     return scored.groupBy(*by).agg(

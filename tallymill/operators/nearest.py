@@ -8,7 +8,6 @@ crowded ones on a finer grid. Cubes in space need no special case at the poles o
 """
 
 from functools import reduce
-from itertools import count as count_up
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,7 +66,7 @@ def _search(sites: DataFrame, points: DataFrame, count: int, radius_m: int) -> D
     frontier = frontier.select(*_SITE, "reach", start.alias("parent"))
 
     measured = []
-    for _ in count_up():
+    while True:
         side /= _SUBDIVISION
         visits = materialize(_worth_visiting(frontier.join(_cubes(points, side), "parent"), count))
         crowded = (F.col("members") > _SMALL_CUBE) & F.lit(side > _TOLERANCE_M)
@@ -86,7 +85,8 @@ def _cube(side: float) -> Column:
 
 def _cubes(points: DataFrame, side: float) -> DataFrame:
     """Per cube its `parent`, its number of `members`, their lowest id and their bounding box."""
-    return points.groupBy(_cube(side * _SUBDIVISION).alias("parent"), _cube(side).alias("cube")).agg(
+    parent, cube = _cube(side * _SUBDIVISION), _cube(side)
+    return points.groupBy(parent.alias("parent"), cube.alias("cube")).agg(
         F.count("*").alias("members"),
         F.min("point.neighbour_id").alias("lowest_id"),
         *[F.min(axis).alias(f"low_{axis}") for axis in _AXES],

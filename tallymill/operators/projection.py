@@ -24,11 +24,14 @@ def stacked(parts: Mapping[int | str, DataFrame], name: str) -> DataFrame:
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """`withColumns` for costly expressions that a later filter tests.
+    """`withColumns` for costly expressions, which sets them apart from the steps around them.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, so a
     parsed date would be parsed again for every test on it. Filters on the output of a generator
     stay above it, while filters on the other columns still reach the scan.
+
+    A generator also gets its own method in Spark's generated code. That keeps a row of many parsed
+    cells from adding up to one method too long for the JVM to compile.
     """
     kept = [name for name in rows.columns if name not in columns]
     return rows.select(*kept, as_rows([columns]))

@@ -35,6 +35,11 @@ def side(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("split") == name)
 
 
+def side_sizes() -> list[Column]:
+    """Aggregates that count the `train_rows` and the `test_rows`."""
+    return [F.count_if(F.col("split") == name).alias(f"{name}_rows") for name in (TRAIN, TEST)]
+
+
 def fold_of(key: str, folds: int, seed: int = SEED) -> Column:
     """A fold number from 0, drawn from the key independently of its side."""
     return F.pmod(F.xxhash64(F.lit("fold"), F.lit(seed), key), F.lit(folds))

@@ -1,11 +1,8 @@
-"""Prepare rows for Spark ML's learners, and score with their models inside the JVM."""
+"""Prepare rows for Spark ML's learners."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.ml.classification import ClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,41 +31,17 @@ def task_count(spark: SparkSession, row_count: int, fewest_per_task: int, learne
     return max(1, worthwhile, math.ceil(row_count / _MOST_ROWS_PER_TASK))
 
 
-@contextmanager
-def training_rows(rows: DataFrame, key: Sequence[str], tasks: int) -> Iterator[DataFrame]:
-    """Cache rows for the many passes of a learner, spread evenly and in a repeatable order.
+def training_rows(rows: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
+    """Spread rows evenly and in a repeatable order, and checkpoint them in the shared folder.
 
     Tree learners draw their samples by position, so the seed alone does not fix the model. Placing
-    rows by key does, also for a partition that is rebuilt after its executor was lost.
+    rows by key does. A learner caches what it needs, and rebuilds that from the checkpoint when an
+    executor is lost. It also sends the lineage of its rows along with every task of every pass.
     """
-    # The learners cut their own lineage, provided that a checkpoint folder is set.
     shared_folder(rows.sparkSession)
-    placed = rows.repartition(tasks, *key).sortWithinPartitions(*key).persist()
-    try:
-        yield placed
-    finally:
-        placed.unpersist()
+    return rows.repartition(tasks, *key).sortWithinPartitions(*key).checkpoint()
 
 
 def position_of_best(scores: Column) -> Column:
     """Where an array has its highest score, from 0. Of equal scores the first counts."""
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
-
-
-def with_best_class(rows: DataFrame, models: Sequence[ClassificationModel]) -> DataFrame:
-    """Add `prediction`, the position of the one-against-the-rest model with the highest margin.
-
-    `OneVsRestModel.transform` gives the same answer through row-at-a-time Python functions.
-    """
-    margins = [f"_margin_{position}" for position in range(len(models))]
-    for model, margin in zip(models, margins):
-        outputs = {model.rawPredictionCol: margin, model.predictionCol: ""}
-        if model.hasParam("probabilityCol"):
-            outputs[model.getParam("probabilityCol")] = ""
-        rows = model.transform(rows, outputs)
-    scores = F.array(*[vector_to_array(F.col(margin))[1] for margin in margins])
-    return (
-        rows.withColumn("_scores", scores)
-        .withColumn("prediction", position_of_best(F.col("_scores")))
-        .drop("_scores", *margins)
-    )

@@ -4,6 +4,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.one_against_rest import against_rest
 from tallymill.plans.housing.examples import Examples, labelled_vectors
 from tallymill.plans.housing.features import (
     BAND,
@@ -13,6 +14,7 @@ from tallymill.plans.housing.features import (
 )
 from tallymill.plans.housing.models import train_boosted, train_forest
 from tallymill.session import side_by_side
+from tallymill.sources.folders import materialize
 from tallymill.sources.tables import figures
 
 
@@ -64,13 +66,13 @@ def _loss_curves(examples: Examples, settings: dict[str, object]) -> list[tuple]
 
 def _losses(models: list[GBTClassificationModel], vectors: DataFrame) -> list[list[float | None]]:
     """Per label the log loss of its model after each iteration; null without rows."""
+    vectors = materialize(vectors)
     if vectors.isEmpty():
         return [[None] * model.getNumTrees for model in models]
 
     def curve(label: int) -> list[float]:
-        model = models[label]
-        binary = vectors.withColumn(model.getLabelCol(), (F.col("label") == label).cast("double"))
         # Spark ML reports the deviance, which is twice the log loss.
-        return [deviance / 2 for deviance in model.evaluateEachIteration(binary)]
+        deviances = models[label].evaluateEachIteration(against_rest(vectors, label))
+        return [deviance / 2 for deviance in deviances]
 
     return side_by_side(vectors.sparkSession, curve, range(len(models)))

@@ -1,14 +1,11 @@
 """How the numeric housing features are spread, and how they relate to each other and the band."""
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.numeric import as_finite
 from tallymill.operators.metrics import area_under_roc
 from tallymill.operators.projection import as_rows
+from tallymill.operators.quantiles import class_histograms, estimated_quantiles
 from tallymill.plans.housing.features import (
     BAND,
     NUMERIC_FEATURES,
@@ -18,11 +15,7 @@ from tallymill.plans.housing.features import (
 )
 
 _NUMBERS = [*NUMERIC_FEATURES, VALUE]
-
-# A quantile's rank is off by at most this share of the rows.
-_RANK_ERROR = 0.0005
-_QUANTILE_PERCENTS = range(5, 100, 5)
-_AUC_BINS = 400
+_AUC_SLICES = 1000
 
 
 def housing_feature_correlations(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,18 +51,14 @@ def housing_feature_correlations(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def approx_housing_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimate every twentieth quantile of the numeric features and of the house value."""
-    shares = [percent / 100 for percent in _QUANTILE_PERCENTS]
-    sketched = read_features(spark, tables).agg(
-        F.count("*").alias("row_count"),
-        *[F.percentile_approx(n, shares, round(1 / _RANK_ERROR)).alias(n) for n in _NUMBERS],
-    )
-    percent = F.lit(list(_QUANTILE_PERCENTS))[F.col("position")]
+def approx_housing_quantiles(spark: SparkSession, tables: str, step: int = 5) -> DataFrame:
+    """Estimate the quantiles of the numeric features and the house value, `step` percent apart."""
+    shares = [percent / 100 for percent in range(step, 100, step)]
+    percent = ((F.col("position") + 1) * step).alias("quantile_percent")
     return (
-        sketched.unpivot("row_count", _NUMBERS, "column_name", "values")
-        .select("*", F.posexplode("values").alias("position", "quantile_value"))
-        .select("column_name", percent.alias("quantile_percent"), "row_count", "quantile_value")
+        estimated_quantiles(read_features(spark, tables), _NUMBERS, shares)
+        .select("*", F.posexplode("quantiles").alias("position", "quantile_value"))
+        .select("column_name", percent, "row_count", "quantile_value")
     )
 
 
@@ -77,22 +66,19 @@ def approx_housing_feature_auc(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate by ROC area how well each numeric feature tells each value band from the rest.
 
     Values are counted in bins of about equal size instead of being sorted. Only pairs inside one
-    bin are misjudged, as ties. A bin of several values holds at most 0.35% of the rows, and so at
-    most 0.7% of the larger class, which keeps every area within 0.0035 of the exact one.
+    bin are misjudged, as ties. A bin of several values holds under 0.2% of the rows, and so under
+    0.4% of the larger class, which keeps every area within 0.002 of the exact one.
     """
-    bands = VALUE_BANDS.names
-    histogram = (
-        _binned(read_features(spark, tables))
-        .groupBy("feature", "bin")
-        .agg(F.count("*").alias("rows"), *[F.count_if(F.col(BAND) == b).alias(b) for b in bands])
-    )
-    against_rest = as_rows(
-        {BAND: F.lit(band), "positives": F.col(band), "negatives": F.col("rows") - F.col(band)}
-        for band in bands
+    bands = F.lit(VALUE_BANDS.names)
+    labelled = read_features(spark, tables).withColumn(
+        "label", F.array_position(bands, F.col(BAND)) - 1
     )
+    in_bin = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
     so_far = F.sum("negatives").over(Window.partitionBy("feature", BAND).orderBy("bin"))
     return (
-        histogram.select("feature", "bin", against_rest)
+        class_histograms(labelled, NUMERIC_FEATURES, len(VALUE_BANDS.names), _AUC_SLICES)
+        .select("*", F.explode(F.map_from_arrays(bands, "counts")).alias(BAND, "positives"))
+        .withColumns({"feature": F.col("column_name"), "negatives": in_bin - F.col("positives")})
         .withColumn("negatives_before", so_far - F.col("negatives"))
         .groupBy("feature", BAND)
         .agg(
@@ -102,22 +88,3 @@ def approx_housing_feature_auc(spark: SparkSession, tables: str) -> DataFrame:
         )
         .where(F.col("band_rows") > 0)
     )
-
-
-def _binned(features: DataFrame) -> DataFrame:
-    """One row per block group and numeric `feature`, with the band and the value's `bin`."""
-    names = list(NUMERIC_FEATURES)
-    values = features.select(BAND, *[as_finite(F.col(name)).alias(name) for name in names])
-    shares = [number / _AUC_BINS for number in range(1, _AUC_BINS)]
-    edges = [_bin_edges(cuts) for cuts in values.approxQuantile(names, shares, _RANK_ERROR)]
-    bucketizer = Bucketizer(
-        splitsArray=edges, inputCols=names, outputCols=[f"{name}_bin" for name in names]
-    )
-    cells = as_rows({"feature": F.lit(n), "bin": F.col(f"{n}_bin").cast("int")} for n in names)
-    return bucketizer.transform(values).select(BAND, cells)
-
-
-def _bin_edges(cuts: list[float]) -> list[float]:
-    """Edges that give each cut a bin to itself, since one value may make up much of a column."""
-    exact = {0.0, *cuts}
-    return [-math.inf, *sorted(exact | {math.nextafter(cut, math.inf) for cut in exact}), math.inf]

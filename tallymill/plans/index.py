@@ -9,9 +9,9 @@ from tallymill.plans.housing import features as housing_table
 from tallymill.plans.housing import models as housing_models
 from tallymill.plans.housing import quality as housing_quality
 from tallymill.plans.housing import reports as housing_reports
-from tallymill.plans.landing import ingest, inspection
+from tallymill.plans.landing import csv_drops, ingest, inspection
 from tallymill.plans.landing import orders as landed_orders
-from tallymill.plans.orders import baselines, lines, loads, open_orders, validation
+from tallymill.plans.orders import baselines, drift, lines, loads, open_orders, validation
 from tallymill.plans.orders import features as order_table
 from tallymill.plans.orders import models as order_models
 from tallymill.plans.orders import quality as order_quality
@@ -23,6 +23,7 @@ _PRODUCTS = (
     summary.product_category_summary,
     product_quality.product_repair_audit,
     product_quality.product_spelling_variants,
+    product_quality.product_duplicate_listings,
     inventory.product_inventory_rollup,
     inventory.product_top_inventory,
     inventory.product_stock_shortfall,
@@ -44,11 +45,13 @@ _ORDERS = (
     order_reports.monthly_order_lateness,
     order_reports.approx_delay_quantiles,
     order_reports.approx_late_customers,
+    drift.order_feature_drift,
     order_models.order_train_test_split,
     order_models.order_logistic_predictions,
     order_models.order_forest_predictions,
     validation.order_logistic_coefficients,
     validation.order_model_calibration,
+    validation.order_model_thresholds,
     validation.order_model_backtest,
     validation.order_forest_tuning,
     open_orders.score_open_orders,
@@ -68,6 +71,7 @@ _HOUSING = (
     baseline.housing_baseline_confusion,
     baseline.housing_baseline_metrics,
     examples.housing_train_test_split,
+    examples.housing_split_leakage,
     examples.housing_category_indexes,
     examples.housing_feature_vectors,
     housing_models.housing_forest_predictions,
@@ -84,6 +88,8 @@ _LANDING = (
     inspection.audit_landed_files,
     inspection.infer_file_schemas,
     landed_orders.order_features_from_files,
+    csv_drops.product_summary_from_files,
+    csv_drops.housing_features_from_files,
 )
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {

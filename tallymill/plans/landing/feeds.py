@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tallymill.functions import fields
-from tallymill.functions.parsing import empty_as_null, parse_as
+from tallymill.functions.parsing import empty_as_null, fits, parse_as
 from tallymill.operators.projection import computed_once
 from tallymill.sources.folders import materialize
 from tallymill.sources.schemas import BLOCK_GROUP_CELLS, ORDER_FILES, PRODUCT_CELLS, TABLES, TEXT
@@ -39,21 +39,26 @@ class Feed:
         """Whether a line comes from one of the feed's files."""
         return F.col("file_name").endswith(f"/{self.file}")
 
-    def text(self, column: str) -> Column:
-        """A column's text in a row of `cut_lines`; null if the field is empty or missing."""
+    def field(self, column: str) -> Column:
+        """A column's field in a row of `cut_lines`; null if the line or its header lacks it."""
         index = self.schema.names.index(column)
-        if self.is_csv:
-            return empty_as_null(fields.unquote(F.get("fields", F.col("positions")[index])))
-        return empty_as_null(F.get("fields", index))
+        return F.get("fields", F.get("positions", index) if self.is_csv else index)
 
     def value(self, column: str) -> Column:
-        """A column's `text` as its declared type; null if it does not fit."""
-        return parse_as(self.text(column), self.schema[column].dataType)
-
-    def has_misfit(self, value: Callable[[str], Column]) -> Column:
-        """Whether some column has text but no `value`."""
+        """A column's `field` as its declared type; null if it is empty or does not fit."""
+        field, data_type = self.field(column), self.schema[column].dataType
+        if data_type != TEXT:
+            return parse_as(field, data_type)
+        return fields.unescape(empty_as_null(field)) if self.is_csv else empty_as_null(field)
+
+    def fits(self, column: str) -> Column:
+        """Whether a column has a `value`, which is cheaper to tell than the value is to read."""
+        return fits(self.field(column), self.schema[column].dataType)
+
+    def has_misfit(self, has_value: Callable[[str], Column]) -> Column:
+        """Whether some typed column has text in its field and yet no value."""
         typed = [column.name for column in self.schema if column.dataType != TEXT]
-        misfits = [value(name).isNull() & self.text(name).isNotNull() for name in typed]
+        misfits = [~has_value(name) & (self.field(name) != "") for name in typed]
         return reduce(or_, misfits, F.lit(False))
 
 
@@ -111,8 +116,8 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     """A feed's records with their `status`. Damaged ones keep whatever could be read."""
     records = cut_lines(lines, [feed]).where(~F.col("skipped"))
     typed = records.withColumns({name: feed.value(name) for name in feed.schema.names})
-    status = line_status(feed.has_misfit(F.col)).alias("status")
-    return typed.select("file_name", "line_no", "line_text", *feed.schema.names, status)
+    judged = computed_once(typed, {"status": line_status(feed.has_misfit(F.isnotnull))})
+    return judged.select("file_name", "line_no", "line_text", *feed.schema.names, "status")
 
 
 def well_shaped_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.fields import unquote
 from tallymill.functions.parsing import parse_date, parse_double, parse_integer
+from tallymill.operators.projection import computed_once
 from tallymill.plans.landing.feeds import (
     CSV_FEEDS,
     FEEDS,
@@ -18,7 +18,6 @@ from tallymill.plans.landing.feeds import (
     cut_lines,
     line_status,
     owned_by,
-    per_feed,
     well_shaped_lines,
 )
 from tallymill.sources.tables import read_table
@@ -52,7 +51,7 @@ def file_schemas(lines: DataFrame) -> DataFrame:
     csv_cells = _cells(well_shaped_lines(lines, CSV_FEEDS), F.col("fields"))
     cell = F.col("cell")
     columns = (
-        pipe_cells.union(csv_cells.withColumn("cell", unquote(cell)))
+        pipe_cells.union(csv_cells)
         .withColumn("whole", parse_integer(cell))
         .groupBy("file_name", "position")
         .agg(
@@ -83,9 +82,12 @@ def infer_file_schemas(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _statuses(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    status = line_status(per_feed(feeds, lambda feed: feed.has_misfit(feed.value)))
-    unless_skipped = F.when(~F.col("skipped"), status).alias("status")
-    return cut_lines(lines, feeds).select("file_name", "line_no", unless_skipped)
+    judged = cut_lines(lines, feeds).withColumn("misfit", F.lit(False))
+    for feed in feeds:
+        misfit = F.col("misfit") | (feed.owns_line() & feed.has_misfit(feed.fits))
+        judged = computed_once(judged, {"misfit": misfit})
+    unless_skipped = F.when(~F.col("skipped"), line_status(F.col("misfit"))).alias("status")
+    return judged.select("file_name", "line_no", unless_skipped)
 
 
 def _cells(lines: DataFrame, fields: Column) -> DataFrame:

@@ -17,7 +17,6 @@ from tallymill.plans.landing.feeds import (
     SUPPLIER,
     Feed,
     cut_lines,
-    well_shaped_lines,
 )
 from tallymill.plans.orders.features import feature_table, with_features
 from tallymill.plans.orders.lines import is_late_line
@@ -25,13 +24,44 @@ from tallymill.sources.folders import materialize, output_folder
 from tallymill.sources.sinks import write_csv, write_parquet
 from tallymill.sources.tables import read_table
 
+_NEEDED = {
+    LINEITEM: ("l_orderkey", "l_suppkey", "l_quantity", "l_commitdate", "l_receiptdate"),
+    ORDERS: ("o_orderkey", "o_custkey", "o_orderdate"),
+    SUPPLIER: ("s_suppkey", "s_nationkey"),
+    CUSTOMER: ("c_custkey", "c_nationkey"),
+}
 _LINE_SUMS = ("lines", "volume", "commit_days", "late")
 _ORDER_SUMS = ("orders", "order_days")
 
 
-def features_from_lines(lines: DataFrame) -> DataFrame:
-    """The feature table of the orders in the drops, with the `line_count` of combinations."""
-    both = _line_side(lines).unionByName(_order_side(lines), allowMissingColumns=True)
+def order_features_from_files(
+    spark: SparkSession, tables: str, output: str | None = None, files: int | None = None
+) -> DataFrame:
+    """Build the order feature table from all landed drops and export it to `<output>/features`.
+
+    Lines with the wrong number of fields are left out and copied to `<output>/quarantine`.
+    """
+    output = output_folder(spark, output, "order_features_from_files")
+    records = materialize(_records(read_table(spark, tables, "landed_lines")))
+    misshapen = records.where(F.col("misshapen").isNotNull()).select("misshapen.*")
+    write_parquet(misshapen.withColumn("status", F.lit(BAD_SHAPE)), f"{output}/quarantine")
+    features = materialize(_features(records))
+    write_csv(features, f"{output}/features", files)
+    return features
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """In one pass over the text, each line's `_NEEDED` columns or, if `misshapen`, the line."""
+    records = cut_lines(lines, list(_NEEDED)).where(~F.col("skipped"))
+    for feed, columns in _NEEDED.items():
+        readable = F.col("well_shaped") & feed.owns_line()
+        records = computed_once(records, {n: F.when(readable, feed.value(n)) for n in columns})
+    misshapen = F.when(~F.col("well_shaped"), F.struct(*lines.columns)).alias("misshapen")
+    return records.select(*[name for columns in _NEEDED.values() for name in columns], misshapen)
+
+
+def _features(records: DataFrame) -> DataFrame:
+    both = _line_side(records).unionByName(_order_side(records), allowMissingColumns=True)
     per_nation = both.groupBy("o_orderkey", "nation").agg(
         *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _LINE_SUMS + _ORDER_SUMS]
     )
@@ -47,65 +77,40 @@ def features_from_lines(lines: DataFrame) -> DataFrame:
     return feature_table(with_features(sums.where(F.col("line_count") > 0)), "line_count")
 
 
-def order_features_from_files(
-    spark: SparkSession, tables: str, output: str | None = None, files: int | None = None
-) -> DataFrame:
-    """Build the order feature table from all landed drops and export it to `<output>/features`.
-
-    Lines with the wrong number of fields are left out and copied to `<output>/quarantine`.
-    """
-    output = output_folder(spark, output, "order_features_from_files")
-    lines = read_table(spark, tables, "landed_lines")
-    misshapen = (
-        cut_lines(lines, [LINEITEM, ORDERS, SUPPLIER, CUSTOMER])
-        .where(~F.col("skipped") & ~F.col("well_shaped"))
-        .select(*lines.columns, F.lit(BAD_SHAPE).alias("status"))
-    )
-    write_parquet(misshapen, f"{output}/quarantine")
-    features = materialize(features_from_lines(lines))
-    write_csv(features, f"{output}/features", files)
-    return features
-
-
-def _line_side(lines: DataFrame) -> DataFrame:
+def _line_side(records: DataFrame) -> DataFrame:
     """The `_LINE_SUMS` over pairs of a line and a supplier record, by order and nation."""
-    items = _complete(
-        lines,
-        LINEITEM,
-        o_orderkey="l_orderkey",
-        party="l_suppkey",
-        quantity="l_quantity",
-        committed="l_commitdate",
-        received="l_receiptdate",
-    )
-    sums = items.groupBy("o_orderkey", "party").agg(
-        F.count("*").alias("lines"),
-        F.sum("quantity").alias("volume"),
-        _day_total("committed").alias("commit_days"),
-        F.count_if(is_late_line()).alias("late"),
+    sums = (
+        _complete(records, LINEITEM)
+        .toDF("o_orderkey", "party", "quantity", "committed", "received")
+        .groupBy("o_orderkey", "party")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("volume"),
+            _day_total("committed").alias("commit_days"),
+            F.count_if(is_late_line()).alias("late"),
+        )
     )
-    suppliers = _complete(lines, SUPPLIER, party="s_suppkey", nation="s_nationkey")
-    return _per_party_record(sums, suppliers, _LINE_SUMS)
+    return _per_party_record(sums, _complete(records, SUPPLIER), _LINE_SUMS)
 
 
-def _order_side(lines: DataFrame) -> DataFrame:
+def _order_side(records: DataFrame) -> DataFrame:
     """The `_ORDER_SUMS` over pairs of an order and a customer record, by order and nation."""
-    orders = _complete(lines, ORDERS, o_orderkey="o_orderkey", party="o_custkey", day="o_orderdate")
-    sums = orders.groupBy("o_orderkey", "party").agg(
-        F.count("*").alias("orders"), _day_total("day").alias("order_days")
+    sums = (
+        _complete(records, ORDERS)
+        .groupBy("o_orderkey", F.col("o_custkey").alias("party"))
+        .agg(F.count("*").alias("orders"), _day_total("o_orderdate").alias("order_days"))
     )
-    customers = _complete(lines, CUSTOMER, party="c_custkey", nation="c_nationkey")
-    return _per_party_record(sums, customers, _ORDER_SUMS)
+    return _per_party_record(sums, _complete(records, CUSTOMER), _ORDER_SUMS)
 
 
-def _complete(lines: DataFrame, feed: Feed, **columns: str) -> DataFrame:
-    """Some of a feed's columns under new names, for the records in which none is null or NaN."""
-    values = {alias: feed.value(column) for alias, column in columns.items()}
-    return computed_once(well_shaped_lines(lines, [feed]), values).select(*values).dropna()
+def _complete(records: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's `_NEEDED` columns, for its records in which none of them is null or NaN."""
+    return records.select(*_NEEDED[feed]).dropna()
 
 
 def _per_party_record(sums: DataFrame, parties: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    copies = parties.groupBy("party", "nation").agg(F.count("*").alias("copies"))
+    key = ("party", "nation")
+    copies = parties.toDF(*key).groupBy(*key).agg(F.count("*").alias("copies"))
     repeated = [(F.col(name) * F.col("copies")).alias(name) for name in names]
     return sums.join(copies, "party").select("o_orderkey", "nation", *repeated)
 

@@ -3,8 +3,10 @@
 from pyspark.sql.types import StructField
 
 from tallymill.functions.sql import PARSE_DATE_SQL, PARSE_DOUBLE_SQL, PARSE_INTEGER_SQL
+from tallymill.plans.housing.sql import HOUSING_FEATURES_SQL
 from tallymill.plans.landing import feeds
 from tallymill.plans.landing.feeds import Feed
+from tallymill.plans.products.sql import category_summary_sql, cleaned_sql
 
 _READERS = {
     "string": "{text}",
@@ -35,7 +37,8 @@ def _cut(feed: Feed) -> str:
         SELECT file_name, line.line_no, line.cells, header.cells AS names,
                len(line.cells) = coalesce(len(header.cells), 0) AS shaped
         FROM cut line LEFT JOIN (FROM cut WHERE line_no = 1) header USING (file_name)
-        WHERE trim(line.line_text, ' ') <> '' AND line.line_text IS DISTINCT FROM header.line_text"""
+        WHERE trim(line.line_text, ' ') <> ''
+          AND line.line_text IS DISTINCT FROM header.line_text"""
 
 
 def _judged(feed: Feed) -> str:
@@ -123,3 +126,14 @@ FEATURES_FROM_FILES_SQL = f"""
       AND o_orderdate IS NOT NULL AND l_commitdate IS NOT NULL AND l_receiptdate IS NOT NULL
       AND s_nationkey IS NOT NULL AND c_nationkey IS NOT NULL
     GROUP BY o_orderkey"""
+
+PRODUCT_SUMMARY_FROM_FILES_SQL = category_summary_sql(
+    cleaned_sql(f"(FROM ({PRODUCT_RECORDS_SQL}) WHERE status = 'ok')")
+)
+
+HOUSING_FEATURES_FROM_FILES_SQL = f"""
+    WITH block_groups AS (
+        SELECT struct_pack(file_name, line_no) AS block_id, *
+        FROM ({HOUSING_RECORDS_SQL}) WHERE status = 'ok')
+    SELECT block_id.file_name, block_id.line_no, * EXCLUDE (block_id)
+    FROM ({HOUSING_FEATURES_SQL})"""

@@ -5,14 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.metrics import (
-    binary_metrics,
-    class_balance,
-    label_counts,
-    outcome_counts,
-    with_binary_scores,
-)
-from tallymill.operators.projection import named
+from tallymill.operators.metrics import binary_metrics, class_balance, label_counts, threshold_sweep
 from tallymill.plans.orders.features import MODEL_INPUTS, read_features
 from tallymill.sources.tables import figures
 
@@ -45,11 +38,6 @@ def order_lead_time_rule_metrics(
     # Against a whole number of days, a lead time compares like its whole part.
     whole_days = F.floor("avg_expected_lead_time").alias("lead_days")
     counts = label_counts(read_features(spark, tables), "is_late", [whole_days])
-    no_orders = figures(spark, [(0, 0, 0)], "lead_days bigint, positives bigint, negatives bigint")
-    outcomes = (
-        counts.unionByName(no_orders)
-        .withColumn("threshold_days", F.explode(F.lit(list(thresholds))))
-        .groupBy("threshold_days")
-        .agg(*named(outcome_counts(F.col("lead_days") < F.col("threshold_days"))))
-    )
-    return with_binary_scores(outcomes)
+    all_orders = spark.range(1, numPartitions=1).select()
+    outcomes = threshold_sweep(counts, all_orders, thresholds, lambda days: counts.lead_days < days)
+    return outcomes.withColumnRenamed("threshold", "threshold_days")

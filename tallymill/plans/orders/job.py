@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.projection import stacked
-from tallymill.operators.split import TRAIN
+from tallymill.operators.split import side_sizes
 from tallymill.plans.orders.features import FEATURE_COLUMNS, features_of
 from tallymill.plans.orders.lines import OrderTables, read_order_file
-from tallymill.plans.orders.models import TRAINERS, export_predictions, split_examples
+from tallymill.plans.orders.models import TRAINERS, export_predictions, model_names, split_examples
 from tallymill.plans.orders.validation import lateness_metrics
 from tallymill.session import side_by_side
 from tallymill.sources.folders import materialize
@@ -31,10 +31,10 @@ def predict_late_orders(
     write_csv(figures(spark, counts.items(), "measure string, count bigint"), f"{output}/counts", 1)
 
     predictions = side_by_side(spark, lambda m: export_predictions(examples, m, output), TRAINERS)
-    models = figures(spark, [(model,) for model in TRAINERS], "model string")
+    scored = stacked(dict(zip(TRAINERS, predictions)), "model")
     shared = ("total_orders", "late_orders", "train_rows", "test_rows")
     metrics = materialize(
-        lateness_metrics(stacked(dict(zip(TRAINERS, predictions)), "model"), models).select(
+        lateness_metrics(scored, model_names(spark)).select(
             "model",
             *[F.lit(counts[name]).cast("long").alias(name) for name in shared],
             *("tp", "fp", "tn", "fn", "auc", "accuracy", "f1"),
@@ -45,13 +45,12 @@ def predict_late_orders(
 
 
 def _counts(examples: DataFrame) -> dict[str, int]:
-    late, training = F.col("is_late") == 1, F.col("split") == TRAIN
+    late = F.col("is_late") == 1
     totals = examples.agg(
         F.coalesce(F.sum("line_count"), F.lit(0)).alias("complete_lines"),
         F.count("*").alias("total_orders"),
         F.count_if(late).alias("late_orders"),
         F.count_if(~late).alias("on_time_orders"),
-        F.count_if(training).alias("train_rows"),
-        F.count_if(~training).alias("test_rows"),
+        *side_sizes(),
     )
     return totals.first().asDict()

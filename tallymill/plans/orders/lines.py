@@ -20,6 +20,9 @@ from tallymill.sources.text_files import read_pipe_delimited
 
 JOINED_TABLES = ("order_lines", "order_headers", "supplier_accounts", "customer_accounts")
 
+# Rows of the line table that agree in these are copies of one line.
+LINE_KEY = ("l_orderkey", "l_linenumber")
+
 
 @dataclass(frozen=True)
 class OrderTables:

@@ -26,8 +26,8 @@ FOREST_SETTINGS = {"numTrees": 20, "maxDepth": 10, "seed": SEED}
 
 PREDICTION_COLUMNS = ("o_orderkey", "is_late", "prediction", "p_on_time", "p_late")
 
-LINEAR_ROWS_PER_TASK = 100_000
-_TREE_ROWS_PER_TASK = 1_000
+_LINEAR_ROWS_PER_TASK = 100_000
+_TREE_ROWS_PER_TASK = 10_000
 
 Trainer = Callable[[DataFrame], PipelineModel]
 
@@ -43,27 +43,39 @@ def split_examples(features: DataFrame) -> DataFrame:
 
 
 def weighted_cases(orders: DataFrame) -> DataFrame:
-    """Each distinct combination of inputs and label once, with its number of `orders`.
+    """Training rows for a regression: each combination of inputs and label, with its `orders`.
 
     A likelihood is the same over these weighted rows as over the orders, and since volumes and
     lead times repeat, they grow far more slowly than the orders do.
     """
-    cases = _learnable(orders).groupBy(*MODEL_INPUTS, "is_late").agg(F.count("*").alias("orders"))
-    return materialize(cases)
+    key = [*MODEL_INPUTS, "is_late"]
+    cases = materialize(_learnable(orders).groupBy(*key).agg(F.count("*").alias("orders")))
+    return _placed(cases, key, _LINEAR_ROWS_PER_TASK)
 
 
-def train_logistic(orders: DataFrame) -> PipelineModel:
-    """Fit the logistic regression, with an intercept and without a penalty."""
-    regression = LogisticRegression(weightCol="orders", **LOGISTIC_SETTINGS)
-    key = [*MODEL_INPUTS, "label"]
-    return _fit(regression, weighted_cases(orders), key, LINEAR_ROWS_PER_TASK)
+def labelled_orders(orders: DataFrame) -> DataFrame:
+    """Training rows for forests, whose trees each draw their own sample of single orders."""
+    label = nominal(F.col("is_late"), "label", 2)
+    examples = _learnable(orders).select("o_orderkey", *MODEL_INPUTS, label)
+    return _placed(examples, ["o_orderkey"], _TREE_ROWS_PER_TASK)
+
+
+def fit_forest(rows: DataFrame, **settings: object) -> PipelineModel:
+    """Fit the random forest on `labelled_orders`, with `settings` in place of the usual ones."""
+    return _fit(RandomForestClassifier(**(FOREST_SETTINGS | settings)), rows)
 
 
 def train_forest(orders: DataFrame, **settings: object) -> PipelineModel:
-    """Fit the random forest, with `settings` in place of the usual ones."""
-    forest = RandomForestClassifier(**(FOREST_SETTINGS | settings))
-    examples = _learnable(orders).select("o_orderkey", *MODEL_INPUTS, "is_late")
-    return _fit(forest, examples, ["o_orderkey"], _TREE_ROWS_PER_TASK)
+    """Fit the random forest on rows of the feature table."""
+    return fit_forest(labelled_orders(orders), **settings)
+
+
+def train_logistic(orders: DataFrame) -> PipelineModel:
+    """Fit the logistic regression, with an intercept and without a penalty."""
+    # The label is not declared to have two classes: if it is, and only one of them occurs,
+    # Spark ML predicts class 1 whichever it was.
+    regression = LogisticRegression(labelCol="is_late", weightCol="orders", **LOGISTIC_SETTINGS)
+    return _fit(regression, weighted_cases(orders))
 
 
 TRAINERS: dict[str, Trainer] = {
@@ -72,6 +84,11 @@ TRAINERS: dict[str, Trainer] = {
 }
 
 
+def model_names(spark: SparkSession) -> DataFrame:
+    """One row per `model` of the `TRAINERS`."""
+    return figures(spark, [(model,) for model in TRAINERS], "model string")
+
+
 def score(model: PipelineModel, orders: DataFrame) -> DataFrame:
     """Add a model's `prediction`, `p_on_time` and `p_late` to orders."""
     inputs = [as_finite(F.col(name)).alias(name) for name in MODEL_INPUTS]
@@ -134,13 +151,14 @@ def _learnable(orders: DataFrame) -> DataFrame:
     return orders.where(is_finite(F.col("total_volume")))
 
 
-def _fit(classifier: Classifier, rows: DataFrame, key: list[str], per_task: int) -> PipelineModel:
-    row_count = rows.count()
-    if row_count == 0:
+def _placed(rows: DataFrame, key: list[str], fewest_per_task: int) -> DataFrame:
+    return training_rows(rows, key, task_count(rows.sparkSession, rows.count(), fewest_per_task))
+
+
+def _fit(classifier: Classifier, rows: DataFrame) -> PipelineModel:
+    if rows.isEmpty():
         return _undecided_model(rows.sparkSession)
-    labelled = rows.select("*", nominal(F.col("is_late"), "label", 2)).drop("is_late")
-    with training_rows(labelled, key, task_count(rows.sparkSession, row_count, per_task)) as placed:
-        return Pipeline(stages=[assembler(), classifier]).fit(placed)
+    return Pipeline(stages=[assembler(), classifier]).fit(rows)
 
 
 def _undecided_model(spark: SparkSession) -> PipelineModel:

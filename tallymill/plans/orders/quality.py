@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import is_missing
 from tallymill.operators.projection import as_rows
-from tallymill.plans.orders.lines import OrderTables, is_usable_line, is_usable_order, same_order
-from tallymill.sources.folders import output_folder
+from tallymill.plans.orders.lines import (
+    LINE_KEY,
+    OrderTables,
+    is_usable_line,
+    is_usable_order,
+    same_order,
+)
+from tallymill.sources.folders import materialize, output_folder
 from tallymill.sources.sinks import write_parquet
 
 
@@ -51,10 +57,15 @@ def stage_counts(tables: OrderTables) -> DataFrame:
 
 
 def rejected_lines(tables: OrderTables) -> DataFrame:
-    """The raw lines that `line_features` leaves out, each with the first `reason` that applies."""
-    matched = tables.supplied_lines("left").join(tables.placed_orders("left"), same_order(), "left")
-    judged = matched.select(*tables.lines.columns, _reason().alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    """The lines that `line_features` leaves out: key, first `reason` that applies and `copies`."""
+    return (
+        tables.supplied_lines("left")
+        .join(tables.placed_orders("left"), same_order(), "left")
+        .select(*LINE_KEY, _reason().alias("reason"))
+        .where(F.col("reason").isNotNull())
+        .groupBy(*LINE_KEY, "reason")
+        .agg(F.count("*").alias("copies"))
+    )
 
 
 def order_stage_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,16 +74,17 @@ def order_stage_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def order_line_rejects(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """List the order lines that the features leave out, and copy them to `<output>/quarantine`."""
-    quarantine = f"{output_folder(spark, output, 'order_line_rejects')}/quarantine"
-    rejected = rejected_lines(OrderTables.from_parquet(spark, tables))
-    write_parquet(rejected, quarantine)
-    return (
-        spark.read.schema(rejected.schema)
-        .parquet(quarantine)
-        .groupBy("l_orderkey", "l_linenumber", "reason")
-        .agg(F.count("*").alias("copies"))
-    )
+    """List the order lines that the features leave out, and copy them to `<output>/quarantine`.
+
+    Lines are judged on their few deciding columns. Only then are the raw rows of the rejected ones
+    looked up, so that the comments of all lines do not travel through the joins.
+    """
+    output = output_folder(spark, output, "order_line_rejects")
+    orders = OrderTables.from_parquet(spark, tables)
+    rejected = materialize(rejected_lines(orders))
+    raw = orders.lines.join(rejected, list(LINE_KEY)).select(*orders.lines.columns, "reason")
+    write_parquet(raw, f"{output}/quarantine")
+    return rejected
 
 
 def _reason() -> Column:

@@ -35,21 +35,28 @@ def supplier_rolling_lateness(spark: SparkSession, tables: str, days: int = 90)
     """Track each supplier's share of late lines over the trailing days, per day with receipts.
 
     The window runs over daily counts, so the calendar bounds it however large the supplier is.
+    It subtracts two running totals, because Spark would add up a sliding frame anew for every row.
     """
     daily = (
         order_line_features(spark, tables)
         .groupBy("l_suppkey", "l_receiptdate")
         .agg(F.count("*").alias("day_lines"), F.sum("is_late").alias("day_late_lines"))
     )
-    trailing = (
-        Window.partitionBy("l_suppkey").orderBy("day_no").rangeBetween(1 - days, Window.currentRow)
-    )
+    history = Window.partitionBy("l_suppkey").orderBy("day_no")
+
+    def trailing(count: str) -> Column:
+        so_far, too_old = (
+            F.sum(count).over(history.rangeBetween(Window.unboundedPreceding, -age))
+            for age in (0, days)
+        )
+        return so_far - F.coalesce(too_old, F.lit(0))
+
     return (
         daily.withColumn("day_no", F.unix_date("l_receiptdate"))
         .select(
             *daily.columns,
-            F.sum("day_lines").over(trailing).alias("trailing_lines"),
-            F.sum("day_late_lines").over(trailing).alias("trailing_late_lines"),
+            trailing("day_lines").alias("trailing_lines"),
+            trailing("day_late_lines").alias("trailing_late_lines"),
         )
         .withColumn("trailing_late_ratio", F.col("trailing_late_lines") / F.col("trailing_lines"))
     )

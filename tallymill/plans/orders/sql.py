@@ -38,7 +38,8 @@ LINE_REJECTS_SQL = f"""
     FROM ({_JUDGED_LINES}) WHERE reason IS NOT NULL GROUP BY ALL"""
 
 
-def _per_order(extra: str = "") -> str:
+def per_order_sql(extra: str = "") -> str:
+    """The feature table, with `extra` aggregates over each order's lines."""
     return f"""
     SELECT o_orderkey, sum(l_quantity) AS total_volume,
            avg(expected_lead_time) AS avg_expected_lead_time,
@@ -51,16 +52,12 @@ _LOAD = """
     CASE WHEN l_receiptdate < '2024-01-01' THEN 1 WHEN l_receiptdate <= '2024-06-30' THEN 2
          WHEN l_receiptdate <= '2024-09-30' THEN 3 ELSE 4 END"""
 
-ORDER_FEATURES_SQL = _per_order()
+ORDER_FEATURES_SQL = per_order_sql()
 
-FEATURES_WITH_LOADS_SQL = _per_order(
+FEATURES_WITH_LOADS_SQL = per_order_sql(
     f"count(*) AS line_count, min({_LOAD}) AS first_load, max({_LOAD}) AS last_load"
 )
 
-FEATURES_WITH_LAST_RECEIPT_SQL = _per_order(
-    "count(*) AS line_count, max(l_receiptdate) AS last_receiptdate"
-)
-
 CLASS_BALANCE_SQL = f"""
     SELECT is_late, count(*) AS order_count, count(*) / sum(count(*)) OVER () AS order_share
     FROM ({ORDER_FEATURES_SQL}) GROUP BY is_late"""
@@ -156,15 +153,29 @@ MONTHLY_LATENESS_SQL = f"""
                sum(is_late)::bigint AS late_orders, avg(is_late) AS late_share,
                avg(total_volume) AS mean_volume, avg(avg_expected_lead_time) AS mean_lead_time,
                avg(avg_logistic_distance) AS mean_distance
-        FROM ({_per_order("min(o_orderdate) AS o_orderdate")}) GROUP BY ALL)
+        FROM ({per_order_sql("min(o_orderdate) AS o_orderdate")}) GROUP BY ALL)
     SELECT months.*, earlier.late_share AS late_share_year_before
     FROM months LEFT JOIN months earlier
         ON earlier.order_month + INTERVAL 1 YEAR = months.order_month"""
 
-WEEKLY_LATENESS_SQL = f"""
-    SELECT date_trunc('week', l_receiptdate)::date AS week_start, logistic_distance, {_LINE_COUNTS},
-           avg(is_late) AS late_ratio, max(l_receiptdate - l_commitdate)::int AS max_delay_days
-    FROM (SELECT DISTINCT * FROM ({LINE_FEATURES_SQL})) GROUP BY ALL"""
+FEATURE_DRIFT_SQL = f"""
+    WITH compared AS (
+        SELECT feature, value, placed_in, unnest([placed_in, placed_in + 1]) AS order_year
+        FROM (UNPIVOT ({per_order_sql("year(min(o_orderdate))::int AS placed_in")})
+              ON total_volume, avg_expected_lead_time, avg_logistic_distance
+              INTO NAME feature VALUE value)),
+    shares AS (
+        SELECT feature, order_year,
+               count(*) FILTER (placed_in = order_year) OVER whole AS order_count,
+               count(*) FILTER (placed_in < order_year) OVER whole AS order_count_year_before,
+               count(*) FILTER (placed_in = order_year) OVER so_far / order_count
+               - count(*) FILTER (placed_in < order_year) OVER so_far / order_count_year_before
+                   AS gap
+        FROM compared
+        WINDOW whole AS (PARTITION BY feature, order_year),
+               so_far AS (PARTITION BY feature, order_year ORDER BY value))
+    SELECT * EXCLUDE (gap), max(abs(gap)) AS ks_distance
+    FROM shares WHERE order_count > 0 AND order_count_year_before > 0 GROUP BY ALL"""
 
 DELAY_QUANTILES_SQL = f"""
     SELECT l_shipmode, logistic_distance, len(delays) AS line_count,

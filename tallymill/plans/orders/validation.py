@@ -1,4 +1,4 @@
-"""Checks on the lateness models: calibration, a backtest, depth tuning and coefficients."""
+"""Checks on the lateness models: calibration, thresholds, a backtest, tuning, coefficients."""
 
 from collections.abc import Sequence
 
@@ -6,15 +6,17 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.metrics import binary_metrics
+from tallymill.functions.numeric import guarded_ratio
+from tallymill.operators.metrics import binary_metrics, label_counts, threshold_sweep
 from tallymill.operators.projection import stacked
 from tallymill.operators.split import TEST, TRAIN, fold_of, side
-from tallymill.operators.training import task_count, training_rows
 from tallymill.plans.orders.features import MODEL_INPUTS, read_features
 from tallymill.plans.orders.models import (
-    LINEAR_ROWS_PER_TASK,
     TRAINERS,
     assembler,
+    fit_forest,
+    labelled_orders,
+    model_names,
     predict_held_out,
     score,
     split_examples,
@@ -26,6 +28,7 @@ from tallymill.session import side_by_side
 from tallymill.sources.folders import materialize
 from tallymill.sources.tables import figures
 
+ALERT_PERCENTS = tuple(range(5, 100, 5))
 BACKTEST_YEARS = (2022, 2023, 2024)
 CANDIDATE_DEPTHS = (2, 5, 10)
 
@@ -39,11 +42,9 @@ def lateness_metrics(scored: DataFrame, groups: DataFrame) -> DataFrame:
 
 def order_model_calibration(spark: SparkSession, tables: str, bins: int = 10) -> DataFrame:
     """Compare both models' probabilities with the share of held-out orders that were late."""
-    examples = split_examples(read_features(spark, tables))
-    scored = side_by_side(spark, lambda train: predict_held_out(examples, train), TRAINERS.values())
     bin_no = F.least(F.floor(F.col("p_late") * bins), F.lit(bins - 1)).cast("int")
     observed = (
-        stacked(dict(zip(TRAINERS, scored)), "model")
+        _held_out_by_both_models(spark, tables)
         .groupBy("model", bin_no.alias("probability_bin"))
         .agg(
             F.count("*").alias("order_count"),
@@ -59,6 +60,24 @@ def order_model_calibration(spark: SparkSession, tables: str, bins: int = 10) ->
     )
 
 
+def order_model_thresholds(
+    spark: SparkSession, tables: str, percents: Sequence[int] = ALERT_PERCENTS
+) -> DataFrame:
+    """Show what both models catch and wrongly flag if an alert is raised above each probability.
+
+    A missed delay and a false alert rarely cost the same, so one half need not be the best cut.
+    """
+    # Against a whole percentage, a probability compares like the next whole percentage up.
+    percent = F.ceil(F.col("p_late") * 100).alias("percent")
+    counts = label_counts(_held_out_by_both_models(spark, tables), "is_late", ["model", percent])
+    models = model_names(spark)
+    outcomes = threshold_sweep(counts, models, percents, lambda cut: counts.percent > cut)
+    tp, fp, fn = map(F.col, ("tp", "fp", "fn"))
+    return outcomes.withColumnRenamed("threshold", "threshold_percent").withColumns(
+        {"precision_score": guarded_ratio(tp, tp + fp), "recall_score": guarded_ratio(tp, tp + fn)}
+    )
+
+
 def order_model_backtest(
     spark: SparkSession, tables: str, years: Sequence[int] = BACKTEST_YEARS
 ) -> DataFrame:
@@ -137,29 +156,35 @@ def order_logistic_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     coefficients = [None] * len(terms)
     if 0 < late < total:
         regression = GeneralizedLinearRegression(family="binomial", weightCol="orders", tol=1e-9)
-        cases = weighted_cases(orders)
-        tasks = task_count(spark, cases.count(), LINEAR_ROWS_PER_TASK)
-        with training_rows(cases, [*MODEL_INPUTS, "is_late"], tasks) as placed:
-            model = regression.setLabelCol("is_late").fit(assembler().transform(placed))
+        model = regression.setLabelCol("is_late").fit(assembler().transform(weighted_cases(orders)))
         coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
     return figures(spark, zip(terms, coefficients), "term string, coefficient double").withColumns(
         {"odds_ratio": F.exp("coefficient"), "order_count": F.lit(total).cast("long")}
     )
 
 
+def _held_out_by_both_models(spark: SparkSession, tables: str) -> DataFrame:
+    examples = split_examples(read_features(spark, tables))
+    scored = side_by_side(spark, lambda train: predict_held_out(examples, train), TRAINERS.values())
+    return stacked(dict(zip(TRAINERS, scored)), "model")
+
+
 def _cross_validate(training: DataFrame, depths: Sequence[int], folds: int) -> DataFrame:
     """One row per depth: the mean, least and greatest ROC area over the held-out folds."""
     spark = training.sparkSession
     training = training.withColumn("fold", fold_of("o_orderkey", folds))
 
-    def out_of_fold(depth: int) -> DataFrame:
-        def held_out(fold: int) -> DataFrame:
-            model = train_forest(training.where(F.col("fold") != fold), maxDepth=depth)
-            return score(model, training.where(F.col("fold") == fold))
+    def out_of_fold(fold: int) -> DataFrame:
+        held_out = F.col("fold") == fold
+        others = labelled_orders(training.where(~held_out))
+
+        def predictions(depth: int) -> DataFrame:
+            scored = score(fit_forest(others, maxDepth=depth), training.where(held_out))
+            return materialize(scored.select("is_late", "p_late"))
 
-        return stacked(dict(enumerate(side_by_side(spark, held_out, range(folds)))), "fold")
+        return stacked(dict(zip(depths, side_by_side(spark, predictions, depths))), "max_depth")
 
-    scored = stacked({depth: out_of_fold(depth) for depth in depths}, "max_depth")
+    scored = stacked(dict(enumerate(side_by_side(spark, out_of_fold, range(folds)))), "fold")
     areas = binary_metrics(scored, "p_late", "is_late", ["max_depth", "fold"])
     return (
         figures(spark, [(depth,) for depth in depths], "max_depth int")

@@ -44,8 +44,7 @@ def open_catalog(products: DataFrame, folder: str) -> VersionedTable:
 
 def merge_updates(catalog: VersionedTable, updates: DataFrame) -> None:
     """Merge a batch of raw product updates into the catalogue as its next version."""
-    changes = clean_changes(latest_changes(updates))
-    catalog.merge(catalog.versions()[-1] + 1, changes, latest_changes)
+    catalog.merge(catalog.versions()[-1] + 1, clean_changes(updates), latest_changes)
 
 
 def listed(stored: DataFrame) -> DataFrame:

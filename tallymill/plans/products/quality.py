@@ -1,4 +1,6 @@
-"""What the cleaning did to the raw product records."""
+"""What the cleaning did to the raw product records, and what it brings to light."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,15 +8,20 @@ from pyspark.sql import functions as F
 from tallymill.functions.numeric import is_missing
 from tallymill.functions.parsing import empty_as_null, parse_double
 from tallymill.operators.projection import as_rows, computed_once
-from tallymill.plans.products.cleaning import clean_products, is_available, standard_label
-from tallymill.sources.folders import output_folder
+from tallymill.plans.products.cleaning import (
+    clean_products,
+    cleaned_products,
+    is_available,
+    standard_label,
+)
+from tallymill.sources.folders import materialize, output_folder
 from tallymill.sources.schemas import PRODUCT_CELLS
 from tallymill.sources.sinks import write_parquet
 from tallymill.sources.tables import read_table
 
 
-def repair_outcomes(raw: DataFrame) -> DataFrame:
-    """Each record as the struct `raw`, with what became of each cell under that cell's name.
+def repair_outcomes(raw: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Each record as the struct `raw`, with what became of each of the cells under its name.
 
     A cell is `missing`, `unreadable`, `changed` or `kept`. An availability that would count as
     available but for its case or spacing is a `near_miss`.
@@ -24,9 +31,9 @@ def repair_outcomes(raw: DataFrame) -> DataFrame:
         cell: F.when(empty_as_null(F.col(f"raw.{cell}")).isNull(), "missing").otherwise(
             F.coalesce(_repair(cell), F.lit("kept"))
         )
-        for cell in PRODUCT_CELLS.names
+        for cell in cells
     }
-    return computed_once(both, outcomes).select("raw", *outcomes)
+    return computed_once(both, outcomes).select("raw", *cells)
 
 
 def product_repair_audit(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -35,13 +42,15 @@ def product_repair_audit(spark: SparkSession, tables: str, output: str | None =
     The raw records with an unreadable price or stock are copied to `<output>/quarantine`.
     """
     output = output_folder(spark, output, "product_repair_audit")
-    outcomes = repair_outcomes(read_table(spark, tables, "products"))
-    unreadable = outcomes.where(F.lit("unreadable").isin(F.col("price"), F.col("stock")))
+    products = read_table(spark, tables, "products")
+    numbers = repair_outcomes(products, ["price", "stock"])
+    unreadable = numbers.where(F.lit("unreadable").isin(F.col("price"), F.col("stock")))
     write_parquet(unreadable.select("raw.*"), f"{output}/quarantine")
 
     cells = as_rows({"column_name": F.lit(n), "outcome": F.col(n)} for n in PRODUCT_CELLS.names)
     return (
-        outcomes.select("raw.product_id", cells)
+        repair_outcomes(products, PRODUCT_CELLS.names)
+        .select("raw.product_id", cells)
         .groupBy("column_name", "outcome")
         .agg(F.count("*").alias("row_count"), F.min("product_id").alias("first_product_id"))
     )
@@ -66,6 +75,27 @@ def product_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def product_duplicate_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """List the products that repeat an earlier listing, and so count its inventory value again.
+
+    Listings are the same if they have a name and all six cleaned cells agree. The one with the
+    lowest id is the original, and is not listed.
+    """
+    products = materialize(cleaned_products(spark, tables).where(F.col("name") != ""))
+    listings = products.withColumn("listing", F.struct(*PRODUCT_CELLS.names))
+    repeated = materialize(
+        listings.groupBy("listing")
+        .agg(F.min("product_id").alias("first_product_id"), F.count("*").alias("listing_count"))
+        .where(F.col("listing_count") > 1)
+    )
+    details = ("name", "brand", "category", "inventory_value")
+    return (
+        listings.join(repeated, "listing")
+        .where(F.col("product_id") != F.col("first_product_id"))
+        .select("product_id", "first_product_id", "listing_count", *details)
+    )
+
+
 def _repair(cell: str) -> Column:
     """The outcome for a filled cell that was not simply kept, else null."""
     raw, clean = F.col(f"raw.{cell}"), F.col(cell)

@@ -3,7 +3,8 @@
 from tallymill.functions.sql import PARSE_DOUBLE_SQL
 
 
-def _cleaned(source: str) -> str:
+def cleaned_sql(source: str) -> str:
+    """The cleaned rows of a table or bracketed query of raw product records."""
     return f"""
     SELECT *,
            CASE WHEN stock IS NULL OR isnan(price) THEN price * stock
@@ -28,18 +29,24 @@ def _mean(column: str) -> str:
     return f"if(bool_or(isnan({column})), 'NaN'::double, (sign({units}) * ({cents}))::double / 100)"
 
 
-def _category_means(source: str) -> str:
+def category_means_sql(source: str) -> str:
+    """The count and the three means per category, over a query of cleaned products."""
     return f"""
     SELECT category, count(*) AS total_products, {_mean("price")} AS avg_price,
            {_mean("stock")} AS avg_stock, {_mean("inventory_value")} AS avg_inventory_value
     FROM ({source}) GROUP BY category"""
 
 
-CLEAN_PRODUCTS_SQL = _cleaned("products")
-
-CATEGORY_SUMMARY_SQL = f"""
+def category_summary_sql(source: str) -> str:
+    """The `category_means_sql` with each category's rank by size."""
+    return f"""
     SELECT *, (rank() OVER (ORDER BY total_products DESC))::int AS size_rank
-    FROM ({_category_means(CLEAN_PRODUCTS_SQL)})"""
+    FROM ({category_means_sql(source)})"""
+
+
+CLEAN_PRODUCTS_SQL = cleaned_sql("products")
+
+CATEGORY_SUMMARY_SQL = category_summary_sql(CLEAN_PRODUCTS_SQL)
 
 INVENTORY_ROLLUP_SQL = f"""
     SELECT ['brand', 'category', NULL, 'total'][grouping(category, brand) + 1] AS grain,
@@ -54,8 +61,8 @@ INVENTORY_ROLLUP_SQL = f"""
 
 TOP_INVENTORY_SQL = f"""
     SELECT product_id, category,
-           (row_number() OVER (PARTITION BY category ORDER BY inventory_value DESC, product_id))::int
-               AS value_rank,
+           (row_number() OVER (PARTITION BY category
+                               ORDER BY inventory_value DESC, product_id))::int AS value_rank,
            name, brand, inventory_value, is_available
     FROM ({CLEAN_PRODUCTS_SQL}) WHERE NOT isnan(inventory_value) QUALIFY value_rank <= 10"""
 
@@ -102,11 +109,12 @@ STOCK_SHORTFALL_SQL = f"""
     WHERE l_linestatus = 'O' AND l_quantity > 0 AND NOT isnan(l_quantity)
     GROUP BY product_id, category HAVING shortfall > 0"""
 
-CHANGE_LOG_SQL = f"""
-    ({_cleaned("(SELECT DISTINCT * FROM product_updates WHERE NOT withdrawn)")})
-    UNION ALL BY NAME
-    SELECT DISTINCT update_id, product_id, changed_at, withdrawn
-    FROM product_updates WHERE withdrawn"""
+DUPLICATE_LISTINGS_SQL = f"""
+    SELECT product_id, min(product_id) OVER listing AS first_product_id,
+           count(*) OVER listing AS listing_count, name, brand, category, inventory_value
+    FROM ({CLEAN_PRODUCTS_SQL}) WHERE name <> ''
+    WINDOW listing AS (PARTITION BY name, brand, category, price, stock, availability)
+    QUALIFY product_id > first_product_id"""
 
 MERGED_CATALOG_SQL = f"""
     WITH deciding AS (
@@ -117,6 +125,4 @@ MERGED_CATALOG_SQL = f"""
         SELECT * FROM products ANTI JOIN deciding USING (product_id)
         UNION ALL BY NAME
         SELECT * EXCLUDE (changed_at, withdrawn) FROM deciding WHERE NOT withdrawn)
-    SELECT * EXCLUDE (update_id), update_id FROM ({_cleaned("merged")})"""
-
-MERGED_CATEGORY_MEANS_SQL = _category_means(MERGED_CATALOG_SQL)
+    SELECT * EXCLUDE (update_id), update_id FROM ({cleaned_sql("merged")})"""

@@ -24,6 +24,7 @@ STATE_ON_DISK = {
 _JOB_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind each expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

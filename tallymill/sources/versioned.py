@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.sources.folders import finished_folders, scratch_space
+from tallymill.sources.folders import finished_folders
 from tallymill.sources.sinks import write_parquet
 from tallymill.sources.tables import figures
 
@@ -39,11 +39,14 @@ class VersionedTable:
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those `before` a version; with `keys`, only rows of those keys."""
-        parts = {name: self._read_folder(name, keys) for name in self._live_names(before)}
-        snapshots = [rows for name, rows in parts.items() if name.endswith(_SNAPSHOT)]
-        changes = [rows for name, rows in parts.items() if name.endswith(_CHANGES)]
-        layers = snapshots + ([self._newest(changes)] if changes else [])
-        return reduce(self._overlay, layers) if layers else figures(self.spark, [], self.columns)
+        live = self._live_names(before)
+        if not live:
+            return figures(self.spark, [], self.columns)
+        if keys is not None or len(live) == 1:
+            return self._newest(live, keys)
+        snapshot, *changes = live
+        untouched = self._without(self._rows([snapshot]), self._rows(changes))
+        return untouched.union(self._newest(changes))
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -54,21 +57,20 @@ class VersionedTable:
         """Insert `rows`, one per key, in place of the stored rows with the same keys."""
         if not self._is_new(version):
             return
-        rows, live = self._conform(rows), self._live_names()
-        if 0 < len(live) <= self.max_changes:
+        rows = self._conform(rows)
+        if 0 < len(self._live_names()) <= self.max_changes:
             self._write(version, _CHANGES, rows)
         else:
-            self._write(version, _SNAPSHOT, self._overlay(self.read(), rows) if live else rows)
+            self._write(version, _SNAPSHOT, self._without(self.read(), rows).union(rows))
 
     def merge(
         self, version: int, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Upsert what `combine` makes, per key, of a batch and the stored rows of its keys."""
-        if not self._is_new(version):
-            return
-        with scratch_space(self.spark) as store:
-            incoming = store(self._conform(batch))
-            self.upsert(version, combine(self.read(keys=incoming).unionByName(incoming)))
+        """Upsert what `combine` makes, per key, of a batch and the stored rows of its keys.
+
+        The batch is read twice, once for its keys alone, so a costly one should be written down.
+        """
+        self.upsert(version, combine(self.read(keys=batch).union(self._conform(batch))))
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the last version nor a retry of it reads, for a retention job."""
@@ -90,27 +92,29 @@ class VersionedTable:
             raise ValueError(f"{self.folder} is at version {finished[-1]} and lacks {version}")
         return version not in finished
 
-    def _read_folder(self, name: str, keys: DataFrame | None) -> DataFrame:
-        rows = self.spark.read.schema(self.columns).parquet(f"{self.folder}/{name}")
-        if keys is None:
-            return rows
-        return rows.join(keys.select(*self.key), list(self.key), "left_semi").select(*rows.columns)
-
-    def _newest(self, changes: list[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        numbered = [rows.withColumn("_age", F.lit(-index)) for index, rows in enumerate(changes)]
-        place = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
-        stacked = reduce(DataFrame.unionByName, numbered).withColumn("_place", place)
-        return stacked.where(F.col("_place") == 1).drop("_age", "_place")
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        untouched = older.join(newer.select(*self.key), list(self.key), "left_anti")
-        return untouched.select(*older.columns).unionByName(newer)
+    def _rows(self, names: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.columns)
+        parts = [
+            reader.parquet(f"{self.folder}/{name}").withColumn("_version", F.lit(_version(name)))
+            for name in names
+        ]
+        return reduce(DataFrame.union, parts)
+
+    def _newest(self, names: list[str], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._rows(names)
+        if keys is not None:
+            rows = rows.join(keys.select(*self.key).distinct(), list(self.key), "left_semi")
+        if len(names) > 1:
+            place = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+            rows = rows.withColumn("_place", place).where(F.col("_place") == 1)
+        return self._conform(rows)
+
+    def _without(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
+        return self._conform(rows.join(newer.select(*self.key), list(self.key), "left_anti"))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         declared = StructType.fromDDL(self.columns)
-        return rows.select(*[F.col(column.name).cast(column.dataType) for column in declared])
+        return rows.select(*declared.names).to(declared)
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         write_parquet(rows, f"{self.folder}/{version:010d}-{kind}")

@@ -9,7 +9,7 @@ from tallymill.operators.forest import Forest
 from tallymill.plans.housing.examples import fit_encoder
 from tallymill.plans.housing.features import BAND, complete_blocks, scorable_blocks
 from tallymill.plans.housing.models import predict_bands, train_forest
-from tallymill.sources.folders import finished_folders, scratch_space
+from tallymill.sources.folders import Store, finished_folders
 from tallymill.sources.sinks import append_batch, read_batches, write_parquet
 from tallymill.streaming.plumbing import for_each_batch
 
@@ -40,12 +40,11 @@ def start_band_scoring(
     encoder = CategoryEncoder.of(spark.read.parquet(f"{model_folder}/indexes"))
     forest = Forest.load(spark, f"{model_folder}/forest")
 
-    def apply(batch: DataFrame, number: int) -> None:
-        with scratch_space(spark) as store:
-            predictions = predict_bands(forest, encoder, batch, store).select(
-                "block_id", F.col(BAND).alias("known_band"), "predicted_band"
-            )
-            append_batch(predictions, f"{output}/predictions", number)
+    def apply(batch: DataFrame, number: int, store: Store) -> None:
+        predictions = predict_bands(forest, encoder, batch, store).select(
+            "block_id", F.col(BAND).alias("known_band"), "predicted_band"
+        )
+        append_batch(predictions, f"{output}/predictions", number)
 
     return for_each_batch(scorable_blocks(blocks), output, apply, interval)
 

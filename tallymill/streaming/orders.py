@@ -17,11 +17,11 @@ from tallymill.plans.orders.features import (
     order_sums,
     with_features,
 )
-from tallymill.plans.orders.lines import OrderTables, delay_days, line_features
+from tallymill.plans.orders.lines import LINE_KEY, OrderTables, delay_days, line_features
+from tallymill.sources.folders import Store
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming.plumbing import for_each_batch, without_redeliveries
 
-_LINE_KEY = ["l_orderkey", "l_linenumber"]
 _USED = ["l_partkey", "l_suppkey", "l_quantity", "l_shipmode", "l_commitdate", "l_receiptdate"]
 
 _WEEK_KEY = ["week_start", "logistic_distance"]
@@ -35,13 +35,13 @@ def start_order_features(
     tables: OrderTables, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each order's features and label current in `<output>/features`."""
-    store = _open_features(tables.headers.sparkSession, output)
+    features = _open_features(tables.headers.sparkSession, output)
 
-    def apply(batch: DataFrame, version: int) -> None:
-        sums = order_sums(replace(tables, lines=batch))
-        store.merge(version, with_features(sums), _add_orders)
+    def apply(batch: DataFrame, version: int, store: Store) -> None:
+        sums = store(order_sums(replace(tables, lines=batch)))
+        features.merge(version, with_features(sums), _add_orders)
 
-    return for_each_batch(tables.lines.select(*_LINE_KEY, *_USED), output, apply, interval)
+    return for_each_batch(tables.lines.select(*LINE_KEY, *_USED), output, apply, interval)
 
 
 def read_order_features(spark: SparkSession, output: str) -> DataFrame:
@@ -56,9 +56,9 @@ def start_weekly_lateness(
 
     Weeks start on Monday. A line that is delivered again counts once.
     """
-    store = _open_weeks(tables.headers.sparkSession, output)
+    weeks = _open_weeks(tables.headers.sparkSession, output)
 
-    def apply(batch: DataFrame, version: int) -> None:
+    def apply(batch: DataFrame, version: int, _: Store) -> None:
         monday = F.date_sub("l_receiptdate", F.weekday("l_receiptdate"))
         single_lines = line_features(replace(tables, lines=batch)).select(
             monday.alias("week_start"),
@@ -67,10 +67,10 @@ def start_weekly_lateness(
             F.col("is_late").alias("late_lines"),
             delay_days().alias("max_delay_days"),
         )
-        earlier = store.read(before=version).select(*single_lines.columns)
-        store.replace(version, _add_weeks(earlier.union(single_lines)))
+        earlier = weeks.read(before=version).select(*single_lines.columns)
+        weeks.replace(version, _add_weeks(earlier.union(single_lines)))
 
-    lines = without_redeliveries(tables.lines.select(*_LINE_KEY, *_USED), _LINE_KEY)
+    lines = without_redeliveries(tables.lines.select(*LINE_KEY, *_USED), LINE_KEY)
     return for_each_batch(lines, output, apply, interval)
 
 

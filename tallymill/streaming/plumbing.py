@@ -1,16 +1,20 @@
 """Read a folder as a stream, and connect a stream to its checkpoint and its sink."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.session import STATE_ON_DISK, prefer
-from tallymill.sources.folders import scratch_space
+from tallymill.sources.folders import Store, scratch_space
 from tallymill.sources.schemas import TABLES
 
 FILES_PER_BATCH = 1000
 
+# Takes a batch, its number and a store for scratch tables that go when the batch is done.
+BatchStep = Callable[[DataFrame, int, Store], None]
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
@@ -20,10 +24,21 @@ def read_arrivals(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def without_redeliveries(stream: DataFrame, key: list[str]) -> DataFrame:
-    """The first row of each key. A copy may come at any time, so all keys are kept, on disk."""
+def without_redeliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each key. A copy may come at any time, so all keys are kept, on disk.
+
+    Spark sends every copy to the one task that holds its key. Each task therefore thins out its
+    own copies first, so that a row that is delivered over and over does not swamp that task.
+    """
     prefer(stream.sparkSession, STATE_ON_DISK)
-    return stream.dropDuplicates(key)
+    key = list(key)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.select(key).to_pandas(integer_object_nulls=True)
+            yield batch.filter(~keys.duplicated().to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
 
 
 def append_to(stream: DataFrame, output: str, table: str, interval: str | None) -> StreamingQuery:
@@ -32,7 +47,7 @@ def append_to(stream: DataFrame, output: str, table: str, interval: str | None)
 
 
 def for_each_batch(
-    stream: DataFrame, output: str, apply: Callable[[DataFrame, int], None], interval: str | None
+    stream: DataFrame, output: str, apply: BatchStep, interval: str | None
 ) -> StreamingQuery:
     """Call `apply` with each batch and its number, from 1. After a stop a number may come again.
 
@@ -44,7 +59,7 @@ def for_each_batch(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_space(spark) as store:
-            apply(store(batch), batch_id + 1)
+            apply(store(batch), batch_id + 1, store)
 
     return _writer(stream, output, interval).foreachBatch(on_batch).start()
 

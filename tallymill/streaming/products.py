@@ -17,7 +17,7 @@ from tallymill.plans.products.summary import (
     has_outsized_amount,
     with_means,
 )
-from tallymill.sources.folders import scratch_space
+from tallymill.sources.folders import Store
 from tallymill.sources.tables import figures
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming.plumbing import append_to, for_each_batch, without_redeliveries
@@ -48,20 +48,17 @@ def start_category_summary(
     catalog, summary = open_catalog(products, f"{output}/catalog"), _open_summary(spark, output)
     summary.replace(0, _summarise(category_terms(listed(catalog.read()))))
 
-    def apply(batch: DataFrame, version: int) -> None:
+    def apply(batch: DataFrame, version: int, store: Store) -> None:
         # Both tables are read as they were before this version, in case one of them has it already.
-        with scratch_space(spark) as store:
-            old = store(catalog.read(before=version, keys=batch))
-            candidates = old.unionByName(clean_changes(batch))
-            catalog.upsert(version, latest_changes(candidates))
-            if old.where(has_outsized_amount()).isEmpty():
-                removed = category_terms(listed(old), remove=True)
-                added = category_terms(listed(latest_changes(candidates)))
-                kept = summary.read(before=version).select(*added.columns)
-                terms = kept.union(removed).union(added)
-            else:
-                terms = category_terms(listed(catalog.read()))
-            summary.replace(version, _summarise(terms))
+        old = store(catalog.read(before=version, keys=batch))
+        new = store(latest_changes(old.unionByName(clean_changes(batch))))
+        catalog.upsert(version, new)
+        if old.where(has_outsized_amount()).isEmpty():
+            removed, added = category_terms(listed(old), remove=True), category_terms(listed(new))
+            terms = summary.read(before=version).select(*added.columns).union(removed).union(added)
+        else:
+            terms = category_terms(listed(catalog.read()))
+        summary.replace(version, _summarise(terms))
 
     return for_each_batch(updates, output, apply, interval)
 

@@ -55,7 +55,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact = [c.name for c in table.schema if not (pa.types.is_floating(c.type) or c.type.num_fields)]
+    flat = [column for column in table.schema if not pa.types.is_nested(column.type)]
+    exact = [column.name for column in flat if not pa.types.is_floating(column.type)]
     ordered = table.sort_by([(name, "ascending") for name in exact])
     return list(zip(*[column.to_pylist() for column in ordered.columns]))
 
