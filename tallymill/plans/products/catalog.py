@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.ranking import first_per_group
 from tallymill.plans.products.cleaning import CLEAN_CELLS, clean_products
 from tallymill.sources.folders import output_folder
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_table, value_range
 from tallymill.sources.versioned import VersionedTable
 
 CHANGE_COLUMNS = """
@@ -67,10 +67,8 @@ def product_catalog_upsert(
 
 
 def _in_arrival_order(updates: DataFrame, batches: int) -> list[DataFrame]:
-    first, last = updates.agg(F.min("update_id"), F.max("update_id")).first()
-    if first is None:
-        return []
-    step = (last - first) // batches + 1
+    first, last = value_range(updates, "update_id")
+    step = max((last - first) // batches + 1, 1)
     return [
         updates.where(F.col("update_id").between(start, min(start + step - 1, last)))
         for start in range(first, last + 1, step)

@@ -13,14 +13,6 @@ Result = TypeVar("Result")
 # Left alone, Spark keeps a skewed join whole when the next step could reuse its partitioning.
 SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
-# Stream state that grows with the data belongs on disk, and a commit should upload changes only.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _JOB_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -1,9 +1,10 @@
-"""The raw tables in Parquet form, and small tables of figures computed by a job."""
+"""The raw tables in Parquet form, small tables of figures, and what stored tables share."""
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,3 +21,14 @@ def figures(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> Data
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def conform(rows: DataFrame, columns: str) -> DataFrame:
+    """The rows with exactly the given DDL `columns`, matched by name."""
+    return rows.to(StructType.fromDDL(columns))
+
+
+def value_range(rows: DataFrame, column: str) -> tuple[int, int]:
+    """The lowest and the highest value of an integer column; without values, an empty range."""
+    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+    return (0, -1) if lowest is None else (lowest, highest)

@@ -6,11 +6,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallymill.sources.folders import finished_folders
 from tallymill.sources.sinks import write_parquet
-from tallymill.sources.tables import figures
+from tallymill.sources.tables import conform, figures, value_range
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -38,7 +37,10 @@ class VersionedTable:
         return [_version(name) for name in self._names()]
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those `before` a version; with `keys`, only rows of those keys."""
+        """The current rows, or those `before` a version; with `keys`, only rows of those keys.
+
+        Files are sorted by key, so the parts outside the range of integer `keys` are not read.
+        """
         live = self._live_names(before)
         if not live:
             return figures(self.spark, [], self.columns)
@@ -51,13 +53,13 @@ class VersionedTable:
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         if self._is_new(version):
-            self._write(version, _SNAPSHOT, self._conform(rows))
+            self._write(version, _SNAPSHOT, conform(rows, self.columns))
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert `rows`, one per key, in place of the stored rows with the same keys."""
         if not self._is_new(version):
             return
-        rows = self._conform(rows)
+        rows = conform(rows, self.columns)
         if 0 < len(self._live_names()) <= self.max_changes:
             self._write(version, _CHANGES, rows)
         else:
@@ -70,7 +72,7 @@ class VersionedTable:
 
         The batch is read twice, once for its keys alone, so a costly one should be written down.
         """
-        self.upsert(version, combine(self.read(keys=batch).union(self._conform(batch))))
+        self.upsert(version, combine(self.read(keys=batch).union(conform(batch, self.columns))))
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the last version nor a retry of it reads, for a retention job."""
@@ -103,21 +105,18 @@ class VersionedTable:
     def _newest(self, names: list[str], keys: DataFrame | None = None) -> DataFrame:
         rows = self._rows(names)
         if keys is not None:
-            rows = rows.join(keys.select(*self.key).distinct(), list(self.key), "left_semi")
+            in_range = rows.where(F.col(self.key[0]).between(*value_range(keys, self.key[0])))
+            rows = in_range.join(keys.select(*self.key).distinct(), list(self.key), "left_semi")
         if len(names) > 1:
             place = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
             rows = rows.withColumn("_place", place).where(F.col("_place") == 1)
-        return self._conform(rows)
+        return conform(rows, self.columns)
 
     def _without(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
-        return self._conform(rows.join(newer.select(*self.key), list(self.key), "left_anti"))
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        declared = StructType.fromDDL(self.columns)
-        return rows.select(*declared.names).to(declared)
+        return conform(rows.join(newer, list(self.key), "left_anti"), self.columns)
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        write_parquet(rows, f"{self.folder}/{version:010d}-{kind}")
+        write_parquet(rows.sortWithinPartitions(*self.key), f"{self.folder}/{version:010d}-{kind}")
 
 
 def _version(folder_name: str) -> int:

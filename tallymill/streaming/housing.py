@@ -9,12 +9,11 @@ from tallymill.operators.forest import Forest
 from tallymill.plans.housing.examples import fit_encoder
 from tallymill.plans.housing.features import BAND, complete_blocks, scorable_blocks
 from tallymill.plans.housing.models import predict_bands, train_forest
+from tallymill.sources.batch_log import BatchLog
 from tallymill.sources.folders import Store, finished_folders
-from tallymill.sources.sinks import append_batch, read_batches, write_parquet
+from tallymill.sources.sinks import write_parquet
 from tallymill.streaming.plumbing import for_each_batch
 
-_PREDICTION_COLUMNS = "block_id bigint, known_band string, predicted_band string"
-
 
 def save_band_forest(blocks: DataFrame, folder: str, **settings: object) -> None:
     """Train the forest on all complete raw block groups and save it with its indexes.
@@ -44,11 +43,16 @@ def start_band_scoring(
         predictions = predict_bands(forest, encoder, batch, store).select(
             "block_id", F.col(BAND).alias("known_band"), "predicted_band"
         )
-        append_batch(predictions, f"{output}/predictions", number)
+        _open_predictions(spark, output).append(number, store(predictions))
 
     return for_each_batch(scorable_blocks(blocks), output, apply, interval)
 
 
 def read_band_predictions(spark: SparkSession, output: str) -> DataFrame:
     """The predictions that `start_band_scoring` has stored so far."""
-    return read_batches(spark, f"{output}/predictions", _PREDICTION_COLUMNS)
+    return _open_predictions(spark, output).read()
+
+
+def _open_predictions(spark: SparkSession, output: str) -> BatchLog:
+    columns = "block_id bigint, known_band string, predicted_band string"
+    return BatchLog(spark, f"{output}/predictions", columns, ["block_id"])

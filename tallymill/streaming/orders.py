@@ -18,12 +18,25 @@ from tallymill.plans.orders.features import (
     with_features,
 )
 from tallymill.plans.orders.lines import LINE_KEY, OrderTables, delay_days, line_features
+from tallymill.sources.batch_log import BatchLog
 from tallymill.sources.folders import Store
 from tallymill.sources.versioned import VersionedTable
-from tallymill.streaming.plumbing import for_each_batch, without_redeliveries
-
-_USED = ["l_partkey", "l_suppkey", "l_quantity", "l_shipmode", "l_commitdate", "l_receiptdate"]
+from tallymill.streaming.plumbing import for_each_batch
+
+# A batch is read in full before a job sees it, so the stream itself is cut down to these.
+_USED = (
+    *LINE_KEY,
+    "l_partkey",
+    "l_suppkey",
+    "l_quantity",
+    "l_shipmode",
+    "l_commitdate",
+    "l_receiptdate",
+)
 
+_RECEIPT_COLUMNS = """
+    o_orderkey bigint, l_linenumber int, week_start date, logistic_distance int, delay_days int
+"""
 _WEEK_KEY = ["week_start", "logistic_distance"]
 _WEEK_COLUMNS = """
     week_start date, logistic_distance int, line_count bigint, late_lines bigint,
@@ -41,7 +54,7 @@ def start_order_features(
         sums = store(order_sums(replace(tables, lines=batch)))
         features.merge(version, with_features(sums), _add_orders)
 
-    return for_each_batch(tables.lines.select(*LINE_KEY, *_USED), output, apply, interval)
+    return for_each_batch(tables.lines.select(*_USED), output, apply, interval)
 
 
 def read_order_features(spark: SparkSession, output: str) -> DataFrame:
@@ -54,24 +67,25 @@ def start_weekly_lateness(
 ) -> StreamingQuery:
     """Keep late deliveries per receipt week, domestic and cross-border, in `<output>/weeks`.
 
-    Weeks start on Monday. A line that is delivered again counts once.
+    Weeks start on Monday. A line that is delivered again counts once: `<output>/lines` logs every
+    line that has been counted, and only what a batch adds to that log is added to the weeks.
     """
-    weeks = _open_weeks(tables.headers.sparkSession, output)
+    spark = tables.headers.sparkSession
+    counted = BatchLog(spark, f"{output}/lines", _RECEIPT_COLUMNS, ["o_orderkey", "l_linenumber"])
+    weeks = _open_weeks(spark, output)
 
-    def apply(batch: DataFrame, version: int, _: Store) -> None:
-        monday = F.date_sub("l_receiptdate", F.weekday("l_receiptdate"))
-        single_lines = line_features(replace(tables, lines=batch)).select(
-            monday.alias("week_start"),
-            "logistic_distance",
+    def apply(batch: DataFrame, version: int, store: Store) -> None:
+        receipts = store(_receipts(line_features(replace(tables, lines=batch))))
+        single_lines = counted.append(version, receipts).select(
+            *_WEEK_KEY,
             F.lit(1).alias("line_count"),
-            F.col("is_late").alias("late_lines"),
-            delay_days().alias("max_delay_days"),
+            (F.col("delay_days") > 0).cast("int").alias("late_lines"),
+            F.col("delay_days").alias("max_delay_days"),
         )
         earlier = weeks.read(before=version).select(*single_lines.columns)
         weeks.replace(version, _add_weeks(earlier.union(single_lines)))
 
-    lines = without_redeliveries(tables.lines.select(*LINE_KEY, *_USED), LINE_KEY)
-    return for_each_batch(lines, output, apply, interval)
+    return for_each_batch(tables.lines.select(*_USED), output, apply, interval)
 
 
 def read_weekly_lateness(spark: SparkSession, output: str) -> DataFrame:
@@ -88,6 +102,12 @@ def _open_weeks(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/weeks", _WEEK_COLUMNS, _WEEK_KEY)
 
 
+def _receipts(lines: DataFrame) -> DataFrame:
+    monday = F.date_sub("l_receiptdate", F.weekday("l_receiptdate")).alias("week_start")
+    delay = delay_days().alias("delay_days")
+    return lines.select("o_orderkey", "l_linenumber", monday, "logistic_distance", delay)
+
+
 def _add_orders(rows: DataFrame) -> DataFrame:
     last_receipt = F.max("last_receiptdate").alias("last_receiptdate")
     return with_features(rows.groupBy("o_orderkey").agg(*added_sums(), last_receipt))

@@ -1,12 +1,10 @@
 """Read a folder as a stream, and connect a stream to its checkpoint and its sink."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.session import STATE_ON_DISK, prefer
 from tallymill.sources.folders import Store, scratch_space
 from tallymill.sources.schemas import TABLES
 
@@ -24,47 +22,18 @@ def read_arrivals(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def without_redeliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first row of each key. A copy may come at any time, so all keys are kept, on disk.
-
-    Spark sends every copy to the one task that holds its key. Each task therefore thins out its
-    own copies first, so that a row that is delivered over and over does not swamp that task.
-    """
-    prefer(stream.sparkSession, STATE_ON_DISK)
-    key = list(key)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.select(key).to_pandas(integer_object_nulls=True)
-            yield batch.filter(~keys.duplicated().to_numpy())
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
-
-
-def append_to(stream: DataFrame, output: str, table: str, interval: str | None) -> StreamingQuery:
-    """Append to the Parquet table `<output>/<table>`. Spark's file log makes that exactly once."""
-    return _writer(stream, output, interval).start(f"{output}/{table}", format="parquet")
-
-
 def for_each_batch(
     stream: DataFrame, output: str, apply: BatchStep, interval: str | None
 ) -> StreamingQuery:
-    """Call `apply` with each batch and its number, from 1. After a stop a number may come again.
+    """Call `apply` with each batch and its number, from 1.
 
-    The batch is written down first. `apply` can then read it any number of times, or not at all,
-    while the stream's state is committed exactly once, and it runs in the caller's session, with
-    the adaptive handling of skew that Spark turns off inside a stateful stream.
+    After a stop the last batch may come again, with the same number and the same rows.
     """
-    spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_space(spark) as store:
-            apply(store(batch), batch_id + 1, store)
-
-    return _writer(stream, output, interval).foreachBatch(on_batch).start()
-
+        with scratch_space(batch.sparkSession) as store:
+            apply(batch, batch_id + 1, store)
 
-def _writer(stream: DataFrame, output: str, interval: str | None) -> DataStreamWriter:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
-    return writer.trigger(**trigger)
+    return writer.trigger(**trigger).foreachBatch(on_batch).start()

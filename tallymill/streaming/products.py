@@ -17,23 +17,28 @@ from tallymill.plans.products.summary import (
     has_outsized_amount,
     with_means,
 )
+from tallymill.sources.batch_log import BatchLog
 from tallymill.sources.folders import Store
 from tallymill.sources.tables import figures
 from tallymill.sources.versioned import VersionedTable
-from tallymill.streaming.plumbing import append_to, for_each_batch, without_redeliveries
+from tallymill.streaming.plumbing import for_each_batch
 
 
 def start_change_log(
     updates: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Clean product updates as they arrive and append each once to `<output>/changes`."""
-    changes = clean_changes(without_redeliveries(updates, ["update_id"]))
-    return append_to(changes, output, "changes", interval)
+    log = _open_log(updates.sparkSession, output)
+
+    def apply(batch: DataFrame, number: int, _: Store) -> None:
+        log.append(number, clean_changes(batch))
+
+    return for_each_batch(updates, output, apply, interval)
 
 
 def read_change_log(spark: SparkSession, output: str) -> DataFrame:
     """The changes that `start_change_log` has stored so far."""
-    return spark.read.schema(CHANGE_COLUMNS).parquet(f"{output}/changes")
+    return _open_log(spark, output).read()
 
 
 def start_category_summary(
@@ -68,6 +73,10 @@ def read_category_summary(spark: SparkSession, output: str) -> DataFrame:
     return _open_summary(spark, output).read().select(*SUMMARY_COLUMNS)
 
 
+def _open_log(spark: SparkSession, output: str) -> BatchLog:
+    return BatchLog(spark, f"{output}/changes", CHANGE_COLUMNS, ["update_id"])
+
+
 def _summarise(terms: DataFrame) -> DataFrame:
     return with_means(category_totals(terms))
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.sources import folders
-from tallymill.sources.sinks import append_batch, read_batches, write_csv
+from tallymill.sources.batch_log import BatchLog
+from tallymill.sources.sinks import write_csv
 from tallymill.sources.tables import figures
 from tallymill.sources.text_files import read_csv, read_lines, read_pipe_delimited
 from tallymill.sources.versioned import VersionedTable
@@ -89,16 +90,38 @@ def test_a_cluster_must_name_its_shared_folder():
         folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_batch_is_appended_once_and_only_when_finished(spark, tmp_path):
-    folder = str(tmp_path)
-    assert read_batches(spark, folder, "id bigint").collect() == []
-    spark.range(100, 103).write.parquet(f"{folder}/0000000002")
-    (tmp_path / "0000000002/_SUCCESS").unlink()
-    append_batch(spark.range(2), folder, 1)
-    assert read_batches(spark, folder, "id bigint").count() == 2
-    append_batch(spark.range(2), folder, 1)
-    append_batch(spark.range(2, 3), folder, 2)
-    assert sorted(read_batches(spark, folder, "id bigint").collect()) == [(0,), (1,), (2,)]
+@pytest.fixture
+def log(spark, tmp_path):
+    return BatchLog(spark, str(tmp_path), "id bigint", ["id"])
+
+
+def append(log, number, ids):
+    added = log.append(number, figures(log.spark, [(key,) for key in ids], "id bigint"))
+    return sorted(row.id for row in added.collect())
+
+
+def test_a_log_keeps_each_key_once(log):
+    assert log.read().collect() == []
+    assert append(log, 1, [-3, 5, 5]) == [-3, 5]
+    assert append(log, 2, []) == []
+    assert append(log, 3, [5, 9]) == append(log, 3, [5, 9]) == [9]
+    assert append(log, 4, [-7, -3]) == [-7]
+    assert log.read().count() == 4
+
+
+def test_a_stopped_append_is_invisible_and_is_redone(log, tmp_path):
+    append(log, 1, [1, 2])
+    next(tmp_path.glob("*/_SUCCESS")).unlink()
+    assert log.read().collect() == []
+    assert append(log, 1, [1, 2]) == [1, 2]
+
+
+def test_an_append_does_not_open_batches_outside_its_range(log, tmp_path):
+    append(log, 1, [1, 2])
+    for file in tmp_path.glob("*/*.parquet"):
+        # Made unreadable for this test, so that opening it would fail.
+        file.write_text("not Parquet")
+    assert append(log, 2, [3, 4]) == [3, 4]
 
 
 @pytest.fixture

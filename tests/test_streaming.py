@@ -6,6 +6,7 @@ import pytest
 
 from tallymill.streaming import housing, index, orders, products
 from tallymill.streaming.index import StreamSetup
+from tallymill.streaming.plumbing import for_each_batch, read_arrivals
 from tests.records import (
     NAN,
     PARTIES,
@@ -46,6 +47,17 @@ def run_with_a_crash(spark, tmp_path):
     return run
 
 
+def test_a_batch_is_planned_adaptively_so_that_hot_keys_are_split(spark, tmp_path, capsys):
+    write_rows(tmp_path / "in/a.parquet", "order_lines", [line(1, 1)])
+    lines = read_arrivals(spark, f"{tmp_path}/in", "order_lines")
+
+    def explain(batch, *_):
+        batch.distinct().explain()
+
+    for_each_batch(lines, f"{tmp_path}/out", explain, None).awaitTermination()
+    assert "AdaptiveSparkPlan" in capsys.readouterr().out
+
+
 def test_each_change_is_logged_once(spark, run_with_a_crash):
     first = update(1, 1, day=9, brand=" acme ")
     batches = [[first] * 500, [withdrawal(2, 1, day=10), first], [update(3, 1, day=1), first]]
