@@ -21,10 +21,12 @@ from tallymill.streaming.plumbing import FILES_PER_BATCH
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, in the active session or else in a new one."""
     options = vars(_parser().parse_args(argv))
-    command, run, settings = options.pop("command"), options.pop("run"), options.pop("conf")
+    command, run, shown, settings = map(options.pop, ("command", "run", "shown", "conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
-    run(job_session(f"tallymill {command}", dict(settings)), **options)
+    result = run(job_session(f"tallymill {command}", dict(settings)), **options)
+    if shown:
+        result.show(truncate=False)
 
 
 def report(spark: SparkSession, name: str, tables: str, output: str) -> None:
@@ -51,19 +53,19 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(name: str, run: Callable) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, shown: bool = False) -> argparse.ArgumentParser:
         added = commands.add_parser(
             name,
             help=_summary(run),
             description=inspect.getdoc(run),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, shown=shown)
         return added
 
     _add_csv_job(command("clean-products", clean_product_files))
-    _add_export_job(command("predict-late-orders", predict_late_orders))
-    _add_csv_job(command("predict-value-bands", predict_value_bands))
+    _add_export_job(command("predict-late-orders", predict_late_orders, shown=True))
+    _add_csv_job(command("predict-value-bands", predict_value_bands, shown=True))
     _add_paths(command("ingest", ingest_drops))
     _add_report(command("report", report))
     _add_stream(command("follow", follow))

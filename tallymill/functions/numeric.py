@@ -18,8 +18,13 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
-def as_finite(number: Column) -> Column:
-    """Stand a huge number in for an infinity, which Spark ML refuses. The number must be known."""
+def is_moderate(number: Column) -> Column:
+    """Whether a number is small enough for a learner to square and add up without overflow."""
+    return F.abs(number) <= _LARGEST_FEATURE
+
+
+def moderated(number: Column) -> Column:
+    """The nearest number that `is_moderate`, also for an infinity. The number must be known."""
     return F.greatest(F.least(number, F.lit(_LARGEST_FEATURE)), F.lit(-_LARGEST_FEATURE))
 
 

@@ -50,7 +50,8 @@ def nearest_neighbours(
     nearest = first_per_group(measured, _PLACE, order, count, "neighbour_rank").select(
         *_PLACE, *[f"point.{name}" for name in details], "distance_m", "neighbour_rank"
     )
-    return targets.join(nearest, _PLACE)
+    # Spark can split a crowded place only in a join whose two sides are both freshly shuffled.
+    return targets.join(materialize(nearest), _PLACE)
 
 
 def _search(sites: DataFrame, points: DataFrame, count: int, radius_m: int) -> DataFrame:

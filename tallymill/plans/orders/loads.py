@@ -49,9 +49,10 @@ def order_features_upsert(
     if pending:
         begun = [(F.col("received") >= start).cast("int") for start in load_starts]
         load_no = sum(begun, F.lit(1)).alias("load")
-        sums = materialize(order_sums(OrderTables.from_parquet(spark, tables), load_no))
+        sums = order_sums(OrderTables.from_parquet(spark, tables), load_no)
+        by_load = materialize(sums.sortWithinPartitions("load"))
         for load in pending:
-            merge_load(store, load, sums.where(F.col("load") == load))
+            merge_load(store, load, by_load.where(F.col("load") == load))
     return feature_table(store.read(), "line_count", "first_load", "last_load")
 
 

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.numeric import as_finite, is_finite
+from tallymill.functions.numeric import is_moderate, moderated
 from tallymill.operators.split import SEED, TEST, TRAIN, side, split_by_key
 from tallymill.operators.training import nominal, task_count, training_rows
 from tallymill.plans.orders.features import MODEL_INPUTS, read_features
@@ -57,7 +57,8 @@ def labelled_orders(orders: DataFrame) -> DataFrame:
     """Training rows for forests, whose trees each draw their own sample of single orders."""
     label = nominal(F.col("is_late"), "label", 2)
     examples = _learnable(orders).select("o_orderkey", *MODEL_INPUTS, label)
-    return _placed(examples, ["o_orderkey"], _TREE_ROWS_PER_TASK)
+    # Orders with like inputs take like paths through the trees, which is much faster in a row.
+    return _placed(examples, [*reversed(MODEL_INPUTS), "o_orderkey"], _TREE_ROWS_PER_TASK)
 
 
 def fit_forest(rows: DataFrame, **settings: object) -> PipelineModel:
@@ -91,7 +92,7 @@ def model_names(spark: SparkSession) -> DataFrame:
 
 def score(model: PipelineModel, orders: DataFrame) -> DataFrame:
     """Add a model's `prediction`, `p_on_time` and `p_late` to orders."""
-    inputs = [as_finite(F.col(name)).alias(name) for name in MODEL_INPUTS]
+    inputs = [moderated(F.col(name)).alias(name) for name in MODEL_INPUTS]
     scored = model.transform(orders.select(F.struct("*").alias("order"), *inputs))
     p_on_time, p_late = F.col("chances")[0], F.col("chances")[1]
     return scored.select("order", vector_to_array(F.col("probability")).alias("chances")).select(
@@ -147,8 +148,8 @@ def _all_orders_with_predictions(
 
 
 def _learnable(orders: DataFrame) -> DataFrame:
-    """An infinite volume is still scored, but has no likelihood that a model could learn from."""
-    return orders.where(is_finite(F.col("total_volume")))
+    """An order of infinite or absurd volume is still scored, but cannot be learnt from."""
+    return orders.where(is_moderate(F.col("total_volume")))
 
 
 def _placed(rows: DataFrame, key: list[str], fewest_per_task: int) -> DataFrame:

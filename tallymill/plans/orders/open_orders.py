@@ -1,8 +1,9 @@
 """The risk that an order still on its way will be late."""
 
+from dataclasses import replace
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.plans.orders.features import (
     MODEL_INPUTS,
@@ -11,7 +12,7 @@ from tallymill.plans.orders.features import (
     order_sums,
     with_features,
 )
-from tallymill.plans.orders.lines import OrderTables, is_open_line
+from tallymill.plans.orders.lines import OrderTables, is_open_line, same_order
 from tallymill.plans.orders.models import score, train_logistic
 from tallymill.sources.folders import materialize, output_folder
 from tallymill.sources.sinks import write_csv
@@ -19,16 +20,17 @@ from tallymill.sources.sinks import write_csv
 
 def train_on_finished_orders(tables: OrderTables, model_folder: str) -> None:
     """Fit the logistic model on the orders without an open line, and save it."""
-    finished = features_of(tables).join(_open_keys(tables), "o_orderkey", "left_anti")
+    finished = features_of(tables).join(_open_keys(tables), same_order(), "left_anti")
     train_logistic(finished).write().overwrite().save(model_folder)
 
 
 def open_order_risks(tables: OrderTables, model_folder: str) -> DataFrame:
     """Score the orders that have an open line with a saved model. Receipt dates play no part."""
-    promised = feature_table(with_features(order_sums(tables, received=False)))
-    still_open = promised.join(_open_keys(tables), "o_orderkey", "left_semi")
-    risks = score(PipelineModel.load(model_folder), still_open.select("o_orderkey", *MODEL_INPUTS))
-    return risks.select("o_orderkey", *MODEL_INPUTS, "p_late", "prediction")
+    their_lines = tables.lines.join(materialize(_open_keys(tables)), "l_orderkey", "left_semi")
+    sums = order_sums(replace(tables, lines=their_lines), received=False)
+    still_open = feature_table(with_features(sums)).select("o_orderkey", *MODEL_INPUTS)
+    risks = score(PipelineModel.load(model_folder), still_open)
+    return risks.select(*still_open.columns, "p_late", "prediction")
 
 
 def score_open_orders(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -45,5 +47,4 @@ def score_open_orders(spark: SparkSession, tables: str, output: str | None = Non
 
 
 def _open_keys(tables: OrderTables) -> DataFrame:
-    open_lines = tables.lines.where(is_open_line())
-    return open_lines.select(F.col("l_orderkey").alias("o_orderkey")).distinct()
+    return tables.lines.where(is_open_line()).select("l_orderkey").distinct()

@@ -1,10 +1,9 @@
 """The catalogue by category: how many products, and their mean price, stock and value."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import RoundedMean
-from tallymill.operators.ranking import rank_descending
 from tallymill.plans.products.cleaning import cleaned_products
 from tallymill.sources.folders import materialize, output_folder
 from tallymill.sources.sinks import write_csv
@@ -45,9 +44,13 @@ def has_outsized_amount() -> Column:
 
 
 def export_summary(products: DataFrame, folder: str) -> DataFrame:
-    """Summarise clean products, rank the categories by size and write them as one CSV file."""
-    means = with_means(category_totals(category_terms(products))).select(*SUMMARY_COLUMNS)
-    summary = materialize(rank_descending(means, [], "total_products", "size_rank"))
+    """Summarise clean products, rank the categories by size and write them as one CSV file.
+
+    Being one file, the finished summary meets in one task anyway, and so it is ranked in one too.
+    """
+    size_rank = F.rank().over(Window.orderBy(F.desc("total_products"))).alias("size_rank")
+    means = with_means(category_totals(category_terms(products)))
+    summary = materialize(means.select(*SUMMARY_COLUMNS, size_rank))
     largest_first = [F.asc("size_rank"), F.asc_nulls_last("category")]
     write_csv(summary, folder, files=1, order=largest_first)
     return summary.orderBy(*largest_first)

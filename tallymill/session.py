@@ -10,8 +10,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Left alone, Spark keeps a skewed join whole when the next step could reuse its partitioning.
-SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Left alone, Spark keeps a skewed join whole when the next step could reuse its partitioning, and
+# on a small cluster it overlooks even a key that holds a third of the rows.
+SPLIT_SKEWED_JOINS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 _JOB_SETTINGS = {
     "spark.ui.enabled": "false",

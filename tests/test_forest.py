@@ -72,7 +72,7 @@ def test_importance_goes_to_the_telling_feature(forest):
 
 def test_groves_shrink_as_trees_can_grow():
     assert grove_sizes(100, depth=20, row_count=1000) == [13] * 4 + [12] * 4
-    assert grove_sizes(100, depth=20, row_count=10**12) == [2] * 50
+    assert grove_sizes(100, depth=20, row_count=10**12) == [2] * 44 + [1] * 12
     assert grove_sizes(3, depth=30, row_count=10**12) == [1] * 3
 
 

@@ -14,6 +14,7 @@ from tallymill.functions.geo import EARTH_RADIUS_M
 from tallymill.operators import metrics, ranking, split
 from tallymill.operators.encoding import CategoryEncoder
 from tallymill.operators.nearest import nearest_neighbours
+from tallymill.operators.quantiles import class_histograms, estimated_quantiles
 from tallymill.sources.tables import figures
 from tests.comparison import assert_same_rows
 
@@ -59,6 +60,20 @@ def test_medians_and_percentiles_are_exact(lopsided):
         assert ninetieth == np.percentile(scores, 90, method="inverted_cdf")
 
 
+def test_quantiles_and_histograms_merge_the_work_of_many_tasks(spark):
+    size = 200_000
+    rows = spark.range(size, numPartitions=6).select(
+        F.col("id").cast("double").alias("x"), (F.col("id") % 4 == 0).cast("int").alias("label")
+    )
+    (estimate,) = estimated_quantiles(rows, ["x"], [0.001, 0.5, 0.95]).collect()
+    assert estimate.row_count == size
+    assert estimate.quantiles == pytest.approx([200, 100_000, 190_000], abs=0.001 * size)
+
+    counts = np.array([row.counts for row in class_histograms(rows, ["x"], 2, slices=10).collect()])
+    assert counts.sum(axis=0).tolist() == [150_000, 50_000]
+    assert counts.sum(axis=1).max() <= 0.102 * size
+
+
 def test_binary_metrics_equal_spark_ml(lopsided):
     scored = lopsided.select(
         (F.col("score") / 40).alias("chance"),

@@ -9,8 +9,9 @@ from tallymill.plans.orders.features import MODEL_INPUTS
 from tallymill.plans.orders.job import predict_late_orders
 from tallymill.plans.orders.open_orders import score_open_orders
 from tallymill.sources.schemas import ORDER_FILES
+from tallymill.sources.tables import figures
 from tests.comparison import assert_matches_sql, read_csv_folder, run_sql, sql_frame
-from tests.records import PARTIES, line, order, write_tables
+from tests.records import INFINITY, PARTIES, line, order, write_tables
 
 INPUTS = list(MODEL_INPUTS)
 
@@ -214,3 +215,11 @@ def test_one_class_gives_no_coefficients_and_no_backtest(spark, always_on_time):
         (2023, 0, 30, 0, None, None, None),
         (2024, 30, 0, 0, None, None, None),
     ]
+
+
+def test_absurd_volumes_are_scored_but_not_learnt_from(spark):
+    ordinary = [(float(volume), int(volume % 7 < volume // 10)) for volume in range(60)]
+    rows = [(volume, 30.0, 0.0, late) for volume, late in [*ordinary, (1e300, 0), (INFINITY, 0)]]
+    orders = figures(spark, rows, f"{' double, '.join(INPUTS)} double, is_late int")
+    scored = models.score(models.train_logistic(orders), orders).collect()
+    assert [row.prediction for row in (scored[0], *scored[-3:])] == [0, 1, 1, 1]
