@@ -96,14 +96,16 @@ def outcome_counts(predicted_positive: Column) -> dict[str, Column]:
 
 def threshold_sweep(
     counts: DataFrame,
-    groups: DataFrame,
     thresholds: Sequence[int],
     predicts_positive: Callable[[Column], Column],
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """From `label_counts`, the outcomes and scores of a rule at each `threshold`.
 
-    `groups` lists what the result is given for, even where nothing was counted.
+    They are given for each row of `groups`, or else overall, even where nothing was counted.
     """
+    if groups is None:
+        groups = counts.sparkSession.range(1, numPartitions=1).drop("id")
     return with_binary_scores(
         counts.unionByName(groups, allowMissingColumns=True)
         .withColumn("threshold", F.explode(F.lit(list(thresholds))))

@@ -61,6 +61,11 @@ def _records(lines: DataFrame) -> DataFrame:
 
 
 def _features(records: DataFrame) -> DataFrame:
+    """The feature table, with each order's `line_count` of combinations.
+
+    Everything on an order's line side combines with everything on its order side, so a sum on one
+    side is multiplied by the count of the other. Domestic combinations are those within a nation.
+    """
     both = _line_side(records).unionByName(_order_side(records), allowMissingColumns=True)
     per_nation = both.groupBy("o_orderkey", "nation").agg(
         *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _LINE_SUMS + _ORDER_SUMS]

@@ -38,6 +38,5 @@ def order_lead_time_rule_metrics(
     # Against a whole number of days, a lead time compares like its whole part.
     whole_days = F.floor("avg_expected_lead_time").alias("lead_days")
     counts = label_counts(read_features(spark, tables), "is_late", [whole_days])
-    all_orders = spark.range(1, numPartitions=1).select()
-    outcomes = threshold_sweep(counts, all_orders, thresholds, lambda days: counts.lead_days < days)
+    outcomes = threshold_sweep(counts, thresholds, lambda days: F.col("lead_days") < days)
     return outcomes.withColumnRenamed("threshold", "threshold_days")

@@ -5,7 +5,7 @@ largest table is shuffled at most twice. Every one of the tables grows with the
 is broadcast by force: Spark does that when a side is small, and splits hot keys when none is.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tallymill.functions.parsing import parse_date
 from tallymill.operators.projection import computed_once
 from tallymill.session import SPLIT_SKEWED_JOINS, prefer
 from tallymill.sources.schemas import ORDER_FILES, TABLES
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_table, value_range
 from tallymill.sources.text_files import read_pipe_delimited
 
 JOINED_TABLES = ("order_lines", "order_headers", "supplier_accounts", "customer_accounts")
@@ -46,6 +46,11 @@ class OrderTables:
         """Read the tables from `lineitem.tbl`, `orders.tbl`, `supplier.tbl` and `customer.tbl`."""
         return cls(*[read_order_file(spark, folder, name) for name in JOINED_TABLES])
 
+    def for_batch(self, lines: DataFrame) -> "OrderTables":
+        """The tables for a few lines. Orders outside the range of their keys need not be read."""
+        near = F.col("o_orderkey").between(*value_range(lines, "l_orderkey"))
+        return replace(self, lines=lines, headers=self.headers.where(near))
+
     def supplied_lines(self, how: str = "inner") -> DataFrame:
         """The lines with their supplier, and their dates parsed as `committed` and `received`."""
         dates = {

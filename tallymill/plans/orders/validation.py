@@ -71,7 +71,7 @@ def order_model_thresholds(
     percent = F.ceil(F.col("p_late") * 100).alias("percent")
     counts = label_counts(_held_out_by_both_models(spark, tables), "is_late", ["model", percent])
     models = model_names(spark)
-    outcomes = threshold_sweep(counts, models, percents, lambda cut: counts.percent > cut)
+    outcomes = threshold_sweep(counts, percents, lambda cut: F.col("percent") > cut, models)
     tp, fp, fn = map(F.col, ("tp", "fp", "fn"))
     return outcomes.withColumnRenamed("threshold", "threshold_percent").withColumns(
         {"precision_score": guarded_ratio(tp, tp + fp), "recall_score": guarded_ratio(tp, tp + fn)}

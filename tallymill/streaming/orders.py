@@ -4,8 +4,6 @@ Both jobs take `OrderTables` whose `lines` are a stream and whose other tables a
 is matched and added up by the same code as a whole table, and its sums are added to a stored one.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,7 +49,7 @@ def start_order_features(
     features = _open_features(tables.headers.sparkSession, output)
 
     def apply(batch: DataFrame, version: int, store: Store) -> None:
-        sums = store(order_sums(replace(tables, lines=batch)))
+        sums = store(order_sums(tables.for_batch(batch)))
         features.merge(version, with_features(sums), _add_orders)
 
     return for_each_batch(tables.lines.select(*_USED), output, apply, interval)
@@ -75,7 +73,7 @@ def start_weekly_lateness(
     weeks = _open_weeks(spark, output)
 
     def apply(batch: DataFrame, version: int, store: Store) -> None:
-        receipts = store(_receipts(line_features(replace(tables, lines=batch))))
+        receipts = store(_receipts(line_features(tables.for_batch(batch))))
         single_lines = counted.append(version, receipts).select(
             *_WEEK_KEY,
             F.lit(1).alias("line_count"),

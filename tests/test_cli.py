@@ -20,6 +20,14 @@ def test_clean_products_goes_from_file_to_files(spark, tmp_path):
     assert summary.read_text().splitlines()[1:] == ["HOME,1,2.5,4.0,10.0,1"]
 
 
+def test_a_training_command_prints_its_metrics(spark, tmp_path, capsys):
+    (tmp_path / "housing.csv").write_text("latitude,longitude\n34,-118\n")
+    main(["predict-value-bands", f"{tmp_path}/housing.csv", f"{tmp_path}/out"])
+    printed = capsys.readouterr().out
+    assert "random_forest" in printed
+    assert "weighted_recall" in printed
+
+
 def test_a_report_writes_its_result_beside_its_exports(spark, sample, tmp_path):
     main(["report", "order_features", sample, str(tmp_path)])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), sample, ORDER_FEATURES_SQL)
