@@ -20,14 +20,13 @@ def nominal(column: Column, name: str, values: int) -> Column:
     return column.cast("double").alias(name, metadata={"ml_attr": attribute})
 
 
-def task_count(spark: SparkSession, row_count: int, fewest_per_task: int, learners: int = 1) -> int:
-    """Among how many tasks to divide the rows of each of the `learners` that run side by side.
+def task_count(spark: SparkSession, row_count: int, fewest_per_task: int) -> int:
+    """Among how many tasks to divide a learner's rows.
 
     Every task adds its own statistics to every pass, so there are no more tasks than cores unless
     memory asks for it, and none with under `fewest_per_task` rows.
     """
-    cores = math.ceil(spark.sparkContext.defaultParallelism / learners)
-    worthwhile = min(cores, row_count // fewest_per_task)
+    worthwhile = min(spark.sparkContext.defaultParallelism, row_count // fewest_per_task)
     return max(1, worthwhile, math.ceil(row_count / _MOST_ROWS_PER_TASK))
 
 

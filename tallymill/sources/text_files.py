@@ -28,7 +28,8 @@ def read_csv(
     absent ones are null. `multiline` allows line breaks inside quotes, at the price of one task
     per file. Without a schema Spark infers one, which suits a first look at unknown files.
     """
-    reader = spark.read.options(multiLine=multiline, **CSV_DIALECT)
+    # Without the last option Spark takes NUL for a second escape character, and drops it in quotes.
+    reader = spark.read.options(multiLine=multiline, **CSV_DIALECT, charToEscapeQuoteEscaping='"')
     if schema is None:
         return reader.csv(path, inferSchema=True)
 

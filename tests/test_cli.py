@@ -1,5 +1,7 @@
 """The command line, run inside the test session."""
 
+from pathlib import Path
+
 import pytest
 
 from tallymill.cli import main
@@ -46,6 +48,11 @@ def test_help_describes_every_report(capsys):
     assert set(REPORTS) <= set(capsys.readouterr().out.splitlines())
 
 
+def test_the_documentation_covers_every_report():
+    headings = (Path(__file__).parents[1] / "docs/reports.md").read_text().splitlines()
+    assert [line[4:] for line in headings if line.startswith("### ")] == list(REPORTS)
+
+
 @pytest.mark.parametrize(
     "arguments", [["report", "unknown", "in", "out"], ["--conf", "no-value", "ingest", "in", "out"]]
 )

@@ -22,7 +22,7 @@ AMOUNTS = "id int, amount bigint"
 
 def test_csv_survives_a_write_and_a_read(spark, tmp_path):
     notes = [" padded ", 'a,"b"', "back\\slash\\", '\\"', "two\nlines", "#hash", "茶", None]
-    notes += ["a\rb", "a\r\nb", "\r", "a\0b", "\0", '"', '""', "\t", "\u2028"]
+    notes += ["a\rb", "a\r\nb", "\r", "a\0b", "a,\0b", "\0", '"', '""', "\t", "\u2028"]
     rows = figures(spark, enumerate(notes), NOTES)
     write_csv(rows, str(tmp_path))
     assert sorted(read_csv(spark, str(tmp_path), rows.schema, True).collect()) == rows.collect()
