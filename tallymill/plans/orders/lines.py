@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numeric import is_missing
 from tallymill.functions.parsing import parse_date
 from tallymill.operators.projection import computed_once
-from tallymill.session import SPLIT_SKEWED_JOINS, prefer
+from tallymill.sources.folders import materialize
 from tallymill.sources.schemas import ORDER_FILES, TABLES
 from tallymill.sources.tables import read_table, value_range
 from tallymill.sources.text_files import read_pipe_delimited
@@ -26,15 +26,13 @@ LINE_KEY = ("l_orderkey", "l_linenumber")
 
 @dataclass(frozen=True)
 class OrderTables:
-    """The four raw tables behind every lateness figure."""
+    """The four raw tables behind every lateness figure, and the `usable_orders` if stored."""
 
     lines: DataFrame
     headers: DataFrame
     suppliers: DataFrame
     customers: DataFrame
-
-    def __post_init__(self) -> None:
-        prefer(self.headers.sparkSession, SPLIT_SKEWED_JOINS)
+    stored_orders: DataFrame | None = None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "OrderTables":
@@ -46,10 +44,15 @@ class OrderTables:
         """Read the tables from `lineitem.tbl`, `orders.tbl`, `supplier.tbl` and `customer.tbl`."""
         return cls(*[read_order_file(spark, folder, name) for name in JOINED_TABLES])
 
+    def with_stored_orders(self) -> "OrderTables":
+        """The tables for many batches: orders meet their customers once, and are stored by key."""
+        orders = self.usable_orders().drop("c_custkey").repartitionByRange("o_orderkey")
+        return replace(self, stored_orders=materialize(orders.sortWithinPartitions("o_orderkey")))
+
     def for_batch(self, lines: DataFrame) -> "OrderTables":
         """The tables for a few lines. Orders outside the range of their keys need not be read."""
         near = F.col("o_orderkey").between(*value_range(lines, "l_orderkey"))
-        return replace(self, lines=lines, headers=self.headers.where(near))
+        return replace(self, lines=lines, stored_orders=self.usable_orders().where(near))
 
     def supplied_lines(self, how: str = "inner") -> DataFrame:
         """The lines with their supplier, and their dates parsed as `committed` and `received`."""
@@ -76,6 +79,8 @@ class OrderTables:
 
     def usable_orders(self) -> DataFrame:
         """The `placed_orders` that lack nothing."""
+        if self.stored_orders is not None:
+            return self.stored_orders
         return self.placed_orders().where(is_usable_order())
 
 

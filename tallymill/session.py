@@ -30,7 +30,14 @@ _JOB_SETTINGS = {
 def job_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for running jobs from the command line. `settings` win over the usual ones."""
     chosen = _JOB_SETTINGS | dict(settings or {})
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    split_skewed_joins(spark)
+    return spark
+
+
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Let the session split hot keys. `job_session` and `read_table` call this for every job."""
+    prefer(spark, SPLIT_SKEWED_JOINS)
 
 
 def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:

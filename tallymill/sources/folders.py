@@ -4,11 +4,15 @@ Everything lies under the folder that the cluster names in `spark.checkpoint.dir
 written once outlives the executors that computed it.
 """
 
+import io
 import logging
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +21,8 @@ log = logging.getLogger(__name__)
 # Writes rows to a scratch table and returns that table.
 Store = Callable[[DataFrame], DataFrame]
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a one-machine session may go without naming one."""
@@ -74,11 +80,46 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [mark.getPath().getParent().getName() for mark in file_system.globStatus(pattern) or ()]
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """A path with its file system and from the root, as Spark's readers would resolve it."""
+    file_system, path = _hadoop(spark, folder)
+    return file_system.makeQualified(path).toString()
+
+
+def first_filled_line(spark: SparkSession, uri: str) -> str | None:
+    """The first line of a text file that is more than spaces. Only the file's start is read."""
+    java = spark._jvm
+    file_system, path = _hadoop(spark, java.java.net.URI(uri))
+    codecs = java.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec, stream = codecs.getCodec(path), file_system.open(path)
+    with closing(codec.createInputStream(stream) if codec else stream) as contents:
+        lines = java.java.io.BufferedReader(java.java.io.InputStreamReader(contents, "UTF-8"))
+        texts = (line.removeprefix(_BYTE_ORDER_MARK) for line in iter(lines.readLine, None))
+        return next((text for text in texts if text.strip(" ")), None)
+
+
+@cache
+def ship_library(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package, even where it is not installed."""
+    package, packed = Path(__file__).parents[1], io.BytesIO()
+    if not package.is_dir():
+        return
+    with zipfile.ZipFile(packed, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    location = f"{new_folder(spark, 'library')}.zip"
+    file_system, path = _hadoop(spark, location)
+    with closing(file_system.create(path)) as file:
+        file.write(packed.getvalue())
+    file_system.deleteOnExit(path)
+    spark.sparkContext.addPyFile(location)
+
+
 def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("errorifexists").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _hadoop(spark: SparkSession, location: str):
+def _hadoop(spark: SparkSession, location: object):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymill.session import split_skewed_joins
 from tallymill.sources.schemas import TABLES
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<folder>/<name>.parquet`, a file or a folder of files, by its declared schema."""
+    """Read `<folder>/<name>.parquet`, a file or a folder of files, by its declared schema.
+
+    Every report starts here, so this is also where its session is told to split hot keys.
+    """
+    split_skewed_joins(spark)
     return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
