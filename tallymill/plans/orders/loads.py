@@ -24,7 +24,7 @@ LOAD_STARTS = (date(2024, 1, 1), date(2024, 7, 1), date(2024, 10, 1))
 def open_feature_store(spark: SparkSession, folder: str) -> VersionedTable:
     """The stored feature table. Beside the features it keeps the sums that they come from."""
     columns = f"{STORED_COLUMNS}, first_load int, last_load int"
-    return VersionedTable(spark, folder, columns, ["o_orderkey"])
+    return VersionedTable(spark, folder, columns, ["o_orderkey"], bucketed=True)
 
 
 def merge_load(store: VersionedTable, load: int, sums: DataFrame) -> None:

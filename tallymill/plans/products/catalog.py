@@ -2,7 +2,8 @@
 
 Every stored row remembers the change that produced it, and a withdrawn product stays as a marker.
 That is what makes the merge indifferent to order and repetition: a change that arrives late or
-twice loses against the stored row, even if that row is a withdrawal.
+twice loses against the stored row, even if that row is a withdrawal. So a batch is merged by
+storing its own latest changes, without reading the catalogue; readers settle which change wins.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ CHANGE_COLUMNS = """
     inventory_value double, is_available boolean
 """
 
+_CHANGE_ORDER = ("changed_at", "update_id")
+
 
 def clean_changes(updates: DataFrame) -> DataFrame:
     """Clean the record that each product update carries. A withdrawal carries none."""
@@ -29,22 +32,25 @@ def clean_changes(updates: DataFrame) -> DataFrame:
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Each product's deciding change: the last one made, and of those the last one numbered."""
-    newest_first = [F.desc_nulls_last("changed_at"), F.desc_nulls_last("update_id")]
+    newest_first = [F.desc_nulls_last(name) for name in _CHANGE_ORDER]
     return first_per_group(changes, ["product_id"], newest_first, 1, "place").drop("place")
 
 
 def open_catalog(products: DataFrame, folder: str) -> VersionedTable:
     """The catalogue stored in a folder. A new one starts as the cleaned raw `products`."""
-    catalog = VersionedTable(products.sparkSession, folder, CHANGE_COLUMNS, ["product_id"])
+    spark = products.sparkSession
+    catalog = VersionedTable(
+        spark, folder, CHANGE_COLUMNS, ["product_id"], newest_by=_CHANGE_ORDER, bucketed=True
+    )
     never_changed = {"update_id": F.lit(None), "changed_at": F.lit(None), "withdrawn": F.lit(False)}
     if not catalog.versions():
         catalog.replace(0, clean_products(products).withColumns(never_changed))
     return catalog
 
 
-def merge_updates(catalog: VersionedTable, updates: DataFrame) -> None:
+def merge_updates(catalog: VersionedTable, updates: DataFrame, label: str = "") -> None:
     """Merge a batch of raw product updates into the catalogue as its next version."""
-    catalog.merge(catalog.versions()[-1] + 1, clean_changes(updates), latest_changes)
+    catalog.upsert(catalog.versions()[-1] + 1, latest_changes(clean_changes(updates)), label)
 
 
 def listed(stored: DataFrame) -> DataFrame:
@@ -58,18 +64,26 @@ def product_catalog_upsert(
     """Merge all product updates into the catalogue in `<output>/catalog`, and return it.
 
     The updates are taken in `batches` runs of consecutive numbers, which is their arrival order.
+    A batch that the catalogue already holds is skipped.
     """
     output = output_folder(spark, output, "product_catalog_upsert")
     catalog = open_catalog(read_table(spark, tables, "products"), f"{output}/catalog")
-    for batch in _in_arrival_order(read_table(spark, tables, "product_updates"), batches):
-        merge_updates(catalog, batch)
+    updates, merged = read_table(spark, tables, "product_updates"), catalog.labels()
+    for label, batch in _in_arrival_order(updates, batches).items():
+        if label not in merged:
+            merge_updates(catalog, batch, label)
     return listed(catalog.read())
 
 
-def _in_arrival_order(updates: DataFrame, batches: int) -> list[DataFrame]:
+def _in_arrival_order(updates: DataFrame, batches: int) -> dict[str, DataFrame]:
+    """The batches, by a label made of the range and a checksum of their update numbers."""
+    number = F.col("update_id")
     first, last = value_range(updates, "update_id")
     step = max((last - first) // batches + 1, 1)
-    return [
-        updates.where(F.col("update_id").between(start, min(start + step - 1, last)))
-        for start in range(first, last + 1, step)
-    ]
+    runs = updates.groupBy(F.floor((number.cast("double") - first) / float(step))).agg(
+        F.min(number), F.max(number), F.sum(F.hash(number).cast("decimal(10,0)"))
+    )
+    return {
+        f"{low}_{high}_{checksum}": updates.where(number.between(low, high))
+        for _, low, high, checksum in sorted(runs.collect())
+    }

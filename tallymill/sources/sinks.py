@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 
 from tallymill.sources.text_files import CSV_DIALECT
 
@@ -32,10 +32,14 @@ def write_csv(
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet and then a `_SUCCESS` mark, whatever the cluster's defaults for both are."""
-    writer = (
+    """Write Parquet with a `replacing_writer`."""
+    replacing_writer(rows).parquet(folder, partitionBy=list(partition_by) or None)
+
+
+def replacing_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole folder and marks it `_SUCCESS`, whatever the defaults are."""
+    return (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     )
-    writer.parquet(folder, partitionBy=list(partition_by) or None)

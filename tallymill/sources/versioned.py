@@ -3,10 +3,12 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.sources.bucketed import read_bucketed, write_bucketed
 from tallymill.sources.folders import finished_folders
 from tallymill.sources.sinks import write_parquet
 from tallymill.sources.tables import conform, figures, value_range
@@ -14,6 +16,25 @@ from tallymill.sources.tables import conform, figures, value_range
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
+class _Folder(NamedTuple):
+    """One version, as its folder's name describes it. `buckets` is 0 for plain files."""
+
+    version: int
+    kind: str
+    buckets: int
+    label: str
+
+    @classmethod
+    def called(cls, name: str) -> "_Folder":
+        version, kind, buckets, label = [*name.split("-", 3), 0, ""][:4]
+        return cls(int(version), kind, int(buckets), label)
+
+    @property
+    def name(self) -> str:
+        details = f"-{self.buckets}-{self.label}" if self.buckets or self.label else ""
+        return f"{self.version:010d}-{self.kind}{details}"
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """One row per key, stored as one folder per version under `folder`.
@@ -23,6 +44,10 @@ class VersionedTable:
     a reader has to combine. A folder counts once Spark has marked it finished, and is never touched
     again: a stopped write stays invisible and is redone, and a repeated one does nothing.
 
+    Of a key's rows the one from the latest version counts, unless `newest_by` names columns whose
+    greatest values decide first. Snapshots of a `bucketed` table are divided by a hash of the key,
+    so that no read and no batch shuffles them.
+
     Keys must not be null, and a table has one writer at a time. `columns` is a DDL string.
     """
 
@@ -31,39 +56,54 @@ class VersionedTable:
     columns: str
     key: Sequence[str]
     max_changes: int = 16
+    newest_by: Sequence[str] = ()
+    bucketed: bool = False
 
     def versions(self) -> list[int]:
         """The finished versions, oldest first."""
-        return [_version(name) for name in self._names()]
+        return [folder.version for folder in self._folders()]
+
+    def labels(self) -> set[str]:
+        """The labels of the finished versions."""
+        return {folder.label for folder in self._folders()}
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those `before` a version; with `keys`, only rows of those keys.
 
         Files are sorted by key, so the parts outside the range of integer `keys` are not read.
         """
-        live = self._live_names(before)
-        if not live:
+        parts = [self._rows(folder) for folder in self._live(before)]
+        if not parts:
             return figures(self.spark, [], self.columns)
-        if keys is not None or len(live) == 1:
-            return self._newest(live, keys)
-        snapshot, *changes = live
-        untouched = self._without(self._rows([snapshot]), self._rows(changes))
-        return untouched.union(self._newest(changes))
+        oldest, *changes = parts
+        newer = reduce(DataFrame.union, changes) if changes else None
+        if keys is None:
+            return self._combined(oldest, newer)
+        in_range = F.col(self.key[0]).between(*value_range(keys, self.key[0]))
+        wanted = keys.select(*self.key).distinct()
+        found = [
+            rows.where(in_range).join(wanted, list(self.key), "left_semi")
+            for rows in (oldest, newer)
+            if rows is not None
+        ]
+        return self._newest(reduce(DataFrame.union, found))
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         if self._is_new(version):
-            self._write(version, _SNAPSHOT, conform(rows, self.columns))
+            self._write(version, _SNAPSHOT, "", conform(rows, self.columns))
 
-    def upsert(self, version: int, rows: DataFrame) -> None:
-        """Insert `rows`, one per key, in place of the stored rows with the same keys."""
+    def upsert(self, version: int, rows: DataFrame, label: str = "") -> None:
+        """Add `rows`, one per key. A `label`, fit for a folder name, tells later what they were."""
         if not self._is_new(version):
             return
-        rows = conform(rows, self.columns)
-        if 0 < len(self._live_names()) <= self.max_changes:
-            self._write(version, _CHANGES, rows)
+        rows, live = conform(rows, self.columns), self._live()
+        if len(live) <= self.max_changes:
+            self._write(version, _CHANGES if live else _SNAPSHOT, label, rows)
         else:
-            self._write(version, _SNAPSHOT, self._without(self.read(), rows).union(rows))
+            oldest, *changes = map(self._rows, live)
+            newer = reduce(DataFrame.union, changes, rows.withColumn("_version", F.lit(version)))
+            self._write(version, _SNAPSHOT, label, self._combined(oldest, newer))
 
     def merge(
         self, version: int, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -76,17 +116,17 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the last version nor a retry of it reads, for a retention job."""
-        names = self._names()
-        needed = self._live_names(before=_version(names[-1])) + names[-1:] if names else []
-        return [f"{self.folder}/{name}" for name in names if name not in needed]
+        folders = self._folders()
+        needed = self._live(before=folders[-1].version) + folders[-1:] if folders else []
+        return [f"{self.folder}/{folder.name}" for folder in folders if folder not in needed]
 
-    def _names(self) -> list[str]:
-        return sorted(finished_folders(self.spark, self.folder), key=_version)
+    def _folders(self) -> list[_Folder]:
+        return sorted(map(_Folder.called, finished_folders(self.spark, self.folder)))
 
-    def _live_names(self, before: int | None = None) -> list[str]:
-        names = [name for name in self._names() if before is None or _version(name) < before]
-        snapshots = [index for index, name in enumerate(names) if name.endswith(_SNAPSHOT)]
-        return names[max(snapshots, default=0) :]
+    def _live(self, before: int | None = None) -> list[_Folder]:
+        folders = [f for f in self._folders() if before is None or f.version < before]
+        snapshots = [index for index, folder in enumerate(folders) if folder.kind == _SNAPSHOT]
+        return folders[max(snapshots, default=0) :]
 
     def _is_new(self, version: int) -> bool:
         finished = self.versions()
@@ -94,30 +134,35 @@ class VersionedTable:
             raise ValueError(f"{self.folder} is at version {finished[-1]} and lacks {version}")
         return version not in finished
 
-    def _rows(self, names: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.columns)
-        parts = [
-            reader.parquet(f"{self.folder}/{name}").withColumn("_version", F.lit(_version(name)))
-            for name in names
-        ]
-        return reduce(DataFrame.union, parts)
-
-    def _newest(self, names: list[str], keys: DataFrame | None = None) -> DataFrame:
-        rows = self._rows(names)
-        if keys is not None:
-            in_range = rows.where(F.col(self.key[0]).between(*value_range(keys, self.key[0])))
-            rows = in_range.join(keys.select(*self.key).distinct(), list(self.key), "left_semi")
-        if len(names) > 1:
-            place = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_place", place).where(F.col("_place") == 1)
-        return conform(rows, self.columns)
-
-    def _without(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
-        return conform(rows.join(newer, list(self.key), "left_anti"), self.columns)
-
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        write_parquet(rows.sortWithinPartitions(*self.key), f"{self.folder}/{version:010d}-{kind}")
-
-
-def _version(folder_name: str) -> int:
-    return int(folder_name.partition("-")[0])
+    def _rows(self, folder: _Folder) -> DataFrame:
+        path = f"{self.folder}/{folder.name}"
+        if folder.buckets:
+            rows = read_bucketed(self.spark, path, self.columns, self.key, folder.buckets)
+        else:
+            rows = self.spark.read.schema(self.columns).parquet(path)
+        return rows.withColumn("_version", F.lit(folder.version))
+
+    def _combined(self, snapshot: DataFrame, changes: DataFrame | None) -> DataFrame:
+        """The current rows. Of the snapshot only those that a change competes with are ranked."""
+        if changes is None:
+            return conform(snapshot, self.columns)
+        touched, untouched = (
+            snapshot.join(changes, list(self.key), how) for how in ("left_semi", "left_anti")
+        )
+        rivals = changes.unionByName(touched) if self.newest_by else changes
+        return conform(untouched, self.columns).union(self._newest(rivals))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        order = [F.desc_nulls_last(name) for name in (*self.newest_by, "_version")]
+        place = F.row_number().over(Window.partitionBy(*self.key).orderBy(*order))
+        return conform(rows.withColumn("_place", place).where(F.col("_place") == 1), self.columns)
+
+    def _write(self, version: int, kind: str, label: str, rows: DataFrame) -> None:
+        buckets = 0
+        if self.bucketed and kind == _SNAPSHOT:
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        path = f"{self.folder}/{_Folder(version, kind, buckets, label).name}"
+        if buckets:
+            write_bucketed(rows, path, self.key, buckets)
+        else:
+            write_parquet(rows.sortWithinPartitions(*self.key), path)

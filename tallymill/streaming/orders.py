@@ -2,6 +2,7 @@
 
 Both jobs take `OrderTables` whose `lines` are a stream and whose other tables are static. A batch
 is matched and added up by the same code as a whole table, and its sums are added to a stored one.
+Orders and customers are read once, when a stream starts; later changes to them need a restart.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,7 @@ def start_order_features(
 ) -> StreamingQuery:
     """Keep each order's features and label current in `<output>/features`."""
     features = _open_features(tables.headers.sparkSession, output)
+    tables = tables.with_stored_orders()
 
     def apply(batch: DataFrame, version: int, store: Store) -> None:
         sums = store(order_sums(tables.for_batch(batch)))
@@ -71,6 +73,7 @@ def start_weekly_lateness(
     spark = tables.headers.sparkSession
     counted = BatchLog(spark, f"{output}/lines", _RECEIPT_COLUMNS, ["o_orderkey", "l_linenumber"])
     weeks = _open_weeks(spark, output)
+    tables = tables.with_stored_orders()
 
     def apply(batch: DataFrame, version: int, store: Store) -> None:
         receipts = store(_receipts(line_features(tables.for_batch(batch))))
@@ -93,7 +96,7 @@ def read_weekly_lateness(spark: SparkSession, output: str) -> DataFrame:
 
 def _open_features(spark: SparkSession, output: str) -> VersionedTable:
     columns = f"{STORED_COLUMNS}, last_receiptdate date"
-    return VersionedTable(spark, f"{output}/features", columns, ["o_orderkey"])
+    return VersionedTable(spark, f"{output}/features", columns, ["o_orderkey"], bucketed=True)
 
 
 def _open_weeks(spark: SparkSession, output: str) -> VersionedTable:

@@ -97,6 +97,28 @@ def test_later_lines_change_the_label_of_their_order(spark, run_with_a_crash):
     ]
 
 
+@pytest.mark.parametrize(
+    "start, read",
+    [
+        (index.order_features, orders.read_order_features),
+        (index.weekly_lateness, orders.read_weekly_lateness),
+    ],
+)
+def test_no_batch_reads_the_orders_or_the_customers(spark, tmp_path, start, read):
+    tables = write_tables(tmp_path, **ORDER_TABLES, order_lines=[line(1, 1)])
+    (tmp_path / "in").mkdir()
+    stream = start(StreamSetup(spark, f"{tmp_path}/in", tables, f"{tmp_path}/out", "1 second"))
+    try:
+        for name in ("order_headers", "customer_accounts"):
+            # Made unreadable for this test, so that opening it would fail.
+            (tmp_path / f"{name}.parquet").write_text("not Parquet")
+        (tmp_path / "order_lines.parquet").rename(tmp_path / "in/first.parquet")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert read(spark, f"{tmp_path}/out").count() == 1
+
+
 def test_a_line_counts_once_in_the_week_of_its_receipt(spark, run_with_a_crash):
     sunday, monday = (line(1, day, l_receiptdate=f"2023-03-{day}") for day in (12, 13))
     long_ago = line(2, 1, l_suppkey=2, l_receiptdate="2023-01-01")
