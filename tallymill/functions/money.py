@@ -1,13 +1,15 @@
 """Amounts rounded to cents, halves away from zero, as on paper.
 
 In binary floating point 1.005 x 3 falls just short of 3.015 and would round down. Amounts are
-therefore multiplied and added as decimals. Doubles take over only where no decimal can hold the
-value, so NaN or an absurd price shows up in the result and does not fail the job.
+therefore multiplied and added by their decimal digits. NaN and infinities show up in the result and
+do not fail the job.
 """
 
+import math
 from dataclasses import dataclass
-from decimal import Decimal
+from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,14 +17,29 @@ from pyspark.sql import functions as F
 _PRICE_TYPES = ("decimal(27,20)", "decimal(27,10)")
 
 
+def decimal_digits(amount: Column) -> tuple[Column, Column]:
+    """A finite double as it is written: a whole number, and the power of ten that it stands for."""
+    written = amount.cast("double").cast("string")
+    mantissa, exponent = (F.split_part(written, F.lit("E"), F.lit(part)) for part in (1, 2))
+    decimals = F.length(F.substring_index(mantissa, ".", -1))
+    digits = F.replace(mantissa, F.lit(".")).try_cast("bigint")
+    return digits, F.coalesce(F.when(exponent != "", exponent.cast("int")), F.lit(0)) - decimals
+
+
 def extended_price(price: Column, units: Column) -> Column:
     """A double price times a whole number of units, rounded to cents."""
-    exact = [F.round(price.try_cast(kind) * units, 2).cast("double") for kind in _PRICE_TYPES]
-    return F.coalesce(*exact, price * units)
+    rounded = [F.round(price.try_cast(kind) * units, 2).cast("double") for kind in _PRICE_TYPES]
+    # A price too large for those has no cents, so its digits are multiplied and nothing is rounded.
+    digits, power = decimal_digits(price)
+    whole = F.concat(digits.cast("decimal(19,0)") * units, F.lit("E"), power).cast("double")
+    return F.coalesce(*rounded, whole, price * units)
 
 
 def exact_total(amount: Column) -> Column:
-    """Aggregate amounts in whole cents to their sum, whatever their order. 0 without amounts."""
+    """Aggregate amounts in whole cents to their sum, whatever their order. 0 without amounts.
+
+    Amounts from 1e26 on, which no decimal sum can hold, are added as doubles.
+    """
     cents = amount.try_cast("decimal(28,2)")
     parts = [F.sum(cents).cast("double"), F.sum(F.when(cents.isNull(), amount))]
     exact, outsized = (F.coalesce(part, F.lit(0.0)) for part in parts)
@@ -31,41 +48,50 @@ def exact_total(amount: Column) -> Column:
 
 @dataclass(frozen=True)
 class RoundedMean:
-    """The mean of a column to two decimals, kept as sums to which rows can be added or taken away.
+    """The exact mean of a column to two decimals, from sums that rows can join or leave.
 
-    Values that fit `exact_type` are summed exactly and NaNs are only counted, so taking either
-    out again leaves no trace. Outsized values are summed as doubles, where it may.
+    The digits of values that share a power of ten are added up as whole numbers. A double has a few
+    hundred such powers and real amounts have two or three, so a group is a handful of sums at any
+    magnitude. NaN, the infinities and null each stand in for a power, and are only counted.
     """
 
     column: str
-    exact_type: str
-
-    def is_outsized(self) -> Column:
-        """Whether the row's value is a number too large for the exact sum."""
-        value = F.col(self.column)
-        return value.isNotNull() & ~F.isnan(value) & value.try_cast(self.exact_type).isNull()
-
-    def terms(self) -> dict[str, Column]:
-        """What one row adds to each of the sums, by the name of the sum."""
-        value = F.col(self.column)
-        outsized = self.is_outsized()
-        return {
-            f"{self.column}_count": value.isNotNull().cast("long"),
-            f"{self.column}_nans": F.isnan(value).cast("long"),
-            f"{self.column}_sum": F.coalesce(value.try_cast(self.exact_type), F.lit(0)),
-            f"{self.column}_outsized_sum": F.when(outsized, value.cast("double")).otherwise(0.0),
-        }
-
-    def result(self) -> Column:
-        """The mean, from the sums of `terms`: null without values, NaN if any value is NaN."""
-        count, nans, exact, outsized = (
-            F.col(f"{self.column}_{part}") for part in ("count", "nans", "sum", "outsized_sum")
-        )
-        # Cutting off after three decimals cannot move a mean across a half cent; rounding could.
-        thousandth = F.lit(Decimal("0.001"))
-        cut = F.call_function("div", exact, count * thousandth) * thousandth
-        return (
-            F.when(nans > 0, float("nan"))
-            .when(outsized != 0, F.round((exact.cast("double") + outsized) / count, 2))
-            .when(count > 0, F.round(cut, 2).cast("double"))
-        )
+
+    @property
+    def power(self) -> str:
+        """The name of the column that rows are grouped by."""
+        return f"{self.column}_power"
+
+    @property
+    def digits(self) -> str:
+        """The name of the column that is summed."""
+        return f"{self.column}_digits"
+
+    def terms(self, sign: int) -> list[Column]:
+        """The `power` of a row, and the `digits` that it adds or, with sign -1, takes away."""
+        value = F.col(self.column).cast("double")
+        digits, power = decimal_digits(value)
+        return [
+            F.when(F.abs(value) < math.inf, power).otherwise(value).alias(self.power),
+            F.coalesce(digits * sign, F.lit(0)).cast("decimal(28,0)").alias(self.digits),
+        ]
+
+    def result(self, rows: str) -> Column:
+        """Aggregate the sums of a group, each over so many `rows`. Null without values."""
+        fields = {"power": self.power, "digits": self.digits, "rows": rows}
+        total = F.struct(*[F.col(name).alias(field) for field, name in fields.items()])
+
+        # Defined here, the function is sent to the executors whole and they need no library.
+        def mean(totals: list[dict]) -> float | None:
+            unusual = [t["power"] for t in totals if not math.isfinite(t["power"])]
+            if unusual or not totals:
+                return sum(unusual) if totals else None
+            amount = sum(int(t["digits"]) * Fraction(10) ** int(t["power"]) for t in totals)
+            cents = math.floor(abs(amount) * 100 / sum(t["rows"] for t in totals) + Fraction(1, 2))
+            return (cents if amount > 0 else -cents) / 100
+
+        @F.arrow_udf("double")
+        def means(groups: pa.Array) -> pa.Array:
+            return pa.array(map(mean, groups.to_pylist()), pa.float64())
+
+        return means(F.collect_list(F.when(F.col(self.power).isNotNull(), total)))

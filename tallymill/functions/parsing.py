@@ -12,8 +12,11 @@ from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, Long
 # Possessive quantifiers keep the match linear in the length of the cell.
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _DOUBLE = r"\A *+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN) *+\z"
+_PARTS = r"\A *+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *+\z"
 _DATE = r"\A *+\d{4}-\d\d?-\d\d?(?:[ T]|\z)"
 
+_INT_DIGITS = 10
+
 
 def parse_integer(text: Column, data_type: IntegralType = LongType()) -> Column:
     """Digits with an optional sign, within the range of the type. Outer spaces are ignored."""
@@ -25,6 +28,20 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(_DOUBLE), text.try_cast("double"))
 
 
+def parse_whole_part(text: Column) -> Column:
+    """A decimal number cut toward zero, within 32 bits. Outer spaces are ignored.
+
+    The written digits are cut, because as a double 0.99999999999999999999 would already be 1.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _PARTS, n) for n in (1, 2, 3, 4))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent != "", exponent.cast("double")).otherwise(0)
+    width = F.when(digits != "", F.length(digits) - F.length(fraction) + shift).otherwise(0)
+    kept = F.rpad(digits, F.greatest(width, F.lit(0)).cast("int"), "0")
+    cut = F.when(width <= _INT_DIGITS, F.concat(sign, F.lit("0"), kept).try_cast("int"))
+    return F.when(text.rlike(_INTEGER), text.try_cast("int")).when(text.rlike(_PARTS), cut)
+
+
 def parse_date(text: Column) -> Column:
     """A year-month-day date, zero padded or not. Leading spaces and a time of day are ignored."""
     return F.when(text.rlike(_DATE), text.try_cast("date"))

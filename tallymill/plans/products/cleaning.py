@@ -1,10 +1,12 @@
 """The rules that turn a raw product record into a clean one."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import extended_price
-from tallymill.functions.parsing import empty_as_null, parse_double
+from tallymill.functions.parsing import empty_as_null, parse_double, parse_whole_part
 from tallymill.sources.tables import read_table
 
 # The availability codes under which a product can be ordered.
@@ -48,8 +50,8 @@ def clean_products(raw: DataFrame) -> DataFrame:
             "name": tidy_text(F.col("name")),
             "brand": standard_label(F.col("brand")),
             "category": standard_label(F.col("category")),
-            "price": _number_or_zero(F.col("price")),
-            "stock": _number_or_zero(F.col("stock")).try_cast("int"),
+            "price": _or_zero(parse_double, F.col("price")),
+            "stock": _or_zero(parse_whole_part, F.col("stock")),
             "availability": empty_as_null(F.col("availability")),
         }
     )
@@ -66,5 +68,5 @@ def cleaned_products(spark: SparkSession, tables: str) -> DataFrame:
     return clean_products(read_table(spark, tables, "products"))
 
 
-def _number_or_zero(raw: Column) -> Column:
-    return F.when(raw != "", parse_double(raw)).otherwise(0.0)
+def _or_zero(parse: Callable[[Column], Column], raw: Column) -> Column:
+    return F.when(raw != "", parse(raw)).otherwise(0)

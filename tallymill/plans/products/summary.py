@@ -1,6 +1,6 @@
 """The catalogue by category: how many products, and their mean price, stock and value."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import RoundedMean
@@ -8,39 +8,33 @@ from tallymill.plans.products.cleaning import cleaned_products
 from tallymill.sources.folders import materialize, output_folder
 from tallymill.sources.sinks import write_csv
 
-SUMMARY_COLUMNS = ("category", "total_products", "avg_price", "avg_stock", "avg_inventory_value")
+SUMMARY_COLUMNS = """
+    category string, total_products bigint, avg_price double, avg_stock double,
+    avg_inventory_value double
+"""
 
-_MEANS = (
-    RoundedMean("price", "decimal(28,16)"),
-    RoundedMean("stock", "decimal(10,0)"),
-    RoundedMean("inventory_value", "decimal(17,2)"),
-)
+_MEANS = tuple(map(RoundedMean, ("price", "stock", "inventory_value")))
 
+TOTALS_KEY = ("category", *[mean.power for mean in _MEANS])
 
-def category_terms(products: DataFrame, remove: bool = False) -> DataFrame:
-    """What each clean product adds to its category's totals, or with `remove` takes from them."""
-    terms = {"total_products": F.lit(1).cast("long")}
-    for mean in _MEANS:
-        terms |= mean.terms()
-    signed = [(-term if remove else term).alias(name) for name, term in terms.items()]
-    return products.select("category", *signed)
 
-
-def category_totals(terms: DataFrame) -> DataFrame:
-    """Add up `category_terms`, or totals made from them, to one row per category."""
-    sums = [F.sum(name).alias(name) for name in terms.columns if name != "category"]
-    return terms.groupBy("category").agg(*sums).where(F.col("total_products") != 0)
+def category_terms(products: DataFrame, sign: int = 1) -> DataFrame:
+    """What each clean product adds to its category's totals, or with sign -1 takes from them."""
+    terms = [term for mean in _MEANS for term in mean.terms(sign)]
+    return products.select("category", F.lit(sign).cast("long").alias("total_products"), *terms)
 
 
-def with_means(totals: DataFrame) -> DataFrame:
-    """Add the three means to `category_totals`. Nulls do not count in them, zeros do."""
-    return totals.withColumns({f"avg_{mean.column}": mean.result() for mean in _MEANS})
+def category_totals(terms: DataFrame) -> DataFrame:
+    """Add up `category_terms`, or totals made from them, to one row per `TOTALS_KEY`."""
+    sums = [F.sum(name).alias(name) for name in terms.columns if name not in TOTALS_KEY]
+    return terms.groupBy(*TOTALS_KEY).agg(*sums).where(F.col("total_products") != 0)
 
 
-def has_outsized_amount() -> Column:
-    """Whether a product's amounts are too large to be taken out of the totals exactly."""
-    price, _, value = _MEANS
-    return price.is_outsized() | value.is_outsized()
+def category_means(totals: DataFrame) -> DataFrame:
+    """Each category's count and means, from `category_totals`. Nulls do not count, zeros do."""
+    means = [mean.result("products").alias(f"avg_{mean.column}") for mean in _MEANS]
+    by_category = totals.withColumnRenamed("total_products", "products").groupBy("category")
+    return by_category.agg(F.sum("products").alias("total_products"), *means)
 
 
 def export_summary(products: DataFrame, folder: str) -> DataFrame:
@@ -49,8 +43,8 @@ def export_summary(products: DataFrame, folder: str) -> DataFrame:
     Being one file, the finished summary meets in one task anyway, and so it is ranked in one too.
     """
     size_rank = F.rank().over(Window.orderBy(F.desc("total_products"))).alias("size_rank")
-    means = with_means(category_totals(category_terms(products)))
-    summary = materialize(means.select(*SUMMARY_COLUMNS, size_rank))
+    means = category_means(category_totals(category_terms(products)))
+    summary = materialize(means.select("*", size_rank))
     largest_first = [F.asc("size_rank"), F.asc_nulls_last("category")]
     write_csv(summary, folder, files=1, order=largest_first)
     return summary.orderBy(*largest_first)

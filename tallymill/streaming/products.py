@@ -12,10 +12,10 @@ from tallymill.plans.products.catalog import (
 )
 from tallymill.plans.products.summary import (
     SUMMARY_COLUMNS,
+    TOTALS_KEY,
+    category_means,
     category_terms,
     category_totals,
-    has_outsized_amount,
-    with_means,
 )
 from tallymill.sources.batch_log import BatchLog
 from tallymill.sources.folders import Store
@@ -46,41 +46,42 @@ def start_category_summary(
 ) -> StreamingQuery:
     """Keep `<output>/catalog` and `<output>/summary` current, starting from the raw `products`.
 
-    A batch takes the old rows of the products it touches out of the category totals and adds
-    their new rows, so the rest of the catalogue is not summarised again.
+    A batch takes the old rows of the products it touches out of `<output>/totals` and adds their
+    new rows, so the rest of the catalogue is neither shuffled nor summarised again.
     """
     spark = products.sparkSession
-    catalog, summary = open_catalog(products, f"{output}/catalog"), _open_summary(spark, output)
-    summary.replace(0, _summarise(category_terms(listed(catalog.read()))))
+    catalog = open_catalog(products, f"{output}/catalog")
+    totals, summary = _open_totals(spark, output), _open_summary(spark, output)
+
+    def summarise(version: int, terms: DataFrame) -> None:
+        totals.replace(version, category_totals(terms))
+        summary.replace(version, category_means(totals.read(before=version + 1)))
 
     def apply(batch: DataFrame, version: int, store: Store) -> None:
-        # Both tables are read as they were before this version, in case one of them has it already.
+        # Tables are read as they were before this version, in case one of them has it already.
         old = store(catalog.read(before=version, keys=batch))
         new = store(latest_changes(old.unionByName(clean_changes(batch))))
         catalog.upsert(version, new)
-        if old.where(has_outsized_amount()).isEmpty():
-            removed, added = category_terms(listed(old), remove=True), category_terms(listed(new))
-            terms = summary.read(before=version).select(*added.columns).union(removed).union(added)
-        else:
-            terms = category_terms(listed(catalog.read()))
-        summary.replace(version, _summarise(terms))
+        changes = category_terms(listed(old), sign=-1).union(category_terms(listed(new)))
+        summarise(version, totals.read(before=version).unionByName(changes))
 
+    summarise(0, category_terms(listed(catalog.read(before=1))))
     return for_each_batch(updates, output, apply, interval)
 
 
 def read_category_summary(spark: SparkSession, output: str) -> DataFrame:
     """The summary that `start_category_summary` stored last."""
-    return _open_summary(spark, output).read().select(*SUMMARY_COLUMNS)
+    return _open_summary(spark, output).read()
 
 
 def _open_log(spark: SparkSession, output: str) -> BatchLog:
     return BatchLog(spark, f"{output}/changes", CHANGE_COLUMNS, ["update_id"])
 
 
-def _summarise(terms: DataFrame) -> DataFrame:
-    return with_means(category_totals(terms))
+def _open_totals(spark: SparkSession, output: str) -> VersionedTable:
+    totals = category_totals(category_terms(figures(spark, [], CHANGE_COLUMNS)))
+    return VersionedTable(spark, f"{output}/totals", totals.schema.toNullable().toDDL(), TOTALS_KEY)
 
 
 def _open_summary(spark: SparkSession, output: str) -> VersionedTable:
-    columns = _summarise(category_terms(figures(spark, [], CHANGE_COLUMNS))).schema.toNullable()
-    return VersionedTable(spark, f"{output}/summary", columns.toDDL(), ["category"])
+    return VersionedTable(spark, f"{output}/summary", SUMMARY_COLUMNS, ["category"])

@@ -45,6 +45,15 @@ def test_mean_prices_equal_decimal_arithmetic(spark, tmp_path):
     }
 
 
+def test_means_are_exact_at_any_magnitude(spark, tmp_path):
+    prices = {"A": ["1e18", "1000000000000.50", "-1e18"], "B": ["1e300", "0.045", "-1e300"]}
+    prices |= {"C": ["0.01", "-1e-300"], "D": ["1.7e308", "1.7e308"]}
+    raw = [product(n, category=name, price=p) for name in prices for n, p in enumerate(prices[name])]
+    summary = product_category_summary(spark, write_tables(tmp_path, products=raw))
+    means = dict(summary.select("category", "avg_price").collect())
+    assert means == {"A": 333333333333.5, "B": 0.02, "C": 0.0, "D": 1.7e308}
+
+
 def test_absurd_prices_show_in_the_totals_and_do_not_fail_them(spark, tmp_path):
     raw = [product(1, price="1e40"), product(2), product(3, category="x", price="1e999")]
     tables = write_tables(tmp_path, products=raw)
@@ -86,3 +95,31 @@ def test_a_stopped_catalogue_merge_resumes(spark, awkward, tmp_path):
     max(tmp_path.glob("catalog/*/_SUCCESS")).unlink()
     resumed = catalog.product_catalog_upsert(spark, awkward, str(tmp_path))
     assert_matches_sql(resumed, awkward, sql.MERGED_CATALOG_SQL)
+
+
+def test_a_second_run_writes_no_version(spark, awkward, tmp_path):
+    catalog.product_catalog_upsert(spark, awkward, str(tmp_path))
+    written = sorted(tmp_path.rglob("*"))
+    again = catalog.product_catalog_upsert(spark, awkward, str(tmp_path))
+    assert sorted(tmp_path.rglob("*")) == written
+    assert_matches_sql(again, awkward, sql.MERGED_CATALOG_SQL)
+
+
+def test_a_merge_does_not_open_the_stored_catalogue(spark, awkward, tmp_path):
+    stored = catalog.open_catalog(read_table(spark, awkward, "products"), str(tmp_path))
+    for file in tmp_path.glob("*/*.parquet"):
+        # Made unreadable for this test, so that opening it would fail.
+        file.write_text("not Parquet")
+    catalog.merge_updates(stored, read_table(spark, awkward, "product_updates"))
+    assert stored.versions() == [0, 1]
+
+
+def test_a_lookup_shuffles_its_keys_and_not_the_catalogue(spark, sample, tmp_path, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    stored = catalog.open_catalog(read_table(spark, sample, "products"), f"{tmp_path}/it's a store")
+    found = stored.read(keys=read_table(spark, sample, "product_updates"))
+    found.explain()
+    below_join = capsys.readouterr().out.partition("LeftSemi")[2]
+    catalogue_side, _, batch_side = below_join.partition("FileScan")
+    assert "Exchange" not in catalogue_side and "Exchange" in batch_side
+    assert 0 < found.count() < stored.read().count()
