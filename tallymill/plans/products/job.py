@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.products.cleaning import clean_products
 from tallymill.plans.products.summary import export_summary
+from tallymill.session import side_by_side
 from tallymill.sources.folders import materialize
-from tallymill.sources.schemas import PRODUCTS
+from tallymill.sources.schemas import PRODUCT_CELLS, PRODUCTS
 from tallymill.sources.sinks import write_csv
 from tallymill.sources.text_files import read_csv
 
@@ -16,12 +17,19 @@ def clean_product_files(
     output: str,
     files: int | None = None,
     multiline: bool = False,
+    further_columns: bool = False,
 ) -> DataFrame:
     """Clean product CSV files into `<output>/full` and summarise them in `<output>/summary`.
 
-    Returns the cleaned rows. `product_id` is null for files that have no such column.
+    Returns the cleaned rows. A file that lacks one of the six product columns stops the job, while
+    `product_id` is null for files without it. With `further_columns`, all other columns of the
+    files are carried along as text.
     """
-    products = materialize(clean_products(read_csv(spark, source, PRODUCTS, multiline)))
-    write_csv(products, f"{output}/full", files)
-    export_summary(products, f"{output}/summary")
+    raw = read_csv(spark, source, PRODUCTS, multiline, PRODUCT_CELLS.names, further_columns)
+    products = materialize(clean_products(raw))
+    exports = (
+        lambda: write_csv(products, f"{output}/full", files),
+        lambda: export_summary(products, f"{output}/summary"),
+    )
+    side_by_side(spark, lambda export: export(), exports)
     return products

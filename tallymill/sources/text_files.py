@@ -5,46 +5,71 @@ does not fit its type. Deliveries that may hold damaged lines go through `read_l
 `tallymill.plans.landing`, which sets such lines aside.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallymill.functions.fields import header_names, header_positions
 from tallymill.functions.parsing import empty_as_null, parse_as
-from tallymill.sources.folders import materialize
+from tallymill.session import side_by_side
+from tallymill.sources.folders import first_filled_line, materialize
 from tallymill.sources.schemas import TEXT
+from tallymill.sources.tables import figures
 
 # A header line, and quotes that are doubled inside a quoted field. A backslash is ordinary text.
 CSV_DIALECT = {"header": True, "quote": '"', "escape": '"'}
 _PIPE_DIALECT = {"header": False, "sep": "|", "quote": ""}
 
+_FILES_AT_ONCE = 64
+
+
+class HeaderError(ValueError):
+    """A CSV file's header cannot be read, or lacks a column that the job needs."""
+
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    multiline: bool = False,
+    required: Sequence[str] = (),
+    further_columns: bool = False,
 ) -> DataFrame:
     """Read CSV files by a declared schema, matching columns by each file's own header.
 
-    Header case and column order may differ from file to file. Undeclared columns are ignored and
-    absent ones are null. `multiline` allows line breaks inside quotes, at the price of one task
-    per file. Without a schema Spark infers one, which suits a first look at unknown files.
+    Header case and column order may differ from file to file. A file that lacks a `required` column
+    is refused by name before any record is read; other absent columns are null. Undeclared columns
+    are ignored, or with `further_columns` follow as text. `multiline` allows line breaks inside
+    quotes, at the price of one task per file. Without a schema Spark infers one, which suits a
+    first look at unknown files.
     """
     # Without the last option Spark takes NUL for a second escape character, and drops it in quotes.
     reader = spark.read.options(multiLine=multiline, **CSV_DIALECT, charToEscapeQuoteEscaping='"')
     if schema is None:
         return reader.csv(path, inferSchema=True)
 
-    headers = materialize(_headers(spark, path, schema.names))
-    width = headers.agg(F.max(F.array_size("names"))).first()[0] or 1
+    headers = _headers(spark, path, required)
+    if further_columns:
+        schema = StructType([*schema, *_as_text(_undeclared(headers, schema.names))])
+    width = max(map(len, headers.values()), default=1)
     by_position = _as_text([f"field_{position}" for position in range(width)])
     records = reader.csv(path, schema=by_position).select(
-        F.col("_metadata.file_path").alias("file"), F.array(*by_position.names).alias("fields")
+        F.input_file_name().alias("file"), F.array(*by_position.names).alias("fields")
+    )
+    layouts = figures(spark, headers.items(), "file string, names array<string>").select(
+        "file",
+        F.transform("names", empty_as_null).alias("header"),
+        header_positions(F.col("names"), schema.names).alias("positions"),
     )
-    repeats_header = F.slice("fields", 1, F.array_size("names")).eqNullSafe(F.col("names"))
+    repeats_header = F.slice("fields", 1, F.array_size("header")).eqNullSafe(F.col("header"))
     cells = [
         parse_as(F.get("fields", F.col("positions")[index]), column.dataType).alias(column.name)
         for index, column in enumerate(schema)
     ]
-    return records.join(headers, "file").where(~repeats_header).select(*cells)
+    return records.join(layouts, "file").where(~repeats_header).select(*cells)
 
 
 def read_pipe_delimited(
@@ -86,25 +111,28 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _headers(spark: SparkSession, path: str, wanted: list[str]) -> DataFrame:
-    """Per file, the `names` in its first line and the `positions` of the wanted columns."""
-    openings = (
-        spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.monotonically_increasing_id().alias("serial"),
-            "value",
-        )
-    )
-    first_lines = openings.groupBy("file").agg(F.min_by("value", "serial").alias("line"))
-    broken = F.raise_error(F.concat(F.lit("the header's quoting is broken in "), F.col("file")))
-    names = F.coalesce(header_names(F.col("line")), broken)
-    return first_lines.select(
-        "file",
-        F.transform(names, empty_as_null).alias("names"),
-        header_positions(names, wanted).alias("positions"),
-    )
+def _headers(spark: SparkSession, path: str, required: Sequence[str]) -> dict[str, list[str]]:
+    """The column names of each file that is not empty. Like listing it, this is one small read."""
+    files = sorted(spark.read.text(path).inputFiles())
+    lines = side_by_side(spark, partial(first_filled_line, spark), files, at_once=_FILES_AT_ONCE)
+    openings = figures(spark, zip(files, lines), "file string, line string").dropna()
+    headers = dict(openings.select("file", header_names(F.col("line"))).collect())
+    for file, names in headers.items():
+        if names is None:
+            raise HeaderError(f"the header's quoting is broken in {file}")
+        present = {name.lower() for name in names}
+        if absent := [name for name in required if name.lower() not in present]:
+            raise HeaderError(f"{file} lacks the required columns: {', '.join(absent)}")
+    return headers
+
+
+def _undeclared(headers: dict[str, list[str]], declared: Sequence[str]) -> list[str]:
+    """The other names in the headers, each in its first spelling."""
+    spellings = {name.lower(): None for name in ["", *declared]}
+    for names in headers.values():
+        for name in names:
+            spellings.setdefault(name.lower(), name)
+    return [name for name in spellings.values() if name]
 
 
 def _as_text(names: list[str]) -> StructType:

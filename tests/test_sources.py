@@ -1,5 +1,6 @@
 """Reading and writing text files, scratch space and stored tables."""
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,7 +13,7 @@ from tallymill.sources import folders
 from tallymill.sources.batch_log import BatchLog
 from tallymill.sources.sinks import write_csv
 from tallymill.sources.tables import figures
-from tallymill.sources.text_files import read_csv, read_lines, read_pipe_delimited
+from tallymill.sources.text_files import HeaderError, read_csv, read_lines, read_pipe_delimited
 from tallymill.sources.versioned import VersionedTable
 from tests.comparison import csv_files, read_csv_folder
 
@@ -42,6 +43,21 @@ def test_a_csv_file_may_be_split_between_tasks(spark, tmp_path, configure):
     (tmp_path / "a.csv").write_text("note,id\n" + "".join(f"x,{n}\n" for n in range(400)))
     rows = read_csv(spark, str(tmp_path), StructType.fromDDL(NOTES))
     assert sorted(rows.collect()) == [(n, "x") for n in range(400)]
+    assert rows.rdd.getNumPartitions() > 1
+
+
+def test_finding_a_header_reads_only_the_start_of_its_file(spark, tmp_path):
+    whole = gzip.compress(("\n  \nid\n" + "".join(f"{n}\n" for n in range(200_000))).encode())
+    # Cut off for this test, so that reading to the end would fail.
+    (tmp_path / "a.csv.gz").write_bytes(whole[: len(whole) // 2])
+    with pytest.raises(HeaderError, match="a.csv.gz lacks the required columns: note$"):
+        read_csv(spark, str(tmp_path), StructType.fromDDL(NOTES), required=["id", "note"])
+
+
+def test_a_header_with_broken_quoting_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,"note\n')
+    with pytest.raises(HeaderError, match="quoting is broken in .*a.csv"):
+        read_csv(spark, str(tmp_path), StructType.fromDDL(NOTES))
 
 
 def test_csv_types_can_be_inferred(spark, tmp_path):
@@ -125,9 +141,9 @@ def test_an_append_does_not_open_batches_outside_its_range(log, tmp_path):
     assert append(log, 2, [3, 4]) == [3, 4]
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path), AMOUNTS, ["id"], max_changes=2)
+@pytest.fixture(params=[False, True], ids=["plain", "bucketed"])
+def table(spark, tmp_path, request):
+    return VersionedTable(spark, str(tmp_path), AMOUNTS, ["id"], 2, bucketed=request.param)
 
 
 def add(table, version, amounts):
