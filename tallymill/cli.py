@@ -7,13 +7,16 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
+from tallymill.plans.housing.examples import MAX_TRAINING_ROWS
 from tallymill.plans.housing.job import predict_value_bands
 from tallymill.plans.index import REPORTS
 from tallymill.plans.landing.job import ingest_drops
 from tallymill.plans.orders.job import predict_late_orders
 from tallymill.plans.products.job import clean_product_files
 from tallymill.session import job_session
+from tallymill.sources.schemas import ORDER_FILES, TABLES
 from tallymill.sources.sinks import write_parquet
+from tallymill.sources.text_files import HeaderError, read_csv, read_pipe_delimited
 from tallymill.streaming.index import STREAMS, StreamSetup
 from tallymill.streaming.plumbing import FILES_PER_BATCH
 
@@ -24,11 +27,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     command, run, shown, settings = map(options.pop, ("command", "run", "shown", "conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
-    result = run(job_session(f"tallymill {command}", dict(settings)), **options)
+    try:
+        result = run(job_session(f"tallymill {command}", dict(settings)), **options)
+    except HeaderError as error:
+        raise SystemExit(f"tallymill {command}: {error}") from error
     if shown:
         result.show(truncate=False)
 
 
+def infer_schema(spark: SparkSession, source: str, table: str | None) -> None:
+    """Print the column types that fit some CSV files, or the pipe-delimited files of a table."""
+    if table is None:
+        read_csv(spark, source).printSchema()
+    else:
+        read_pipe_delimited(spark, source, TABLES[table], infer_types=True).printSchema()
+
+
 def report(spark: SparkSession, name: str, tables: str, output: str) -> None:
     """Run a report on the raw Parquet tables and write its rows to `<output>/result`."""
     job = REPORTS[name]
@@ -63,9 +77,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run, shown=shown)
         return added
 
-    _add_csv_job(command("clean-products", clean_product_files))
+    _add_product_job(command("clean-products", clean_product_files))
     _add_export_job(command("predict-late-orders", predict_late_orders, shown=True))
-    _add_csv_job(command("predict-value-bands", predict_value_bands, shown=True))
+    _add_housing_job(command("predict-value-bands", predict_value_bands, shown=True))
+    _add_first_look(command("infer-schema", infer_schema))
     _add_paths(command("ingest", ingest_drops))
     _add_report(command("report", report))
     _add_stream(command("follow", follow))
@@ -87,6 +102,29 @@ def _add_csv_job(command: argparse.ArgumentParser) -> None:
     command.add_argument("--multiline", action="store_true", help="allow line breaks in quotes")
 
 
+def _add_product_job(command: argparse.ArgumentParser) -> None:
+    _add_csv_job(command)
+    command.add_argument(
+        "--further-columns", action="store_true", help="carry the files' other columns along"
+    )
+
+
+def _add_housing_job(command: argparse.ArgumentParser) -> None:
+    _add_csv_job(command)
+    command.add_argument(
+        "--max-rows",
+        type=int,
+        default=MAX_TRAINING_ROWS,
+        metavar="N",
+        help="the most training rows to learn from; default: %(default)s",
+    )
+
+
+def _add_first_look(command: argparse.ArgumentParser) -> None:
+    command.add_argument("source", help="the input file or folder")
+    command.add_argument("--table", choices=ORDER_FILES, help="the layout of pipe-delimited files")
+
+
 def _add_report(command: argparse.ArgumentParser) -> None:
     _add_choice(command, REPORTS)
     command.add_argument("tables", help="the folder of the raw Parquet tables")

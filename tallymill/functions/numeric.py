@@ -1,12 +1,11 @@
 """Guarded ratios, named bands and tests for missing numbers."""
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LARGEST_FEATURE = 1e38
-
 
 def is_missing(number: Column) -> Column:
     """Whether a number is null or NaN."""
@@ -18,14 +17,14 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
-def is_moderate(number: Column) -> Column:
-    """Whether a number is small enough for a learner to square and add up without overflow."""
-    return F.abs(number) <= _LARGEST_FEATURE
+def is_infinite(number: Column) -> Column:
+    """Whether a number is an infinity of either sign. Never null."""
+    return F.abs(number).eqNullSafe(float("inf"))
 
 
-def moderated(number: Column) -> Column:
-    """The nearest number that `is_moderate`, also for an infinity. The number must be known."""
-    return F.greatest(F.least(number, F.lit(_LARGEST_FEATURE)), F.lit(-_LARGEST_FEATURE))
+def nearest_finite(number: Column) -> Column:
+    """A finite number as it is, and an infinity, which Spark ML refuses, as the last double."""
+    return F.when(is_infinite(number), F.signum(number) * sys.float_info.max).otherwise(number)
 
 
 def guarded_ratio(numerator: Column, denominator: Column) -> Column:

@@ -22,14 +22,6 @@ def split_by_key(
     return rows.withColumn("split", F.when(draw < train_share * _DRAWS, TRAIN).otherwise(TEST))
 
 
-def split_at_random(
-    rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED
-) -> DataFrame:
-    """Add `split` to rows that have no key. The sides depend on how the rows are partitioned."""
-    train, test = rows.randomSplit([train_share, 1 - train_share], seed)
-    return train.withColumn("split", F.lit(TRAIN)).union(test.withColumn("split", F.lit(TEST)))
-
-
 def side(rows: DataFrame, name: str) -> DataFrame:
     """The rows on one side of a split."""
     return rows.where(F.col("split") == name)

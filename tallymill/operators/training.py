@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.sources.folders import shared_folder
@@ -20,14 +20,18 @@ def nominal(column: Column, name: str, values: int) -> Column:
     return column.cast("double").alias(name, metadata={"ml_attr": attribute})
 
 
-def task_count(spark: SparkSession, row_count: int, fewest_per_task: int) -> int:
+def task_count(row_count: int, fewest: int) -> int:
     """Among how many tasks to divide a learner's rows.
 
-    Every task adds its own statistics to every pass, so there are no more tasks than cores unless
-    memory asks for it, and none with under `fewest_per_task` rows.
+    Tree learners sample within each task, so this must not depend on the cluster. Every task adds
+    its own statistics to every pass, so there are more than `fewest` only if memory asks for it.
     """
-    worthwhile = min(spark.sparkContext.defaultParallelism, row_count // fewest_per_task)
-    return max(1, worthwhile, math.ceil(row_count / _MOST_ROWS_PER_TASK))
+    return max(fewest, math.ceil(row_count / _MOST_ROWS_PER_TASK))
+
+
+def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """At most `max_rows` rows, chosen by a hash of their key that is independent of their side."""
+    return rows.orderBy(F.xxhash64(F.lit("sample"), key), key).limit(max_rows)
 
 
 def training_rows(rows: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:

@@ -28,7 +28,7 @@ def housing_feature_importance(spark: SparkSession, tables: str, **settings: obj
     names = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
     shares = [0.0] * len(names)
     if examples.encoder.row_count:
-        shares = train_forest(examples.train, examples.encoder, **settings).importances()
+        shares = train_forest(examples.learnt, examples.encoder, **settings).importances()
     ranked = sorted(zip(names, shares), key=lambda feature: -feature[1])
     return figures(
         spark,
@@ -54,8 +54,8 @@ def housing_boosting_curve(spark: SparkSession, tables: str, **settings: object)
 
 def _loss_curves(examples: Examples, settings: dict[str, object]) -> list[tuple]:
     encoder = examples.encoder
-    models = train_boosted(examples.train, encoder, **settings).models
-    on_train = _losses(models, labelled_vectors(examples.train, encoder))
+    models = train_boosted(examples.learnt, encoder, **settings).models
+    on_train = _losses(models, labelled_vectors(examples.learnt, encoder))
     on_test = _losses(models, labelled_vectors(examples.test, encoder))
     return [
         (band, iteration, *both)

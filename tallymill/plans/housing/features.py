@@ -1,16 +1,17 @@
 """The housing feature table: ratios, distance and bands for every complete block group."""
 
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.geo import great_circle_km
-from tallymill.functions.numeric import Bands, guarded_ratio, is_finite, is_missing
+from tallymill.functions.numeric import Bands, guarded_ratio, is_infinite, is_missing
 from tallymill.functions.parsing import empty_as_null
 from tallymill.operators.projection import named
 from tallymill.sources.folders import output_folder
+from tallymill.sources.schemas import BLOCK_GROUP_CELLS
 from tallymill.sources.sinks import write_csv
 from tallymill.sources.tables import read_table
 
@@ -52,6 +53,12 @@ CATEGORICAL_FEATURES = ("categoria_desenvolvimento", "categoria_renda", "ocean_p
 BAND = "faixa_valor"
 VALUE = "median_house_value"
 
+# The measures that the ratios divide by, each with those that are divided by it.
+_DIVIDED = {
+    "households": ("total_rooms", "total_bedrooms", "population"),
+    "total_rooms": ("total_bedrooms", "population"),
+}
+
 
 def derived_columns() -> dict[str, Column]:
     """The engineered columns of a block group, by name."""
@@ -75,23 +82,40 @@ def derived_columns() -> dict[str, Column]:
     }
 
 
+def column_faults() -> dict[str, Column]:
+    """For each raw column in order, whether it keeps the row out of the feature table. Never null.
+
+    A column is at fault if it is missing, or if it is infinite and so makes a feature NaN: as a
+    coordinate, or in a ratio of two infinities.
+    """
+    faults = {name: is_missing(F.col(name)) for name in BLOCK_GROUP_CELLS.names}
+    faults["ocean_proximity"] = empty_as_null(F.col("ocean_proximity")).isNull()
+    for coordinate in ("longitude", "latitude"):
+        faults[coordinate] |= is_infinite(F.col(coordinate))
+    for unit, amounts in _DIVIDED.items():
+        for amount in amounts:
+            undefined = F.col(unit).eqNullSafe(float("inf")) & is_infinite(F.col(amount))
+            faults[unit] |= undefined
+            faults[amount] |= undefined
+    return faults
+
+
 def scorable_blocks(blocks: DataFrame) -> DataFrame:
     """The block groups whose numeric features are all known. Without a value the band is null."""
-    # Finite coordinates always give a distance, and testing them spares computing it twice.
-    known = [is_finite(F.col("latitude")), is_finite(F.col("longitude"))]
-    known += [~is_missing(F.col(name)) for name in NUMERIC_FEATURES if name != "distancia_la"]
-    known_band = F.when(~is_missing(F.col(VALUE)), F.col(BAND)).alias(BAND)
+    faults = column_faults()
+    known_band = F.when(~faults.pop(VALUE), F.col(BAND)).alias(BAND)
+    del faults["ocean_proximity"]
     return (
-        blocks.withColumns(derived_columns())
-        .where(reduce(and_, known))
+        blocks.where(~reduce(or_, faults.values()))
+        .withColumns(derived_columns())
         .select("block_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, known_band, VALUE)
     )
 
 
 def complete_blocks(blocks: DataFrame) -> DataFrame:
     """The feature table: the `scorable_blocks` that also have a value and an ocean proximity."""
-    has_proximity = empty_as_null(F.col("ocean_proximity")).isNotNull()
-    return scorable_blocks(blocks).where(~is_missing(F.col(VALUE)) & has_proximity)
+    faults = column_faults()
+    return scorable_blocks(blocks).where(~faults[VALUE] & ~faults["ocean_proximity"])
 
 
 def read_features(spark: SparkSession, tables: str) -> DataFrame:

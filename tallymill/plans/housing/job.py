@@ -7,23 +7,48 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.metrics import class_scores, confusion_matrix, weighted_scores
 from tallymill.operators.projection import stacked
-from tallymill.plans.housing.examples import Examples
+from tallymill.operators.split import side_sizes
+from tallymill.plans.housing.examples import MAX_TRAINING_ROWS, Examples
 from tallymill.plans.housing.features import BAND, complete_blocks
 from tallymill.plans.housing.models import TRAINERS, Trainer, predict_held_out
 from tallymill.plans.housing.reports import band_distribution
 from tallymill.session import side_by_side
-from tallymill.sources.folders import materialize
+from tallymill.sources.folders import Store, materialize, scratch_space
 from tallymill.sources.schemas import BLOCK_GROUP_CELLS, BLOCK_GROUPS
 from tallymill.sources.sinks import write_csv
 from tallymill.sources.tables import figures
 from tallymill.sources.text_files import read_csv
 
+_COPIES_PER_TASK = 100_000
+_SIZE_COLUMNS = """
+    model string, input_rows bigint, clean_rows bigint, train_rows bigint, test_rows bigint
+"""
 
-def read_block_groups(spark: SparkSession, source: str, multiline: bool = False) -> DataFrame:
-    """Read block groups from CSV files. A record without a `block_id` gets a hash of its cells."""
-    blocks = read_csv(spark, source, BLOCK_GROUPS, multiline)
-    from_cells = F.xxhash64(*BLOCK_GROUP_CELLS.names)
-    return blocks.withColumn("block_id", F.coalesce("block_id", from_cells))
+
+def read_block_groups(
+    spark: SparkSession, source: str, multiline: bool = False, store: Store = materialize
+) -> DataFrame:
+    """Read block groups from CSV files, which must have all ten cells, into a stored table.
+
+    A record without a `block_id` gets a hash of its cells and of its number among equal records,
+    so its id is its own and does not depend on where the record stands.
+    """
+    cells = BLOCK_GROUP_CELLS.names
+    blocks = store(read_csv(spark, source, BLOCK_GROUPS, multiline, required=cells))
+    nameless = blocks.where(F.col("block_id").isNull())
+    if nameless.isEmpty():
+        return blocks
+    first, count = F.col("first"), F.col("count")
+    numbered = (
+        nameless.groupBy(*cells)
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_TASK))))
+        .repartition(*cells, first)
+        .withColumn("last", F.least(first + _COPIES_PER_TASK - 1, count))
+        .withColumn("copy", F.explode(F.sequence(first, "last")))
+        .select(F.xxhash64(F.to_json(F.struct(*cells)), "copy").alias("block_id"), *cells)
+    )
+    return store(blocks.dropna(subset="block_id").unionByName(numbered))
 
 
 def predict_value_bands(
@@ -32,39 +57,44 @@ def predict_value_bands(
     output: str,
     files: int | None = None,
     multiline: bool = False,
+    max_rows: int = MAX_TRAINING_ROWS,
     trainers: Mapping[str, Trainer] = TRAINERS,
 ) -> DataFrame:
     """Learn from block-group CSV files in which value band the houses of an area lie.
 
     Writes CSV under `output`: the `features`, the `bands` of all rows and of the training rows,
-    each model's `confusion` matrix on the test rows, and their `metrics`, which it returns.
+    each model's `confusion` matrix on the test rows, and their `metrics`, which it returns. Both
+    models learn from the same training rows, at most `max_rows` of them.
     """
-    blocks = materialize(read_block_groups(spark, source, multiline))
-    features = complete_blocks(blocks)
-    write_csv(features, f"{output}/features", files)
+    with scratch_space(spark) as store:
+        blocks = read_block_groups(spark, source, multiline, store)
+        features = complete_blocks(blocks)
+        write_csv(features, f"{output}/features", files)
 
-    examples = Examples.of(features)
-    bands = {"all": band_distribution(features), "train": band_distribution(examples.train)}
-    write_csv(stacked(bands, "rows"), f"{output}/bands", files=1, order=["rows", BAND])
+        examples = Examples.of(features, max_rows)
+        bands = {"all": band_distribution(features), "train": band_distribution(examples.train)}
+        write_csv(stacked(bands, "rows"), f"{output}/bands", files=1, order=["rows", BAND])
 
-    predictions = side_by_side(spark, lambda t: predict_held_out(examples, t), trainers.values())
-    scored = stacked(dict(zip(trainers, predictions)), "model").dropna(subset="predicted_band")
-    confusion = materialize(confusion_matrix(scored, BAND, "predicted_band", ["model"]))
-    write_csv(confusion, f"{output}/confusion", files=1, order=confusion.columns)
-
-    train_rows, test_rows = examples.encoder.row_count, examples.test.count()
-    sizes = (blocks.count(), train_rows + test_rows, train_rows, test_rows)
-    models = figures(
-        spark,
-        [(model, *sizes) for model in trainers],
-        "model string, input_rows bigint, clean_rows bigint, train_rows bigint, test_rows bigint",
-    )
-    metrics = models.join(_overall_scores(confusion), "model", "left")
-    metrics = materialize(metrics.fillna(0, ["scored_rows", "correct_rows"]))
+        confusion = store(_confusion(spark, examples, trainers))
+        write_csv(confusion, f"{output}/confusion", files=1, order=confusion.columns)
+
+        sides = examples.train.union(examples.test).agg(*side_sizes()).first()
+        sizes = (blocks.count(), sum(sides), *sides)
+        models = figures(spark, [(model, *sizes) for model in trainers], _SIZE_COLUMNS)
+        metrics = models.join(_overall_scores(confusion), "model", "left")
+        metrics = materialize(metrics.fillna(0, ["scored_rows", "correct_rows"]))
     write_csv(metrics, f"{output}/metrics", files=1, order=["model"])
     return metrics
 
 
+def _confusion(
+    spark: SparkSession, examples: Examples, trainers: Mapping[str, Trainer]
+) -> DataFrame:
+    predictions = side_by_side(spark, lambda t: predict_held_out(examples, t), trainers.values())
+    scored = stacked(dict(zip(trainers, predictions)), "model").dropna(subset="predicted_band")
+    return confusion_matrix(scored, BAND, "predicted_band", ["model"])
+
+
 def _overall_scores(confusion: DataFrame) -> DataFrame:
     per_band = class_scores(confusion, BAND, "predicted_band", ["model"])
     return weighted_scores(per_band, ["model"]).select(

@@ -2,10 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from tallymill.functions.numeric import is_finite, is_missing
-from tallymill.functions.parsing import empty_as_null
+from tallymill.functions.numeric import is_finite
+from tallymill.plans.housing.features import column_faults
 from tallymill.sources.folders import output_folder
 from tallymill.sources.schemas import BLOCK_GROUP_CELLS, DOUBLE
 from tallymill.sources.sinks import write_parquet
@@ -17,7 +16,7 @@ _MEASURES = [cell.name for cell in BLOCK_GROUP_CELLS if cell.dataType == DOUBLE]
 def housing_row_rejects(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """List incomplete block groups with what they lack, and copy them to `<output>/quarantine`."""
     quarantine = f"{output_folder(spark, output, 'housing_row_rejects')}/quarantine"
-    lacks = {cell.name: _lacks(cell) for cell in BLOCK_GROUP_CELLS}
+    lacks = column_faults()
     faults = {
         "missing_columns": F.concat_ws(",", *[F.when(gap, name) for name, gap in lacks.items()]),
         "missing_count": sum(gap.cast("int") for gap in lacks.values()),
@@ -34,11 +33,6 @@ def housing_input_profile(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "block_groups").agg(profiles).select(F.inline("profiles"))
 
 
-def _lacks(cell: StructField) -> Column:
-    value = F.col(cell.name)
-    return is_missing(value) if cell.dataType == DOUBLE else empty_as_null(value).isNull()
-
-
 def _profile(name: str) -> Column:
     value = F.col(name)
     finite = F.when(is_finite(value), value)

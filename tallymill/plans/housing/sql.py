@@ -17,7 +17,22 @@ _TO_LOS_ANGELES = GREAT_CIRCLE_KM_SQL.format(
 _TO_COMPARABLE = GREAT_CIRCLE_KM_SQL.format(
     lat_a="t.latitude", lon_a="t.longitude", lat_b="c.latitude", lon_b="c.longitude"
 )
-_GAPS = ", ".join(f"if(NOT isnan({name}), NULL, '{name}')" for name in _MEASURES.split(", "))
+# When an infinity in a measure makes a feature NaN.
+_UNDEFINED_IF = {
+    "longitude": "true",
+    "latitude": "true",
+    "total_rooms": "households = 'inf' OR total_rooms > 0 AND 'inf' IN (abs(total_bedrooms), "
+    "abs(population))",
+    "total_bedrooms": "'inf' IN (households, total_rooms)",
+    "population": "'inf' IN (households, total_rooms)",
+    "households": "households > 0 AND 'inf' IN (abs(total_rooms), abs(total_bedrooms), "
+    "abs(population))",
+}
+_GAPS = ", ".join(
+    f"if({name} IS NULL OR isnan({name}) OR isinf({name}) AND ({_UNDEFINED_IF.get(name, 'false')}),"
+    f" '{name}', NULL)"
+    for name in _MEASURES.split(", ")
+)
 
 DERIVED_COLUMNS_SQL = f"""
     SELECT block_id,

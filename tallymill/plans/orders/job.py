@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.numeric import is_infinite
 from tallymill.operators.projection import stacked
 from tallymill.operators.split import side_sizes
 from tallymill.plans.orders.features import FEATURE_COLUMNS, features_of
@@ -10,7 +11,7 @@ from tallymill.plans.orders.lines import OrderTables, read_order_file
 from tallymill.plans.orders.models import TRAINERS, export_predictions, model_names, split_examples
 from tallymill.plans.orders.validation import lateness_metrics
 from tallymill.session import side_by_side
-from tallymill.sources.folders import materialize
+from tallymill.sources.folders import materialize, scratch_space
 from tallymill.sources.sinks import write_csv
 from tallymill.sources.tables import figures
 
@@ -23,15 +24,17 @@ def predict_late_orders(
     Writes CSV under `output`: the order `features`, each model's test `predictions`, the `counts`
     of lines, orders, classes and sides, and the `metrics` of the two models, which it returns.
     """
-    examples = split_examples(features_of(OrderTables.from_tbl(spark, source), "line_count"))
-    write_csv(examples.select(*FEATURE_COLUMNS), f"{output}/features", files)
-
-    # Distance compares nation keys, so the countries themselves are only counted.
-    counts = {"countries": read_order_file(spark, source, "countries").count(), **_counts(examples)}
+    with scratch_space(spark) as store:
+        features = features_of(OrderTables.from_tbl(spark, source), "line_count")
+        examples = split_examples(features, store)
+        write_csv(examples.select(*FEATURE_COLUMNS), f"{output}/features", files)
+        # Distance compares nation keys, so the countries themselves are only counted.
+        countries = read_order_file(spark, source, "countries").count()
+        counts = {"countries": countries, **_counts(examples)}
+        exported = side_by_side(spark, lambda m: export_predictions(examples, m, output), TRAINERS)
     write_csv(figures(spark, counts.items(), "measure string, count bigint"), f"{output}/counts", 1)
 
-    predictions = side_by_side(spark, lambda m: export_predictions(examples, m, output), TRAINERS)
-    scored = stacked(dict(zip(TRAINERS, predictions)), "model")
+    scored = stacked(dict(zip(TRAINERS, exported)), "model")
     shared = ("total_orders", "late_orders", "train_rows", "test_rows")
     metrics = materialize(
         lateness_metrics(scored, model_names(spark)).select(
@@ -51,6 +54,7 @@ def _counts(examples: DataFrame) -> dict[str, int]:
         F.count("*").alias("total_orders"),
         F.count_if(late).alias("late_orders"),
         F.count_if(~late).alias("on_time_orders"),
+        F.count_if(is_infinite(F.col("total_volume"))).alias("infinite_volume_orders"),
         *side_sizes(),
     )
     return totals.first().asDict()

@@ -1,20 +1,22 @@
 """The two lateness classifiers: how they are trained and how they score orders."""
 
 import logging
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import Classifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.numeric import is_moderate, moderated
+from tallymill.functions.numeric import is_finite, nearest_finite
 from tallymill.operators.split import SEED, TEST, TRAIN, side, split_by_key
 from tallymill.operators.training import nominal, task_count, training_rows
 from tallymill.plans.orders.features import MODEL_INPUTS, read_features
-from tallymill.sources.folders import materialize, output_folder
+from tallymill.sources.folders import Store, materialize, output_folder, scratch_space
 from tallymill.sources.sinks import write_csv
 from tallymill.sources.tables import figures
 
@@ -26,10 +28,48 @@ FOREST_SETTINGS = {"numTrees": 20, "maxDepth": 10, "seed": SEED}
 
 PREDICTION_COLUMNS = ("o_orderkey", "is_late", "prediction", "p_on_time", "p_late")
 
-_LINEAR_ROWS_PER_TASK = 100_000
-_TREE_ROWS_PER_TASK = 10_000
+_LINEAR_TASKS, _TREE_TASKS = 2, 4
 
-Trainer = Callable[[DataFrame], PipelineModel]
+# Gives None if there is no order to learn from.
+Trainer = Callable[[DataFrame], PipelineModel | None]
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Rows that are laid out for a learner, how many they are, and their largest volume."""
+
+    rows: DataFrame
+    row_count: int
+    largest_volume: float
+
+    @classmethod
+    def of(cls, rows: DataFrame, orders: Column, key: list[str], tasks: int) -> "TrainingSet":
+        """Lay out rows that each stand for some `orders`. An infinite volume cannot be learnt."""
+        volume = F.abs("total_volume")
+        finite = is_finite(volume)
+        row_count, largest, left_out = rows.agg(
+            F.count_if(finite), F.max(F.when(finite, volume)), F.sum(F.when(~finite, orders))
+        ).first()
+        if left_out:
+            log.warning("%d orders of infinite volume are not learnt from", left_out)
+        placed = training_rows(rows.where(finite), key, task_count(row_count, tasks))
+        return cls(placed, row_count, largest or 0.0)
+
+    def rescaler(self) -> ElementwiseProduct:
+        """The step that gives a regression its `scaled` inputs, whose squares cannot overflow.
+
+        The volume is divided by a power of two, which changes neither a digit nor the fit.
+        """
+        factor = math.ldexp(1, -math.frexp(max(self.largest_volume, 1))[1])
+        factors = [factor if name == "total_volume" else 1.0 for name in MODEL_INPUTS]
+        return ElementwiseProduct(scalingVec=factors, inputCol="features", outputCol="scaled")
+
+    def fit(self, *steps: ElementwiseProduct | Estimator) -> PipelineModel | None:
+        """Assemble the inputs and fit the steps on them. Without rows there is no model."""
+        if self.row_count == 0:
+            log.warning("there are no orders to learn from; every order gets even odds")
+            return None
+        return Pipeline(stages=[assembler(), *steps]).fit(self.rows)
 
 
 def assembler() -> VectorAssembler:
@@ -37,46 +77,47 @@ def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features")
 
 
-def split_examples(features: DataFrame) -> DataFrame:
+def split_examples(features: DataFrame, store: Store = materialize) -> DataFrame:
     """The feature table with each order's `split`, stored for the many passes of training."""
-    return materialize(split_by_key(features, "o_orderkey"))
+    return store(split_by_key(features, "o_orderkey"))
 
 
-def weighted_cases(orders: DataFrame) -> DataFrame:
+def weighted_cases(orders: DataFrame) -> TrainingSet:
     """Training rows for a regression: each combination of inputs and label, with its `orders`.
 
     A likelihood is the same over these weighted rows as over the orders, and since volumes and
     lead times repeat, they grow far more slowly than the orders do.
     """
     key = [*MODEL_INPUTS, "is_late"]
-    cases = materialize(_learnable(orders).groupBy(*key).agg(F.count("*").alias("orders")))
-    return _placed(cases, key, _LINEAR_ROWS_PER_TASK)
+    with scratch_space(orders.sparkSession) as store:
+        cases = store(orders.groupBy(*key).agg(F.count("*").alias("orders")))
+        return TrainingSet.of(cases, F.col("orders"), key, _LINEAR_TASKS)
 
 
-def labelled_orders(orders: DataFrame) -> DataFrame:
+def labelled_orders(orders: DataFrame) -> TrainingSet:
     """Training rows for forests, whose trees each draw their own sample of single orders."""
-    label = nominal(F.col("is_late"), "label", 2)
-    examples = _learnable(orders).select("o_orderkey", *MODEL_INPUTS, label)
+    examples = orders.select("o_orderkey", *MODEL_INPUTS, nominal(F.col("is_late"), "label", 2))
     # Orders with like inputs take like paths through the trees, which is much faster in a row.
-    return _placed(examples, [*reversed(MODEL_INPUTS), "o_orderkey"], _TREE_ROWS_PER_TASK)
+    return TrainingSet.of(examples, F.lit(1), [*reversed(MODEL_INPUTS), "o_orderkey"], _TREE_TASKS)
 
 
-def fit_forest(rows: DataFrame, **settings: object) -> PipelineModel:
+def fit_forest(rows: TrainingSet, **settings: object) -> PipelineModel | None:
     """Fit the random forest on `labelled_orders`, with `settings` in place of the usual ones."""
-    return _fit(RandomForestClassifier(**(FOREST_SETTINGS | settings)), rows)
+    return rows.fit(RandomForestClassifier(**(FOREST_SETTINGS | settings)))
 
 
-def train_forest(orders: DataFrame, **settings: object) -> PipelineModel:
+def train_forest(orders: DataFrame, **settings: object) -> PipelineModel | None:
     """Fit the random forest on rows of the feature table."""
     return fit_forest(labelled_orders(orders), **settings)
 
 
-def train_logistic(orders: DataFrame) -> PipelineModel:
+def train_logistic(orders: DataFrame) -> PipelineModel | None:
     """Fit the logistic regression, with an intercept and without a penalty."""
     # The label is not declared to have two classes: if it is, and only one of them occurs,
     # Spark ML predicts class 1 whichever it was.
     regression = LogisticRegression(labelCol="is_late", weightCol="orders", **LOGISTIC_SETTINGS)
-    return _fit(regression, weighted_cases(orders))
+    cases = weighted_cases(orders)
+    return cases.fit(cases.rescaler(), regression.setFeaturesCol("scaled"))
 
 
 TRAINERS: dict[str, Trainer] = {
@@ -90,12 +131,14 @@ def model_names(spark: SparkSession) -> DataFrame:
     return figures(spark, [(model,) for model in TRAINERS], "model string")
 
 
-def score(model: PipelineModel, orders: DataFrame) -> DataFrame:
-    """Add a model's `prediction`, `p_on_time` and `p_late` to orders."""
-    inputs = [moderated(F.col(name)).alias(name) for name in MODEL_INPUTS]
-    scored = model.transform(orders.select(F.struct("*").alias("order"), *inputs))
+def score(model: PipelineModel | None, orders: DataFrame) -> DataFrame:
+    """Add a model's `prediction`, `p_on_time` and `p_late` to orders; without one, even odds."""
+    inputs = [nearest_finite(F.col(name)).alias(name) for name in MODEL_INPUTS]
+    rows, chances = orders.select(F.struct("*").alias("order"), *inputs), F.lit([0.5, 0.5])
+    if model is not None:
+        rows, chances = model.transform(rows), vector_to_array(F.col("probability"))
     p_on_time, p_late = F.col("chances")[0], F.col("chances")[1]
-    return scored.select("order", vector_to_array(F.col("probability")).alias("chances")).select(
+    return rows.select("order", chances.alias("chances")).select(
         "order.*",
         (p_late > 0.5).cast("int").alias("prediction"),
         p_on_time.alias("p_on_time"),
@@ -145,25 +188,3 @@ def _all_orders_with_predictions(
     unscored = side(examples, TRAIN).select("o_orderkey", "is_late", "split")
     scored = predictions.withColumn("split", F.lit(TEST))
     return unscored.unionByName(scored, allowMissingColumns=True)
-
-
-def _learnable(orders: DataFrame) -> DataFrame:
-    """An order of infinite or absurd volume is still scored, but cannot be learnt from."""
-    return orders.where(is_moderate(F.col("total_volume")))
-
-
-def _placed(rows: DataFrame, key: list[str], fewest_per_task: int) -> DataFrame:
-    return training_rows(rows, key, task_count(rows.sparkSession, rows.count(), fewest_per_task))
-
-
-def _fit(classifier: Classifier, rows: DataFrame) -> PipelineModel:
-    if rows.isEmpty():
-        return _undecided_model(rows.sparkSession)
-    return Pipeline(stages=[assembler(), classifier]).fit(rows)
-
-
-def _undecided_model(spark: SparkSession) -> PipelineModel:
-    log.warning("there are no orders to learn from; every order gets a probability of one half")
-    no_inputs = dict.fromkeys(MODEL_INPUTS, F.lit(0.0))
-    one_of_each = figures(spark, [(0.0,), (1.0,)], "label double").withColumns(no_inputs)
-    return Pipeline(stages=[assembler(), LogisticRegression(maxIter=0)]).fit(one_of_each)

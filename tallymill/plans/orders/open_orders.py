@@ -18,18 +18,24 @@ from tallymill.sources.folders import materialize, output_folder
 from tallymill.sources.sinks import write_csv
 
 
-def train_on_finished_orders(tables: OrderTables, model_folder: str) -> None:
-    """Fit the logistic model on the orders without an open line, and save it."""
-    finished = features_of(tables).join(_open_keys(tables), same_order(), "left_anti")
-    train_logistic(finished).write().overwrite().save(model_folder)
+def train_on_finished_orders(tables: OrderTables, model_folder: str) -> PipelineModel | None:
+    """Fit the logistic model on the orders without an open line, save it and load it again.
+
+    Without such an order nothing is fitted or saved.
+    """
+    model = train_logistic(features_of(tables).join(_open_keys(tables), same_order(), "left_anti"))
+    if model is None:
+        return None
+    model.write().overwrite().save(model_folder)
+    return PipelineModel.load(model_folder)
 
 
-def open_order_risks(tables: OrderTables, model_folder: str) -> DataFrame:
-    """Score the orders that have an open line with a saved model. Receipt dates play no part."""
+def open_order_risks(tables: OrderTables, model: PipelineModel | None) -> DataFrame:
+    """Score the orders that have an open line. Receipt dates play no part."""
     their_lines = tables.lines.join(materialize(_open_keys(tables)), "l_orderkey", "left_semi")
     sums = order_sums(replace(tables, lines=their_lines), received=False)
     still_open = feature_table(with_features(sums)).select("o_orderkey", *MODEL_INPUTS)
-    risks = score(PipelineModel.load(model_folder), still_open)
+    risks = score(model, still_open)
     return risks.select(*still_open.columns, "p_late", "prediction")
 
 
@@ -40,8 +46,8 @@ def score_open_orders(spark: SparkSession, tables: str, output: str | None = Non
     """
     output = output_folder(spark, output, "score_open_orders")
     orders = OrderTables.from_parquet(spark, tables)
-    train_on_finished_orders(orders, f"{output}/model")
-    risks = materialize(open_order_risks(orders, f"{output}/model"))
+    model = train_on_finished_orders(orders, f"{output}/model")
+    risks = materialize(open_order_risks(orders, model))
     write_csv(risks, f"{output}/scores")
     return risks
 

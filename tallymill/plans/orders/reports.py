@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.ranking import percentile, rank_descending, running_totals
+from tallymill.operators.ranking import percentile, rank_descending
 from tallymill.plans.orders.features import read_features
 from tallymill.plans.orders.lines import delay_days, order_line_features
 from tallymill.plans.products.cleaning import cleaned_products
@@ -129,8 +129,14 @@ def approx_delay_quantiles(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy(*group, delay_days().alias("delay"))
         .agg(F.count("*").alias("lines"))
     )
+    # The calendar bounds the delays of a group, so a plain window will do.
+    whole_group = Window.partitionBy(*group)
+    totals = {
+        "lines_before": F.sum("lines").over(whole_group.orderBy("delay")) - F.col("lines"),
+        "lines_total": F.sum("lines").over(whole_group),
+    }
     return (
-        running_totals(counts, group, ["delay"], ["lines"])
+        counts.withColumns(totals)
         .groupBy(*group)
         .agg(
             F.sum("lines").alias("line_count"),

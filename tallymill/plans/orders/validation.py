@@ -13,7 +13,7 @@ from tallymill.operators.split import TEST, TRAIN, fold_of, side
 from tallymill.plans.orders.features import MODEL_INPUTS, read_features
 from tallymill.plans.orders.models import (
     TRAINERS,
-    assembler,
+    TrainingSet,
     fit_forest,
     labelled_orders,
     model_names,
@@ -25,7 +25,7 @@ from tallymill.plans.orders.models import (
     weighted_cases,
 )
 from tallymill.session import side_by_side
-from tallymill.sources.folders import materialize
+from tallymill.sources.folders import materialize, scratch_space
 from tallymill.sources.tables import figures
 
 ALERT_PERCENTS = tuple(range(5, 100, 5))
@@ -150,19 +150,27 @@ def order_logistic_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     Reweighted least squares reaches the maximum of the likelihood to full precision in a handful
     of passes. There is no maximum, and so no coefficient, unless both classes occur.
     """
-    orders = materialize(read_features(spark, tables).select(*MODEL_INPUTS, "is_late"))
-    total, late = orders.agg(F.count("*"), F.count_if(F.col("is_late") == 1)).first()
-    terms = ["intercept", *MODEL_INPUTS]
-    coefficients = [None] * len(terms)
-    if 0 < late < total:
-        regression = GeneralizedLinearRegression(family="binomial", weightCol="orders", tol=1e-9)
-        model = regression.setLabelCol("is_late").fit(assembler().transform(weighted_cases(orders)))
-        coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
-    return figures(spark, zip(terms, coefficients), "term string, coefficient double").withColumns(
+    with scratch_space(spark) as store:
+        orders = store(read_features(spark, tables).select(*MODEL_INPUTS, "is_late"))
+        total, coefficients = orders.count(), _most_likely(weighted_cases(orders))
+    terms = zip(["intercept", *MODEL_INPUTS], coefficients)
+    return figures(spark, terms, "term string, coefficient double").withColumns(
         {"odds_ratio": F.exp("coefficient"), "order_count": F.lit(total).cast("long")}
     )
 
 
+def _most_likely(cases: TrainingSet) -> list[float | None]:
+    """The intercept, and the coefficients in the inputs' own units."""
+    if cases.rows.select("is_late").distinct().count() < 2:
+        return [None] * (1 + len(MODEL_INPUTS))
+    regression = GeneralizedLinearRegression(
+        family="binomial", featuresCol="scaled", labelCol="is_late", weightCol="orders", tol=1e-9
+    )
+    _, rescaler, fitted = cases.fit(cases.rescaler(), regression).stages
+    slopes = fitted.coefficients.toArray() * rescaler.getScalingVec().toArray()
+    return [fitted.intercept, *slopes.tolist()]
+
+
 def _held_out_by_both_models(spark: SparkSession, tables: str) -> DataFrame:
     examples = split_examples(read_features(spark, tables))
     scored = side_by_side(spark, lambda train: predict_held_out(examples, train), TRAINERS.values())

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.encoding import CategoryEncoder
 from tallymill.operators.forest import Forest
-from tallymill.plans.housing.examples import fit_encoder
+from tallymill.plans.housing.examples import MAX_TRAINING_ROWS, fit_encoder, rows_to_learn
 from tallymill.plans.housing.features import BAND, complete_blocks, scorable_blocks
 from tallymill.plans.housing.models import predict_bands, train_forest
 from tallymill.sources.batch_log import BatchLog
@@ -15,15 +15,17 @@ from tallymill.sources.sinks import write_parquet
 from tallymill.streaming.plumbing import for_each_batch
 
 
-def save_band_forest(blocks: DataFrame, folder: str, **settings: object) -> None:
-    """Train the forest on all complete raw block groups and save it with its indexes.
+def save_band_forest(
+    blocks: DataFrame, folder: str, max_rows: int = MAX_TRAINING_ROWS, **settings: object
+) -> None:
+    """Train the forest on up to `max_rows` complete raw block groups and save it with its indexes.
 
     The indexes are written last, so a folder that has them holds a whole model. Such a model is
     left as it is, which keeps the predictions of a restarted stream consistent.
     """
     if "indexes" in finished_folders(blocks.sparkSession, folder):
         return
-    features = complete_blocks(blocks)
+    features = rows_to_learn(complete_blocks(blocks), max_rows)
     encoder = fit_encoder(features)
     if encoder.row_count == 0:
         raise ValueError("there is no complete block group to learn value bands from")
@@ -40,7 +42,7 @@ def start_band_scoring(
     forest = Forest.load(spark, f"{model_folder}/forest")
 
     def apply(batch: DataFrame, number: int, store: Store) -> None:
-        predictions = predict_bands(forest, encoder, batch, store).select(
+        predictions = predict_bands(forest, encoder, batch).select(
             "block_id", F.col(BAND).alias("known_band"), "predicted_band"
         )
         _open_predictions(spark, output).append(number, store(predictions))

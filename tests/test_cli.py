@@ -9,7 +9,7 @@ from tallymill.plans.index import REPORTS
 from tallymill.plans.orders.sql import ORDER_FEATURES_SQL
 from tallymill.streaming.products import read_change_log
 from tests.comparison import assert_matches_sql, csv_files
-from tests.records import update, write_rows
+from tests.records import block, update, write_rows
 
 
 def test_clean_products_goes_from_file_to_files(spark, tmp_path):
@@ -22,8 +22,42 @@ def test_clean_products_goes_from_file_to_files(spark, tmp_path):
     assert summary.read_text().splitlines()[1:] == ["HOME,1,2.5,4.0,10.0,1"]
 
 
+def test_further_product_columns_can_be_carried_along(spark, tmp_path):
+    header, record = "Name,Brand,Category,Price,Stock,Availability", "Mug,A,B,1,2,x"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text(f"EAN no.,{header}\n007 ,{record}\n")
+    (tmp_path / "in/b.csv").write_text(f"{header},file,ean NO.\n{record},b,008\n")
+    main(["clean-products", f"{tmp_path}/in", f"{tmp_path}/out", "--files=1", "--further-columns"])
+    names, *records = csv_files(tmp_path / "out/full")[0].read_text().splitlines()
+    assert names.endswith(",availability,EAN no.,file,inventory_value,is_available")
+    assert sorted(records) == [",Mug,A,B,1.0,2,x,007 ,,2.0,false", ",Mug,A,B,1.0,2,x,008,b,2.0,false"]
+
+
+@pytest.mark.parametrize(
+    "command, header, absent",
+    [
+        ("clean-products", "Name,Brand,Category,Prize,Stock,Availability", "price"),
+        ("predict-value-bands", ",".join(block(1)).replace("households", "homes"), "households"),
+    ],
+)
+def test_an_absent_column_is_named_with_its_file(spark, tmp_path, command, header, absent):
+    (tmp_path / "wrong.csv").write_text(f"{header}\n1,2\n")
+    with pytest.raises(SystemExit, match=f"wrong.csv lacks the required columns: {absent}$"):
+        main([command, f"{tmp_path}/wrong.csv", f"{tmp_path}/out"])
+    assert not (tmp_path / "out").exists()
+
+
+def test_the_types_of_unknown_files_are_printed(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("price\n2.5\n")
+    (tmp_path / "nation.tbl").write_text("7|NORTHLAND|0||\n")
+    main(["infer-schema", f"{tmp_path}/a.csv"])
+    main(["infer-schema", f"{tmp_path}/nation.tbl", "--table", "countries"])
+    printed = capsys.readouterr().out
+    assert "price: double" in printed and "n_nationkey: integer" in printed
+
+
 def test_a_training_command_prints_its_metrics(spark, tmp_path, capsys):
-    (tmp_path / "housing.csv").write_text("latitude,longitude\n34,-118\n")
+    (tmp_path / "housing.csv").write_text(",".join(block(1)) + "\n")
     main(["predict-value-bands", f"{tmp_path}/housing.csv", f"{tmp_path}/out"])
     printed = capsys.readouterr().out
     assert "random_forest" in printed

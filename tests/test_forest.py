@@ -24,9 +24,9 @@ def examples(spark):
     return spark.range(ROWS).select("id", features, nominal(label, "label", 3))
 
 
-def grow(rows):
+def grow(rows, row_count=ROWS):
     learner = RandomForestClassifier(numTrees=TREES, maxDepth=3, featureSubsetStrategy="all")
-    return Forest.grow(learner.setSeed(7), rows, ["id"], ROWS)
+    return Forest.grow(learner.setSeed(7), rows, ["id"], row_count)
 
 
 @pytest.fixture(scope="module")
@@ -70,15 +70,25 @@ def test_importance_goes_to_the_telling_feature(forest):
     assert signal + noise == pytest.approx(1)
 
 
-def test_groves_shrink_as_trees_can_grow():
-    assert grove_sizes(100, depth=20, row_count=1000) == [13] * 4 + [12] * 4
-    assert grove_sizes(100, depth=20, row_count=10**12) == [2] * 44 + [1] * 12
-    assert grove_sizes(3, depth=30, row_count=10**12) == [1] * 3
+def test_the_groves_are_the_same_for_any_number_of_rows(forest, examples):
+    def layout(grown):
+        return [(grove.getNumTrees, grove.getSeed()) for grove in grown.groves]
 
+    assert grove_sizes(100) == [13] * 4 + [12] * 4
+    assert grove_sizes(3) == [1] * 3
+    assert layout(grow(examples, row_count=3_000_000)) == layout(forest)
 
-def test_tasks_grow_with_the_rows(spark):
-    assert task_count(spark, 0, fewest_per_task=100) == 1
-    assert task_count(spark, 10**10, fewest_per_task=100) == 10**4
+
+def test_scoring_neither_shuffles_nor_writes(forest, examples, capsys):
+    scored = forest.with_prediction(examples)
+    scored.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert scored.inputFiles() == []
+
+
+def test_tasks_grow_with_the_rows():
+    assert task_count(0, fewest=4) == task_count(4 * 10**6, fewest=4) == 4
+    assert task_count(10**10, fewest=4) == 10**4
 
 
 def test_one_against_rest_equals_spark_ml(examples):

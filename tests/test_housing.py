@@ -1,6 +1,7 @@
 """The housing features, their exports and the estimates made from them."""
 
 import random
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pytest
@@ -23,8 +24,8 @@ from tallymill.plans.housing.quality import housing_row_rejects
 from tallymill.plans.housing.reports import housing_band_distribution
 from tallymill.plans.housing.statistics import approx_housing_feature_auc, approx_housing_quantiles
 from tallymill.sources.tables import read_table
-from tests.comparison import csv_files, read_csv_folder, sql_frame
-from tests.records import block, write_tables
+from tests.comparison import assert_matches_sql, csv_files, read_csv_folder, sql_frame
+from tests.records import INFINITY, block, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +62,20 @@ def test_every_block_group_is_exported_or_quarantined(spark, awkward, tmp_path):
     assert sorted([*exported["block_id"], *quarantined["block_id"]]) == sorted(raw["block_id"])
 
 
+def test_no_block_group_is_lost_to_infinities(spark, tmp_path):
+    measures = [name for name, value in block(0).items() if isinstance(value, float)]
+    faults = [{"latitude": INFINITY}, {"total_rooms": INFINITY, "households": INFINITY}]
+    for names in combinations_with_replacement(measures, 2):
+        faults += [dict(zip(names, signs)) for signs in product([INFINITY, -INFINITY], repeat=2)]
+    tables = write_tables(tmp_path, block_groups=[block(n, **f) for n, f in enumerate(faults)])
+    features, rejects = read_features(spark, tables).toPandas(), housing_row_rejects(spark, tables)
+    rejected = sorted(rejects.collect())
+    assert sorted([*features["block_id"], *(row[0] for row in rejected)]) == list(range(len(faults)))
+    assert features.notna().all(axis=None)
+    assert rejected[:2] == [(0, "latitude", 1), (1, "total_rooms,households", 2)]
+    assert_matches_sql(rejects, tables, sql.ROW_REJECTS_SQL)
+
+
 def test_bands_are_listed_cheapest_first(spark, sample):
     bands = housing_band_distribution(spark, sample).collect()
     assert [row[BAND] for row in bands] == VALUE_BANDS.names

@@ -1,17 +1,19 @@
 """The value-band models. The job is judged with its real settings, the rest with small models."""
 
+import sys
 from functools import partial
 
 import pytest
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from tallymill.plans.housing import diagnostics, models, sql
-from tallymill.plans.housing.examples import Examples
+from tallymill.plans.housing.examples import Examples, fit_encoder, labelled_vectors
 from tallymill.plans.housing.features import BAND, read_features
-from tallymill.plans.housing.job import predict_value_bands
+from tallymill.plans.housing.job import predict_value_bands, read_block_groups
 from tallymill.sources.sinks import write_csv
 from tallymill.sources.tables import read_table
 from tests.comparison import read_csv_folder, sql_frame
-from tests.records import block, write_tables
+from tests.records import INFINITY, block, write_tables
 
 SMALL_TRAINERS = {
     "forest": partial(models.train_forest, numTrees=4, maxDepth=3),
@@ -19,6 +21,14 @@ SMALL_TRAINERS = {
 }
 
 
+def two_bands(count):
+    """Block groups whose income tells their band."""
+    return [
+        block(n, median_income=1 + n % 2 * 7, median_house_value=50_000 + n % 2 * 400_000)
+        for n in range(count)
+    ]
+
+
 def held_out_ids(spark, tables):
     return [row.block_id for row in Examples.of(read_features(spark, tables)).test.collect()]
 
@@ -58,11 +68,7 @@ def test_the_job_has_no_metrics_without_rows(spark, empty, tmp_path):
 
 @pytest.mark.parametrize("model", SMALL_TRAINERS)
 def test_unseen_categories_are_scored_and_unseen_bands_are_not(spark, tmp_path, model):
-    blocks = [
-        block(n, median_income=1 + n % 2 * 7, median_house_value=50_000 + n % 2 * 400_000)
-        | {"ocean_proximity": f"ZONE {n % 45}"}
-        for n in range(120)
-    ]
+    blocks = [row | {"ocean_proximity": f"ZONE {n % 45}"} for n, row in enumerate(two_bands(120))]
     new_category, new_band, *_ = held_out_ids(spark, write_tables(tmp_path, block_groups=blocks))
     blocks[new_category]["ocean_proximity"] = "RECLAIMED"
     blocks[new_band]["median_house_value"] = 250_000
@@ -81,11 +87,78 @@ def test_a_model_of_one_band_predicts_that_band(spark, tmp_path, model):
     assert scored.select("predicted_band").distinct().collect() == [("2_150k_a_200k",)]
 
 
-def test_only_test_rows_get_a_predicted_band(spark, awkward):
+@pytest.fixture
+def fits(monkeypatch):
+    """Each tree model that Spark ML fits during a test, with the number of its rows' partitions."""
+    fitted = []
+    for learner in (GBTClassifier, RandomForestClassifier):
+
+        def recording(self, rows, fit=learner._fit):
+            fitted.append((model := fit(self, rows), rows.rdd.getNumPartitions()))
+            return model
+
+        monkeypatch.setattr(learner, "_fit", recording)
+    return fitted
+
+
+def test_the_forest_query_scores_only_test_rows_and_has_its_settings(spark, awkward, fits):
     predictions = models.housing_forest_predictions(spark, awkward).toPandas()
     complete = sql_frame(awkward, sql.HOUSING_FEATURES_SQL)
     assert sorted(predictions["block_id"]) == sorted(complete["block_id"])
     assert set(predictions.dropna()["split"]) == {"test"}
+    assert sum(grove.getNumTrees for grove, _ in fits) == 100
+    for grove, partitions in fits:
+        assert (grove.getMaxDepth(), grove.getSubsamplingRate(), grove.numFeatures) == (20, 0.8, 16)
+        assert grove.getFeatureSubsetStrategy() == "all" and partitions > 1
+
+
+def test_the_boosted_query_learns_each_band_and_has_its_settings(spark, tmp_path, fits):
+    tables = write_tables(tmp_path, block_groups=two_bands(60))
+    predictions = models.housing_boosted_predictions(spark, tables).collect()
+    assert sorted(row.block_id for row in predictions) == list(range(60))
+    assert {row.split for row in predictions} == {"train", "test"}
+    for row in predictions:
+        assert row.predicted_band == (row[BAND] if row.split == "test" else None)
+    assert len(fits) == 2
+    for model, partitions in fits:
+        assert (model.getNumTrees, model.getMaxDepth(), model.getStepSize()) == (60, 6, 0.05)
+        assert (model.getSubsamplingRate(), model.getSeed(), model.numFeatures) == (0.8, 42, 16)
+        assert partitions > 1
+
+
+@pytest.mark.parametrize("values", [31, 45])
+def test_a_category_stays_one_with_any_number_of_values(spark, tmp_path, values):
+    blocks = [block(n, ocean_proximity=f"ZONE {n}") for n in range(values)]
+    features = read_features(spark, write_tables(tmp_path, block_groups=blocks))
+    declared = labelled_vectors(features, fit_encoder(features)).schema["features"].metadata
+    assert [entry["num_vals"] for entry in declared["ml_attr"]["attrs"]["nominal"]] == [1, 1, values]
+
+
+def test_finite_inputs_reach_the_model_unchanged(spark, tmp_path):
+    ages = [1e300, -1e39, INFINITY]
+    blocks = [block(n, housing_median_age=age) for n, age in enumerate(ages)]
+    features = read_features(spark, write_tables(tmp_path, block_groups=blocks))
+    vectors = labelled_vectors(features, fit_encoder(features)).orderBy("block_id").collect()
+    assert [row.features[0] for row in vectors] == [1e300, -1e39, sys.float_info.max]
+
+
+@pytest.mark.parametrize("model", SMALL_TRAINERS)
+def test_a_bound_on_the_fit_leaves_no_row_unscored(spark, tmp_path, model):
+    features = read_features(spark, write_tables(tmp_path, block_groups=map(block, range(60))))
+    examples = Examples.of(features, max_rows=1)
+    assert examples.learnt.collect() == Examples.of(features.repartition(3), 1).learnt.collect()
+    assert examples.encoder.row_count == 1
+    scored = models.predict_held_out(examples, SMALL_TRAINERS[model])
+    assert scored.dropna().count() == examples.test.count() > 1
+
+
+def test_equal_records_without_ids_get_different_ones(spark, tmp_path):
+    cells = {name: value for name, value in block(0).items() if name != "block_id"}
+    header, record = ",".join(cells), ",".join(map(str, cells.values()))
+    (tmp_path / "a.csv").write_text(f"{header}\n{record}\n{record}\n1,,,,,,,,,\n,1,,,,,,,,\n")
+    (tmp_path / "b.csv").write_text(f"block_id,{header}\n7,{record}\n,{record}\n")
+    ids = [row.block_id for row in read_block_groups(spark, str(tmp_path)).collect()]
+    assert len(ids) == len(set(ids) - {None}) == 6 and 7 in ids
 
 
 def test_importances_rank_all_sixteen_features(spark, larger_sample):

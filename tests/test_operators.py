@@ -130,12 +130,6 @@ def test_folds_divide_the_training_side_evenly(spark):
     assert sizes == pytest.approx(dict.fromkeys(range(4), 2000), abs=150)
 
 
-def test_a_random_split_puts_each_row_on_one_side(spark):
-    sides = split.split_at_random(spark.range(2000)).collect()
-    assert sorted(row.id for row in sides) == list(range(2000))
-    assert abs(sum(row.split == split.TRAIN for row in sides) - 1600) < 90
-
-
 def _scatter(draw, count, latitude, longitude, spread):
     latitudes = np.clip(draw.normal(latitude, spread, count), -90, 90)
     longitudes = (draw.normal(longitude, spread, count) + 180) % 360 - 180

@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tallymill.plans.orders import models, sql, validation
 from tallymill.plans.orders.features import MODEL_INPUTS
@@ -217,9 +219,62 @@ def test_one_class_gives_no_coefficients_and_no_backtest(spark, always_on_time):
     ]
 
 
-def test_absurd_volumes_are_scored_but_not_learnt_from(spark):
+def with_volumes(spark, *extra):
+    """Sixty orders that are more often late as they get larger, and some of extreme volume."""
     ordinary = [(float(volume), int(volume % 7 < volume // 10)) for volume in range(60)]
-    rows = [(volume, 30.0, 0.0, late) for volume, late in [*ordinary, (1e300, 0), (INFINITY, 0)]]
-    orders = figures(spark, rows, f"{' double, '.join(INPUTS)} double, is_late int")
+    rows = [(n, v, 30.0 + n % 5, n % 3 / 2, late) for n, (v, late) in enumerate([*ordinary, *extra])]
+    return figures(spark, rows, f"o_orderkey long, {' double, '.join(INPUTS)} double, is_late int")
+
+
+@pytest.mark.parametrize("prepare", [models.weighted_cases, models.labelled_orders])
+def test_every_finite_order_reaches_the_fit_unchanged(spark, prepare, caplog):
+    placed = prepare(with_volumes(spark, (1e39, 0), (-1e300, 1), (INFINITY, 0), (INFINITY, 1)))
+    assert sorted(row.total_volume for row in placed.rows.collect()) == [-1e300, *range(60), 1e39]
+    assert "2 orders of infinite volume" in caplog.text
+
+
+@pytest.mark.parametrize("volume", [1e39, 1e300])
+def test_huge_volumes_are_learnt_from_and_infinite_ones_scored(spark, volume):
+    orders = with_volumes(spark, (volume, 0), (INFINITY, 1), (-INFINITY, 1))
     scored = models.score(models.train_logistic(orders), orders).collect()
-    assert [row.prediction for row in (scored[0], *scored[-3:])] == [0, 1, 1, 1]
+    assert all(0 <= row.p_late <= 1 for row in scored)
+    assert [(row.total_volume, row.prediction) for row in scored[-3:]] == [
+        (volume, 0),
+        (INFINITY, 0),
+        (-INFINITY, 1),
+    ]
+
+
+def test_both_models_have_their_stated_settings(spark):
+    orders = with_volumes(spark)
+    linear, forest = (train(orders).stages[-1] for train in models.TRAINERS.values())
+    assert (linear.getMaxIter(), linear.getRegParam(), linear.getFitIntercept()) == (50, 0, True)
+    assert (len(forest.trees), forest.getMaxDepth(), forest.getSeed()) == (20, 10, 42)
+    assert linear.numFeatures == forest.numFeatures == 3
+
+
+def test_the_forest_does_not_depend_on_the_cluster(spark, monkeypatch, configure):
+    def on_cores(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure({"spark.sql.shuffle.partitions": cores})
+        draws = {name: F.hash("o_orderkey", F.lit(name)) % 50 / 1 for name in INPUTS}
+        orders = spark.range(45_000, numPartitions=cores).toDF("o_orderkey").withColumns(draws)
+        orders = orders.withColumn("is_late", F.col("o_orderkey") % 2)
+        model = models.train_forest(orders, numTrees=3, maxDepth=4)
+        return models.score(model, orders.where("o_orderkey < 200")).collect()
+
+    assert on_cores(2) == on_cores(4)
+
+
+def test_without_finished_orders_no_model_is_fitted_or_saved(spark, tmp_path):
+    lines = [line(1, 1, l_linestatus="O", l_receiptdate=None)]
+    tables = write_tables(tmp_path, **PARTIES, order_headers=[order(1)], order_lines=lines)
+    assert score_open_orders(spark, tables, f"{tmp_path}/out").collect() == [(1, 2, 10, 0, 0.5, 0)]
+    assert not (tmp_path / "out/model").exists()
+
+
+@pytest.mark.parametrize("model", models.TRAINERS)
+def test_one_order_makes_a_model_and_none_does_not(spark, model):
+    train, orders = models.TRAINERS[model], with_volumes(spark)
+    assert train(orders.limit(0)) is None
+    assert models.score(train(orders.where("o_orderkey = 59")), orders).first().p_late == 1
