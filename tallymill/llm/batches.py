@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymill.llm.tables import named
+from tallymill.sources.folders import ship_library
 
 # Bytes of text, or elements of arrays, in one slice. Working arrays are a multiple of this.
 SLICE_SIZE = 2 << 20
@@ -28,6 +29,7 @@ def derive(
     `compute` takes one Arrow array per input and returns one sequence per new column. The first
     input decides where the rows are sliced. A new column replaces a kept one of the same name.
     """
+    ship_library(rows.sparkSession)
     added = StructType.fromDDL(columns)
     added_types = to_arrow_schema(added).types
     kept = [name for name in keep if name.lower() not in added.names]

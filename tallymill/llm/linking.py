@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.tables import broadcast_if_few
-from tallymill.sources.folders import Store
+from tallymill.sources.folders import Store, ship_library
 
 # Tells which of some members of a tile are similar to one member. All are given by their places.
 Test = Callable[[int, np.ndarray], np.ndarray]
@@ -36,6 +36,7 @@ def link_within_groups(
     A group is first cut into blocks that each hold its leader, the least id. That settles a crowd
     of near copies in linear time. Members that do not reach the leader then meet all blocks.
     """
+    ship_library(members.sparkSession)
     groups = store(
         members.groupBy("group")
         .agg(F.min("id").alias("leader"), F.count("*").alias("count"), _blocks().alias("blocks"))

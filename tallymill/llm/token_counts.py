@@ -7,6 +7,7 @@ each block how many documents ended before it and where the last of them did.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.sources.folders import materialize
+from tallymill.sources.folders import materialize, ship_library
 
 _FOUND = "file string, block bigint, file_tokens bigint, separators array<bigint>"
 
@@ -48,6 +49,7 @@ def count_tokens(spark: SparkSession, path: str, layout: TokenFormat) -> DataFra
     Each task reads just its own blocks where Arrow can open the store. Any other store is read by
     Spark, which takes each file whole and so needs files under 2 GB.
     """
+    ship_library(spark)
     files = spark.read.format("binaryFile").load(path).where(F.col("length") >= layout.id_bytes)
     blocks = materialize(_searched(_blocks(files, layout), layout))
     separators, end = F.col("separators"), F.col("end")
@@ -71,6 +73,11 @@ def count_tokens(spark: SparkSession, path: str, layout: TokenFormat) -> DataFra
     )
 
 
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """Arrow's store and path for a path with a scheme, which Spark writes without escapes."""
+    return FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
+
+
 def _blocks(files: DataFrame, layout: TokenFormat) -> DataFrame:
     """One row per block. Its `content` is null if the task is to fetch it."""
     block, tokens = F.col("block"), F.floor(F.col("length") / layout.id_bytes)
@@ -86,9 +93,9 @@ def _blocks(files: DataFrame, layout: TokenFormat) -> DataFrame:
     return blocks.select(*described, content.alias("content"))
 
 
-def _arrow_opens(uri: str) -> bool:
+def _arrow_opens(file: str) -> bool:
     try:
-        FileSystem.from_uri(uri)
+        arrow_location(file)
     except (pa.ArrowException, OSError):
         return False
     return True
@@ -101,9 +108,9 @@ def _searched(blocks: DataFrame, layout: TokenFormat) -> DataFrame:
         for batch in batches:
             for place in range(len(batch)):
                 row = batch.slice(place, 1)
-                uri, block, _, content = (column[0].as_py() for column in row.columns)
+                file, block, _, content = (column[0].as_py() for column in row.columns)
                 if content is None:
-                    content = _read(uri, block * layout.block_bytes, layout.block_bytes)
+                    content = _read(file, block * layout.block_bytes, layout.block_bytes)
                 ids = np.frombuffer(content, layout.dtype, len(content) // layout.id_bytes)
                 found = np.flatnonzero(ids == layout.separator) + block * layout.block_tokens
                 yield row.drop_columns("content").append_column("separators", pa.array([found]))
@@ -111,10 +118,10 @@ def _searched(blocks: DataFrame, layout: TokenFormat) -> DataFrame:
     return blocks.mapInArrow(run, _FOUND)
 
 
-def _read(uri: str, offset: int, size: int) -> bytes:
-    store, path = FileSystem.from_uri(uri)
-    with store.open_input_file(path) as file:
-        return file.read_at(size, offset)
+def _read(file: str, offset: int, size: int) -> bytes:
+    store, path = arrow_location(file)
+    with store.open_input_file(path) as opened:
+        return opened.read_at(size, offset)
 
 
 def _carried_in(blocks: DataFrame) -> DataFrame:

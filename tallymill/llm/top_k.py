@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import first_per_group
-from tallymill.sources.folders import materialize, scratch_space
+from tallymill.sources.folders import materialize, scratch_space, ship_library
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _EXACT_IN_DOUBLES = 2**52
@@ -61,6 +61,7 @@ def top_inner_products(
     padded with zeros, and a score beyond 64 bits counts as the nearest that fits. An empty table on
     either side gives no rows.
     """
+    ship_library(vectors.sparkSession)
     with scratch_space(vectors.sparkSession) as store:
         queries, vectors = store(_usable(queries)), store(_usable(vectors))
         query_blocks = max(1, math.ceil(queries.count() / tiling.queries))
