@@ -164,9 +164,11 @@ def _in_window(array: str) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The windows of each item as written, without any names, and with every word capitalised."""
+    """The windows of each item in the spellings that decide which of its words pass for names."""
     text = whole_text()
-    spellings = F.array_distinct(F.array(text, F.upper(text), F.initcap(text)))
+    first, rest = F.left(text, F.lit(1)), F.substr(text, F.lit(2))
+    either_start = [F.concat(case(first), rest) for case in (F.upper, F.lower)]
+    spellings = F.array_distinct(F.array(*either_start, F.upper(text), F.initcap(text)))
     items = benchmark.select("item_id", F.explode(spellings).alias("text"))
     templates = (
         _templates(items, "item_id")
