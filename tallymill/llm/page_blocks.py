@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -43,6 +43,8 @@ _ENDED_BY = {
 }
 
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits already name no character, and Python refuses to read thousands as a number.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -51,6 +53,7 @@ class TagPath:
     """The tags from the root to a block. Elements with like tags and classes share one path."""
 
     tag: str = ""
+    labels: tuple[str, ...] = ()
     # The path of the container that the block lies in. An article is one region with all it holds.
     region: "TagPath | None" = None
     in_article: bool = False
@@ -59,19 +62,29 @@ class TagPath:
     marks: frozenset[str] = frozenset()
     _steps: dict[tuple, "TagPath"] = field(default_factory=dict, repr=False)
 
+    def __post_init__(self) -> None:
+        self.region = self.region or self
+
     def step(self, tag: str, labels: tuple, marks: frozenset[str]) -> "TagPath":
         """The path that goes on from this one through a further element."""
         if (tag, labels, marks) not in self._steps:
             opens_region = self.tag in _CONTAINERS and not self.region.in_article
             self._steps[tag, labels, marks] = TagPath(
                 tag,
-                self if opens_region or self.region is None else self.region,
+                labels,
+                self if opens_region else self.region,
                 self.in_article or tag == "article",
                 self.in_main or tag == "main",
-                frozenset() if tag == "main" else self.marks | marks,
+                self._marks_within(tag) | marks,
             )
         return self._steps[tag, labels, marks]
 
+    def _marks_within(self, tag: str) -> frozenset[str]:
+        """Wrappers do not make the content furniture, and an article in an article is a comment."""
+        if tag == "article":
+            return self.marks | {"comment"} if self.in_article else self.marks - {"form"}
+        return frozenset() if tag == "main" else self.marks
+
 
 @dataclass(frozen=True)
 class Block:
@@ -85,7 +98,7 @@ class Block:
 def page_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space as single spaces."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
     return reader.blocks
@@ -117,6 +130,8 @@ class _BlockReader(HTMLParser):
             self.handle_data(" ")
         if tag in _VOID or tag in ("html", "head", "body"):
             return
+        if tag == "h1":
+            self._single_out_container()
         outer, given = self._open[-1], {name: value or "" for name, value in attrs}
         labels, marks = _labels(given)
         unseen = outer.unseen or tag in _UNSEEN or _is_hidden(given)
@@ -145,6 +160,12 @@ class _BlockReader(HTMLParser):
         """Browsers read `<![...>` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(i, report)
 
+    def _single_out_container(self) -> None:
+        """Unnamed divisions all look alike, so the one that holds the title gets its own path."""
+        element = self._open[-1]
+        if element.tag in ("div", "td") and not element.path.labels:
+            self._open[-1] = replace(element, path=replace(element.path, labels=("h1",), _steps={}))
+
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             unlinked = max(0.0, 1 - self._linked / len(text))
