@@ -6,14 +6,16 @@ tokens that end where a prefix ends, exactly one is compatible with the last tok
 before it. Those last tokens, followed backwards from the end of the word, are its encoding.
 """
 
-import math
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
 import ahocorasick
 
 # A symbol that ends a word is written as a character this far above the 256 ordinary ones.
 _WORD_END_SHIFT = 0x1000
-_UNMERGED = -1
+# Ranks before and after those of all merges.
+_UNMERGED, _NEVER = -1, 10**9
+_REMEMBERED_PAIRS = 1 << 17
 
 
 class PrefixEncoder:
@@ -23,34 +25,38 @@ class PrefixEncoder:
         self, ids: Mapping[str, int], merges: Sequence[Sequence[str]], word_end: str
     ) -> None:
         self._shift = _WORD_END_SHIFT if word_end else 0
-        self._rank: dict[tuple[int, int], int] = {}
-        self._parts: dict[int, tuple[int, int]] = {}
+        size = max(ids.values()) + 1
+        # By token: the rank of the merge that makes it, its two parts, and its merges with others.
+        self._born = [_UNMERGED] * size
+        self._left_part, self._right_part = [0] * size, [0] * size
+        self._ranks: list[dict[int, int]] = [{} for _ in range(size)]
         spelling = {}
         for symbol in (token for token in ids if len(token) == 1):
             spelling[ids[symbol]] = symbol
             spelling[ids[symbol + word_end]] = self._ended(symbol)
-        self._born = dict.fromkeys(spelling, _UNMERGED)
 
         for rank, (first, second) in enumerate(merges):
             left, right, token = ids[first], ids[second], ids[first + second]
             # A merge never happens if earlier ones keep its two parts from arising side by side.
             if left in spelling and right in spelling and self._compatible(left, right):
                 spelling[token] = spelling[left] + spelling[right]
-                self._rank[left, right] = self._born[token] = rank
-                self._parts[token] = left, right
+                self._ranks[left][right] = self._born[token] = rank
+                self._left_part[token], self._right_part[token] = left, right
 
         self._suffixes = ahocorasick.Automaton()
         for token, symbols in spelling.items():
             self._suffixes.add_word(symbols, (token, len(symbols)))
         self._suffixes.make_automaton()
+        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._compatible)
 
     def encode(self, word: str) -> list[int]:
         """The token ids of a word of one or more symbols, in time linear in its length."""
         last: list[tuple[int, int] | None] = [None] * len(word)
         for end, (token, length) in self._suffixes.iter(self._ended(word)):
-            before = end - length
-            if last[end] is None and (before < 0 or self._compatible(last[before][0], token)):
-                last[end] = token, before
+            if last[end] is None:
+                before = end - length
+                if before < 0 or self._may_follow(last[before][0], token):
+                    last[end] = token, before
         tokens, end = [], len(word) - 1
         while end >= 0:
             token, end = last[end]
@@ -62,14 +68,13 @@ class PrefixEncoder:
 
     def _compatible(self, left: int, right: int) -> bool:
         """Undo the merges of two tokens, latest first, and see if one across them was due sooner."""
-        deadline = math.inf
-        while self._rank.get((left, right), math.inf) >= deadline:
-            left_born, right_born = self._born[left], self._born[right]
-            if left_born > right_born:
-                deadline, left = left_born, self._parts[left][1]
-            elif right_born != _UNMERGED:
+        born, ranks, deadline = self._born, self._ranks, _NEVER
+        while ranks[left].get(right, _NEVER) >= deadline:
+            if born[left] > born[right]:
+                deadline, left = born[left], self._right_part[left]
+            elif born[right] != _UNMERGED:
                 # Of merges of equal rank the leftmost goes first, so here a tie counts as sooner.
-                deadline, right = right_born + 1, self._parts[right][0]
+                deadline, right = born[right] + 1, self._left_part[right]
             else:
                 return True
         return False

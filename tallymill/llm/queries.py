@@ -17,7 +17,7 @@ from tallymill.llm.quality import QualityModel, score_quality, train_quality_mod
 from tallymill.llm.secret_scan import scan_secrets
 from tallymill.llm.sharding import write_shards
 from tallymill.llm.tables import read_corpus
-from tallymill.llm.tokenising import decode_ids, encode_texts
+from tallymill.llm.tokenising import encode_and_decode
 from tallymill.llm.top_k import quantised, top_inner_products
 from tallymill.sources.folders import output_folder
 
@@ -108,7 +108,7 @@ def tokenised(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     ids = F.col("token_ids")
-    return decode_ids(encode_texts(docs, file), file, keep=["doc_id", "token_ids"]).select(
+    return encode_and_decode(docs, file).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -1,8 +1,7 @@
 """Encode documents to token ids and decode them, with a byte-level BPE tokenizer file.
 
-The file's own normaliser and pre-tokeniser cut the text into words, and `PrefixEncoder` turns the
-words into ids. The file is read once and broadcast, so executors need no copy of it. Neither step
-shuffles.
+`WordSplitter` cuts the text into words, and `PrefixEncoder` turns the words into ids. The file is
+read once and broadcast, so executors need no copy of it. Nothing is shuffled.
 """
 
 import json
@@ -23,17 +22,12 @@ from tokenizers import Tokenizer
 from tallymill.llm.batches import derive, list_array
 from tallymill.llm.prefix_bpe import PrefixEncoder
 from tallymill.llm.tables import whole_text
+from tallymill.llm.word_splitting import WordSplitter, byte_symbols
 
 MAX_FILE_BYTES = 64 << 20
 
-# Unicode's white space. No word runs on from another character into it, so the stretches that end
-# there can be encoded, and remembered, one by one.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_STRETCH = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-
 _MEMO_ENTRIES = 400_000
 _MEMO_KEY_LENGTH = 64
-_ID_BYTES = 4
 _UNSUPPORTED_IN_MODEL = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_IN_TOKENS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -50,9 +44,7 @@ def encode_texts(
     definition = _shipped(docs, tokenizer_file)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        packed = list(map(_encoder(definition.value).packed_ids, texts.to_pylist()))
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return [list_array(ids, [len(text) // _ID_BYTES for text in packed])]
+        return [_codec(definition.value).encode(texts)]
 
     return derive(docs, keep, [whole_text()], compute, "token_ids array<int>")
 
@@ -69,20 +61,29 @@ def decode_ids(
     definition = _shipped(rows, tokenizer_file)
 
     def compute(lists: pa.Array) -> list[Sequence[str]]:
-        spellings, decoder = _decoding(definition.value)
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        known = (ids >= 0) & (ids < len(spellings))
-        counts = np.bincount(pc.list_parent_indices(lists).to_numpy()[known], minlength=len(lists))
-        tokens = list_array(spellings.take(ids[known]), counts)
-        if decoder is None:
-            return [pc.binary_join(tokens, " ")]
-        return [[decoder.decode(text) for text in tokens.to_pylist()]]
+        return [_codec(definition.value).decode(lists)]
 
     return derive(rows, keep, [F.col("token_ids").cast("array<int>")], compute, "decoded string")
 
 
+def encode_and_decode(
+    docs: DataFrame, tokenizer_file: str, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The columns of `encode_texts` and then of `decode_ids`, from one Python worker per task."""
+    definition = _shipped(docs, tokenizer_file)
+
+    def compute(texts: pa.Array) -> list[Sequence]:
+        codec = _codec(definition.value)
+        return [ids := codec.encode(texts), codec.decode(ids)]
+
+    return derive(docs, keep, [whole_text()], compute, "token_ids array<int>, decoded string")
+
+
 class _Memo(dict):
-    """Remembers what a function gives for short texts, and starts afresh when it is full."""
+    """Remembers what a function gives for short texts.
+
+    When it is full it forgets the later half, since the frequent words were met first.
+    """
 
     def __init__(self, compute: Callable[[str], bytes]) -> None:
         self._compute = compute
@@ -90,57 +91,59 @@ class _Memo(dict):
     def __missing__(self, key: str) -> bytes:
         value = self._compute(key)
         if len(self) >= _MEMO_ENTRIES:
-            self.clear()
+            while len(self) > _MEMO_ENTRIES // 2:
+                self.popitem()
         if len(key) <= _MEMO_KEY_LENGTH:
             self[key] = value
         return value
 
 
-class _TextEncoder:
-    """Turns whole texts into ids, packed as 32-bit integers."""
+class _Codec:
+    """Turns arrays of texts into arrays of id lists, and back."""
 
     def __init__(self, definition: str) -> None:
         tokenizer = Tokenizer.from_str(definition)
-        self._normaliser, self._pre_tokeniser = tokenizer.normalizer, tokenizer.pre_tokenizer
         settings = json.loads(tokenizer.to_str())
         model = settings["model"]
-        words = PrefixEncoder(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
-        self._words = _Memo(lambda word: _packed(words.encode(word)))
-        self._stretches = _Memo(self._stretch_ids)
-        self._special = {t["content"]: _packed([t["id"]]) for t in settings["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
+        encoder = PrefixEncoder(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
+        self._splitter = WordSplitter(tokenizer)
+        self._word_ids = _Memo(lambda word: _packed(encoder.encode(byte_symbols(word))))
+        self._special_ids = {t["content"]: _packed([t["id"]]) for t in settings["added_tokens"]}
+        longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._spellings, self._decoder = pa.array(spellings, pa.string()), tokenizer.decoder
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        packed = list(map(self._text_ids, texts.to_pylist()))
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        return list_array(ids, [len(text) // ids.itemsize for text in packed])
 
-    def packed_ids(self, text: str) -> bytes:
+    def decode(self, lists: pa.Array) -> Sequence[str]:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        known = (ids >= 0) & (ids < len(self._spellings))
+        counts = np.bincount(pc.list_parent_indices(lists).to_numpy()[known], minlength=len(lists))
+        tokens = list_array(self._spellings.take(ids[known]), counts)
+        if self._decoder is None:
+            return pc.binary_join(tokens, " ")
+        return [self._decoder.decode(text) for text in tokens.to_pylist()]
+
+    def _text_ids(self, text: str) -> bytes:
         return b"".join(
-            self._special[piece]
+            self._special_ids[piece]
             if place % 2
-            else b"".join(map(self._stretches.__getitem__, _STRETCH.findall(piece)))
+            else b"".join(map(self._word_ids.__getitem__, self._splitter.words(piece)))
             for place, piece in enumerate(self._at_special.split(text))
         )
 
-    def _stretch_ids(self, stretch: str) -> bytes:
-        if self._normaliser is not None:
-            stretch = self._normaliser.normalize_str(stretch)
-        words = self._pre_tokeniser.pre_tokenize_str(stretch)
-        return b"".join([self._words[word] for word, _ in words])
-
 
 def _packed(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _TextEncoder:
-    return _TextEncoder(definition)
-
-
-@lru_cache(maxsize=1)
-def _decoding(definition: str) -> tuple[pa.Array, object]:
-    """The spelling of each id, and the file's step from spellings to text, if it has one."""
-    tokenizer = Tokenizer.from_str(definition)
-    spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-    return pa.array(spellings, pa.string()), tokenizer.decoder
+def _codec(definition: str) -> _Codec:
+    return _Codec(definition)
 
 
 def _shipped(rows: DataFrame, tokenizer_file: str) -> Broadcast:
