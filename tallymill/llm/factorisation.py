@@ -12,12 +12,17 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the machine and the course of its gradient descent."""
+    """The size of the machine and the course of its gradient descent.
+
+    A feature whose mean square is below `faint`, such as a rare word, takes larger steps in
+    proportion. Otherwise it would hardly be learnt before the dense features have converged.
+    """
 
     rank: int = 8
     steps: int = 800
     batch_rows: int = 48
-    rate: float = 0.3
+    rate: float = 0.5
+    faint: float = 0.02
     penalty: float = 1e-3
     seed: int = 42
 
@@ -57,12 +62,16 @@ class FactorisationMachine:
         """Minimise the log loss in small random batches. Without rows, every chance is one half."""
         random = np.random.default_rng(training.seed)
         machine = cls(0.0, np.zeros(features), np.zeros((training.rank, features)))
-        seen = np.flatnonzero(np.bincount(rows.features, minlength=features))
+        if len(labels) == 0:
+            return machine
+        squares = np.bincount(rows.features, rows.values**2, minlength=features)
+        strides = np.maximum(training.faint * len(labels) / (squares + 1), 1)
+        seen = np.flatnonzero(squares)
         machine.factors[:, seen] = random.normal(0, 0.01, (training.rank, len(seen)))
-        for step in range(training.steps if len(labels) else 0):
+        for step in range(training.steps):
             batch = random.integers(len(labels), size=training.batch_rows)
             rate = training.rate * (1 - step / training.steps)
-            machine._descend(rows.take(batch), labels[batch], rate, training.penalty)
+            machine._descend(rows.take(batch), labels[batch], rate, strides, training.penalty)
         return machine
 
     def log_odds(self, rows: SparseRows) -> np.ndarray:
@@ -77,12 +86,14 @@ class FactorisationMachine:
         """The probability of label 1 for each row."""
         return (1 + np.tanh(self.log_odds(rows) / 2)) / 2
 
-    def _descend(self, rows: SparseRows, labels: np.ndarray, rate: float, penalty: float) -> None:
+    def _descend(
+        self, rows: SparseRows, labels: np.ndarray, rate: float, strides: np.ndarray, penalty: float
+    ) -> None:
         errors = self.chances(rows) - labels
         pulls = np.repeat(errors, rows.lengths) * rows.values
         step = -rate / len(labels)
         self.bias += step * errors.sum()
-        gradient = pulls + penalty * self.weights[rows.features]
+        gradient = strides[rows.features] * pulls + penalty * self.weights[rows.features]
         np.add.at(self.weights, rows.features, step * gradient)
         for factor in self.factors:
             own = factor[rows.features]

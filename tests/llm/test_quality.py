@@ -71,6 +71,14 @@ def test_held_out_labels_language_and_source_change_no_score(spark, sample, tmp_
     assert sorted(before) == sorted(after)
 
 
+def test_one_word_can_decide(spark):
+    texts = [(n, f"{prose(n, 30)} {'fine' if n % 2 else 'vile'}") for n in range(600)]
+    labels = figures(spark, [(n, n % 2) for n in range(500)], "doc_id bigint, quality int")
+    docs = documents(spark, texts)
+    scored = score_quality(docs.where("doc_id >= 500"), train_quality_model(docs, labels))
+    assert np.mean([(row.score > 0.5) == row.doc_id % 2 for row in scored.collect()]) >= 0.95
+
+
 def test_metadata_can_decide(spark, examples):
     docs, labels = examples
     alike = docs.withColumns({"text": F.lit("the same words"), "site": F.col("doc_id") % 2})
