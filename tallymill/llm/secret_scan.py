@@ -33,12 +33,16 @@ _FOLDED = bytes(ord("0") if chr(b) in string.hexdigits else b for b in bytes(ran
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. Every match that may count, or hide another, starts with a keyword."""
+    """A kind of secret, which is one `group` of a match.
+
+    Every match that may count, or may hide another, must start with a keyword.
+    """
 
     kind: str
     keywords: Sequence[str]
     pattern: re.Pattern
     accepts: Callable[[re.Match], bool]
+    group: int = 0
 
 
 def _has_crc32(match: re.Match) -> bool:
@@ -63,6 +67,7 @@ RULES = (
             re.ASCII | re.IGNORECASE,
         ),
         lambda match: len(match[2]) >= 12,
+        group=2,
     ),
     Rule("access", ("AKIA",), re.compile(r"AKIA[A-Z0-9]+"), lambda match: len(match[0]) >= 18),
     Rule("hex", ("0" * 16,), re.compile(r"[0-9a-f]+"), lambda match: len(match[0]) >= 16),
@@ -85,10 +90,11 @@ RULES = (
 def scan_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The `keep` columns of every row, and the `secrets` in its `text`.
 
-    Each secret has a `kind`, a `start` and an exclusive `end` in code points. They are ordered by
-    start and then as in `RULES`; those of different kinds may overlap. Texts of any length are
-    scanned whole, and null or empty ones have no secrets. Repeated rows are each scanned, a kept
-    column called `secrets` is replaced, and no rows give no rows.
+    Each secret has a `kind`, a `start` and an exclusive `end` in code points; of an assignment,
+    the value is the secret. They are ordered by start and then as in `RULES`, and those of
+    different kinds may overlap. Texts of any length are scanned whole, and null or empty ones have
+    no secrets. Repeated rows are each scanned, a kept column called `secrets` is replaced, and no
+    rows give no rows.
     """
 
     def compute(texts: pa.Array) -> list[list[list[Span]]]:
@@ -127,8 +133,8 @@ def find_secrets(text: str) -> list[Span]:
         if start >= free_from[number] and (match := rule.pattern.match(text, start)):
             free_from[number] = match.end()
             if rule.accepts(match):
-                found.append((rule.kind, start, match.end()))
-    return found
+                found.append((match.start(rule.group), number, match.end(rule.group)))
+    return [(RULES[number].kind, start, end) for start, number, end in sorted(found)]
 
 
 def _redacted(text: str, placeholder: str) -> str:

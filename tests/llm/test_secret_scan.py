@@ -17,7 +17,7 @@ HEX = "0123456789abcdef"
 
 def scanned_whole(text):
     found = [
-        (match.start(), number, match.end())
+        (match.start(rule.group), number, match.end(rule.group))
         for number, rule in enumerate(RULES)
         for match in rule.pattern.finditer(text)
         if rule.accepts(match)
@@ -41,11 +41,15 @@ def test_the_prefilter_loses_nothing(pieces):
 
 
 def test_lengths_decide_and_places_are_code_points():
-    assert find_secrets("😀 Secret': 'twelve_chars'") == [("assign", 2, 24)]
+    assert find_secrets("😀 Secret': 'twelve_chars'") == [("assign", 12, 24)]
     assert find_secrets(f"AKIA{'Z' * 14} {HEX}") == [("access", 0, 18), ("hex", 19, 35)]
     assert find_secrets(f"secret=elevenchars AKIA{'Z' * 13} {HEX[1:]} {HEX.upper()}") == []
 
 
+def test_secrets_that_start_together_follow_the_order_of_the_rules():
+    assert find_secrets(f"token=AKIA{'Z' * 14}") == [("assign", 6, 24), ("access", 6, 24)]
+
+
 def test_a_failing_match_hides_one_that_overlaps_it():
     assert find_secrets("token=secret: long_enough_value") == []
 
@@ -66,7 +70,8 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     assert [len(row.secrets) for row in scanned.collect()] == [0, 0, 0, 3, 3, 1]
     redacted = redact_secrets(docs, "#")
     assert redacted.columns == docs.columns
-    assert [row.text for row in redacted.collect()] == [*texts[:3], *["a # b #"] * 2, padding + "#"]
+    expected = [*texts[:3], *["a token=# b #"] * 2, padding + "#"]
+    assert [row.text for row in redacted.collect()] == expected
     assert redact_secrets(docs.limit(0)).collect() == []
 
 
