@@ -4,19 +4,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallymill.plans.housing import baseline, diagnostics, examples, statistics
+from tallymill.plans.housing import baseline, diagnostics, estimates, examples, statistics
 from tallymill.plans.housing import features as housing_table
 from tallymill.plans.housing import models as housing_models
 from tallymill.plans.housing import quality as housing_quality
 from tallymill.plans.housing import reports as housing_reports
-from tallymill.plans.landing import csv_drops, ingest, inspection
+from tallymill.plans.landing import csv_drops, headers, ingest, inspection
 from tallymill.plans.landing import orders as landed_orders
-from tallymill.plans.orders import baselines, drift, lines, loads, open_orders, validation
+from tallymill.plans.orders import (
+    baselines,
+    drift,
+    lines,
+    loads,
+    open_orders,
+    track_record,
+    validation,
+)
 from tallymill.plans.orders import features as order_table
 from tallymill.plans.orders import models as order_models
 from tallymill.plans.orders import quality as order_quality
 from tallymill.plans.orders import reports as order_reports
-from tallymill.plans.products import catalog, inventory, summary
+from tallymill.plans.products import catalog, history, inventory, summary
 from tallymill.plans.products import quality as product_quality
 
 _PRODUCTS = (
@@ -28,11 +36,13 @@ _PRODUCTS = (
     inventory.product_top_inventory,
     inventory.product_stock_shortfall,
     catalog.product_catalog_upsert,
+    history.product_version_history,
 )
 _ORDERS = (
     lines.order_line_features,
     order_table.order_features,
     loads.order_features_upsert,
+    track_record.order_track_record_features,
     order_quality.order_stage_counts,
     order_quality.order_line_rejects,
     baselines.order_class_balance,
@@ -78,6 +88,7 @@ _HOUSING = (
     housing_models.housing_boosted_predictions,
     diagnostics.housing_feature_importance,
     diagnostics.housing_boosting_curve,
+    estimates.housing_value_estimates,
 )
 _LANDING = (
     ingest.ingest_lineitem_files,
@@ -90,6 +101,8 @@ _LANDING = (
     landed_orders.order_features_from_files,
     csv_drops.product_summary_from_files,
     csv_drops.housing_features_from_files,
+    headers.csv_header_check,
+    headers.product_all_columns_job,
 )
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {

@@ -137,3 +137,31 @@ HOUSING_FEATURES_FROM_FILES_SQL = f"""
         FROM ({HOUSING_RECORDS_SQL}) WHERE status = 'ok')
     SELECT block_id.file_name, block_id.line_no, * EXCLUDE (block_id)
     FROM ({HOUSING_FEATURES_SQL})"""
+
+_HEADERS = f"""
+    SELECT *, [n FOR n IN required IF NOT list_contains(folded, n)] AS missing_columns,
+           [i FOR i IN range(1, len(fields) + 1)
+            IF NOT list_contains(required, folded[i]) OR list_position(folded, folded[i]) < i]
+               AS further
+    FROM (
+        SELECT file_name, regexp_extract(file_name, '/(products|housing)[.]csv$', 1) AS feed,
+               if(feed = 'products', {feeds.PRODUCTS.schema.names}, {feeds.HOUSING.schema.names})
+                   AS required,
+               coalesce(max({_CSV_CELLS}) FILTER (line_no = 1 AND line_text <> ''), []) AS fields
+        FROM landed_lines WHERE feed <> '' GROUP BY file_name),
+        LATERAL (SELECT [lower(n) FOR n IN fields] AS folded)"""
+
+HEADER_CHECK_SQL = f"""
+    SELECT file_name, feed, missing_columns, list_select(fields, further) AS further_columns,
+           len(missing_columns) = 0 AS accepted
+    FROM ({_HEADERS})"""
+
+_ACCEPTED_PRODUCTS = f"""(
+    FROM ({_judged(feeds.PRODUCTS)}) JOIN ({_HEADERS}) USING (file_name)
+    WHERE status = 'ok' AND len(missing_columns) = 0)"""
+
+PRODUCTS_WITH_ALL_COLUMNS_SQL = f"""
+    SELECT file_name, line_no, name, brand, category, price, stock, availability, inventory_value,
+           is_available, list_select(fields, further) AS further_columns,
+           list_select(cells, further) AS further_values
+    FROM ({cleaned_sql(_ACCEPTED_PRODUCTS)})"""

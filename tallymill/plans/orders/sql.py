@@ -202,3 +202,20 @@ OPEN_ORDER_INPUTS_SQL = f"""
       AND NOT isnan(l_quantity)
       AND o_orderkey IN (SELECT l_orderkey FROM order_lines WHERE l_linestatus = 'O')
     GROUP BY o_orderkey"""
+
+TRACK_RECORD_SQL = f"""
+    WITH lines AS MATERIALIZED ({LINE_FEATURES_SQL}),
+    past AS (SELECT *, greatest(l_receiptdate, o_orderdate) AS known_on FROM lines),
+    rated AS (
+        SELECT *, (SELECT avg(is_late) FROM past
+                   WHERE l_suppkey = line.l_suppkey AND known_on < line.o_orderdate) AS record
+        FROM lines line),
+    placed AS (
+        SELECT o_orderkey, o_orderdate, o_custkey, count(*) AS line_count,
+               count(record) AS rated_lines, avg(record) AS avg_supplier_late_ratio,
+               avg(is_late) > 0.5 AS late
+        FROM rated GROUP BY ALL)
+    SELECT * EXCLUDE (o_custkey, late), late::int AS is_late
+    FROM placed, LATERAL (
+        SELECT count(*) AS customer_past_lines, avg(past.is_late) AS customer_late_ratio
+        FROM past WHERE o_custkey = placed.o_custkey AND known_on < placed.o_orderdate)"""

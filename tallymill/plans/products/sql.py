@@ -126,3 +126,23 @@ MERGED_CATALOG_SQL = f"""
         UNION ALL BY NAME
         SELECT * EXCLUDE (changed_at, withdrawn) FROM deciding WHERE NOT withdrawn)
     SELECT * EXCLUDE (update_id), update_id FROM ({cleaned_sql("merged")})"""
+
+_PRODUCT_STATES = """(
+    SELECT *, false AS withdrawn FROM products
+    UNION ALL BY NAME
+    SELECT * FROM product_updates
+    QUALIFY row_number() OVER (PARTITION BY product_id, changed_at ORDER BY update_id DESC) = 1)"""
+
+VERSION_HISTORY_SQL = f"""
+    WITH states AS (
+        SELECT *, if(withdrawn, NULL, (name, brand, category, price, stock, availability)) AS cells
+        FROM ({cleaned_sql(_PRODUCT_STATES)})),
+    changes AS (
+        FROM states QUALIFY cells IS DISTINCT FROM
+            lag(cells) OVER (PARTITION BY product_id ORDER BY changed_at NULLS FIRST))
+    SELECT product_id, (count(*) FILTER (NOT withdrawn) OVER in_time)::int AS version_no,
+           changed_at AS valid_from, lead(changed_at) OVER in_time AS valid_to, update_id,
+           name, brand, category, price, stock, availability, inventory_value, is_available
+    FROM changes
+    WINDOW in_time AS (PARTITION BY product_id ORDER BY changed_at NULLS FIRST)
+    QUALIFY NOT withdrawn"""

@@ -86,6 +86,13 @@ _LANDED_LINES = [
     *landed("drop-2/products.csv", 'name,"brand', "Mug,Acme"),
     *landed("drop-3/products.csv", "Mug,Acme", first_line_no=2),
     *landed("drop-4/products.csv", "name"),
+    *landed("drop-5/products.csv", "", "Mug"),
+    *landed(
+        "drop-6/products.csv",
+        'EAN,Name,brand,category,price,stock,availability,,NAME," price"',
+        '007,Mug,acme,home,2.5,4,in_stock,,"a ""b""", 9',
+        "cut,short",
+    ),
     *landed(
         "drop-1/housing.csv",
         _HOUSING_HEADER,

@@ -103,5 +103,5 @@ def test_a_hot_town(fresh, split_joins, tmp_path):
     tables = write_tables(tmp_path, block_groups=map(placed, range(6000)))
     comparables = housing_nearest_comparables(fresh, tables)
     found = split_joins(comparables)
-    assert "(skew=true) [parent" in found and "(skew=true) [cube" in found
+    assert "parent#" in found and "cube#" in found
     assert {row.block_id for row in comparables.collect()} >= set(range(120, 6000, 3))

@@ -7,13 +7,14 @@ import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from tallymill.plans.housing import diagnostics, models, sql
+from tallymill.plans.housing.estimates import housing_value_estimates
 from tallymill.plans.housing.examples import Examples, fit_encoder, labelled_vectors
-from tallymill.plans.housing.features import BAND, read_features
+from tallymill.plans.housing.features import BAND, CATEGORICAL_FEATURES, VALUE, read_features
 from tallymill.plans.housing.job import predict_value_bands, read_block_groups
 from tallymill.sources.sinks import write_csv
 from tallymill.sources.tables import read_table
 from tests.comparison import read_csv_folder, sql_frame
-from tests.records import INFINITY, block, write_tables
+from tests.records import INFINITY, NAN, block, write_tables
 
 SMALL_TRAINERS = {
     "forest": partial(models.train_forest, numTrees=4, maxDepth=3),
@@ -177,3 +178,24 @@ def test_boosting_lowers_the_training_loss(spark, sample):
         assert curve["iteration"].tolist() == [1, 2, 3]
         assert curve["train_loss"].is_monotonic_decreasing
         assert curve.loc[curve["is_best"], "test_loss"].tolist() == [curve["test_loss"].min()]
+
+
+def test_value_estimates_beat_the_medians_of_segments(spark, larger_sample, tmp_path):
+    rows = housing_value_estimates(spark, larger_sample, str(tmp_path)).toPandas()
+    sides = dict(iter(rows.set_index("block_id").groupby("split")))
+    complete = sql_frame(larger_sample, sql.HOUSING_FEATURES_SQL).set_index("block_id")
+    medians = complete.groupby(list(CATEGORICAL_FEATURES))[VALUE].transform("median")
+    known = sides["test"]["known_value"]
+    error = (sides["test"]["estimated_value"] - known).abs().mean()
+    assert error <= 0.8 * (medians[known.index] - known).abs().mean()
+    assert read_csv_folder(tmp_path / "metrics").values[0] == pytest.approx([len(known), error])
+
+    unvalued = sql_frame(larger_sample, sql.FEATURE_VECTORS_SQL)["label"].isna().sum()
+    assert len(rows) == len(complete) + unvalued
+    assert (rows["estimated_value"].isna() == (rows["split"] == "train")).all()
+    assert set(read_csv_folder(tmp_path / "estimates")["block_id"]) == set(sides["unvalued"].index)
+
+
+def test_without_values_nothing_is_estimated(spark, tmp_path):
+    tables = write_tables(tmp_path, block_groups=[block(1, median_house_value=NAN)])
+    assert housing_value_estimates(spark, tables).collect() == [(1, "unvalued", None, None)]

@@ -2,11 +2,12 @@
 
 from pathlib import Path
 
+from tallymill.plans.landing.headers import csv_header_check, product_all_columns_job
 from tallymill.plans.landing.ingest import ingest_product_files
 from tallymill.plans.landing.inspection import infer_file_schemas
 from tallymill.plans.landing.job import ingest_drops
 from tallymill.plans.landing.orders import order_features_from_files
-from tests.comparison import read_csv_folder
+from tests.comparison import csv_files, read_csv_folder
 from tests.records import landed, write_tables
 
 
@@ -22,6 +23,31 @@ def test_sound_lines_are_loaded_and_the_others_quarantined(spark, tmp_path):
     ]
 
 
+def test_further_columns_are_exported_and_incomplete_files_refused(spark, tmp_path):
+    header = "name,brand,category,price,stock,availability"
+    lines = landed("a/products.csv", f"ean,{header},,Name,ean", "007,Mug,x,y,2,3,z,,Cup,8", "cut")
+    lines += landed("b/products.csv", header.upper(), "Pot,x,y,1,1,z")
+    lines += landed("c/products.csv", header.replace("price", "cost"), "Pan,x,y,1,1,z")
+    tables = write_tables(tmp_path, landed_lines=lines)
+    assert sorted(row[2:] for row in csv_header_check(spark, tables).collect()) == [
+        ([], [], True),
+        ([], ["ean", "", "Name", "ean"], True),
+        (["price"], ["cost"], False),
+    ]
+
+    cleaned = product_all_columns_job(spark, tables, f"{tmp_path}/out", files=1).collect()
+    assert [row.further_values for row in sorted(cleaned)] == [["007", "", "Cup", "8"], []]
+    names, *records = csv_files(tmp_path / "out/full")[0].read_text().splitlines()
+    assert names.endswith(",is_available,unnamed,Name_2,ean,ean_2")
+    assert sorted(records) == [
+        'a/products.csv,2,Mug,X,Y,2.0,3,z,6.0,false,"",Cup,007,8',
+        "b/products.csv,2,Pot,X,Y,1.0,1,z,1.0,false,,,,",
+    ]
+    assert read_csv_folder(tmp_path / "out/refused").values.tolist() == [["c/products.csv", "price"]]
+    quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert quarantined.collect() == [("a/products.csv", 3, "cut", "bad_shape")]
+
+
 def test_one_cell_decides_the_type_of_its_column(spark, tmp_path):
     lines = landed(
         "a/products.csv",

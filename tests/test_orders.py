@@ -11,6 +11,7 @@ from tallymill.plans.orders.lines import order_line_features
 from tallymill.plans.orders.loads import order_features_upsert
 from tallymill.plans.orders.quality import order_line_rejects
 from tallymill.plans.orders.reports import approx_late_customers, supplier_rolling_lateness
+from tallymill.plans.orders.track_record import order_track_record_features
 from tallymill.sources.tables import read_table
 from tests.comparison import assert_matches_sql, csv_files, read_csv_folder, run_sql
 from tests.records import INFINITY, PARTIES, line, order, write_tables
@@ -73,6 +74,19 @@ def test_the_trailing_window_spans_ninety_days(spark, tmp_path):
     assert counts == dict(zip(map(date.fromisoformat, days), (1, 2, 2)))
 
 
+def test_a_track_record_holds_only_what_arrived_before_the_order_day(spark, tmp_path):
+    headers = [order(1), order(2, o_orderdate="2023-03-14"), order(3, o_orderdate="2023-03-15")]
+    later = {"l_commitdate": "2023-04-01", "l_receiptdate": "2023-04-01"}
+    lines = [line(1, 1), line(1, 2, late=True), line(2, 1, **later), line(3, 1, **later)]
+    lines += [line(3, 2, l_suppkey=2, **later)]
+    tables = write_tables(tmp_path, **PARTIES, order_headers=headers, order_lines=lines)
+    assert [row[2:] for row in sorted(order_track_record_features(spark, tables).collect())] == [
+        (2, 0, None, 0, None, 0),
+        (1, 1, 0.0, 1, 0.0, 0),
+        (2, 1, 0.5, 2, 0.5, 0),
+    ]
+
+
 def test_distinct_estimates_are_close_and_ignore_repeats(spark, tmp_path):
     lines = [
         line(key, year, l_suppkey=key % 2 + 1, l_receiptdate=f"{year}-06-01")

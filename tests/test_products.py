@@ -4,8 +4,11 @@ import math
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.sql import functions as F
+
 from tallymill.plans.products import catalog, sql
 from tallymill.plans.products.cleaning import cleaned_products
+from tallymill.plans.products.history import product_version_history
 from tallymill.plans.products.inventory import product_inventory_rollup
 from tallymill.plans.products.job import clean_product_files
 from tallymill.plans.products.quality import product_repair_audit
@@ -13,7 +16,7 @@ from tallymill.plans.products.summary import product_category_summary
 from tallymill.sources.sinks import write_csv
 from tallymill.sources.tables import read_table
 from tests.comparison import assert_matches_sql, csv_files, read_csv_folder
-from tests.records import product, write_tables
+from tests.records import product, update, withdrawal, write_tables
 
 
 def test_missing_numbers_are_zero_and_unreadable_ones_null(spark, tmp_path):
@@ -123,3 +126,19 @@ def test_a_lookup_shuffles_its_keys_and_not_the_catalogue(spark, sample, tmp_pat
     catalogue_side, _, batch_side = below_join.partition("FileScan")
     assert "Exchange" not in catalogue_side and "Exchange" in batch_side
     assert 0 < found.count() < stored.read().count()
+
+
+def test_only_a_real_change_starts_a_version(spark, tmp_path, many_tasks):
+    updates = [
+        update(1, 1, day=2, brand=" ACME", price="2.5"),
+        update(2, 1, day=4, price="9"),
+        update(3, 1, day=4, price="NaN"),
+        update(4, 1, day=5, price="NaN"),
+        update(5, 1, day=9, price="NaN"),
+        withdrawal(6, 1, day=7),
+        withdrawal(7, 2, day=7),
+    ]
+    tables = write_tables(tmp_path, products=[product(1)], product_updates=updates * 2)
+    history = product_version_history(spark, tables)
+    periods = history.select("version_no", F.day("valid_from"), F.day("valid_to"), "update_id")
+    assert sorted(periods.collect()) == [(1, None, 4, None), (2, 4, 7, 3), (3, 9, None, 5)]

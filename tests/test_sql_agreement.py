@@ -19,9 +19,11 @@ STATEMENTS = {
     "product_top_inventory": products.TOP_INVENTORY_SQL,
     "product_stock_shortfall": products.STOCK_SHORTFALL_SQL,
     "product_catalog_upsert": products.MERGED_CATALOG_SQL,
+    "product_version_history": products.VERSION_HISTORY_SQL,
     "order_line_features": orders.LINE_FEATURES_SQL,
     "order_features": orders.ORDER_FEATURES_SQL,
     "order_features_upsert": orders.FEATURES_WITH_LOADS_SQL,
+    "order_track_record_features": orders.TRACK_RECORD_SQL,
     "order_stage_counts": orders.STAGE_COUNTS_SQL,
     "order_line_rejects": orders.LINE_REJECTS_SQL,
     "order_class_balance": orders.CLASS_BALANCE_SQL,
@@ -57,6 +59,8 @@ STATEMENTS = {
     "order_features_from_files": landing.FEATURES_FROM_FILES_SQL,
     "product_summary_from_files": landing.PRODUCT_SUMMARY_FROM_FILES_SQL,
     "housing_features_from_files": landing.HOUSING_FEATURES_FROM_FILES_SQL,
+    "csv_header_check": landing.HEADER_CHECK_SQL,
+    "product_all_columns_job": landing.PRODUCTS_WITH_ALL_COLUMNS_SQL,
 }
 
 
