@@ -7,7 +7,7 @@ paths that reach a share of the best score are selected. Pages are independent,
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -48,7 +48,7 @@ def extract_main_text(
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The text on the paths of one page that score at least `threshold` times the best."""
-    blocks = [block for block in page_blocks(html) if not _is_furniture(block.path)]
+    blocks = _without_furniture(page_blocks(html))
     scores = _smoothed(_path_scores(blocks))
     cutoff = threshold * max(scores.values(), default=0)
     selected = {path for path, score in scores.items() if score >= cutoff}
@@ -61,10 +61,23 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     return " ".join(reversed(texts))
 
 
-def _is_furniture(path: TagPath) -> bool:
-    """Whether the page itself marks the path so. The title in an article's header stays."""
-    is_title = path.in_article and path.tag in HEADINGS and path.marks == {"header"}
-    return bool(path.marks) and not is_title
+def _without_furniture(blocks: list[Block]) -> list[Block]:
+    """Leave out the paths that the page itself marks, but for the title in an article's header.
+
+    Marks that cover both a title and most of the page's prose stand on a wrapper, and do not count.
+    """
+    prose = Counter()
+    for block in blocks:
+        if block.path.tag not in HEADINGS:
+            prose[block.path.marks] += len(block.text) * block.unlinked
+    titles = {block.path.marks for block in blocks if block.path.tag == "h1"}
+    harmless = {frozenset(), *(marks for marks in titles if 2 * prose[marks] > prose.total())}
+
+    def stays(path: TagPath) -> bool:
+        is_title = path.in_article and path.tag in HEADINGS
+        return path.marks in harmless or (is_title and path.marks - {"header"} in harmless)
+
+    return [block for block in blocks if stays(block.path)]
 
 
 def _path_scores(blocks: list[Block]) -> dict[TagPath, float]:

@@ -122,6 +122,7 @@ class _BlockReader(HTMLParser):
         self._linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        tag = _standard(tag)
         if tag in _BLOCKS and not any(map(self._open_tags.get, _UNSEEN)):
             self.end_block()
             while (around := self._open[-1].path.tag) == "p" or around in _ENDED_BY.get(tag, ()):
@@ -133,7 +134,7 @@ class _BlockReader(HTMLParser):
         if tag == "h1":
             self._single_out_container()
         outer, given = self._open[-1], {name: value or "" for name, value in attrs}
-        labels, marks = _labels(given)
+        labels, marks = _labels(tag, given)
         unseen = outer.unseen or tag in _UNSEEN or _is_hidden(given)
         if tag in _BLOCKS:
             path = outer.path.step(tag, labels, marks | (_FURNITURE & {tag}))
@@ -143,6 +144,7 @@ class _BlockReader(HTMLParser):
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        tag = _standard(tag)
         if tag in _BLOCKS and not self._open[-1].unseen:
             self.end_block()
         still_open = self._open_tags[tag] - 1
@@ -173,10 +175,18 @@ class _BlockReader(HTMLParser):
         self._pieces, self._linked = [], 0
 
 
-def _labels(attributes: dict[str, str]) -> tuple[tuple[str, ...], frozenset[str]]:
-    """The words of an element's class, id and role, and those of them that mark furniture."""
+def _standard(tag: str) -> str:
+    """A custom element, whose name has a hyphen, is read as a division."""
+    return "div" if "-" in tag else tag
+
+
+def _labels(tag: str, attributes: dict[str, str]) -> tuple[tuple[str, ...], frozenset[str]]:
+    """The words of an element's class, role and id, and those of them that mark furniture.
+
+    A heading's id only repeats its text.
+    """
     labels, marks = [], set()
-    for name in ("class", "id", "role"):
+    for name in ("class", "role") if tag in HEADINGS else ("class", "role", "id"):
         for label in attributes.get(name, "").split():
             words = [word.lower() for word in _LABEL_WORD.findall(label)]
             labels += words

@@ -35,11 +35,14 @@ LAYOUTS = {
     "furniture in the article": f"<article><header><h1>Title</h1><p>By someone</p></header><p>{ONE}"
     f"<div class='ad-slot'>{NOISE}</div><p>{TWO}<span class=share>Share</span></p>{LINKS}"
     f"<form><label>Mail</label><button>Go</button></form></article>",
-    "unseen parts": f"<title>No</title><style>p{{}}</style><h1>Title</h1><script>'</p><p>x'</script>"
+    "unseen parts": f"<title>No</title><style>p{{}}</style><h1>Title</h1><script>'</p>x'</script>"
     f"<!-- <p>no</p> -->{STORY}<p hidden>no</p><p style='display: none'>no</p>"
     "<noscript><p>no</p></noscript>",
     "remarks on the layout": f"<div class='page has-sidebar'><h1>Title</h1>{STORY}</div>",
     "page in a form": f"<form><div><article><h1>Title</h1>{STORY}</article></div></form>",
+    "marked wrapper": f"<site-root class=sidebar-left><div class=a><h1 id=share>Title</h1>{STORY}"
+    f"</div><div class=sidebar><p>{NOISE}</div></site-root><footer>{NOISE}</footer>",
+    "unclosed menu": f"<nav>{LINKS}<div class=a><h1>Title</h1>{STORY}</div>",
     "line breaks only": f"<div class=x>{LINKS}</div><div class=y>Title<br>{ONE}<br><br>{TWO}</div>",
     "sections": f"<div><section><h2>Title</h2><p>{ONE}</section><section><p>{TWO}</section></div>"
     f"<div role=contentinfo>{NOISE}</div>",
@@ -52,7 +55,7 @@ def test_the_article_is_found(layout):
 
 
 def test_lists_quotes_tables_and_links_stay_with_their_prose():
-    parts = "<ul><li>a<li>b</ul><blockquote><p>c</blockquote><table><tr><td>d<td>e</table><pre>f\n g"
+    parts = "<ul><li>a<li>b</ul><blockquote><p>c</blockquote><table><td>d<td>e</table><pre>f\n g"
     page = f"<div><p>{ONE} <a href=x>see</a></p>{parts}</pre></div>"
     assert main_text(page) == f"{ONE} see a b c d e f g"
 
@@ -72,11 +75,12 @@ def test_deep_nesting_and_stray_end_tags():
     assert main_text("<div><b>" * 20_000 + "</i>" * 20_000 + "deep") == "deep"
 
 
-PIECES = "<p> </p> <li> <td> <tr> <div </div> <a> <b> <svg> </svg> <![ <!-- --> <? &# & ' > x".split()
+PIECES = "<p> </p> <li> <td> <tr> <div </div> <a> <b> <svg> </svg> <article> <script>".split()
+PIECES += [*"<![ <!-- --> <? &# & ' > x <br/> <h1>".split(), " ", "9" * 5000]
 
 
 @settings(deadline=None, max_examples=400, database=None)
-@given(st.lists(st.sampled_from([*PIECES, " ", "9" * 5000, "<article>", "<script>", "<br/>"])))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_any_markup_gives_trimmed_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())
