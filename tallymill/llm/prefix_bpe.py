@@ -67,7 +67,7 @@ class PrefixEncoder:
         return word[:-1] + chr(ord(word[-1]) + self._shift)
 
     def _compatible(self, left: int, right: int) -> bool:
-        """Undo the merges of two tokens, latest first, and see if one across them was due sooner."""
+        """Undo the merges of two tokens, latest first, to see if one across them came sooner."""
         born, ranks, deadline = self._born, self._ranks, _NEVER
         while ranks[left].get(right, _NEVER) >= deadline:
             if born[left] > born[right]:

@@ -35,7 +35,7 @@ _SCORES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.i
 
 @dataclass(frozen=True)
 class Tiling:
-    """The number of score lists, and the vectors and queries in a block. No result depends on it."""
+    """The number of score lists, and of vectors and queries per block. No result depends on it."""
 
     lists: int = 2
     vectors: int = 16_384
@@ -53,7 +53,7 @@ def quantised(embedding: Column, scale: int) -> Column:
 def top_inner_products(
     queries: DataFrame, vectors: DataFrame, k: int, tiling: Tiling = Tiling()
 ) -> DataFrame:
-    """Each query's k best vectors, or all if there are fewer: `query_id`, `rank`, `vec_id`, `score`.
+    """Each query's k best vectors, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
     Both tables have a `vec_id` and a `vector` of integers; other columns are ignored. A query never
     finds the vector with its own id, and ties go to the lesser id. Rows with a null id, vector or

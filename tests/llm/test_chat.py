@@ -78,7 +78,8 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     rows = [(None, None, "user", "last"), (None, 1, None, None), (None, 1, "<says>", "b")]
     rows += [(None, 1, "<says>", "a"), *[(2, 0, "assistant", long_text)] * 2]
     extra = {name: F.lit(0) for name in ("tokens", "turns", "section", "key", "count")}
-    nameless, *long_ones = read_back(format_windows(figures(spark, rows, COLUMNS).withColumns(extra)))
+    turns = figures(spark, rows, COLUMNS).withColumns(extra)
+    nameless, *long_ones = read_back(format_windows(turns))
     assert nameless.turns == [("", ""), ("<says>", "a"), ("<says>", "b"), ("user", "last")]
     assert [(row.targets, row.over_budget) for row in long_ones] == [([long_text], True)] * 2
 

@@ -56,19 +56,19 @@ def test_held_out_documents_are_classified(spark, larger_sample):
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
     tested = [row for row in table_rows(larger_sample, "labels") if scored[row["doc_id"]].held_out]
     for label in (0, 1):
-        hits = [scored[row["doc_id"]].predicted == label for row in tested if row["quality"] == label]
-        assert np.mean(hits) >= 0.9
+        predicted = [scored[row["doc_id"]].predicted for row in tested if row["quality"] == label]
+        assert predicted.count(label) >= 0.9 * len(predicted) > 0
 
 
 def test_held_out_labels_language_and_source_change_no_score(spark, sample, tmp_path):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     flipped = F.when(held_out, 1 - F.col("quality")).otherwise(F.col("quality"))
-    changes = {"labels": {"quality": flipped}, "documents": {"lang": F.lit(""), "source": F.lit("")}}
-    for name, columns in changes.items():
+    blanked = {"lang": F.lit(""), "source": F.lit("")}
+    for name, columns in {"labels": {"quality": flipped}, "documents": blanked}.items():
         table = spark.read.parquet(f"{sample}/{name}.parquet").withColumns(columns)
         table.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
-    before, after = (document_quality(spark, str(folder)).collect() for folder in (sample, tmp_path))
-    assert sorted(before) == sorted(after)
+    before, after = (document_quality(spark, str(folder)) for folder in (sample, tmp_path))
+    assert sorted(before.collect()) == sorted(after.collect())
 
 
 def test_one_word_can_decide(spark):
@@ -103,7 +103,7 @@ def test_odd_texts_are_scored_whole_and_without_a_shuffle(spark, model):
     texts = [None, "", " ", prose("new"), prose("new"), junk("new"), ends_badly]
     scored = score_quality(documents(spark, enumerate(texts)), model)
     assert "Exchange" not in plan_of(scored)
-    null, empty, blank, good, repeat, bad, long_bad = (row.score for row in sorted(scored.collect()))
+    null, empty, blank, good, repeat, bad, long_bad = (row[1] for row in sorted(scored.collect()))
     assert 0 <= null == empty <= 1 and 0 <= blank <= 1
     assert good == repeat > 0.9 and max(bad, long_bad) < 0.1
 

@@ -55,7 +55,8 @@ def test_any_merge_table_gives_the_ids_of_merging(seed):
             merges.append((first, second))
             tokens.append(first + second)
     ids = {token: number for number, token in enumerate(tokens)}
-    ours, theirs = PrefixEncoder(ids, merges, word_end), BPE(ids, merges, end_of_word_suffix=word_end)
+    ours = PrefixEncoder(ids, merges, word_end)
+    theirs = BPE(ids, merges, end_of_word_suffix=word_end)
     for word in ("".join(letters) for n in range(1, 10) for letters in product("ab", repeat=n)):
         assert ours.encode(word) == [token.id for token in theirs.tokenize(word)]
 
@@ -82,6 +83,7 @@ def test_the_query_digests_equal_the_library(spark, larger_sample):
     tokenizer, expected = Tokenizer.from_file(tokenizer_file()), []
     for doc in table_rows(larger_sample, "documents"):
         ids, decoded = by_the_library(tokenizer, doc["text"])
-        digests = [hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), decoded)]
+        texts = " ".join(map(str, ids)), decoded
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
         expected.append((doc["doc_id"], len(ids), *digests))
     assert sorted(document_tokens(spark, larger_sample).collect()) == sorted(expected)
