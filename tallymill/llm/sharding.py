@@ -87,10 +87,20 @@ def assign_shards(rows: DataFrame, sharding: Sharding = Sharding()) -> DataFrame
 def write_shards(rows: DataFrame, folder: str, sharding: Sharding = Sharding()) -> DataFrame:
     """Write `assign_shards` to a new folder, one Parquet file per shard, and read it back."""
     placed = assign_shards(rows, sharding)
-    placed.repartition("shard").write.partitionBy("shard").parquet(folder, compression="zstd")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = placed.repartitionById(tasks, _writing_task(tasks))
+    dealt.write.partitionBy("shard").parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
+def _writing_task(tasks: int) -> Column:
+    """Shards divide the hash space evenly, so their places in it deal them out without clashes."""
+    bits = F.substr("shard", F.lit(2), "local_depth")
+    start = F.conv(F.concat(F.lit("0"), bits), 2, 10).cast("double") / F.pow(2.0, "local_depth")
+    overflow = F.when(F.col("shard").contains("-"), F.hash("shard")).otherwise(0)
+    return F.pmod(F.floor(start * tasks) + overflow, F.lit(tasks)).cast("int")
+
+
 def _prefix(hashed: str, depth: Column) -> Column:
     return F.call_function("shiftright", F.col(hashed), HASH_BITS - depth)
 
