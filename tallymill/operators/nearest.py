@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.geo import arc_m, cartesian_m, great_circle_km
 from tallymill.operators.projection import named
 from tallymill.operators.ranking import first_per_group
-from tallymill.sources.folders import materialize
+from tallymill.sources.folders import Store, materialize, scratch_space
 
 _AXES = ("x", "y", "z")
 _PLACE = ["latitude", "longitude"]
@@ -45,16 +45,19 @@ def nearest_neighbours(
         F.struct(*_PLACE, *details).alias("point"), *named(position)
     )
 
-    measured = _search(sites, materialize(points), count, radius_m)
-    order = ["distance_m", "point.neighbour_id"]
-    nearest = first_per_group(measured, _PLACE, order, count, "neighbour_rank").select(
-        *_PLACE, *[f"point.{name}" for name in details], "distance_m", "neighbour_rank"
-    )
-    # Spark can split a crowded place only in a join whose two sides are both freshly shuffled.
-    return targets.join(materialize(nearest), _PLACE)
+    with scratch_space(targets.sparkSession) as store:
+        measured = _search(sites, store(points), count, radius_m, store)
+        order = ["distance_m", "point.neighbour_id"]
+        nearest = first_per_group(measured, _PLACE, order, count, "neighbour_rank").select(
+            *_PLACE, *[f"point.{name}" for name in details], "distance_m", "neighbour_rank"
+        )
+        # Spark can split a crowded place only in a join whose two sides are both freshly shuffled.
+        return targets.join(materialize(nearest), _PLACE)
 
 
-def _search(sites: DataFrame, points: DataFrame, count: int, radius_m: int) -> DataFrame:
+def _search(
+    sites: DataFrame, points: DataFrame, count: int, radius_m: int, store: Store
+) -> DataFrame:
     """Pairs of a site and a point, with their distance, that include every site's neighbours."""
     reach_m = radius_m + 1
     # Sides are powers of two, so that dividing by them is exact and the grids nest.
@@ -69,15 +72,15 @@ def _search(sites: DataFrame, points: DataFrame, count: int, radius_m: int) -> D
     measured = []
     while True:
         side /= _SUBDIVISION
-        visits = materialize(_worth_visiting(frontier.join(_cubes(points, side), "parent"), count))
+        visits = store(_worth_visiting(frontier.join(_cubes(points, side), "parent"), count))
         crowded = (F.col("members") > _SMALL_CUBE) & F.lit(side > _TOLERANCE_M)
         placed = points.withColumn("cube", _cube(side))
         measured.append(_measure(visits.where(~crowded), placed))
         if visits.where(crowded).isEmpty():
             return reduce(DataFrame.unionByName, measured)
         frontier = visits.where(crowded).select(*_SITE, "reach", F.col("cube").alias("parent"))
-        still_open = materialize(visits.where(crowded).select("cube").distinct())
-        points = materialize(placed.join(still_open, "cube", "left_semi").drop("cube"))
+        still_open = store(visits.where(crowded).select("cube").distinct())
+        points = store(placed.join(still_open, "cube", "left_semi").drop("cube"))
 
 
 def _cube(side: float) -> Column:

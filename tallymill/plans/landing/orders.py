@@ -20,7 +20,7 @@ from tallymill.plans.landing.feeds import (
 )
 from tallymill.plans.orders.features import feature_table, with_features
 from tallymill.plans.orders.lines import is_late_line
-from tallymill.sources.folders import materialize, output_folder
+from tallymill.sources.folders import materialize, output_folder, scratch_space
 from tallymill.sources.sinks import write_csv, write_parquet
 from tallymill.sources.tables import read_table
 
@@ -42,10 +42,11 @@ def order_features_from_files(
     Lines with the wrong number of fields are left out and copied to `<output>/quarantine`.
     """
     output = output_folder(spark, output, "order_features_from_files")
-    records = materialize(_records(read_table(spark, tables, "landed_lines")))
-    misshapen = records.where(F.col("misshapen").isNotNull()).select("misshapen.*")
-    write_parquet(misshapen.withColumn("status", F.lit(BAD_SHAPE)), f"{output}/quarantine")
-    features = materialize(_features(records))
+    with scratch_space(spark) as store:
+        records = store(_records(read_table(spark, tables, "landed_lines")))
+        misshapen = records.where(F.col("misshapen").isNotNull()).select("misshapen.*")
+        write_parquet(misshapen.withColumn("status", F.lit(BAD_SHAPE)), f"{output}/quarantine")
+        features = materialize(_features(records))
     write_csv(features, f"{output}/features", files)
     return features
 

@@ -25,7 +25,7 @@ from tallymill.plans.orders.models import (
     weighted_cases,
 )
 from tallymill.session import side_by_side
-from tallymill.sources.folders import materialize, scratch_space
+from tallymill.sources.folders import Store, materialize, scratch_space
 from tallymill.sources.tables import figures
 
 ALERT_PERCENTS = tuple(range(5, 100, 5))
@@ -125,14 +125,15 @@ def order_forest_tuning(
     spark: SparkSession, tables: str, depths: Sequence[int] = CANDIDATE_DEPTHS, folds: int = 3
 ) -> DataFrame:
     """Choose the forest's depth by cross-validation on the training orders, then test it once."""
-    examples = split_examples(read_features(spark, tables))
-    training = side(examples, TRAIN)
-    trials = _cross_validate(training, depths, folds).collect()
-    best = min(trials, key=lambda trial: (-(trial.mean_auc or 0), trial.max_depth)).max_depth
-
-    held_out = score(train_forest(training, maxDepth=best), side(examples, TEST))
-    test_auc = binary_metrics(held_out, "p_late", "is_late", []).first().auc
-    sizes = examples.agg(F.count("*"), F.count_if(F.col("split") == TRAIN)).first()
+    with scratch_space(spark) as store:
+        examples = split_examples(read_features(spark, tables), store)
+        training = side(examples, TRAIN)
+        trials = _cross_validate(training, depths, folds, store).collect()
+        best = min(trials, key=lambda trial: (-(trial.mean_auc or 0), trial.max_depth)).max_depth
+
+        held_out = score(train_forest(training, maxDepth=best), side(examples, TEST))
+        test_auc = binary_metrics(held_out, "p_late", "is_late", []).first().auc
+        sizes = examples.agg(F.count("*"), F.count_if(F.col("split") == TRAIN)).first()
     return figures(
         spark,
         [
@@ -177,7 +178,9 @@ def _held_out_by_both_models(spark: SparkSession, tables: str) -> DataFrame:
     return stacked(dict(zip(TRAINERS, scored)), "model")
 
 
-def _cross_validate(training: DataFrame, depths: Sequence[int], folds: int) -> DataFrame:
+def _cross_validate(
+    training: DataFrame, depths: Sequence[int], folds: int, store: Store
+) -> DataFrame:
     """One row per depth: the mean, least and greatest ROC area over the held-out folds."""
     spark = training.sparkSession
     training = training.withColumn("fold", fold_of("o_orderkey", folds))
@@ -188,7 +191,7 @@ def _cross_validate(training: DataFrame, depths: Sequence[int], folds: int) -> D
 
         def predictions(depth: int) -> DataFrame:
             scored = score(fit_forest(others, maxDepth=depth), training.where(held_out))
-            return materialize(scored.select("is_late", "p_late"))
+            return store(scored.select("is_late", "p_late"))
 
         return stacked(dict(zip(depths, side_by_side(spark, predictions, depths))), "max_depth")
 

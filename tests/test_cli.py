@@ -30,7 +30,7 @@ def test_further_product_columns_can_be_carried_along(spark, tmp_path):
     main(["clean-products", f"{tmp_path}/in", f"{tmp_path}/out", "--files=1", "--further-columns"])
     names, *records = csv_files(tmp_path / "out/full")[0].read_text().splitlines()
     assert names.endswith(",availability,EAN no.,file,inventory_value,is_available")
-    assert sorted(records) == [",Mug,A,B,1.0,2,x,007 ,,2.0,false", ",Mug,A,B,1.0,2,x,008,b,2.0,false"]
+    assert sorted(records) == [f",Mug,A,B,1.0,2,x,{more},2.0,false" for more in ("007 ,", "008,b")]
 
 
 @pytest.mark.parametrize(

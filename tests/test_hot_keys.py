@@ -48,7 +48,8 @@ def split_joins(fresh, monkeypatch, capsys):
 
     def listed(rows):
         explained(rows)
-        return " ".join(line for line in capsys.readouterr().out.splitlines() if "skew=true" in line)
+        steps = capsys.readouterr().out.splitlines()
+        return " ".join(step for step in steps if "skew=true" in step)
 
     monkeypatch.setattr(frame, "write", property(lambda rows: writer(explained(rows))))
     return listed

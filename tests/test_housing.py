@@ -70,7 +70,8 @@ def test_no_block_group_is_lost_to_infinities(spark, tmp_path):
     tables = write_tables(tmp_path, block_groups=[block(n, **f) for n, f in enumerate(faults)])
     features, rejects = read_features(spark, tables).toPandas(), housing_row_rejects(spark, tables)
     rejected = sorted(rejects.collect())
-    assert sorted([*features["block_id"], *(row[0] for row in rejected)]) == list(range(len(faults)))
+    accounted = [*features["block_id"], *(row.block_id for row in rejected)]
+    assert sorted(accounted) == list(range(len(faults)))
     assert features.notna().all(axis=None)
     assert rejected[:2] == [(0, "latitude", 1), (1, "total_rooms,households", 2)]
     assert_matches_sql(rejects, tables, sql.ROW_REJECTS_SQL)

@@ -132,7 +132,8 @@ def test_a_category_stays_one_with_any_number_of_values(spark, tmp_path, values)
     blocks = [block(n, ocean_proximity=f"ZONE {n}") for n in range(values)]
     features = read_features(spark, write_tables(tmp_path, block_groups=blocks))
     declared = labelled_vectors(features, fit_encoder(features)).schema["features"].metadata
-    assert [entry["num_vals"] for entry in declared["ml_attr"]["attrs"]["nominal"]] == [1, 1, values]
+    categories = declared["ml_attr"]["attrs"]["nominal"]
+    assert [category["num_vals"] for category in categories] == [1, 1, values]
 
 
 def test_finite_inputs_reach_the_model_unchanged(spark, tmp_path):

@@ -43,7 +43,7 @@ def test_further_columns_are_exported_and_incomplete_files_refused(spark, tmp_pa
         'a/products.csv,2,Mug,X,Y,2.0,3,z,6.0,false,"",Cup,007,8',
         "b/products.csv,2,Pot,X,Y,1.0,1,z,1.0,false,,,,",
     ]
-    assert read_csv_folder(tmp_path / "out/refused").values.tolist() == [["c/products.csv", "price"]]
+    assert dict(read_csv_folder(tmp_path / "out/refused").values) == {"c/products.csv": "price"}
     quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine")
     assert quarantined.collect() == [("a/products.csv", 3, "cut", "bad_shape")]
 

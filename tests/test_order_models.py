@@ -222,7 +222,8 @@ def test_one_class_gives_no_coefficients_and_no_backtest(spark, always_on_time):
 def with_volumes(spark, *extra):
     """Sixty orders that are more often late as they get larger, and some of extreme volume."""
     ordinary = [(float(volume), int(volume % 7 < volume // 10)) for volume in range(60)]
-    rows = [(n, v, 30.0 + n % 5, n % 3 / 2, late) for n, (v, late) in enumerate([*ordinary, *extra])]
+    numbered = enumerate([*ordinary, *extra])
+    rows = [(n, volume, 30.0 + n % 5, n % 3 / 2, late) for n, (volume, late) in numbered]
     return figures(spark, rows, f"o_orderkey long, {' double, '.join(INPUTS)} double, is_late int")
 
 

@@ -117,7 +117,7 @@ def test_a_merge_does_not_open_the_stored_catalogue(spark, awkward, tmp_path):
     assert stored.versions() == [0, 1]
 
 
-def test_a_lookup_shuffles_its_keys_and_not_the_catalogue(spark, sample, tmp_path, configure, capsys):
+def test_a_lookup_does_not_shuffle_the_catalogue(spark, sample, tmp_path, configure, capsys):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     stored = catalog.open_catalog(read_table(spark, sample, "products"), f"{tmp_path}/it's a store")
     found = stored.read(keys=read_table(spark, sample, "product_updates"))
