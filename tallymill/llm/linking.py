@@ -4,6 +4,7 @@ Members are compared in tiles of bounded size. A tile returns one row per linked
 per pair, and does not compare members that it already knows to be connected.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, islice
 from operator import itemgetter
@@ -12,8 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymill.llm.tables import broadcast_if_few
+from tallymill.operators.projection import stacked
 from tallymill.sources.folders import Store, ship_library
 
 # Tells which of some members of a tile are similar to one member. All are given by their places.
@@ -21,37 +24,45 @@ Test = Callable[[int, np.ndarray], np.ndarray]
 # Prepares that test from the sizes and the payloads of a tile's members.
 Measure = Callable[[np.ndarray, Sequence[bytes]], Test]
 
+_LINKS = pa.schema(dict.fromkeys(("hub", "id", "size", "company"), pa.int64()))
 _ROWS_PER_BATCH = 50_000
 
 
 def link_within_groups(
-    members: DataFrame, payloads: DataFrame, measure: Measure, store: Store
+    members: DataFrame,
+    leader: Column,
+    payloads: DataFrame,
+    measure: Measure,
+    store: Store,
+    connect_only: bool = False,
 ) -> DataFrame:
-    """Gather the similar members of each group around hubs, as stored rows of `hub` and `id`.
+    """Gather the similar members of each group around hubs: `hub`, `id`, `size` and `company`.
 
     `members` has `group`, `id` and `load`, the share of a block that the member fills. `payloads`
-    has `id`, `size` and `payload`. Two similar members of a group always get a common hub, and a
-    chain of similar members leads from every id to its hub. A hub is among its own ids.
-
-    A group is first cut into blocks that each hold its leader, the least id. That settles a crowd
-    of near copies in linear time. Members that do not reach the leader then meet all blocks.
+    has `id`, `size` and `payload`. Two similar members of a group get a common hub, or with
+    `connect_only` at least hubs that are linked. A chain of similar members leads from every id to
+    its hub, which is among its own ids. A row comes once from each tile that found it, and
+    `company` counts the hub's ids in that tile.
+
+    A group is first cut into blocks that each hold its `leader`, an aggregate of the ids. That
+    settles a crowd of near copies in linear time. Only the stragglers, which do not reach the
+    leader, then meet all blocks.
     """
     ship_library(members.sparkSession)
     groups = store(
         members.groupBy("group")
-        .agg(F.min("id").alias("leader"), F.count("*").alias("count"), _blocks().alias("blocks"))
+        .agg(leader.alias("leader"), F.count("*").alias("count"), _blocks().alias("blocks"))
         .where(F.col("count") > 1)
         .drop("count")
     )
     members = store(members.join(broadcast_if_few(groups), "group"))
-    links = store(_compare(_tiles_with_leader(members), payloads, measure))
+    links = _compare(_tiles_with_leader(members), payloads, measure)
     crowded = members.where(F.col("blocks") > 1)
-    if crowded.isEmpty():
+    if crowded.count() == 0:
         return links
-    reached = links.select(F.col("hub").alias("leader"), "id", F.lit(True).alias("settled"))
-    crowded = store(crowded.join(reached, ["leader", "id"], "left").fillna({"settled": False}))
-    further = _compare(_tiles_of_stragglers(crowded, store), payloads, measure)
-    return store(links.unionByName(further).distinct())
+    links = store(links)
+    stragglers = _tiles_of_stragglers(_with_settled(crowded, links, connect_only, store))
+    return links.unionByName(_compare(stragglers, payloads, measure))
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
@@ -63,7 +74,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     ends = links.select(F.least("hub", "id").alias("low"), F.greatest("hub", "id").alias("high"))
     edges = store(ends.where(F.col("low") < F.col("high")).distinct())
     while not _only_stars(edges):
-        edges = store(_small_star(store(_large_star(edges))))
+        edges = store(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("id"), F.col("low").alias("component"))
 
 
@@ -76,52 +87,67 @@ def _block_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("id"), F.col(blocks))
 
 
+def _ids(among: Column) -> Column:
+    return F.sort_array(F.collect_set(F.when(among, F.col("id"))))
+
+
 def _tiles_with_leader(members: DataFrame) -> DataFrame:
     return (
-        members.where(F.col("id") != F.col("leader"))
-        .groupBy("group", "leader", _block_of("blocks"))
-        .agg(F.sort_array(F.collect_set("id")).alias("ids"))
-        .select(
-            F.array_prepend("ids", F.col("leader")).alias("loose"),
-            F.array().cast("array<bigint>").alias("settled"),
-        )
+        members.groupBy("group", "leader", _block_of("blocks"))
+        .agg(_ids(F.col("id") != F.col("leader")).alias("loose"))
+        .select("loose", F.array("leader").alias("settled"), "leader")
     )
 
 
-def _tiles_of_stragglers(members: DataFrame, store: Store) -> DataFrame:
-    """Each block of unsettled members with each other block. Settled blocks never meet."""
+def _with_settled(
+    members: DataFrame, links: DataFrame, connect_only: bool, store: Store
+) -> DataFrame:
+    """Add whether a member has reached its leader, or the busiest hub that the leader hangs on."""
+    hub = F.col("hub")
+    with_leader = hub == F.col("leader")
+    if connect_only:
+        busiest = F.max_by(hub, F.struct("company", hub)).alias("outer_hub")
+        outer = links.where(hub != F.col("id")).groupBy(F.col("id").alias("leader")).agg(busiest)
+        members = members.join(broadcast_if_few(store(outer)), "leader", "left")
+        with_leader |= hub == F.col("outer_hub")
+    known = broadcast_if_few(links.select(hub, F.col("id").alias("linked")))
+    reached = (F.col("id") == F.col("linked")) & with_leader
+    settled, loose = (members.join(known, reached, how) for how in ("left_semi", "left_anti"))
+    return stacked({True: settled, False: loose}, "settled")
+
+
+def _tiles_of_stragglers(members: DataFrame) -> DataFrame:
+    """Each block of loose members with each other block. Settled blocks never meet."""
     settled, block = F.col("settled"), F.col("block")
-    layout = store(
-        members.groupBy("group")
-        .agg(_blocks(~settled).alias("loose_blocks"), _blocks(settled).alias("settled_blocks"))
-        .where(F.col("loose_blocks") > 0)
-    )
+    blocks = _blocks(~settled).alias("loose_blocks"), _blocks(settled).alias("settled_blocks")
+    layout = _for_split_join(members, "group", *blocks).where(F.col("loose_blocks") > 0)
     after_the_loose = F.col("loose_blocks") + _block_of("settled_blocks")
     partners = F.col("loose_blocks") + F.when(settled, 0).otherwise(F.col("settled_blocks"))
     return (
-        members.join(broadcast_if_few(layout), "group")
+        members.join(layout, "group")
         .withColumn("block", F.when(settled, after_the_loose).otherwise(_block_of("loose_blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .groupBy("group", F.least(block, "partner"), F.greatest(block, "partner"))
-        .agg(
-            F.sort_array(F.collect_set(F.when(~settled, F.col("id")))).alias("loose"),
-            F.sort_array(F.collect_set(F.when(settled, F.col("id")))).alias("settled"),
-        )
-        .select("loose", "settled")
+        .groupBy("group", "leader", F.least(block, "partner"), F.greatest(block, "partner"))
+        .agg(_ids(~settled).alias("loose"), _ids(settled).alias("settled"))
+        .select("loose", "settled", "leader")
     )
 
 
 def _compare(tiles: DataFrame, payloads: DataFrame, measure: Measure) -> DataFrame:
-    """The hubs of tiles given as lists of `loose` and `settled` ids. Equal tiles are done once."""
+    """The hubs of the `loose` ids of each tile, whose `settled` ids belong to its `leader`.
+
+    Groups often have the same members, and equal tiles are compared once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         links = (link for _, tile in groupby(rows, itemgetter(0)) for link in _hubs(tile, measure))
         while found := list(islice(links, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(np.array(found, np.int64).T), names=["hub", "id"])
+            yield pa.record_batch(list(np.array(found, np.int64).T), schema=_LINKS)
 
+    contents = ["leader", F.size("loose"), "loose", "settled"]
     seats = tiles.distinct().select(
-        F.xxhash64(F.size("loose"), "loose", "settled").alias("tile"),
+        F.struct("leader", F.xxhash64(*contents).alias("contents")).alias("tile"),
         F.size("loose").alias("loose_count"),
         F.posexplode(F.concat("loose", "settled")).alias("seat", "id"),
     )
@@ -130,31 +156,36 @@ def _compare(tiles: DataFrame, payloads: DataFrame, measure: Measure) -> DataFra
         seats.join(payloads, "id")
         .select("tile", settled, "id", "size", "payload")
         .repartition("tile")
-        .sortWithinPartitions("tile", "settled", "id")
-        .mapInArrow(run, "hub bigint, id bigint")
-        .distinct()
+        .sortWithinPartitions("tile", "settled", F.desc("id"))
+        .mapInArrow(run, from_arrow_schema(_LINKS))
     )
 
 
-def _hubs(tile: Iterator[tuple], measure: Measure) -> Iterator[tuple[int, int]]:
-    """Each linked member of a tile with the least id that it reaches. The loose ones come first."""
-    _, settled, ids, sizes, payloads = zip(*tile, strict=True)
-    similar = measure(np.array(sizes), payloads)
-    hubs = np.array(ids)
-    linked = np.zeros(len(ids), bool)
-    for place in range(settled.count(False)):
+def _hubs(tile: Iterator[tuple], measure: Measure) -> Iterator[tuple[int, ...]]:
+    """Each linked loose member with the leader, if it reaches that, or else the greatest id."""
+    keys, settled, ids, sizes, payloads = zip(*tile, strict=True)
+    loose, similar = settled.count(False), measure(np.array(sizes), payloads)
+    # The loose members come first. Place -1 stands for the leader, which so wins every merge.
+    hubs = np.where(settled, -1, np.arange(len(ids)))
+    for place in range(loose):
         apart = place + np.flatnonzero(hubs[place:] != hubs[place])
         if len(apart) and len(found := apart[similar(place, apart)]):
             joined = np.isin(hubs, hubs[np.append(found, place)])
             hubs[joined] = hubs[joined].min()
-            linked |= joined
-    return zip(hubs[linked].tolist(), np.array(ids)[linked].tolist(), strict=True)
+    leader, company = keys[0]["leader"], Counter(hubs.tolist())
+    for place, hub in enumerate(hubs.tolist()):
+        if company[hub] > 1 and (place < loose or ids[place] == leader):
+            yield leader if hub < 0 else ids[hub], ids[place], sizes[place], company[hub]
+
+
+def _for_split_join(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates by a key that Spark will shuffle anew, as it must to split a hot key in a join."""
+    grouped = rows.groupBy(F.col(key).alias("shuffled"))
+    return grouped.agg(F.max(key).alias(key), *aggregates).drop("shuffled")
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    # The key is an aggregate so that the join shuffles anew. Only then can Spark split a hot hub.
-    least = edges.groupBy(F.col("high").alias("node"))
-    return least.agg(F.max("high").alias(name), F.min("low").alias("least")).drop("node")
+    return _for_split_join(edges, "high", F.min("low")).toDF(name, "least")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -81,9 +81,9 @@ def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     with scratch_space(docs.sparkSession) as store:
         sketches = store(_sketches(texts, likeness))
         sets, copies = _distinct_sets(sketches, store)
-        suspects = link_within_groups(_buckets(sets, likeness), sets, likeness.by_sketches, store)
+        suspects = store(_suspects(sets, likeness, store))
         links = _confirmed(suspects, texts, likeness, store)
-        components = connected_components(links.unionByName(copies), store)
+        components = connected_components(links.select(*copies.columns).union(copies), store)
         return materialize(
             sketches.groupBy("id")
             .agg(F.max("size").alias("n_shingles"), F.count("*").alias("n_rows"))
@@ -143,6 +143,25 @@ def _distinct_sets(sketches: DataFrame, store: Store) -> tuple[DataFrame, DataFr
     return sets, linkable.join(broadcast_if_few(copied), "fingerprint").select("hub", "id")
 
 
+def _suspects(sets: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
+    """The sets that share a band and are estimated to be similar, gathered around hubs.
+
+    The set with the most company over all its buckets leads each of them, since an original shares
+    more bands with its near copies than they do with each other.
+    """
+    members = _buckets(sets, likeness)
+    shared = store(members.groupBy("group").count().where(F.col("count") > 1))
+    ranked = members.join(broadcast_if_few(shared), "group").select(
+        "group",
+        "id",
+        F.lit(1 / likeness.block_documents).alias("load"),
+        F.sum("count").over(Window.partitionBy("id")).alias("company"),
+    )
+    leader = F.max_by("id", F.struct("company", "id"))
+    found = link_within_groups(store(ranked), leader, sets, likeness.by_sketches, store)
+    return found.select("hub", "id", "size").distinct()
+
+
 def _buckets(sets: DataFrame, likeness: Likeness) -> DataFrame:
     width = hyperminhash.band_width(likeness.percent / 100, _MISS_RATE)
 
@@ -150,9 +169,8 @@ def _buckets(sets: DataFrame, likeness: Likeness) -> DataFrame:
         keys = hyperminhash.band_keys(_registers(payloads.to_pylist()), width)
         return [list_array(keys.ravel(), np.full(len(keys), keys.shape[1]))]
 
-    return derive(sets, ["id"], [F.col("payload")], compute, "keys array<bigint>").select(
-        F.explode("keys").alias("group"), "id", F.lit(1 / likeness.block_documents).alias("load")
-    )
+    banded = derive(sets, ["id"], [F.col("payload")], compute, "keys array<bigint>")
+    return banded.select(F.explode("keys").alias("group"), "id")
 
 
 def _confirmed(
@@ -167,10 +185,11 @@ def _confirmed(
     needed = having_key(texts, suspects, "id").distinct()
     sets = store(derive(needed, ["id"], [whole_text()], compute, "size bigint, payload binary"))
     load = F.greatest(F.col("size") / likeness.block_shingles, F.lit(1 / likeness.block_documents))
-    members = suspects.join(sets, "id").select(
+    members = suspects.select(
         F.col("hub").alias("group"), "id", F.least(load, F.lit(1.0)).alias("load")
     )
-    return link_within_groups(members, sets, likeness.by_sets, store)
+    hub = F.first("group")
+    return link_within_groups(members, hub, sets, likeness.by_sets, store, connect_only=True)
 
 
 def _registers(payloads: Sequence[bytes]) -> np.ndarray:

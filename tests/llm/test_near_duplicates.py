@@ -75,11 +75,18 @@ def test_crowded_buckets_lose_no_link(spark, many_tasks):
     assert grouped(spark, texts, Likeness(block_documents=8)) == all_pairs(texts)
 
 
-def test_a_crowd_of_near_copies_gives_one_link_each(spark):
-    members = spark.range(3000).select(F.lit(1).alias("group"), "id", F.lit(0.01).alias("load"))
-    payloads = members.select("id", F.lit(1).alias("size"), F.lit(bytes(8)).alias("payload"))
-    links = link_within_groups(members, payloads, Likeness().by_sets, materialize)
-    assert sorted(links.collect()) == [(0, n) for n in range(3000)]
+def test_a_crowd_around_one_original_is_confirmed_in_linear_work(spark):
+    seats = spark.sparkContext.accumulator(0)
+
+    class Counting(Likeness):
+        def by_sets(self, sizes, payloads):
+            seats.add(len(sizes))
+            return Likeness.by_sets(self, sizes, payloads)
+
+    original = words("original", 150)
+    texts = [edited(original, n, 0 if n == 300 else 4) for n in range(1500)]
+    assert {row[2] for row in grouped(spark, texts, Counting(block_documents=50))} == {0}
+    assert seats.value <= 10 * len(texts)
 
 
 def test_a_long_chain_becomes_one_component(spark):
@@ -111,7 +118,8 @@ def test_sketches_find_and_estimate_pairs_at_the_threshold(size):
     ones = hyperminhash.sketch(np.sort(hashes[:, edge:]))
     others = hyperminhash.sketch(np.sort(hashes[:, :-edge]))
     width = hyperminhash.band_width(0.75, 1e-5)
-    assert (hyperminhash.band_keys(ones, width) == hyperminhash.band_keys(others, width)).any(1).all()
+    shared = hyperminhash.band_keys(ones, width) == hyperminhash.band_keys(others, width)
+    assert shared.any(axis=1).all()
     sizes = np.full(len(ones), size - edge)
     estimates, _ = hyperminhash.estimate_jaccard(ones, size - edge, others, sizes)
     assert estimates.mean() == pytest.approx(1 - 2 * edge / size, abs=0.01)
