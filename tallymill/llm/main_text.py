@@ -21,8 +21,8 @@ THRESHOLD = 0.5
 
 # The share of a region's score that reaches the regions directly around and inside it.
 _NEIGHBOUR_WEIGHT = 0.3
-# What a path counts for outside the article or main element of a page that has one.
-_OUTSIDE_WEIGHT = 0.1
+# What a path counts for away from the title, and outside the page's article or main element.
+_UNTITLED_WEIGHT, _OUTSIDE_WEIGHT = 0.35, 0.05
 # A path with less of its text outside links is a menu, unless it is part of an article's prose.
 _LEAST_UNLINKED = 0.25
 
@@ -49,7 +49,7 @@ def extract_main_text(
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The text on the paths of one page that score at least `threshold` times the best."""
     blocks = _without_furniture(page_blocks(html))
-    scores = _smoothed(_path_scores(blocks))
+    scores = _smoothed(_weighted(_path_scores(blocks)))
     cutoff = threshold * max(scores.values(), default=0)
     selected = {path for path, score in scores.items() if score >= cutoff}
     texts, before_content = [], False
@@ -85,23 +85,33 @@ def _path_scores(blocks: list[Block]) -> dict[TagPath, float]:
     on_path = defaultdict(list)
     for block in blocks:
         on_path[block.path].append(block)
-    titled = any(path.in_article and path.tag == "h1" for path in on_path)
-    declared = any(path.in_article or path.in_main for path in on_path)
     scores = {}
     for path, found in on_path.items():
         length = sum(len(block.text) * block.unlinked for block in found)
         punctuation = sum(len(_PUNCTUATION.findall(block.text)) * block.unlinked for block in found)
-        linked = length < _LEAST_UNLINKED * sum(len(block.text) for block in found)
         is_prose = path.in_article and (path.tag == "p" or path.tag in HEADINGS)
-        if (linked and not is_prose) or (titled and not path.in_article):
-            continue
-        totals = (1 + length) * (1 + punctuation)
-        ratios = (1 + length / len(found)) * (1 + punctuation / len(found))
-        outside = declared and not (path.in_article or path.in_main)
-        scores[path] = (totals * ratios) ** 0.25 * (_OUTSIDE_WEIGHT if outside else 1)
+        if is_prose or length >= _LEAST_UNLINKED * sum(len(block.text) for block in found):
+            totals = (1 + length) * (1 + punctuation)
+            ratios = (1 + length / len(found)) * (1 + punctuation / len(found))
+            scores[path] = (totals * ratios) ** 0.25
     return scores
 
 
+def _weighted(scores: dict[TagPath, float]) -> dict[TagPath, float]:
+    """Fuse the scores with what the page declares: its article, its main element, its title."""
+    titled = {path.region for path in scores if path.tag == "h1"}
+    if any(region.in_article for region in titled):
+        return {path: score for path, score in scores.items() if path.in_article}
+    declared = any(path.in_article or path.in_main for path in scores)
+
+    def weight(path: TagPath) -> float:
+        if declared and not (path.in_article or path.in_main):
+            return _OUTSIDE_WEIGHT
+        return 1 if titled & {path.region, path.region.region} else _UNTITLED_WEIGHT
+
+    return {path: score * weight(path) for path, score in scores.items()}
+
+
 def _smoothed(scores: dict[TagPath, float]) -> dict[TagPath, float]:
     """Give each path the best score in its region, and a share of the best one next to that."""
     best, nearby = defaultdict(float), defaultdict(float)

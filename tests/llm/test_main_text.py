@@ -30,6 +30,8 @@ LAYOUTS = {
     "title above the body": f"<div class=post><h1>Title</h1><div class=body>{STORY}</div></div>",
     "table": f"<table><tr><td class=l>{LINKS}<td class=m><h1>Title</h1>{STORY}<tr><td>{NOISE}",
     "longer comments": f"<div id=story><h1>Title</h1>{STORY}</div><div id=readerComments>{CHATTER}",
+    "unmarked comments": f"<div class=k><h1>Title</h1>{STORY}</div><div class=q><p>{ONE}</div>",
+    "title on its own": f"<div class=k><h1>Title</h1></div><div class=q>{STORY}</div>",
     "comments as articles": f"<article><h1>Title</h1>{STORY}<section><article>{CHATTER}</article>"
     "</section></article>",
     "furniture in the article": f"<article><header><h1>Title</h1><p>By someone</p></header><p>{ONE}"
