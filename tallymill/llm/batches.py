@@ -42,6 +42,8 @@ def derive(
                 results = compute(*part.columns[len(kept) :])
                 arrays = [pa.array(*typed) for typed in zip(results, added_types, strict=True)]
                 yield pa.record_batch([*part.columns[: len(kept)], *arrays], names=names)
+        # The worker lives on, and its next task may need the memory for something other than Arrow.
+        pa.default_memory_pool().release_unused()
 
     schema = StructType([*rows.select(*sent[: len(kept)]).schema, *added])
     numbered = [column.alias(f"c{place}") for place, column in enumerate(sent)]

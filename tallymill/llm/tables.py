@@ -3,15 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.session import split_skewed_joins
+from tallymill.session import prefer, split_skewed_joins
 
 # Rows of a few numbers each, so some tens of megabytes in all.
 BROADCAST_ROWS = 1_000_000
 
+# A batch for Python is held several times outside the heap, which Spark's usual 64 MB makes costly.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<folder>/<name>.parquet`, and let the session split the hot keys of its joins."""
+    """Read `<folder>/<name>.parquet`, in a session that splits hot keys and sends small batches."""
     split_skewed_joins(spark)
+    prefer(spark, _SMALL_BATCHES)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
