@@ -93,6 +93,6 @@ def test_tasks_grow_with_the_rows():
 
 def test_one_against_rest_equals_spark_ml(examples):
     learner = GBTClassifier(maxIter=2, maxDepth=2, seed=7)
-    ours = OneAgainstRest.fit(learner, examples, ["id"], ROWS, 3).with_prediction(examples)
+    ours = OneAgainstRest.fit(learner, examples, ["id"], 3).with_prediction(examples)
     theirs = OneVsRest(classifier=learner, parallelism=3).fit(examples).transform(examples)
     assert ours.select("id", "prediction").collect() == theirs.select("id", "prediction").collect()

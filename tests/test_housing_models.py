@@ -108,9 +108,9 @@ def test_the_forest_query_scores_only_test_rows_and_has_its_settings(spark, awkw
     assert sorted(predictions["block_id"]) == sorted(complete["block_id"])
     assert set(predictions.dropna()["split"]) == {"test"}
     assert sum(grove.getNumTrees for grove, _ in fits) == 100
-    for grove, partitions in fits:
+    for grove, _ in fits:
         assert (grove.getMaxDepth(), grove.getSubsamplingRate(), grove.numFeatures) == (20, 0.8, 16)
-        assert grove.getFeatureSubsetStrategy() == "all" and partitions > 1
+        assert grove.getFeatureSubsetStrategy() == "all"
 
 
 def test_the_boosted_query_learns_each_band_and_has_its_settings(spark, tmp_path, fits):
@@ -121,10 +121,17 @@ def test_the_boosted_query_learns_each_band_and_has_its_settings(spark, tmp_path
     for row in predictions:
         assert row.predicted_band == (row[BAND] if row.split == "test" else None)
     assert len(fits) == 2
-    for model, partitions in fits:
+    for model, _ in fits:
         assert (model.getNumTrees, model.getMaxDepth(), model.getStepSize()) == (60, 6, 0.05)
         assert (model.getSubsamplingRate(), model.getSeed(), model.numFeatures) == (0.8, 42, 16)
-        assert partitions > 1
+
+
+@pytest.mark.parametrize("model", SMALL_TRAINERS)
+def test_a_fit_may_run_on_several_partitions(spark, tmp_path, fits, model):
+    features = read_features(spark, write_tables(tmp_path, block_groups=two_bands(90)))
+    scored = models.predict_held_out(Examples.of(features), partial(SMALL_TRAINERS[model], tasks=3))
+    assert {partitions for _, partitions in fits} == {3}
+    assert {row.predicted_band == row[BAND] for row in scored.collect()} == {True}
 
 
 @pytest.mark.parametrize("values", [31, 45])
