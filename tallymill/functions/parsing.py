@@ -15,7 +15,7 @@ _DOUBLE = r"\A *+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN) *+\z"
 _PARTS = r"\A *+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *+\z"
 _DATE = r"\A *+\d{4}-\d\d?-\d\d?(?:[ T]|\z)"
 
-_INT_DIGITS = 10
+_TOO_MANY_DIGITS = 11
 
 
 def parse_integer(text: Column, data_type: IntegralType = LongType()) -> Column:
@@ -35,10 +35,10 @@ def parse_whole_part(text: Column) -> Column:
     """
     sign, whole, fraction, exponent = (F.regexp_extract(text, _PARTS, n) for n in (1, 2, 3, 4))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.when(exponent != "", exponent.cast("double")).otherwise(0)
-    width = F.when(digits != "", F.length(digits) - F.length(fraction) + shift).otherwise(0)
-    kept = F.rpad(digits, F.greatest(width, F.lit(0)).cast("int"), "0")
-    cut = F.when(width <= _INT_DIGITS, F.concat(sign, F.lit("0"), kept).try_cast("int"))
+    shift = F.concat(exponent, F.lit(".0")).cast("double")
+    width = F.greatest(F.length(digits) - F.length(fraction) + shift, F.lit(0))
+    kept = F.rpad(digits, F.least(width, F.lit(_TOO_MANY_DIGITS)).cast("int"), "0")
+    cut = F.concat(sign, F.lit("0"), kept).try_cast("int")
     return F.when(text.rlike(_INTEGER), text.try_cast("int")).when(text.rlike(_PARTS), cut)
 
 
