@@ -14,7 +14,7 @@ from tallymill.llm.tables import named
 from tallymill.sources.folders import ship_library
 
 # Bytes of text, or elements of arrays, in one slice. Working arrays are a multiple of this.
-SLICE_SIZE = 2 << 20
+SLICE_SIZE = 1 << 20
 
 
 def derive(

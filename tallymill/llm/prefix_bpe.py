@@ -15,7 +15,7 @@ import ahocorasick
 _WORD_END_SHIFT = 0x1000
 # Ranks before and after those of all merges.
 _UNMERGED, _NEVER = -1, 10**9
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 80_000
 
 
 class PrefixEncoder:

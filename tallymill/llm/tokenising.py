@@ -26,7 +26,7 @@ from tallymill.llm.word_splitting import WordSplitter, byte_symbols
 
 MAX_FILE_BYTES = 64 << 20
 
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES = 320_000
 _MEMO_KEY_LENGTH = 64
 _UNSUPPORTED_IN_MODEL = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_IN_TOKENS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -106,7 +106,7 @@ class _Codec:
         settings = json.loads(tokenizer.to_str())
         model = settings["model"]
         encoder = PrefixEncoder(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
-        self._splitter = WordSplitter(tokenizer)
+        self._splitter = WordSplitter(tokenizer, settings["pre_tokenizer"])
         self._word_ids = _Memo(lambda word: _packed(encoder.encode(byte_symbols(word))))
         self._special_ids = {t["content"]: _packed([t["id"]]) for t in settings["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)

@@ -5,7 +5,6 @@ For common characters, lower-casing and one search give the same words, and that
 if it agrees with the tokenizer on all of those characters.
 """
 
-import json
 import re
 from collections.abc import Iterable
 from itertools import chain
@@ -38,11 +37,11 @@ def byte_symbols(word: str) -> str:
 
 
 class WordSplitter:
-    """Finds the normalised words of texts."""
+    """Finds the normalised words of texts. `splitting` holds the pre-tokeniser's settings."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, tokenizer: Tokenizer, splitting: dict) -> None:
         self._normaliser, self._pre_tokeniser = tokenizer.normalizer, tokenizer.pre_tokenizer
-        steps = json.loads(tokenizer.to_str())["pre_tokenizer"].get("pretokenizers", [{}])
+        steps = splitting.get("pretokenizers", [{}])
         self._pattern = regex.compile(steps[0].get("pattern", {}).get("Regex", _USUAL_PATTERN))
         self._lowers = self._by_tokenizer("A") == ["a"]
         self._has_shortcut = self._by_shortcut(_PROBE) == self._by_tokenizer(_PROBE)
