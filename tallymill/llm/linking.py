@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.llm.tables import broadcast_if_few
+from tallymill.llm.tables import broadcast_if_few, having_key
 from tallymill.operators.projection import stacked
 from tallymill.sources.folders import Store, ship_library
 
@@ -62,7 +62,7 @@ def link_within_groups(
         return links
     links = store(links)
     stragglers = _tiles_of_stragglers(_with_settled(crowded, links, connect_only, store))
-    return links.unionByName(_compare(stragglers, payloads, measure))
+    return links.unionByName(_compare(stragglers, having_key(payloads, crowded, "id"), measure))
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
