@@ -124,10 +124,15 @@ def drop_contaminated(
 
 
 def _templates(rows: DataFrame, key: str) -> DataFrame:
-    """Each text as `values`, its words in upper case, and `slots`, their placeholders or nulls."""
+    """Each text as `values`, its words in upper case, and `slots`, their placeholders or nulls.
+
+    Capitals may mark names or be a mere matter of style, so each text is read in both ways: with
+    `open_names`, for which other names may stand, and with its names as ordinary words.
+    """
     words = rows.select(key, F.regexp_extract_all(whole_text(), F.lit(_WORD), 0).alias("words"))
     folded = words.withColumn("values", F.transform("words", lambda word: F.upper(word)))
-    return folded.select(key, "values", F.zip_with("words", "values", _placeholder).alias("slots"))
+    typed = folded.select(key, "values", F.zip_with("words", "values", _placeholder).alias("slots"))
+    return typed.withColumn("open_names", F.explode(F.lit([True, False])))
 
 
 def _placeholder(word: Column, value: Column) -> Column:
@@ -145,7 +150,8 @@ def _window_key(width: int, overlap: Overlap) -> Column:
     """The hash of the `width` words from `start`."""
     places = [F.col("start") + step for step in range(width)]
     values = [F.get("values", place) for place in places]
-    slots = [F.get("slots", place) for place in places]
+    types = [F.get("slots", place) for place in places]
+    slots = [F.when(F.col("open_names") | (slot != NAME), slot) for slot in types]
     fixed = sum(slot.isNull().cast("int") for slot in slots)
     template = F.xxhash64(*map(F.coalesce, slots, values))
     return F.when(fixed >= overlap.fixed_words, template).otherwise(F.xxhash64(*values))
@@ -164,11 +170,11 @@ def _in_window(array: str) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The windows of each item in the spellings that decide which of its words pass for names."""
+    """The windows of each item, both as a sentence of its own and as the rest of another."""
     text = whole_text()
     first, rest = F.left(text, F.lit(1)), F.substr(text, F.lit(2))
     either_start = [F.concat(case(first), rest) for case in (F.upper, F.lower)]
-    spellings = F.array_distinct(F.array(*either_start, F.upper(text), F.initcap(text)))
+    spellings = F.array_distinct(F.array(*either_start))
     items = benchmark.select("item_id", F.explode(spellings).alias("text"))
     templates = (
         _templates(items, "item_id")

@@ -19,6 +19,8 @@ QUESTION = (
 )
 ASKED = QUESTION.format(a="Nora", b="Ivo", n=3, m=12, unit="miles")
 PASSAGE = prose("passage", 50)
+ROUTE = "Did Ada ride from Lund to Oslo in 9 hours, or did Bo sail to Riga before May ended?"
+PLAIN = words("plain", 24)
 ITEMS = [
     (1, ASKED),
     (2, PASSAGE),
@@ -29,6 +31,8 @@ ITEMS = [
     (7, ""),
     (None, prose("nameless", 20)),
     (8, "小明有三个苹果他又买了五个现在一共有几个苹果"),
+    (9, ROUTE),
+    (10, " ".join(PLAIN)),
     (1, ASKED),
 ]
 
@@ -40,6 +44,9 @@ LEAKS = {
     "upper case": (PASSAGE.upper(), 2, False),
     "lower case": (ASKED.lower(), 1, False),
     "title case": (PASSAGE.title(), 2, False),
+    "many names in lower case": (ROUTE.lower(), 9, False),
+    "mixed case": (" ".join(w if n % 3 else w.title() for n, w in enumerate(PLAIN)), 10, False),
+    "new number in upper case": (ROUTE.replace("9 hours", "two days").upper(), 9, True),
     "respaced": (PASSAGE.replace(".", " !").replace(" ", "\n "), 2, False),
     "thirteen words": (" ".join(PASSAGE.split()[11:24]), 2, False),
     "word put in": (PASSAGE.replace(". ", " indeed. "), 2, False),
