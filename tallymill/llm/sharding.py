@@ -39,7 +39,7 @@ class Sharding:
 
 
 def build_directory(rows: DataFrame, sharding: Sharding = Sharding()) -> DataFrame:
-    """The buckets that hold rows: `local_depth`, `prefix`, `n_rows`, `n_bytes`, `largest_row`.
+    """The buckets that hold rows: `local_depth`, `prefix`, `n_rows` and `n_bytes`.
 
     Only a bucket whose rows all have one hash can stay over the limit, since no bit divides it.
     """
@@ -69,8 +69,7 @@ def assign_shards(rows: DataFrame, sharding: Sharding = Sharding()) -> DataFrame
     """
     directory = build_directory(rows, sharding)
     overflowing = (F.col("n_bytes") > sharding.max_bytes) & (F.col("n_rows") > 1)
-    page_rows = F.greatest(F.floor(sharding.max_bytes / F.col("largest_row")), F.lit(1))
-    entry = F.struct("local_depth", F.when(overflowing, page_rows).alias("page_rows"))
+    entry = F.struct("local_depth", overflowing.alias("overflowing"))
     carried = [named(name) for name in rows.columns if name.lower() not in _ADDED]
     placed = _looked_up(
         rows.select(F.struct(*carried).alias("row"), *sharding.measures()),
@@ -79,8 +78,8 @@ def assign_shards(rows: DataFrame, sharding: Sharding = Sharding()) -> DataFrame
     bits = F.left(F.lpad(F.bin("hash"), HASH_BITS, "0"), F.col("entry.local_depth"))
     placed = placed.withColumn("shard", F.concat(F.lit("b"), bits))
     if not directory.where(overflowing).isEmpty():
-        paged = F.col("entry.page_rows").isNotNull()
-        placed = placed.where(~paged).unionByName(_in_overflow_shards(placed.where(paged)))
+        paged = _in_overflow_shards(placed.where("entry.overflowing"), sharding.max_bytes)
+        placed = placed.where(~F.col("entry.overflowing")).unionByName(paged)
     return placed.select("row.*", "shard", "entry.local_depth", "n_bytes")
 
 
@@ -110,7 +109,6 @@ def _buckets(pending: DataFrame, top: int, max_bytes: int) -> DataFrame:
     cells = pending.groupBy(_prefix("hash", F.lit(top + LEVEL_BITS))).agg(
         F.count("*").alias("n_rows"),
         F.sum("n_bytes").alias("n_bytes"),
-        F.max("n_bytes").alias("largest_row"),
         F.min("hash").alias("lowest"),
         F.max("hash").alias("highest"),
     )
@@ -121,8 +119,8 @@ def _buckets(pending: DataFrame, top: int, max_bytes: int) -> DataFrame:
         .groupBy(depth, _prefix("lowest", depth).alias("prefix"))
         .agg(
             *[F.sum(name).alias(name) for name in ("n_rows", "n_bytes")],
-            *[F.max(name).alias(name) for name in ("largest_row", "highest")],
             F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
         )
     )
 
@@ -135,7 +133,7 @@ def _buckets(pending: DataFrame, top: int, max_bytes: int) -> DataFrame:
     return (
         buckets.withColumns({"arises": (depth == 0) | splits(*parent), "splits": splits(*own)})
         .where("arises")
-        .select("local_depth", "prefix", "n_rows", "n_bytes", "largest_row", "splits")
+        .select("local_depth", "prefix", "n_rows", "n_bytes", "splits")
     )
 
 
@@ -159,10 +157,22 @@ def _looked_up(rows: DataFrame, directory: DataFrame) -> DataFrame:
     return rows
 
 
-def _in_overflow_shards(rows: DataFrame) -> DataFrame:
-    """Each input partition fills its own overflow shards, so a hot key never meets in one task."""
-    place = F.row_number().over(Window.partitionBy("hash", "origin").orderBy("n_bytes")) - 1
-    page = F.floor(place / F.col("entry.page_rows"))
+def _in_overflow_shards(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """Each input partition fills its own overflow shards, so a hot key never meets in one task.
+
+    The rows are laid end to end, and a shard takes those that start in its stretch. That is three
+    quarters of the limit, so the last row may stick out. A longer row fills a stretch by itself.
+    Their contents fix the order of the rows, so a task that is run again fills the same shards.
+    """
+    spare, size = max_bytes // 4, F.col("n_bytes")
+    stretch = max(max_bytes - spare, 1)
+    room = F.when(size > spare, stretch).otherwise(size)
+    so_far = (
+        Window.partitionBy("hash", "origin")
+        .orderBy(size.desc(), F.xxhash64(F.to_json("row")))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    page = F.floor((F.sum(room).over(so_far) - room) / stretch)
     return (
         rows.withColumn("origin", F.spark_partition_id())
         .withColumn("shard", F.concat_ws("-", "shard", "origin", page))

@@ -59,6 +59,23 @@ def test_hot_keys_overflow_and_a_long_text_stands_alone(spark, tmp_path):
     assert len(list(tmp_path.glob("shards/shard=*/*.parquet"))) == len(shards)
 
 
+def test_overflow_shards_do_not_depend_on_the_order_in_which_rows_arrive(spark):
+    rows = [(7, f"text {n:05d}") for n in range(60)]
+    forwards, backwards = (
+        sorted(assign_shards(documents(spark, given).coalesce(1), Sharding(100)).collect())
+        for given in (rows, rows[::-1])
+    )
+    assert forwards == backwards
+
+
+def test_one_long_text_does_not_leave_a_hot_keys_shards_nearly_empty(spark):
+    rows = [(7, "x" * size) for size in [990, 260, 251, 250, 0, *[10] * 1000]]
+    placed = assign_shards(documents(spark, rows).coalesce(1), Sharding(1000))
+    sizes = [size for _, size in placed.groupBy("shard").sum("n_bytes").collect()]
+    assert sum(sizes) == sum(len(text) for _, text in rows)
+    assert max(sizes) <= 1000 and len(sizes) <= 2 * sum(sizes) / 1000
+
+
 def test_no_rows_give_no_shards(spark, tmp_path):
     assert write_shards(documents(spark, []), f"{tmp_path}/shards").collect() == []
 
