@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.llm.tables import broadcast_if_few, having_key
+from tallymill.llm.tables import broadcast_if_few, having_key, lacking_key
 from tallymill.operators.projection import stacked
 from tallymill.sources.folders import Store, ship_library
 
@@ -23,9 +23,13 @@ from tallymill.sources.folders import Store, ship_library
 Test = Callable[[int, np.ndarray], np.ndarray]
 # Prepares that test from the sizes and the payloads of a tile's members.
 Measure = Callable[[np.ndarray, Sequence[bytes]], Test]
+# Of stored rows of `id` and `family`, keeps at least the ids that are similar to another family's.
+Sieve = Callable[[DataFrame], DataFrame]
 
 _LINKS = pa.schema(dict.fromkeys(("hub", "id", "size", "company"), pa.int64()))
 _ROWS_PER_BATCH = 50_000
+# Up to this many blocks of stragglers are compared sooner than sieved. The links are the same.
+_FEW_BLOCKS = 4
 
 
 def link_within_groups(
@@ -33,6 +37,7 @@ def link_within_groups(
     leader: Column,
     payloads: DataFrame,
     measure: Measure,
+    sieve: Sieve,
     store: Store,
     connect_only: bool = False,
 ) -> DataFrame:
@@ -46,7 +51,8 @@ def link_within_groups(
 
     A group is first cut into blocks that each hold its `leader`, an aggregate of the ids. That
     settles a crowd of near copies in linear time. Only the stragglers, which do not reach the
-    leader, then meet all blocks.
+    leader, then meet all blocks. Where they are many, the `sieve` first takes out the members that
+    cannot gain another link.
     """
     ship_library(members.sparkSession)
     groups = store(
@@ -61,7 +67,8 @@ def link_within_groups(
     if crowded.count() == 0:
         return links
     links = store(links)
-    stragglers = _tiles_of_stragglers(_with_settled(crowded, links, connect_only, store))
+    marked = _with_settled(crowded, links, connect_only, store)
+    stragglers = _tiles_of_stragglers(_sieved(marked, links, sieve, store))
     return links.unionByName(_compare(stragglers, having_key(payloads, crowded, "id"), measure))
 
 
@@ -91,6 +98,10 @@ def _ids(among: Column) -> Column:
     return F.sort_array(F.collect_set(F.when(among, F.col("id"))))
 
 
+def _busiest_hub() -> Column:
+    return F.max_by("hub", F.struct("company", "hub"))
+
+
 def _tiles_with_leader(members: DataFrame) -> DataFrame:
     return (
         members.groupBy("group", "leader", _block_of("blocks"))
@@ -106,7 +117,7 @@ def _with_settled(
     hub = F.col("hub")
     with_leader = hub == F.col("leader")
     if connect_only:
-        busiest = F.max_by(hub, F.struct("company", hub)).alias("outer_hub")
+        busiest = _busiest_hub().alias("outer_hub")
         outer = links.where(hub != F.col("id")).groupBy(F.col("id").alias("leader")).agg(busiest)
         members = members.join(broadcast_if_few(store(outer)), "leader", "left")
         with_leader |= hub == F.col("outer_hub")
@@ -116,6 +127,20 @@ def _with_settled(
     return stacked({True: settled, False: loose}, "settled")
 
 
+def _sieved(members: DataFrame, links: DataFrame, sieve: Sieve, store: Store) -> DataFrame:
+    """In groups of many stragglers, keep the members that may be similar beyond their own hub."""
+    loose = members.groupBy("group").agg(_blocks(~F.col("settled")).alias("loose_blocks"))
+    scattered = store(loose.where(F.col("loose_blocks") > _FEW_BLOCKS))
+    if scattered.isEmpty():
+        return members
+    doubtful = store(having_key(members, scattered, "group"))
+    hubs = links.groupBy("id").agg(_busiest_hub().alias("hub"))
+    known = doubtful.select("id").distinct().join(hubs, "id", "left")
+    hopeful = store(sieve(store(known.select("id", F.coalesce("hub", "id").alias("family")))))
+    others = lacking_key(members, scattered, "group")
+    return others.unionByName(having_key(doubtful, hopeful, "id"))
+
+
 def _tiles_of_stragglers(members: DataFrame) -> DataFrame:
     """Each block of loose members with each other block. Settled blocks never meet."""
     settled, block = F.col("settled"), F.col("block")

@@ -9,6 +9,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from xxhash import xxh3_128_digest
 
 from tallymill.llm import hyperminhash
 from tallymill.llm.batches import derive, list_array
-from tallymill.llm.linking import Test, connected_components, link_within_groups
+from tallymill.llm.linking import Sieve, Test, connected_components, link_within_groups
 from tallymill.llm.tables import broadcast_if_few, having_key, lacking_key, whole_text
 from tallymill.llm.words import shingle_sets
 from tallymill.sources.folders import Store, materialize, scratch_space
@@ -81,8 +82,9 @@ def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     with scratch_space(docs.sparkSession) as store:
         sketches = store(_sketches(texts, likeness))
         sets, copies = _distinct_sets(sketches, store)
-        suspects = store(_suspects(sets, likeness, store))
-        links = _confirmed(suspects, texts, likeness, store)
+        sieve = partial(_sharing_enough, texts=texts, likeness=likeness, store=store)
+        suspects = store(_suspects(sets, likeness, sieve, store))
+        links = _confirmed(suspects, texts, likeness, sieve, store)
         components = connected_components(links.select(*copies.columns).union(copies), store)
         return materialize(
             sketches.groupBy("id")
@@ -143,7 +145,7 @@ def _distinct_sets(sketches: DataFrame, store: Store) -> tuple[DataFrame, DataFr
     return sets, linkable.join(broadcast_if_few(copied), "fingerprint").select("hub", "id")
 
 
-def _suspects(sets: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
+def _suspects(sets: DataFrame, likeness: Likeness, sieve: Sieve, store: Store) -> DataFrame:
     """The sets that share a band and are estimated to be similar, gathered around hubs.
 
     The set with the most company over all its buckets leads each of them, since an original shares
@@ -158,7 +160,7 @@ def _suspects(sets: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
         F.sum("count").over(Window.partitionBy("id")).alias("company"),
     )
     leader = F.max_by("id", F.struct("company", "id"))
-    found = link_within_groups(store(ranked), leader, sets, likeness.by_sketches, store)
+    found = link_within_groups(store(ranked), leader, sets, likeness.by_sketches, sieve, store)
     return found.select("hub", "id", "size").distinct()
 
 
@@ -174,7 +176,7 @@ def _buckets(sets: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _confirmed(
-    suspects: DataFrame, texts: DataFrame, likeness: Likeness, store: Store
+    suspects: DataFrame, texts: DataFrame, likeness: Likeness, sieve: Sieve, store: Store
 ) -> DataFrame:
     """The true links among the suspects of each hub."""
 
@@ -189,7 +191,35 @@ def _confirmed(
         F.col("hub").alias("group"), "id", F.least(load, F.lit(1.0)).alias("load")
     )
     hub = F.first("group")
-    return link_within_groups(members, hub, sets, likeness.by_sets, store, connect_only=True)
+    return link_within_groups(members, hub, sets, likeness.by_sets, sieve, store, connect_only=True)
+
+
+def _sharing_enough(
+    families: DataFrame, texts: DataFrame, likeness: Likeness, store: Store
+) -> DataFrame:
+    """The ids of which other families hold enough shingles for a link.
+
+    Linked sets share at least the threshold's part of each of them. So one count of shingles rules
+    out, exactly, the documents that have no more than a passage in common with the rest.
+    """
+
+    def compute(batch: pa.Array) -> tuple[list, pa.Array]:
+        sets = shingle_sets(batch, likeness.shingle_words)
+        sizes = [len(shingles) for shingles in sets]
+        return sizes, list_array(np.concatenate(sets).view(np.int64), sizes)
+
+    needed = texts.join(broadcast_if_few(families), "id")
+    columns = "size bigint, shingles array<bigint>"
+    sets = store(derive(needed, ["id", "family"], [whole_text()], compute, columns))
+    held = sets.select("id", "family", "size", F.explode("shingles").alias("shingle"))
+    spread = held.groupBy("shingle").agg((F.min("family") < F.max("family")).alias("widespread"))
+    return (
+        having_key(held, store(spread.where("widespread")), "shingle")
+        .groupBy("id")
+        .agg(F.count("*").alias("shared"), F.min("size").alias("size"))
+        .where(100 * F.col("shared") >= likeness.percent * F.col("size"))
+        .select("id")
+    )
 
 
 def _registers(payloads: Sequence[bytes]) -> np.ndarray:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm import hyperminhash
-from tallymill.llm.linking import connected_components, link_within_groups
+from tallymill.llm.linking import connected_components
 from tallymill.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_groups
 from tallymill.llm.queries import near_duplicate_documents
 from tallymill.llm.sql import NEAR_DUPLICATES_SQL
@@ -89,6 +89,27 @@ def test_a_crowd_around_one_original_is_confirmed_in_linear_work(spark):
     assert seats.value <= 10 * len(texts)
 
 
+@pytest.mark.parametrize("own_words", [26, 45])
+def test_documents_that_only_share_a_passage_are_not_all_compared(spark, own_words):
+    seats = spark.sparkContext.accumulator(0)
+
+    class Counting(Likeness):
+        def by_sketches(self, sizes, payloads):
+            seats.add(len(sizes))
+            return Likeness.by_sketches(self, sizes, payloads)
+
+        def by_sets(self, sizes, payloads):
+            seats.add(len(sizes))
+            return Likeness.by_sets(self, sizes, payloads)
+
+    passage = words("passage", 70)
+    twins = [" ".join(passage + words(n // 2, own_words) + [f"end{n}"]) for n in range(400)]
+    little_else = [" ".join(passage + words(f"short{n}", 3 * n)) for n in range(1, 7)]
+    texts = twins + little_else
+    assert grouped(spark, texts, Counting(block_documents=4)) == all_pairs(texts)
+    assert seats.value <= 25 * len(texts)
+
+
 def test_a_long_chain_becomes_one_component(spark):
     order = random.Random(1).sample(range(200), 200)
     links = figures(spark, zip(order, order[1:]), "hub bigint, id bigint")
