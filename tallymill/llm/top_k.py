@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.tables import broadcast_if_few
 from tallymill.operators.ranking import first_per_group
 from tallymill.sources.folders import materialize, scratch_space, ship_library
 
@@ -73,7 +74,7 @@ def top_inner_products(
         nominees = on_tiles(queries, partial(_nominate, depth=k, share=share))
         kth = _ranked(nominees, k).where(F.col("rank") == k)
         cutoffs = kth.select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff"))
-        informed = queries.join(cutoffs, "vec_id", "left")
+        informed = queries.join(broadcast_if_few(store(cutoffs)), "vec_id", "left")
         return materialize(_ranked(on_tiles(informed, partial(_report_and_resolve, k=k)), k))
 
 
