@@ -94,8 +94,9 @@ def _blocks(files: DataFrame, layout: TokenFormat) -> DataFrame:
 
 
 def _arrow_opens(file: str) -> bool:
+    """Arrow may know a kind of store and yet lack the address or the rights that Spark has."""
     try:
-        arrow_location(file)
+        _read(file, 0, 1)
     except (pa.ArrowException, OSError):
         return False
     return True

@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyarrow.fs import LocalFileSystem
 
+from tallymill.llm import token_counts
 from tallymill.llm.token_counts import TokenFormat, count_tokens
 
 END = 258
@@ -50,5 +52,13 @@ def test_a_store_that_only_spark_can_open(spark, tmp_path, configure):
     assert counted(spark, "viewfs://tokens/in", TokenFormat(END, block_tokens=8)) == expected
 
 
+def test_a_store_that_arrow_knows_but_cannot_read(spark, tmp_path, configure, monkeypatch):
+    expected = write(tmp_path, "<u2")
+    configure({"fs.viewfs.mounttable.guarded.link./in": tmp_path.as_uri()})
+    unreadable = LocalFileSystem(), f"{tmp_path}/absent"
+    monkeypatch.setattr(token_counts, "arrow_location", lambda path: unreadable)
+    assert counted(spark, "viewfs://guarded/in", TokenFormat(END, block_tokens=8)) == expected
+
+
 def test_an_empty_folder_gives_no_rows(spark, tmp_path):
     assert counted(spark, tmp_path, TokenFormat(END)) == []
