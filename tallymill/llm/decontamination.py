@@ -3,10 +3,9 @@
 Both sides are cut into words, and every number, name and unit becomes a typed placeholder. Windows
 of these templates are hashed and joined. Windows that put an item at the same offset of a document
 form an alignment, which counts if it fills the slots consistently. All of it is Spark SQL, and the
-documents are scanned but never shuffled.
+documents are scanned once and never shuffled.
 """
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -46,6 +45,8 @@ _WORD = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++)*+|[{_UNSPAC
 
 # What a window and each of its words take in a broadcast, besides their letters.
 _WINDOW_BYTES, _WORD_BYTES = 128, 32
+# What a 64-bit cell of the Bloom filter takes in a broadcast, and how many of its bits a key sets.
+_CELL_BYTES, _BITS_PER_KEY = 64, 4
 
 
 @dataclass(frozen=True)
@@ -74,21 +75,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     searched whole. Null and empty texts match nothing. Rows that share an id, or have none, are
     judged as one. Other columns are ignored, and an empty table on either side gives no rows.
 
-    The benchmark's windows are measured and broadcast. If they exceed `broadcast_bytes`, the items
-    are divided by hash into parts of that size, and the documents are scanned once for each.
+    The benchmark's windows are measured and broadcast. If they exceed `broadcast_bytes`, a Bloom
+    filter of that size is broadcast instead, and the windows that pass it are joined by a shuffle.
     """
     with scratch_space(docs.sparkSession) as store:
         index = store(_item_windows(benchmark, overlap))
         letters = F.octet_length(F.array_join("item_values", ""))
         window_bytes = letters + F.col("width") * _WORD_BYTES + _WINDOW_BYTES
         size, widths = index.agg(F.sum(window_bytes), F.collect_set("width")).first()
-        parts = max(1, math.ceil((size or 0) / overlap.broadcast_bytes))
         windows = _document_windows(docs, sorted(widths) or [overlap.window], overlap)
-        found = []
-        for part in range(parts):
-            items = index.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
-            found.append(materialize(_judged(windows.join(F.broadcast(items), "key"), overlap)))
-        return reduce(DataFrame.unionByName, found)
+        if (size or 0) <= overlap.broadcast_bytes:
+            hits = windows.join(F.broadcast(index), "key")
+        else:
+            likely = _bloom_filtered(windows, index, overlap.broadcast_bytes)
+            hits = likely.join(index.hint("merge"), "key")
+        return materialize(_judged(hits, overlap))
 
 
 def flag_contaminated(
@@ -126,13 +127,21 @@ def drop_contaminated(
 def _templates(rows: DataFrame, key: str) -> DataFrame:
     """Each text as `values`, its words in upper case, and `slots`, their placeholders or nulls.
 
-    Capitals may mark names or be a mere matter of style, so each text is read in both ways: with
-    `open_names`, for which other names may stand, and with its names as ordinary words.
+    Its `template` has the hash of each placeholder or other word. Capitals may mark names or be a
+    mere matter of style, so a text gives two rows: one with name slots and one without.
     """
+
+    def with_names(slot: Column, value: Column) -> Column:
+        return F.xxhash64(F.coalesce(slot, value))
+
+    def without_names(slot: Column, value: Column) -> Column:
+        return with_names(F.when(slot != NAME, slot), value)
+
     words = rows.select(key, F.regexp_extract_all(whole_text(), F.lit(_WORD), 0).alias("words"))
     folded = words.withColumn("values", F.transform("words", lambda word: F.upper(word)))
     typed = folded.select(key, "values", F.zip_with("words", "values", _placeholder).alias("slots"))
-    return typed.withColumn("open_names", F.explode(F.lit([True, False])))
+    readings = [F.zip_with("slots", "values", read) for read in (with_names, without_names)]
+    return typed.withColumn("template", F.explode(F.array(*readings)))
 
 
 def _placeholder(word: Column, value: Column) -> Column:
@@ -146,23 +155,20 @@ def _placeholder(word: Column, value: Column) -> Column:
     )
 
 
-def _window_key(width: int, overlap: Overlap) -> Column:
-    """The hash of the `width` words from `start`."""
-    places = [F.col("start") + step for step in range(width)]
-    values = [F.get("values", place) for place in places]
-    types = [F.get("slots", place) for place in places]
-    slots = [F.when(F.col("open_names") | (slot != NAME), slot) for slot in types]
-    fixed = sum(slot.isNull().cast("int") for slot in slots)
-    template = F.xxhash64(*map(F.coalesce, slots, values))
-    return F.when(fixed >= overlap.fixed_words, template).otherwise(F.xxhash64(*values))
+def _windows(templates: DataFrame, overlap: Overlap) -> DataFrame:
+    """Add the `start` and `key` of every window of a row's `width`.
 
-
-def _windows(templates: DataFrame, widths: list[int], overlap: Overlap) -> DataFrame:
-    """Add the `start` and `key` of every window of a row's `width`, which is one of `widths`."""
+    A window is a slice. Spelt out word by word, its code would be too long for the JVM to compile.
+    """
     last = F.size("values") - F.col("width")
-    keys = [F.when(F.col("width") == width, _window_key(width, overlap)) for width in widths]
-    starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
-    return templates.withColumn("start", starts).withColumn("key", F.coalesce(*keys, F.lit(0)))
+    placeholders = [F.xxhash64(F.lit(slot)) for slot in (NUMBER, NAME, UNIT)]
+    telling = F.size(reduce(F.array_remove, placeholders, F.col("window"))) >= overlap.fixed_words
+    key = F.when(telling, F.xxhash64("window")).otherwise(F.xxhash64(_in_window("values")))
+    return (
+        templates.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .withColumn("window", _in_window("template"))
+        .withColumn("key", key)
+    )
 
 
 def _in_window(array: str) -> Column:
@@ -181,9 +187,8 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         .withColumn("width", F.least(F.size("values"), F.lit(overlap.window)))
         .where(F.size("values") >= overlap.shortest_item)
     )
-    widths = list(range(min(overlap.shortest_item, overlap.window), overlap.window + 1))
     return (
-        _windows(templates, widths, overlap)
+        _windows(templates, overlap)
         .select(
             "key",
             "width",
@@ -199,10 +204,23 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _document_windows(docs: DataFrame, widths: list[int], overlap: Overlap) -> DataFrame:
     templates = _templates(docs, "doc_id").withColumn("width", F.explode(F.lit(widths)))
-    windows = _windows(templates, widths, overlap)
+    windows = _windows(templates, overlap)
     return windows.select("key", "doc_id", "start", _in_window("values").alias("doc_values"))
 
 
+def _bloom_filtered(windows: DataFrame, index: DataFrame, filter_bytes: int) -> DataFrame:
+    """All windows whose `key` is in the index, and a few others."""
+    key, one = F.col("key"), F.lit(1).cast("bigint")
+    places = [F.shiftright(key, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", one, place) for place in places]
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    cell = F.shiftrightunsigned(key, 6 * _BITS_PER_KEY) % max(filter_bytes // _CELL_BYTES, 1)
+    cells = index.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
+    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(mask) == mask)
+    # Spark would move a semi join below the key's projection, and hash the window for every bit.
+    return windows.join(F.broadcast(cells), passes).drop(*cells.columns)
+
+
 def _judged(hits: DataFrame, overlap: Overlap) -> DataFrame:
     """Sum up the alignments of each item and document, and keep the pairs that match enough."""
     needed = F.least(F.lit(overlap.enough_words), F.col("item_words") * overlap.enough_share)

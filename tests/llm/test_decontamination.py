@@ -99,9 +99,20 @@ def test_a_clean_document_is_left_alone(flags, name):
     assert flags[name][1:] == (False, 0, False, None, 0)
 
 
-def test_a_benchmark_too_large_to_broadcast_is_taken_in_parts(docs, benchmark):
-    leaks = find_leaks(docs, benchmark, Overlap(broadcast_bytes=50_000)).collect()
+@pytest.mark.parametrize("limit", [1, 50_000])
+def test_a_benchmark_too_large_to_broadcast_takes_one_scan_too(spark, docs, benchmark, limit):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    counted = docs.mapInArrow(counting, docs.schema)
+    leaks = find_leaks(counted, benchmark, Overlap(broadcast_bytes=limit)).collect()
     assert sorted(row.doc_id for row in leaks) == sorted(LEAKS)
+    assert all((row.item_id, row.reparameterised) == LEAKS[row.doc_id][1:] for row in leaks)
+    assert scanned.value == docs.count()
 
 
 def test_repeated_rows_missing_ids_and_clashing_columns(spark, benchmark):
