@@ -55,8 +55,9 @@ class Overlap:
 
     Matching windows of `window` words must cover `enough_words` of the item, or `enough_share` of
     it if that is less. An item shorter than a window must occur whole, and one under
-    `shortest_item` words is too common a phrase to tell anything. A window with under `fixed_words`
-    words outside its slots would fit any list of names or numbers, so it must match literally.
+    `shortest_item` words is too common a phrase to tell anything. An alignment with under
+    `fixed_words` words outside its slots, in all its windows together, would fit any list of names
+    or numbers, so it must match literally.
     """
 
     window: int = 8
@@ -83,7 +84,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
         letters = F.octet_length(F.array_join("item_values", ""))
         window_bytes = letters + F.col("width") * _WORD_BYTES + _WINDOW_BYTES
         size, widths = index.agg(F.sum(window_bytes), F.collect_set("width")).first()
-        windows = _document_windows(docs, sorted(widths) or [overlap.window], overlap)
+        windows = _document_windows(docs, sorted(widths) or [overlap.window])
         if (size or 0) <= overlap.broadcast_bytes:
             hits = windows.join(F.broadcast(index), "key")
         else:
@@ -155,20 +156,15 @@ def _placeholder(word: Column, value: Column) -> Column:
     )
 
 
-def _windows(templates: DataFrame, overlap: Overlap) -> DataFrame:
+def _windows(templates: DataFrame) -> DataFrame:
     """Add the `start` and `key` of every window of a row's `width`.
 
     A window is a slice. Spelt out word by word, its code would be too long for the JVM to compile.
     """
     last = F.size("values") - F.col("width")
-    placeholders = [F.xxhash64(F.lit(slot)) for slot in (NUMBER, NAME, UNIT)]
-    telling = F.size(reduce(F.array_remove, placeholders, F.col("window"))) >= overlap.fixed_words
-    key = F.when(telling, F.xxhash64("window")).otherwise(F.xxhash64(_in_window("values")))
-    return (
-        templates.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumn("window", _in_window("template"))
-        .withColumn("key", key)
-    )
+    starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
+    key = F.xxhash64(_in_window("template"))
+    return templates.withColumn("start", starts).withColumn("key", key)
 
 
 def _in_window(array: str) -> Column:
@@ -182,29 +178,34 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     either_start = [F.concat(case(first), rest) for case in (F.upper, F.lower)]
     spellings = F.array_distinct(F.array(*either_start))
     items = benchmark.select("item_id", F.explode(spellings).alias("text"))
+    placeholders = [F.xxhash64(F.lit(slot)) for slot in (NUMBER, NAME, UNIT)]
     templates = (
         _templates(items, "item_id")
+        .withColumn("fixed", F.transform("template", lambda word: ~word.isin(placeholders)))
+        .withColumn("telling", F.size(F.array_remove("fixed", False)) >= overlap.fixed_words)
         .withColumn("width", F.least(F.size("values"), F.lit(overlap.window)))
         .where(F.size("values") >= overlap.shortest_item)
     )
     return (
-        _windows(templates, overlap)
+        _windows(templates)
         .select(
             "key",
             "width",
+            "telling",
             "item_id",
             F.size("values").alias("item_words"),
             F.col("start").alias("item_start"),
             _in_window("values").alias("item_values"),
             _in_window("slots").alias("item_slots"),
+            _in_window("fixed").alias("item_fixed"),
         )
         .distinct()
     )
 
 
-def _document_windows(docs: DataFrame, widths: list[int], overlap: Overlap) -> DataFrame:
+def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
     templates = _templates(docs, "doc_id").withColumn("width", F.explode(F.lit(widths)))
-    windows = _windows(templates, overlap)
+    windows = _windows(templates)
     return windows.select("key", "doc_id", "start", _in_window("values").alias("doc_values"))
 
 
@@ -225,7 +226,7 @@ def _judged(hits: DataFrame, overlap: Overlap) -> DataFrame:
     """Sum up the alignments of each item and document, and keep the pairs that match enough."""
     needed = F.least(F.lit(overlap.enough_words), F.col("item_words") * overlap.enough_share)
     return (
-        _alignments(hits)
+        _alignments(hits, overlap)
         .withColumn("place", F.explode("places"))
         .groupBy("doc_id", "item_id")
         .agg(
@@ -237,20 +238,23 @@ def _judged(hits: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
-def _alignments(hits: DataFrame) -> DataFrame:
+def _alignments(hits: DataFrame, overlap: Overlap) -> DataFrame:
     """The `places` in an item that count as matched, for each of its offsets in a document.
 
     Slots are consistent if each of the item's values is replaced by one value throughout, and
-    different names stay different. Otherwise only the windows that match literally count.
+    different names stay different. If they are not, or the alignment has too few fixed words, only
+    the windows that match literally count.
     """
-    words = hits.select(
+    literal = F.col("item_values") == F.col("doc_values")
+    zipped = F.arrays_zip("item_slots", "item_fixed", "item_values", "doc_values")
+    words = hits.where(F.col("telling") | literal).select(
         "doc_id",
         "item_id",
         "item_words",
         "item_start",
         (F.col("start") - F.col("item_start")).alias("offset"),
-        (F.col("item_values") == F.col("doc_values")).alias("literal"),
-        F.posexplode(F.arrays_zip("item_slots", "item_values", "doc_values")).alias("step", "word"),
+        literal.alias("literal"),
+        F.posexplode(zipped).alias("step", "word"),
     )
     place = F.col("item_start") + F.col("step")
     slot, old, new = (F.col(f"word.{name}") for name in ("item_slots", "item_values", "doc_values"))
@@ -261,9 +265,10 @@ def _alignments(hits: DataFrame) -> DataFrame:
     replacement = F.struct(old, new)
     unambiguous = kinds(replacement, slot.isNotNull()) == kinds(old, slot.isNotNull())
     names_apart = kinds(replacement, slot == NAME) == kinds(new, slot == NAME)
-    consistent = unambiguous & names_apart
+    telling = kinds(place, F.col("word.item_fixed")) >= overlap.fixed_words
+    counts = unambiguous & names_apart & telling
     literal_places = F.collect_set(F.when(F.col("literal"), place))
     return words.groupBy("doc_id", "item_id", "item_words", "offset").agg(
-        F.when(consistent, F.collect_set(place)).otherwise(literal_places).alias("places"),
-        (consistent & ~F.min("literal")).alias("reparameterised"),
+        F.when(counts, F.collect_set(place)).otherwise(literal_places).alias("places"),
+        (counts & ~F.min("literal")).alias("reparameterised"),
     )

@@ -21,6 +21,8 @@ ASKED = QUESTION.format(a="Nora", b="Ivo", n=3, m=12, unit="miles")
 PASSAGE = prose("passage", 50)
 ROUTE = "Did Ada ride from Lund to Oslo in 9 hours, or did Bo sail to Riga before May ended?"
 PLAIN = words("plain", 24)
+RACE = "{a} runs {n} miles and {b} runs {m} miles. How many miles do {a} and {b} run?"
+MEAN = "Find the mean value of {}."
 ITEMS = [
     (1, ASKED),
     (2, PASSAGE),
@@ -33,6 +35,8 @@ ITEMS = [
     (8, "小明有三个苹果他又买了五个现在一共有几个苹果"),
     (9, ROUTE),
     (10, " ".join(PLAIN)),
+    (11, RACE.format(a="Nora", b="Ivo", n=3, m=5)),
+    (12, MEAN.format(list(range(40, 56)))),
     (1, ASKED),
 ]
 
@@ -41,6 +45,9 @@ LEAKS = {
     "verbatim": (ASKED, 1, False),
     "new slots": (QUESTION.format(a="Omar", b="Lea", n="4.5", m="nine", unit="km"), 1, True),
     "swapped names": (QUESTION.format(a="Ivo", b="Nora", n=3, m=12, unit="miles"), 1, True),
+    "mostly slots": (RACE.format(a="Omar", b="Lea", n=4, m=7), 11, True),
+    "mostly slots, verbatim": (RACE.format(a="Nora", b="Ivo", n=3, m=5), 11, False),
+    "new list in a question": (MEAN.format(list(range(70, 86))), 12, True),
     "upper case": (PASSAGE.upper(), 2, False),
     "lower case": (ASKED.lower(), 1, False),
     "title case": (PASSAGE.title(), 2, False),
@@ -61,6 +68,8 @@ CLEAN = {
     "twelve words": " ".join(PASSAGE.split()[11:23]),
     "names merged": QUESTION.format(a="Omar", b="Omar", n=4, m=9, unit="km"),
     "name split": QUESTION.replace("{a}", "Omar", 1).format(a="Tea", b="Lea", n=4, m=9, unit="km"),
+    "mostly slots, names merged": RACE.format(a="Omar", b="Omar", n=4, m=7),
+    "list without its question": str(list(range(70, 86))),
     "other numbers": "1 2 3 4 5 6 7 8 9 10 11 12",
     "common phrase": "yes or no",
 }
@@ -94,6 +103,11 @@ def test_a_leak_is_found(flags, name):
     assert (row.item_id, row.reparameterised) == LEAKS[name][1:]
 
 
+def test_windows_that_are_mostly_slots_count_towards_the_match(flags):
+    assert flags["mostly slots"].matched_words == 17
+    assert flags["new list in a question"].matched_words == 21
+
+
 @pytest.mark.parametrize("name", [*CLEAN, "null", "empty"])
 def test_a_clean_document_is_left_alone(flags, name):
     assert flags[name][1:] == (False, 0, False, None, 0)
