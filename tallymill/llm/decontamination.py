@@ -42,6 +42,8 @@ UNIT_FORMS = """
 # Chinese and Japanese leave no spaces, so each of their characters is a word.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++)*+|[{_UNSPACED}]"
+# What may stand between the words of one name or number: "Mary Ann", "twenty-one", "1/2", "3:30".
+_JOINER = r"^(?:[\s\h]*+[-/\u2010\u2011\u2044]?[\s\h]*+|['\u2019:])\z"
 
 # What a window and each of its words take in a broadcast, besides their letters.
 _WINDOW_BYTES, _WORD_BYTES = 128, 32
@@ -76,6 +78,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     searched whole. Null and empty texts match nothing. Rows that share an id, or have none, are
     judged as one. Other columns are ignored, and an empty table on either side gives no rows.
 
+    A name or number may be replaced by one of more or fewer words. Both counts are of the item's.
+
     The benchmark's windows are measured and broadcast. If they exceed `broadcast_bytes`, a Bloom
     filter of that size is broadcast instead, and the windows that pass it are joined by a shuffle.
     """
@@ -126,10 +130,10 @@ def drop_contaminated(
 
 
 def _templates(rows: DataFrame, key: str) -> DataFrame:
-    """Each text as `values`, its words in upper case, and `slots`, their placeholders or nulls.
+    """The `_cuts` of each text into `values` in upper case, and `slots`, placeholders or nulls.
 
-    Its `template` has the hash of each placeholder or other word. Capitals may mark names or be a
-    mere matter of style, so a text gives two rows: one with name slots and one without.
+    The `template` has the hash of each placeholder or other word. Capitals may mark names or be a
+    mere matter of style, so a cut gives two rows: one with name slots and one without.
     """
 
     def with_names(slot: Column, value: Column) -> Column:
@@ -138,11 +142,50 @@ def _templates(rows: DataFrame, key: str) -> DataFrame:
     def without_names(slot: Column, value: Column) -> Column:
         return with_names(F.when(slot != NAME, slot), value)
 
-    words = rows.select(key, F.regexp_extract_all(whole_text(), F.lit(_WORD), 0).alias("words"))
+    words = rows.select(
+        key,
+        F.regexp_extract_all(whole_text(), F.lit(_WORD), 0).alias("words"),
+        F.split(whole_text(), _WORD).alias("gaps"),
+    )
     folded = words.withColumn("values", F.transform("words", lambda word: F.upper(word)))
-    typed = folded.select(key, "values", F.zip_with("words", "values", _placeholder).alias("slots"))
+    typed = folded.withColumn("slots", F.zip_with("words", "values", _placeholder))
     readings = [F.zip_with("slots", "values", read) for read in (with_names, without_names)]
-    return typed.withColumn("template", F.explode(F.array(*readings)))
+    return _cuts(typed, key).withColumn("template", F.explode(F.array(*readings)))
+
+
+def _cuts(typed: DataFrame, key: str) -> DataFrame:
+    """Each text word by word, and again with the words of each name or number `joined` in one slot.
+
+    Adjacent names or numbers may as well be separate ones, so both cuts are needed. Where they are
+    the same there is one row, and `joined` is null. `places` numbers the first word of each value.
+    """
+    values, slots, joined = F.col("values"), F.col("slots"), F.col("joined")
+    earlier = F.concat(F.array(F.lit(None).cast("string")), slots)
+    alike = F.zip_with(slots, earlier, lambda slot, before: slot == before)
+    goes_on = F.zip_with(alike, "gaps", lambda same, gap: F.when(same, gap.rlike(_JOINER)))
+    has_runs = F.array_contains("goes_on", True)
+    cuts = F.when(has_runs, F.lit([False, True])).otherwise(F.array(F.lit(None).cast("boolean")))
+    every = F.sequence(F.lit(0), F.size(values))
+    bounds = F.filter(every, lambda place: ~F.get("goes_on", place).eqNullSafe(True))
+    firsts, ends = (F.slice("places", start, F.size("places") - 1) for start in (1, 2))
+
+    def phrase(first: Column, end: Column) -> Column:
+        return F.array_join(F.slice(values, first + 1, end - first), " ")
+
+    joined_slots = F.transform(firsts, lambda first: F.get(slots, first))
+    return (
+        typed.withColumn("goes_on", goes_on)
+        .withColumn("joined", F.explode(cuts))
+        .withColumn("places", F.when(joined, bounds).otherwise(every))
+        .select(
+            key,
+            "joined",
+            "places",
+            F.size(values).alias("n_words"),
+            F.when(joined, F.zip_with(firsts, ends, phrase)).otherwise(values).alias("values"),
+            F.when(joined, joined_slots).otherwise(slots).alias("slots"),
+        )
+    )
 
 
 def _placeholder(word: Column, value: Column) -> Column:
@@ -193,8 +236,10 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
             "width",
             "telling",
             "item_id",
-            F.size("values").alias("item_words"),
+            F.col("n_words").alias("item_words"),
+            F.col("joined").alias("item_joined"),
             F.col("start").alias("item_start"),
+            _in_window("places").alias("item_places"),
             _in_window("values").alias("item_values"),
             _in_window("slots").alias("item_slots"),
             _in_window("fixed").alias("item_fixed"),
@@ -205,8 +250,8 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
     templates = _templates(docs, "doc_id").withColumn("width", F.explode(F.lit(widths)))
-    windows = _windows(templates)
-    return windows.select("key", "doc_id", "start", _in_window("values").alias("doc_values"))
+    values = _in_window("values").alias("doc_values")
+    return _windows(templates).select("key", "doc_id", "joined", "start", values)
 
 
 def _bloom_filtered(windows: DataFrame, index: DataFrame, filter_bytes: int) -> DataFrame:
@@ -223,52 +268,94 @@ def _bloom_filtered(windows: DataFrame, index: DataFrame, filter_bytes: int) ->
 
 
 def _judged(hits: DataFrame, overlap: Overlap) -> DataFrame:
-    """Sum up the alignments of each item and document, and keep the pairs that match enough."""
+    """Sum up the alignments of each item and document, and keep the pairs that match enough.
+
+    A verbatim copy may also fit with other values, if it is shifted or a name before it is joined
+    to its own. So other values must be needed for some word, or be those of the best alignment.
+    """
     needed = F.least(F.lit(overlap.enough_words), F.col("item_words") * overlap.enough_share)
+    matched = F.size(F.collect_set("place"))
+    literal = F.size(F.collect_set(F.when(F.col("step") < F.col("literal_words"), F.col("place"))))
+    rank = F.struct(F.size("places"), ~F.col("joined"), "reparameterised")
     return (
         _alignments(hits, overlap)
-        .withColumn("place", F.explode("places"))
+        .withColumn("rank", rank)
+        .select("*", F.posexplode("places").alias("step", "place"))
         .groupBy("doc_id", "item_id")
         .agg(
             F.max("item_words").alias("item_words"),
-            F.size(F.collect_set("place")).alias("matched_words"),
-            F.max("reparameterised").alias("reparameterised"),
+            matched.alias("matched_words"),
+            ((matched > literal) | F.max("rank")["reparameterised"]).alias("reparameterised"),
         )
         .where(F.col("matched_words") >= needed)
     )
 
 
 def _alignments(hits: DataFrame, overlap: Overlap) -> DataFrame:
-    """The `places` in an item that count as matched, for each of its offsets in a document.
+    """The `places` in an item that count as matched, for each cut and offset in a document.
 
-    Slots are consistent if each of the item's values is replaced by one value throughout, and
-    different names stay different. If they are not, or the alignment has too few fixed words, only
-    the windows that match literally count.
+    Unless the slots are consistent and the alignment has enough fixed words, only the windows that
+    match literally count. Their places come first, and there are `literal_words` of them.
     """
     literal = F.col("item_values") == F.col("doc_values")
-    zipped = F.arrays_zip("item_slots", "item_fixed", "item_values", "doc_values")
-    words = hits.where(F.col("telling") | literal).select(
+    same_cut = F.coalesce(F.col("joined") == F.col("item_joined"), F.lit(True))
+    zipped = F.arrays_zip("item_places", "item_slots", "item_fixed", "item_values", "doc_values")
+    values = hits.where(same_cut & (F.col("telling") | literal)).select(
         "doc_id",
         "item_id",
         "item_words",
-        "item_start",
+        F.coalesce("joined", "item_joined", F.lit(False)).alias("joined"),
         (F.col("start") - F.col("item_start")).alias("offset"),
         literal.alias("literal"),
-        F.posexplode(zipped).alias("step", "word"),
+        F.inline(zipped).alias("first", "slot", "fixed", "old", "new"),
     )
-    place = F.col("item_start") + F.col("step")
-    slot, old, new = (F.col(f"word.{name}") for name in ("item_slots", "item_values", "doc_values"))
-
-    def kinds(value: Column, among: Column) -> Column:
-        return F.size(F.collect_set(F.when(among, value)))
-
-    replacement = F.struct(old, new)
-    unambiguous = kinds(replacement, slot.isNotNull()) == kinds(old, slot.isNotNull())
-    names_apart = kinds(replacement, slot == NAME) == kinds(new, slot == NAME)
-    telling = kinds(place, F.col("word.item_fixed")) >= overlap.fixed_words
-    counts = unambiguous & names_apart & telling
-    literal_places = F.collect_set(F.when(F.col("literal"), place))
-    return words.groupBy("doc_id", "item_id", "item_words", "offset").agg(
-        F.when(counts, F.collect_set(place)).otherwise(literal_places).alias("places"),
-        (counts & ~F.min("literal")).alias("reparameterised"),
+    first, place = F.col("first"), F.col("place")
+    last = first + F.regexp_count("old", F.lit(" "))
+    opens, closes = (first == 0).alias("opens"), (last == F.col("item_words") - 1).alias("closes")
+    filling = F.when(F.col("slot").isNotNull(), F.struct("slot", "old", "new", opens, closes))
+    alignment = ["doc_id", "item_id", "item_words", "joined", "offset"]
+    counts, literal_places = F.col("counts"), F.col("literal_places")
+    all_places = F.array_union(literal_places, "places")
+    return (
+        values.withColumn("place", F.explode(F.sequence(first, last)))
+        .groupBy(*alignment)
+        .agg(
+            F.collect_set(place).alias("places"),
+            F.collect_set(F.when(F.col("literal"), place)).alias("literal_places"),
+            F.size(F.collect_set(F.when(F.col("fixed"), place))).alias("fixed"),
+            F.collect_set(filling).alias("fillings"),
+            F.min("literal").alias("literal"),
+        )
+        .withColumn("counts", (F.col("fixed") >= overlap.fixed_words) & _consistent("fillings"))
+        .select(
+            *alignment,
+            F.when(counts, all_places).otherwise(literal_places).alias("places"),
+            F.size(literal_places).alias("literal_words"),
+            (counts & ~F.col("literal")).alias("reparameterised"),
+        )
     )
+
+
+def _consistent(fillings: str) -> Column:
+    """Whether each `old` value has one `new` value throughout, and different names stay different.
+
+    A slot at either end of the item may have been joined to words of the document that surround the
+    copy, as in "Then Mary Ann". It agrees with "Mary Ann" elsewhere.
+    """
+
+    def overhangs(one: Column) -> Column:
+        def holds(other: Column) -> Column:
+            at_start = one["opens"] & one["new"].endswith(F.concat(F.lit(" "), other["new"]))
+            at_end = one["closes"] & one["new"].startswith(F.concat(other["new"], F.lit(" ")))
+            return (one["old"] == other["old"]) & (at_start | at_end)
+
+        return (one["opens"] | one["closes"]) & F.exists(fillings, holds)
+
+    def kinds(among: Column, *fields: str) -> Column:
+        chosen = F.transform(among, lambda one: F.concat_ws("|", *(one[name] for name in fields)))
+        return F.size(F.array_distinct(chosen))
+
+    inside = F.filter(fillings, lambda one: ~overhangs(one))
+    names = F.filter(inside, lambda one: one["slot"] == NAME)
+    unambiguous = kinds(inside, "old", "new") == kinds(inside, "old")
+    return unambiguous & (kinds(names, "old", "new") == kinds(names, "new"))

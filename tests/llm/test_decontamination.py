@@ -22,6 +22,8 @@ PASSAGE = prose("passage", 50)
 ROUTE = "Did Ada ride from Lund to Oslo in 9 hours, or did Bo sail to Riga before May ended?"
 PLAIN = words("plain", 24)
 RACE = "{a} runs {n} miles and {b} runs {m} miles. How many miles do {a} and {b} run?"
+PEARS = "{a} has {n} pears and gives {m} of them to {b}. How many pears does {a} have left?"
+FENCE = "If {a} paints {n} boards of the fence, what is left for {b} once {a} stops?"
 MEAN = "Find the mean value of {}."
 ITEMS = [
     (1, ASKED),
@@ -37,6 +39,8 @@ ITEMS = [
     (10, " ".join(PLAIN)),
     (11, RACE.format(a="Nora", b="Ivo", n=3, m=5)),
     (12, MEAN.format(list(range(40, 56)))),
+    (13, PEARS.format(a="Nora", b="Ivo", n=12, m=3)),
+    (14, FENCE.format(a="Anna Lena", b="Jean-Luc", n="two hundred")),
     (1, ASKED),
 ]
 
@@ -48,6 +52,14 @@ LEAKS = {
     "mostly slots": (RACE.format(a="Omar", b="Lea", n=4, m=7), 11, True),
     "mostly slots, verbatim": (RACE.format(a="Nora", b="Ivo", n=3, m=5), 11, False),
     "new list in a question": (MEAN.format(list(range(70, 86))), 12, True),
+    "longer name": (PEARS.format(a="Mary Ann", b="Lea", n=25, m=4), 13, True),
+    "longer number": (PEARS.format(a="Omar", b="Lea", n=25, m="twenty-one"), 13, True),
+    "fraction": (PEARS.format(a="Omar", b="Lea", n=25, m="1/2"), 13, True),
+    "fraction in lower case": (PEARS.format(a="Nora", b="Ivo", n=8, m="1/2").lower(), 13, True),
+    "longer name after a capital": ("So " + PEARS.format(a="Li Na", b="Lea", n=9, m=4), 13, True),
+    "verbatim after a capital": ("So " + PEARS.format(a="Nora", b="Ivo", n=12, m=3), 13, False),
+    "shorter values": (FENCE.format(a="Omar", b="Lea", n=7), 14, True),
+    "same long values": (FENCE.format(a="Anna Lena", b="Jean Luc", n="two hundred"), 14, False),
     "upper case": (PASSAGE.upper(), 2, False),
     "lower case": (ASKED.lower(), 1, False),
     "title case": (PASSAGE.title(), 2, False),
@@ -70,6 +82,8 @@ CLEAN = {
     "name split": QUESTION.replace("{a}", "Omar", 1).format(a="Tea", b="Lea", n=4, m=9, unit="km"),
     "mostly slots, names merged": RACE.format(a="Omar", b="Omar", n=4, m=7),
     "list without its question": str(list(range(70, 86))),
+    "longer names merged": PEARS.format(a="Mary Ann", b="Mary Ann", n=25, m=4),
+    "longer name split": PEARS.replace("{a}", "Mary Ann", 1).format(a="Li Na", b="Lea", n=9, m=4),
     "other numbers": "1 2 3 4 5 6 7 8 9 10 11 12",
     "common phrase": "yes or no",
 }
@@ -108,6 +122,11 @@ def test_windows_that_are_mostly_slots_count_towards_the_match(flags):
     assert flags["new list in a question"].matched_words == 21
 
 
+def test_values_of_another_length_match_all_words_of_the_item(flags):
+    names = ["longer name", "longer number", "fraction", "shorter values"]
+    assert [flags[name].matched_words for name in names] == [18, 18, 18, 20]
+
+
 @pytest.mark.parametrize("name", [*CLEAN, "null", "empty"])
 def test_a_clean_document_is_left_alone(flags, name):
     assert flags[name][1:] == (False, 0, False, None, 0)
