@@ -23,6 +23,8 @@ THRESHOLD = 0.5
 _NEIGHBOUR_WEIGHT = 0.3
 # What a path counts for away from the title, and outside the page's article or main element.
 _UNTITLED_WEIGHT, _OUTSIDE_WEIGHT = 0.35, 0.05
+# What it counts for, besides that, outside an article and before that article's title.
+_EARLY_WEIGHT = 0.05
 # A path with less of its text outside links is a menu, unless it is part of an article's prose.
 _LEAST_UNLINKED = 0.25
 
@@ -101,7 +103,7 @@ def _weighted(scores: dict[TagPath, float]) -> dict[TagPath, float]:
     """Fuse the scores with what the page declares: its article, its main element, its title."""
     titled = {path.region for path in scores if path.tag == "h1"}
     if any(region.in_article for region in titled):
-        return {path: score for path, score in scores.items() if path.in_article}
+        return _weighted_around_article(scores)
     declared = any(path.in_article or path.in_main for path in scores)
 
     def weight(path: TagPath) -> float:
@@ -112,8 +114,29 @@ def _weighted(scores: dict[TagPath, float]) -> dict[TagPath, float]:
     return {path: score * weight(path) for path, score in scores.items()}
 
 
+def _weighted_around_article(scores: dict[TagPath, float]) -> dict[TagPath, float]:
+    """Weigh down what is outside an article with a title. It may join the body, but not oust it.
+
+    An article of headings alone has its body further on, so what follows it counts in full.
+    """
+    inside = {path: score for path, score in scores.items() if path.in_article}
+    best, has_body = max(inside.values()), any(path.tag not in HEADINGS for path in inside)
+    weighted, after_title = {}, False
+    for path, score in scores.items():
+        after_title = after_title or (path.in_article and path.tag == "h1")
+        if path.in_article or (after_title and not has_body):
+            weighted[path] = score
+        else:
+            weight = _OUTSIDE_WEIGHT * (1 if after_title else _EARLY_WEIGHT)
+            weighted[path] = min(score * weight, best)
+    return weighted if has_body else weighted | dict.fromkeys(inside, max(weighted.values()))
+
+
 def _smoothed(scores: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Give each path the best score in its region, and a share of the best one next to that."""
+    """Give each path the best score in its region, and a share of the best one next to that.
+
+    A side division of an article counts as a region next to that article.
+    """
     best, nearby = defaultdict(float), defaultdict(float)
     for path, score in scores.items():
         best[path.region] = max(best[path.region], score)
@@ -121,4 +144,32 @@ def _smoothed(scores: dict[TagPath, float]) -> dict[TagPath, float]:
         outer = inner.region
         nearby[outer] = max(nearby[outer], score)
         nearby[inner] = max(nearby[inner], best.get(outer, 0))
-    return {path: best[path.region] + _NEIGHBOUR_WEIGHT * nearby[path.region] for path in scores}
+    sides = _side_divisions(scores, best)
+
+    def smoothed(path: TagPath) -> float:
+        if path.division in sides:
+            return sides[path.division] + _NEIGHBOUR_WEIGHT * best[path.region]
+        return best[path.region] + _NEIGHBOUR_WEIGHT * nearby[path.region]
+
+    return {path: smoothed(path) for path in scores}
+
+
+def _side_divisions(
+    scores: dict[TagPath, float], best: dict[TagPath, float]
+) -> dict[TagPath, float]:
+    """The best score in each division of an article that opens after the article's `best` path.
+
+    The other divisions hold the title, the lead or the body itself. Paths come in page order.
+    """
+    sides, own, begun = defaultdict(float), {None}, set()
+    for path, score in scores.items():
+        division = path.division
+        if path.region not in begun:
+            while division not in own:
+                own.add(division)
+                division = division.outer_division
+        elif division not in own:
+            sides[division] = max(sides[division], score)
+        if score == best[path.region]:
+            begun.add(path.region)
+    return sides

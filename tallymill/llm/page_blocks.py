@@ -21,6 +21,8 @@ _BLOCKS = HEADINGS | frozenset(
 )
 _CONTAINERS = frozenset("article div main section td".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+# Parts of an article that have little prose, and that pages wrap in a division only to style them.
+_INSETS = frozenset("blockquote dl figure ol pre table ul".split())
 
 # Words in a class, id or role by which pages mark what surrounds the article.
 _FURNITURE_WORDS = frozenset(
@@ -54,17 +56,27 @@ class TagPath:
 
     tag: str = ""
     labels: tuple[str, ...] = ()
-    # The path of the container that the block lies in. An article is one region with all it holds.
+    # The path of the article that the block lies in, or else of its container.
     region: "TagPath | None" = None
     in_article: bool = False
     in_main: bool = False
     # The tags and words along the path that mark furniture.
     marks: frozenset[str] = frozenset()
+    # The innermost division of an article that is around the element, unless it is in an inset.
+    outer_division: "TagPath | None" = None
+    in_inset: bool = False
     _steps: dict[tuple, "TagPath"] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         self.region = self.region or self
 
+    @property
+    def division(self) -> "TagPath | None":
+        """The division of an article that the text on this path belongs to."""
+        if self.in_inset or not self.in_article:
+            return None
+        return self if self.tag == "div" else self.outer_division
+
     def step(self, tag: str, labels: tuple, marks: frozenset[str]) -> "TagPath":
         """The path that goes on from this one through a further element."""
         if (tag, labels, marks) not in self._steps:
@@ -76,6 +88,8 @@ class TagPath:
                 self.in_article or tag == "article",
                 self.in_main or tag == "main",
                 self._marks_within(tag) | marks,
+                self.division,
+                self.in_inset or (self.in_article and tag in _INSETS),
             )
         return self._steps[tag, labels, marks]
 

@@ -32,6 +32,13 @@ LAYOUTS = {
     "longer comments": f"<div id=story><h1>Title</h1>{STORY}</div><div id=readerComments>{CHATTER}",
     "unmarked comments": f"<div class=k><h1>Title</h1>{STORY}</div><div class=q><p>{ONE}</div>",
     "title on its own": f"<div class=k><h1>Title</h1></div><div class=q>{STORY}</div>",
+    "body after the article": f"<article><h1>Title</h1></article><div class=body>{STORY}</div>"
+    f"<div class=q><p>{NOISE}</div>",
+    "unmarked advert in the article": f"<article><h1>Title</h1><p>{ONE}</p><div class=x>{NOISE}"
+    f"</div><p>{TWO}</p></article>",
+    "unmarked comment in the article": f"<article><h1>Title</h1><div class=k>{STORY}</div>"
+    f"<div class=q><h3>Said</h3><p>{NOISE}</p></div></article>",
+    "long text after the article": f"<article><h1>Title</h1>{STORY}</article><div>{CHATTER}</div>",
     "comments as articles": f"<article><h1>Title</h1>{STORY}<section><article>{CHATTER}</article>"
     "</section></article>",
     "furniture in the article": f"<article><header><h1>Title</h1><p>By someone</p></header><p>{ONE}"
@@ -62,6 +69,20 @@ def test_lists_quotes_tables_and_links_stay_with_their_prose():
     assert main_text(page) == f"{ONE} see a b c d e f g"
 
 
+def test_the_short_parts_of_an_article_stay():
+    page = (
+        f"<article><h1>Title</h1><div class=a>lead</div><div class=b><div class=c>{STORY}</div>"
+        "<p>end</p></div><div class=d><pre>code</pre></div><section><p>note</section></article>"
+    )
+    assert main_text(page) == f"Title lead {ONE} {TWO} end code note"
+
+
+def test_far_longer_prose_joins_a_stub_of_an_article():
+    body = prose("body", 3000)
+    page = f"<article><h1>Title</h1><p>Lead.</p></article><div class=body>{body}</div>"
+    assert main_text(page) == f"Title Lead. {body}"
+
+
 def test_references_white_space_and_inline_tags():
     page = "<article><p> a&amp;amp;b &lt;p&gt;\n\t&#x1F600; un<b>brok</b>en <p><b>x<br><p>1 < 2"
     assert main_text(page) == "a&amp;b <p> 😀 unbroken x 1 < 2"
