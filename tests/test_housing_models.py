@@ -161,6 +161,18 @@ def test_a_bound_on_the_fit_leaves_no_row_unscored(spark, tmp_path, model):
     assert scored.dropna().count() == examples.test.count() > 1
 
 
+def test_a_training_band_that_the_fit_does_not_see_is_still_scored(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", block_groups=two_bands(60))
+    write_csv(read_table(spark, tables, "block_groups"), f"{tmp_path}/in")
+    metrics = predict_value_bands(
+        spark, f"{tmp_path}/in", f"{tmp_path}/out", max_rows=1, trainers=SMALL_TRAINERS
+    ).collect()
+    assert len(metrics) == 2
+    for row in metrics:
+        assert row.scored_rows == row.test_rows
+        assert 0 < row.correct_rows < row.scored_rows
+
+
 def test_equal_records_without_ids_get_different_ones(spark, tmp_path):
     cells = {name: value for name, value in block(0).items() if name != "block_id"}
     header, record = ",".join(cells), ",".join(map(str, cells.values()))
