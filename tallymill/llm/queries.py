@@ -70,7 +70,10 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count and list the secrets in every document, each as `kind:start:end`."""
+    """Count and list the secrets in every document, each as `kind:start:end`.
+
+    A span is a whole match, so that of an assignment starts at its keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -79,7 +82,7 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(spans, ",")
 
-    return scan_secrets(read_corpus(spark, sf_dir, "documents")).select(
+    return scan_secrets(read_corpus(spark, sf_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_SECRETS],
         F.sha2(listed(of_kinds(*BASE_SECRETS)), 256).alias("base_sha256"),

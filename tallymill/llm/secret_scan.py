@@ -87,18 +87,20 @@ RULES = (
 )
 
 
-def scan_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, keep: Sequence[str] = ("doc_id",), whole_matches: bool = False
+) -> DataFrame:
     """The `keep` columns of every row, and the `secrets` in its `text`.
 
     Each secret has a `kind`, a `start` and an exclusive `end` in code points; of an assignment,
-    the value is the secret. They are ordered by start and then as in `RULES`, and those of
-    different kinds may overlap. Texts of any length are scanned whole, and null or empty ones have
-    no secrets. Repeated rows are each scanned, a kept column called `secrets` is replaced, and no
-    rows give no rows.
+    the value is the secret, or with `whole_matches` everything from its keyword on. They are
+    ordered by start and then as in `RULES`, and those of different kinds may overlap. Texts of any
+    length are scanned whole, and null or empty ones have no secrets. Repeated rows are each
+    scanned, a kept column called `secrets` is replaced, and no rows give no rows.
     """
 
     def compute(texts: pa.Array) -> list[list[list[Span]]]:
-        return [[find_secrets(text) for text in texts.to_pylist()]]
+        return [[find_secrets(text, whole_matches) for text in texts.to_pylist()]]
 
     columns = "secrets array<struct<kind: string, start: int, end: int>>"
     return derive(docs, keep, [whole_text()], compute, columns)
@@ -119,7 +121,7 @@ def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame
     return redacted.select(*map(named, docs.columns))
 
 
-def find_secrets(text: str) -> list[Span]:
+def find_secrets(text: str, whole_matches: bool = False) -> list[Span]:
     """The secrets of one text. Of each kind, matches are taken leftmost and without overlap."""
     folded = text.encode("ascii", "replace").translate(_FOLDED).decode()
     hits = sorted(
@@ -133,7 +135,8 @@ def find_secrets(text: str) -> list[Span]:
         if start >= free_from[number] and (match := rule.pattern.match(text, start)):
             free_from[number] = match.end()
             if rule.accepts(match):
-                found.append((match.start(rule.group), number, match.end(rule.group)))
+                group = 0 if whole_matches else rule.group
+                found.append((match.start(group), number, match.end(group)))
     return [(RULES[number].kind, start, end) for start, number, end in sorted(found)]
 
 

@@ -15,9 +15,9 @@ from tests.llm.corpus import documents, plan_of, table_rows
 HEX = "0123456789abcdef"
 
 
-def scanned_whole(text):
+def scanned_whole(text, whole_matches=False):
     found = [
-        (match.start(rule.group), number, match.end(rule.group))
+        (match.start(0 if whole_matches else rule.group), number, match.end(rule.group))
         for number, rule in enumerate(RULES)
         for match in rule.pattern.finditer(text)
         if rule.accepts(match)
@@ -75,10 +75,27 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     assert redact_secrets(docs.limit(0)).collect() == []
 
 
+def test_the_query_reports_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = [
+        (None, (0, 0, 0), ""),
+        ("secret=elevenchars", (0, 0, 0), ""),
+        ("😀 Secret': 'twelve_chars'", (1, 0, 0), "assign:2:24"),
+        (f"my_token = {HEX}", (1, 0, 1), "assign:3:27,hex:11:27"),
+        (f"AKIA{'Z' * 14}TOKEN=twelve_chars", (1, 1, 0), "access:0:23,assign:18:36"),
+    ]
+    docs = documents(spark, enumerate(text for text, _, _ in cases))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(document_secrets(spark, str(tmp_path)).collect()) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+
+
 def test_the_query_lists_every_span(spark, larger_sample):
     expected = []
     for doc in table_rows(larger_sample, "documents"):
-        spans = [":".join(map(str, span)) for span in scanned_whole(doc["text"])]
+        found = scanned_whole(doc["text"], whole_matches=True)
+        spans = [":".join(map(str, span)) for span in found]
         base = ",".join(span for span in spans if span.startswith(BASE_SECRETS))
         digest = hashlib.sha256(base.encode()).hexdigest()
         expected.append((doc["doc_id"], *map(base.count, BASE_SECRETS), digest, ",".join(spans)))
