@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.encoding import CategoryEncoder
 from tallymill.operators.forest import Forest
-from tallymill.plans.housing.examples import MAX_TRAINING_ROWS, fit_encoder, rows_to_learn
+from tallymill.operators.forest_table import ForestTable
+from tallymill.plans.housing.examples import fit_encoder, rows_to_learn
 from tallymill.plans.housing.features import BAND, complete_blocks, scorable_blocks
 from tallymill.plans.housing.models import predict_bands, train_forest
 from tallymill.sources.batch_log import BatchLog
@@ -16,20 +17,22 @@ from tallymill.streaming.plumbing import for_each_batch
 
 
 def save_band_forest(
-    blocks: DataFrame, folder: str, max_rows: int = MAX_TRAINING_ROWS, **settings: object
+    blocks: DataFrame, folder: str, max_rows: int | None = None, **settings: object
 ) -> None:
-    """Train the forest on up to `max_rows` complete raw block groups and save it with its indexes.
+    """Train the forest on all complete raw block groups, or `max_rows`, and save it with indexes.
 
     The indexes are written last, so a folder that has them holds a whole model. Such a model is
     left as it is, which keeps the predictions of a restarted stream consistent.
     """
     if "indexes" in finished_folders(blocks.sparkSession, folder):
         return
-    features = rows_to_learn(complete_blocks(blocks), max_rows)
+    features = complete_blocks(blocks)
+    if max_rows is not None:
+        features = rows_to_learn(features, max_rows)
     encoder = fit_encoder(features)
     if encoder.row_count == 0:
         raise ValueError("there is no complete block group to learn value bands from")
-    train_forest(features, encoder, **settings).save(f"{folder}/forest")
+    train_forest(features, encoder, as_table=True, **settings).save(f"{folder}/forest")
     write_parquet(encoder.indexes, f"{folder}/indexes")
 
 
@@ -39,10 +42,11 @@ def start_band_scoring(
     """Score arriving block groups with a saved forest, appending to `<output>/predictions`."""
     spark = blocks.sparkSession
     encoder = CategoryEncoder.of(spark.read.parquet(f"{model_folder}/indexes"))
-    forest = Forest.load(spark, f"{model_folder}/forest")
+    saved = f"{model_folder}/forest"
+    forest = (ForestTable if ForestTable.is_saved(spark, saved) else Forest).load(spark, saved)
 
     def apply(batch: DataFrame, number: int, store: Store) -> None:
-        predictions = predict_bands(forest, encoder, batch).select(
+        predictions = predict_bands(forest, encoder, batch, keep=["block_id", BAND]).select(
             "block_id", F.col(BAND).alias("known_band"), "predicted_band"
         )
         _open_predictions(spark, output).append(number, store(predictions))

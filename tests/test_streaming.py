@@ -3,7 +3,9 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallymill.sources.tables import read_table
 from tallymill.streaming import housing, index, orders, products
 from tallymill.streaming.index import StreamSetup
 from tallymill.streaming.plumbing import for_each_batch, read_arrivals
@@ -145,3 +147,23 @@ def test_a_restarted_stream_scores_with_the_saved_forest(spark, run_with_a_crash
         (2, None, "5_acima_400k"),
         (3, "5_acima_400k", "5_acima_400k"),
     ]
+
+
+def test_the_saved_forest_learns_from_every_block_group(spark, tmp_path):
+    one = read_table(spark, write_tables(tmp_path, block_groups=[block(0)]), "block_groups")
+    blocks = one.withColumn("block_id", F.explode(F.sequence("block_id", F.lit(59_999))))
+    housing.save_band_forest(blocks, f"{tmp_path}/model", numTrees=2)
+    indexes = spark.read.parquet(f"{tmp_path}/model/indexes").collect()
+    assert [row.row_count for row in indexes] == [60_000] * 4
+
+
+def test_a_forest_in_spark_ml_format_still_scores(spark, tmp_path):
+    tables, model = write_tables(tmp_path, block_groups=map(block, range(9))), f"{tmp_path}/model"
+    known = read_table(spark, tables, "block_groups")
+    housing.save_band_forest(known, model, max_rows=8, numTrees=1, impurity="entropy")
+    assert (tmp_path / "model/forest/grove-0000").is_dir()
+    write_rows(tmp_path / "arrivals/0.parquet", "block_groups", [block(1)])
+    arriving = read_arrivals(spark, f"{tmp_path}/arrivals", "block_groups")
+    housing.start_band_scoring(arriving, model, f"{tmp_path}/out").awaitTermination()
+    scored = housing.read_band_predictions(spark, f"{tmp_path}/out")
+    assert scored.collect() == [(1, "2_150k_a_200k", "2_150k_a_200k")]
