Shuffle lines once per party in order_track_record_features

Symptom: order_track_record_features wrote and read 320 MB of shuffle for 0.06 GB of input.
Evidence: The supplier and the customer history each took three shuffles (daily counts, window, join back), and counting by day hardly shrinks them: 3.6M rows reached the supplier window for 2.3M lines.
Fix: Give each line its history in one window by supplier and one by customer. Only hot suppliers and customers still use daily counts and a join that Spark can split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 810 -> 580 s, shuffle 3.64 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.82 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 570 -> 487 MB; at 6 GB of input CPU 4326 -> 2777 s, shuffle 23.28 -> 10.87 GB, spill 4.96 -> 0.00 GB, read 4.84 -> 11.36 GB, longest task 59 -> 21 s, peak JVM execution memory of a task 1275 -> 537 MB; with hot keys, at 1 GB of input CPU 930 -> 637 s, shuffle 3.22 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.74 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 453 MB.

@@ -1,9 +1,10 @@
 """What was known of an order's suppliers and customer on the day that it was placed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.projection import as_rows
+from tallymill.operators.skew import is_hot_key
 from tallymill.plans.orders.lines import order_line_features
 from tallymill.sources.folders import materialize, output_folder, scratch_space
 from tallymill.sources.sinks import write_csv
@@ -24,16 +25,20 @@ def order_track_record_features(
     with scratch_space(spark) as store:
         matched = order_line_features(spark, tables)
         lines = store(matched.select(*_ORDER, "l_suppkey", "l_receiptdate", "is_late"))
+        rated = store(
+            _with_past(lines, "l_suppkey").select(
+                *_ORDER, "l_receiptdate", "is_late", record.alias("supplier_record")
+            )
+        )
         features = materialize(
-            lines.join(_past_by_day(lines, "l_suppkey"), ["l_suppkey", "o_orderdate"])
-            .groupBy(*_ORDER)
+            _with_past(rated, "o_custkey")
+            .groupBy(*_ORDER, "past_lines", "past_late_lines")
             .agg(
                 F.count("*").alias("line_count"),
-                F.count(record).alias("rated_lines"),
-                F.avg(record).alias("avg_supplier_late_ratio"),
+                F.count("supplier_record").alias("rated_lines"),
+                F.avg("supplier_record").alias("avg_supplier_late_ratio"),
                 (F.sum("is_late") * 2 > F.count("*")).cast("int").alias("is_late"),
             )
-            .join(_past_by_day(lines, "o_custkey"), ["o_custkey", "o_orderdate"])
             .select(
                 "o_orderkey",
                 "o_orderdate",
@@ -49,12 +54,49 @@ def order_track_record_features(
     return features
 
 
+def _with_past(lines: DataFrame, party: str) -> DataFrame:
+    """Add to stored lines their party's `past_lines` and `past_late_lines` on the order day.
+
+    Most parties need only one shuffle and a window. A hot party has too many lines for one task,
+    so they are joined to its daily counts instead, and Spark can split that join.
+    """
+    is_hot = is_hot_key(lines, party)
+    hot = lines.where(is_hot)
+    return _past_by_line(lines.where(~is_hot), party).unionByName(
+        hot.join(_past_by_day(hot, party), [party, "o_orderdate"])
+    )
+
+
+def _past_by_line(lines: DataFrame, party: str) -> DataFrame:
+    """Add the party's `past_lines` and `past_late_lines` on the order day, in a single shuffle.
+
+    After the shuffle each line gains a receipt: a copy without order key, dated when its outcome
+    became known. A day's receipts sort behind its orders, so they count from the next day on.
+    """
+    placed = {"o_orderdate": F.col("o_orderdate"), "o_orderkey": F.col("o_orderkey")}
+    receipt = {"o_orderdate": _known_on(), "o_orderkey": F.lit(None)}
+    is_receipt = F.col("o_orderkey").isNull()
+    outcome = F.when(is_receipt, F.col("is_late"))
+    so_far = (
+        Window.partitionBy(party)
+        .orderBy("o_orderdate", F.asc_nulls_last("o_orderkey"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    past = {"past_lines": F.count(outcome), "past_late_lines": F.count_if(outcome == 1)}
+    return (
+        lines.repartition(party)
+        .select(*lines.drop(*placed).columns, as_rows([placed, receipt]))
+        .withColumns({name: count.over(so_far) for name, count in past.items()})
+        .where(~is_receipt)
+    )
+
+
 def _past_by_day(lines: DataFrame, party: str) -> DataFrame:
     """A party's `past_lines` and `past_late_lines` on each day on which it has an order.
 
     Lines are counted per day first, so the calendar bounds even the busiest party's window.
     """
-    known_on, one, none = F.greatest("o_orderdate", "l_receiptdate"), F.lit(1), F.lit(0)
+    known_on, one, none = _known_on(), F.lit(1), F.lit(0)
     events = as_rows(
         [
             {"day": known_on, "lines": one, "late_lines": F.col("is_late"), "placed": none},
@@ -71,3 +113,8 @@ def _past_by_day(lines: DataFrame, party: str) -> DataFrame:
         .where(F.col("placed") > 0)
         .select(party, F.col("day").alias("o_orderdate"), *past)
     )
+
+
+def _known_on() -> Column:
+    """The day after which a line belongs to the past."""
+    return F.greatest("o_orderdate", "l_receiptdate")

@@ -1,6 +1,7 @@
 """Joins split a key that holds a third of the rows, whichever query a session runs first."""
 
 import random
+import re
 
 import pytest
 
@@ -9,11 +10,13 @@ from tallymill.plans.landing import sql
 from tallymill.plans.landing.ingest import ingest_housing_files, ingest_product_files
 from tallymill.plans.landing.orders import order_features_from_files
 from tallymill.plans.orders.lines import OrderTables
+from tallymill.plans.orders.sql import TRACK_RECORD_SQL
+from tallymill.plans.orders.track_record import order_track_record_features
 from tallymill.session import split_skewed_joins
 from tallymill.sources.schemas import PRODUCTS
 from tallymill.sources.text_files import read_csv
 from tests.comparison import assert_matches_sql
-from tests.records import block, landed, write_tables
+from tests.records import PARTIES, block, landed, line, order, write_tables
 
 # The sizes at which Spark starts to split, scaled down to those of the test tables.
 SMALL_SCALE = {
@@ -74,6 +77,17 @@ def test_a_hot_supplier_and_customer_in_landed_files(fresh, split_joins, tmp_pat
     assert_matches_sql(features, tables, sql.FEATURES_FROM_FILES_SQL)
 
 
+def test_a_hot_supplier_and_customer_in_track_records(fresh, split_joins, tmp_path):
+    parties = {key: 2 if key % 3 else 1 for key in range(12_000)}
+    headers = [order(key, o_custkey=party) for key, party in parties.items()]
+    lines = [line(key, 1, l_suppkey=party) for key, party in parties.items()]
+    tables = write_tables(tmp_path, **PARTIES, order_headers=headers, order_lines=lines)
+    features = order_track_record_features(fresh, tables)
+    split = re.findall(r"\(skew=true\) \[(\w+)#\w+, o_orderdate", split_joins(features))
+    assert split == ["l_suppkey", "o_custkey"]
+    assert_matches_sql(features, tables, TRACK_RECORD_SQL)
+
+
 @pytest.mark.parametrize(
     "file, ingest", [("products.csv", ingest_product_files), ("housing.csv", ingest_housing_files)]
 )
