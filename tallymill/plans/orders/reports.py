@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.projection import as_rows
 from tallymill.operators.ranking import percentile, rank_descending
 from tallymill.plans.orders.features import read_features
 from tallymill.plans.orders.lines import delay_days, order_line_features
 from tallymill.plans.products.cleaning import cleaned_products
-from tallymill.sources.tables import read_table
+from tallymill.sources.folders import materialize
+from tallymill.sources.tables import fits_broadcast, read_table
 
 # A sketch keeps 2^14 keys: exact up to that many, and off by about 0.8% beyond.
 _SKETCH_BITS = 14
@@ -84,18 +86,34 @@ def trade_lane_lateness(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def category_lateness(spark: SparkSession, tables: str) -> DataFrame:
-    """Show which product categories arrive late. Lines of unknown products form one group."""
-    categories = cleaned_products(spark, tables).select("product_id", "category")
+    """Show which product categories arrive late. Lines of unknown products form one group.
+
+    Joining a large catalogue scatters each order's lines, and counting distinct orders then
+    shuffles nearly one row per line. So that row holds only the order and a number for the
+    category. The amounts get rows of their own, which add up before the shuffle.
+    """
+    products, categories = _numbered_categories(cleaned_products(spark, tables))
+    same_product = F.col("l_partkey") == F.col("product_id")
+    lines = order_line_features(spark, tables).join(products, same_product, "left")
+    if not fits_broadcast(products):
+        lines = lines.select("category_no", _order_apart_from_amounts())
     return (
-        order_line_features(spark, tables)
-        .join(categories, F.col("l_partkey") == F.col("product_id"), "left")
-        .groupBy(F.col("product_id").isNotNull().alias("in_catalog"), "category")
+        lines.groupBy("category_no")
         .agg(
-            *_line_counts(),
+            *_line_counts(counted="is_late"),
             F.count_distinct("o_orderkey").alias("order_count"),
-            F.avg("is_late").alias("late_ratio"),
             F.sum("l_quantity").alias("total_volume"),
         )
+        .join(categories, "category_no", "left")
+        .select(
+            F.col("category_no").isNotNull().alias("in_catalog"),
+            "category",
+            "line_count",
+            "late_lines",
+            "order_count",
+            (F.col("late_lines") / F.col("line_count")).alias("late_ratio"),
+            "total_volume",
+        )
     )
 
 
@@ -174,5 +192,24 @@ def approx_late_customers(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _line_counts() -> list[Column]:
-    return [F.count("*").alias("line_count"), F.sum("is_late").alias("late_lines")]
+def _numbered_categories(products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `category_no` of each `product_id`, and that of each `category`, null included.
+
+    Storing them fixes the numbers and lets Spark choose its joins by their true size.
+    """
+    names = products.select("category").distinct()
+    categories = materialize(names.withColumn("category_no", F.monotonically_increasing_id()))
+    numbered = products.join(categories, products["category"].eqNullSafe(categories["category"]))
+    return materialize(numbered.select("product_id", "category_no")), categories
+
+
+def _order_apart_from_amounts() -> Column:
+    """A generator of two rows per line: one with only its order, one with only its amounts."""
+    null = F.lit(None)
+    order = {"o_orderkey": F.col("o_orderkey"), "is_late": null, "l_quantity": null}
+    amounts = {"o_orderkey": null, "is_late": F.col("is_late"), "l_quantity": F.col("l_quantity")}
+    return as_rows([order, amounts])
+
+
+def _line_counts(counted: str = "*") -> list[Column]:
+    return [F.count(counted).alias("line_count"), F.sum("is_late").alias("late_lines")]

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.skew import is_hot_key
-from tallymill.plans.orders import sql, track_record
+from tallymill.plans.orders import reports, sql, track_record
 from tallymill.plans.orders.lines import order_line_features
 from tests.comparison import assert_matches_sql
-from tests.records import PARTIES, line, order, write_tables
+from tests.records import PARTIES, line, order, product, write_tables
 
 LINES = 12_000
 
@@ -24,7 +24,7 @@ def day(number):
 
 @pytest.fixture(scope="module")
 def busy(tmp_path_factory):
-    """Orders of four lines, spread over many days, suppliers and customers."""
+    """Orders of four lines, spread over many days, suppliers, customers and products."""
     draw, parties = random.Random(7).randrange, 1500
     placed = [draw(700) for _ in range(LINES // 4)]
 
@@ -42,6 +42,7 @@ def busy(tmp_path_factory):
             for key, number in enumerate(placed)
         ],
         order_lines=[drawn_line(*divmod(number, 4)) for number in range(LINES)],
+        products=[product(key, category=f"Department {key % 40}") for key in range(parties)],
     )
 
 
@@ -57,11 +58,14 @@ def odd(tmp_path_factory):
         line(n % 30, n, l_suppkey=pick(parties), l_commitdate=pick(days), l_receiptdate=pick(days))
         for n in range(400)
     ]
+    lines = [row | {"l_partkey": pick([*range(8), None])} for row in lines]
+    categories = [*enumerate(["Home", " home", None, "", " ", "Toys"]), (0, "Toys"), (None, "Pets")]
     return write_tables(
         tmp_path_factory.mktemp("odd"),
         **{table: rows + rows[:1] for table, rows in PARTIES.items()},
         order_headers=headers + headers[:10],
         order_lines=lines + lines[:50],
+        products=[product(key, category=name) for key, name in categories + categories[:2]],
     )
 
 
@@ -113,3 +117,25 @@ def test_track_records_of_odd_rows(spark, odd, monkeypatch, hot_keys):
     monkeypatch.setattr(track_record, "is_hot_key", lambda _, key: F.col(key).isin(hot_keys))
     features = track_record.order_track_record_features(spark, odd)
     assert_matches_sql(features, odd, sql.TRACK_RECORD_SQL)
+
+
+def test_categories_shuffle_narrow_rows(shuffled, busy):
+    _, size = shuffled(reports.category_lateness, busy, sql.CATEGORY_LATENESS_SQL)
+    assert size < 110 * LINES
+
+
+def test_a_small_catalogue_leaves_the_lines_of_an_order_together(spark, busy, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    reports.category_lateness(spark, busy).explain()
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", capsys.readouterr().out)
+    shuffled_by = {re.sub(r"#\w+", "", key) for key in keys}
+    assert shuffled_by == {"l_orderkey", "o_orderkey", "category_no"}
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_categories_of_odd_rows(spark, odd, configure, many_tasks, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    lateness = reports.category_lateness(spark, odd)
+    assert_matches_sql(lateness, odd, sql.CATEGORY_LATENESS_SQL)
+    in_catalog = {(True, name) for name in ("HOME", "TOYS", "", None)}
+    assert {row[:2] for row in lateness.collect()} == {(False, None), *in_catalog}
