Shuffle lines by supplier once in supplier_rolling_lateness

Symptom: supplier_rolling_lateness wrote and read 86 MB of shuffle for 0.06 GB of input.
Evidence: Lines were shuffled to be counted per supplier and day (20 MB), and the counts again for the window (32 MB), although 2.3M lines still make 1.9M daily rows.
Fix: Take the daily and the trailing counts from one window by supplier. Only hot suppliers are counted per day first, so the calendar still bounds their task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 439 -> 444 s, shuffle 0.91 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.49 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 386 -> 218 MB; at 6 GB of input CPU 1728 -> 1583 s, shuffle 5.90 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 3.24 GB, longest task 20 -> 36 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 427 -> 306 s, shuffle 0.82 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.48 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 386 -> 218 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.projection import as_rows
 from tallymill.operators.ranking import percentile, rank_descending
+from tallymill.operators.skew import is_hot_key
 from tallymill.plans.orders.features import read_features
 from tallymill.plans.orders.lines import delay_days, order_line_features
 from tallymill.plans.products.cleaning import cleaned_products
@@ -36,30 +37,36 @@ def supplier_lateness_scorecard(spark: SparkSession, tables: str) -> DataFrame:
 def supplier_rolling_lateness(spark: SparkSession, tables: str, days: int = 90) -> DataFrame:
     """Track each supplier's share of late lines over the trailing days, per day with receipts.
 
-    The window runs over daily counts, so the calendar bounds it however large the supplier is.
-    It subtracts two running totals, because Spark would add up a sliding frame anew for every row.
+    One window gives the daily and the trailing counts, so lines are shuffled by supplier only once.
+    A hot supplier's lines are first counted per day, so the calendar bounds its part of the window.
+    Counts are differences of running totals, as Spark would add up a sliding frame anew per row.
     """
-    daily = (
-        order_line_features(spark, tables)
-        .groupBy("l_suppkey", "l_receiptdate")
-        .agg(F.count("*").alias("day_lines"), F.sum("is_late").alias("day_late_lines"))
+    day_no = F.unix_date("l_receiptdate").alias("day_no")
+    lines = materialize(order_line_features(spark, tables).select("l_suppkey", day_no, "is_late"))
+    is_hot = is_hot_key(lines, "l_suppkey")
+    daily = lines.where(is_hot).groupBy("l_suppkey", "day_no").agg(*_line_counts())
+    single = lines.where(~is_hot).select(
+        "l_suppkey", "day_no", F.lit(1).alias("line_count"), F.col("is_late").alias("late_lines")
     )
     history = Window.partitionBy("l_suppkey").orderBy("day_no")
 
-    def trailing(count: str) -> Column:
-        so_far, too_old = (
-            F.sum(count).over(history.rangeBetween(Window.unboundedPreceding, -age))
-            for age in (0, days)
-        )
+    def trailing(count: str, span: int) -> Column:
+        so_far = F.sum(count).over(history.rowsBetween(Window.unboundedPreceding, 0))
+        too_old = F.sum(count).over(history.rangeBetween(Window.unboundedPreceding, -span))
         return so_far - F.coalesce(too_old, F.lit(0))
 
+    counts = {
+        "day_lines": trailing("line_count", 1),
+        "day_late_lines": trailing("late_lines", 1),
+        "trailing_lines": trailing("line_count", days),
+        "trailing_late_lines": trailing("late_lines", days),
+    }
+    ends_day = ~F.lead("day_no").over(history).eqNullSafe(F.col("day_no"))
     return (
-        daily.withColumn("day_no", F.unix_date("l_receiptdate"))
-        .select(
-            *daily.columns,
-            trailing("day_lines").alias("trailing_lines"),
-            trailing("day_late_lines").alias("trailing_late_lines"),
-        )
+        daily.unionByName(single)
+        .withColumns({**counts, "ends_day": ends_day})
+        .where("ends_day")
+        .select("l_suppkey", F.date_from_unix_date("day_no").alias("l_receiptdate"), *counts)
         .withColumn("trailing_late_ratio", F.col("trailing_late_lines") / F.col("trailing_lines"))
     )
 

@@ -139,3 +139,22 @@ def test_categories_of_odd_rows(spark, odd, configure, many_tasks, broadcast_lim
     assert_matches_sql(lateness, odd, sql.CATEGORY_LATENESS_SQL)
     in_catalog = {(True, name) for name in ("HOME", "TOYS", "", None)}
     assert {row[:2] for row in lateness.collect()} == {(False, None), *in_catalog}
+
+
+def test_rolling_lateness_shuffles_a_line_once(shuffled, busy):
+    rows, _ = shuffled(reports.supplier_rolling_lateness, busy, sql.SUPPLIER_ROLLING_LATENESS_SQL)
+    assert rows < 1.2 * LINES
+
+
+def test_rolling_lateness_shuffles_a_hot_supplier_as_daily_counts(shuffled, tmp_path):
+    lines = [line(1, number, l_receiptdate=day(number % 100)) for number in range(LINES)]
+    tables = write_tables(tmp_path, **PARTIES, order_headers=[order(1)], order_lines=lines)
+    rows, _ = shuffled(reports.supplier_rolling_lateness, tables, sql.SUPPLIER_ROLLING_LATENESS_SQL)
+    assert rows < LINES / 10
+
+
+@HOT_KEYS
+def test_rolling_lateness_of_odd_rows(spark, odd, monkeypatch, hot_keys):
+    monkeypatch.setattr(reports, "is_hot_key", lambda _, key: F.col(key).isin(hot_keys))
+    rolling = reports.supplier_rolling_lateness(spark, odd)
+    assert_matches_sql(rolling, odd, sql.SUPPLIER_ROLLING_LATENESS_SQL)
